@@ -8,7 +8,7 @@ the rare texts that need one.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -28,19 +28,25 @@ _FRAGILE = r"-?+(?:[\d.]{17}|[\d.]++[eE])"
 _MARK = "\ufdd0"
 
 
-def fields(text: Column, names: Iterable[str]) -> Column:
+def fields(text: Column, names: Sequence[str]) -> Column:
     """Read top-level members as a struct of texts, which is null unless ``text`` is a JSON object.
 
     A string gives its content and any other value its JSON text. A missing member or JSON null
     gives null. If a name comes twice, the last one counts.
     """
-    members = ", ".join(f"`{name}`: string" for name in names)
-    return _parse(_quote_fragile_numbers(text), f"struct<{members}>")
+    # In quotes, a number keeps every digit.
+    quoted = F.regexp_replace(text, rf'("(?:{"|".join(names)})"\s*+:\s*+)({NUMBER})', '$1"$2"')
+    return _parse(quoted, _struct_of_texts(names))
 
 
-def holds_string(text: Column, name: str) -> Column:
+def key_fields(valid_json: Column, names: Sequence[str]) -> Column:
+    """A quicker :func:`fields` for text that is known to be JSON. Only strings and integers come out exact."""
+    return F.when(valid_json.startswith("{"), F.from_json(valid_json, _struct_of_texts(names)))
+
+
+def holds_string(valid_json: Column, name: str) -> Column:
     """Tell whether the member ``name`` of a JSON object is a string."""
-    return fields(_pad_strings(text), [f" {name}"])[f" {name}"].startswith(" ")
+    return key_fields(_pad_strings(valid_json), [f" {name}"])[f" {name}"].startswith(" ")
 
 
 def member_types(text: Column) -> Column:
@@ -56,9 +62,10 @@ def member_types(text: Column) -> Column:
             members["padded"],
             lambda name, value: F.struct(name.alias("field_name"), _type_of(value).alias("json_type")),
         )
-        return F.filter(
+        last_pairs = F.filter(
             pairs, lambda pair, i: ~F.array_contains(F.slice(names, i + 2, F.size(names)), pair["field_name"])
         )
+        return F.when(F.array_distinct(names) == names, pairs).otherwise(last_pairs)
 
     padded = F.map_values(_parse(_pad_strings(text), "map<string, string>"))
     return _bind(F.struct(F.json_object_keys(text).alias("names"), padded.alias("padded")), listed)
@@ -79,7 +86,11 @@ def elements(text: Column) -> Column:
         padded = _parse(_pad_strings(text), "array<string>")
         return F.when(only_objects, values).otherwise(F.zip_with(values, padded, _element_text))
 
-    return _bind(_parse(_quote_fragile_numbers(text, _MARK), "array<string>"), spelled)
+    return _bind(_parse(_mark_fragile_numbers(text), "array<string>"), spelled)
+
+
+def _struct_of_texts(names: Sequence[str]) -> str:
+    return f"struct<{', '.join(f'`{name}`: string' for name in names)}>"
 
 
 def _parse(text: Column, data_type: str) -> Column:
@@ -90,12 +101,11 @@ def _parse(text: Column, data_type: str) -> Column:
     """
     envelope = F.concat(F.lit('{"items":['), text, F.lit(f'],"{_MARK}":true}}'))
     schema = f"items array<{data_type}>, `{_MARK}` boolean, broken string"
-    return _bind(
-        F.from_json(envelope, schema, _OPTIONS),
-        lambda found: F.when(
-            found[_MARK] & found["broken"].isNull() & (F.size(found["items"]) == 1), found["items"][0]
-        ),
-    )
+
+    def only_item(found: Column) -> Column:
+        return F.when(found[_MARK] & found["broken"].isNull() & (F.size(found["items"]) == 1), found["items"][0])
+
+    return _bind(F.from_json(envelope, schema, _OPTIONS), only_item)
 
 
 def _bind(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -103,11 +113,11 @@ def _bind(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
-def _quote_fragile_numbers(text: Column, mark: str = "") -> Column:
-    """Put quotes around the numbers that a double could alter, so that every digit is kept."""
+def _mark_fragile_numbers(text: Column) -> Column:
+    """Turn the numbers that a double could alter into marked strings, which :func:`_element_text` turns back."""
     skipped = rf'(?:[^"\d-]++|{_STRING}|(?!{_FRAGILE}){NUMBER})*+'
-    quoted = F.regexp_replace(text, rf"\G({skipped})({NUMBER})(?!\s*+:)", f'$1"{mark}$2"')
-    return F.when(text.rlike(rf"[:,\[]\s*+{_FRAGILE}"), quoted).otherwise(text)
+    marked = F.regexp_replace(text, rf"\G({skipped})({NUMBER})(?!\s*+:)", f'$1"{_MARK}$2"')
+    return F.when(text.rlike(rf"[:,\[]\s*+{_FRAGILE}"), marked).otherwise(text)
 
 
 def _pad_strings(text: Column) -> Column:

@@ -40,7 +40,8 @@ def micros_between(start: Column, end: Column) -> Column:
 
 def seconds_between(start: Column, end: Column) -> Column:
     """Return ``end`` minus ``start`` in whole seconds, rounded down."""
-    return F.floor((end - start).cast("decimal(18,6)")).cast("bigint")
+    toward_zero = (end - start).cast("bigint")
+    return toward_zero - (end - start < toward_zero.cast("interval second")).cast("int")
 
 
 def hour_start(time: str) -> Column:

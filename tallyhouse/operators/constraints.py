@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.joins import narrowed, union_all
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -40,9 +42,7 @@ def all_hold(rules: Sequence[Rule]) -> Column:
 
 def broken_rules(rows: DataFrame, key: Sequence[str], rules: Sequence[Rule]) -> DataFrame:
     """Return ``key``, ``column_name``, ``rule_name`` and ``bad_value``, as text, per row and broken rule."""
-    findings = ", ".join(
-        f"{rule.broken}, '{rule.column}', '{rule.name}', CAST({rule.column} AS string)" for rule in rules
-    )
+    findings = ", ".join(f"{rule.broken}, '{rule.column}', '{rule.name}', string({rule.column})" for rule in rules)
     return (
         rows.where(~all_hold(rules))
         .selectExpr(*key, f"stack({len(rules)}, {findings}) AS (broken, column_name, rule_name, bad_value)")
@@ -51,16 +51,31 @@ def broken_rules(rows: DataFrame, key: Sequence[str], rules: Sequence[Rule]) ->
     )
 
 
-def repeated_values(rows: DataFrame, column: str) -> DataFrame:
-    """Return the values of a unique column that occur more than once, with their ``row_count``.
+def missing_ids(rows: DataFrame, column: str, dimension: DataFrame) -> DataFrame:
+    """Return each ``id`` in ``column`` that the dimension lacks, with its ``row_count``. Nulls pass.
 
-    Nulls never collide.
+    The ids are counted before they are looked up, so the busiest one is looked up once.
     """
-    counts = rows.where(f"{column} IS NOT NULL").groupBy(column).agg(F.count("*").alias("row_count"))
-    return counts.where("row_count > 1")
+    links = rows.where(f"{column} IS NOT NULL").groupBy(F.expr(f"{column} AS id")).agg(F.expr("count(*) AS row_count"))
+    return links.join(dimension.select("id"), "id", "left_anti")
 
 
-def dangling(rows: DataFrame, column: str, dimension: DataFrame) -> DataFrame:
-    """Return the rows whose ``column`` holds a value that is no ``id`` of the dimension."""
-    ids = dimension.selectExpr(f"id AS {column}")
-    return rows.where(f"{column} IS NOT NULL").join(ids, column, "left_anti")
+def key_violations(rows: DataFrame, unique: Sequence[str], references: Mapping[str, DataFrame]) -> DataFrame:
+    """Return ``column_name``, ``rule_name``, ``bad_value`` and ``row_count`` for the keys that a batch breaks.
+
+    No value but null may repeat in a ``unique`` column, and each column in ``references`` must hold ids of
+    its dimension.
+    """
+    values = ", ".join(f"'{column}', string({column})" for column in unique)
+    findings = [
+        rows.selectExpr(f"stack({len(unique)}, {values}) AS (column_name, bad_value)")
+        .groupBy("column_name", "bad_value")
+        .agg(F.expr("count(bad_value) AS row_count"))
+        .where("row_count > 1")
+        .selectExpr("column_name", "'unique' AS rule_name", "bad_value", "row_count")
+    ]
+    for column, dimension in references.items():
+        missing = missing_ids(rows, column, narrowed(dimension, rows.selectExpr(f"{column} AS id"), "id"))
+        labels = (f"'{column}' AS column_name", "'foreign_key' AS rule_name")
+        findings.append(missing.selectExpr(*labels, "string(id) AS bad_value", "row_count"))
+    return union_all(findings)

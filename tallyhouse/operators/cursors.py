@@ -69,6 +69,14 @@ class Cursors:
         value = self.values[key]
         return F.col(CURSOR_COLUMNS[key]) > (moment(value) if isinstance(value, datetime) else value)
 
+    def in_poll_window(self) -> Column:
+        """Tell whether a delivery document was ordered between its cursor, cut to whole seconds, and its poll.
+
+        Without the upper bound, one wrong clock would push the cursor years ahead.
+        """
+        since = moment(self.values[DELIVERIES_CURSOR].replace(microsecond=0))
+        return F.col("update_ts").between(since, F.col("polled_at"))
+
     def entries(self, spark: SparkSession, values: Mapping[str, Cursor]) -> DataFrame:
         """Return the log rows that record one or more new cursor values."""
         rows = (

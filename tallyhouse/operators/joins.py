@@ -1,44 +1,37 @@
-"""Join helpers for small batches against huge tables, and for hot keys."""
+"""Joins of a batch with a far larger table, and joins on keys of which one may be hot."""
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.runtime import checkpoint
+# A key filter has at most 2 ** FILTER_ADDRESS_BITS rows of two integers, whatever goes into it. It lets
+# about 1% of other keys through when it holds 20 million, and a third when it holds 100 million.
+FILTER_ADDRESS_BITS = 22
 
-# Keys are broadcast as 8-byte hashes, so this bounds the broadcast whatever their length.
-MAX_BROADCAST_KEYS = 2_000_000
 
+def narrowed(table: DataFrame, batch: DataFrame, *key: str) -> DataFrame:
+    """Thin ``table`` out for a join with ``batch``: keep every row whose ``key`` it has, and hardly any other.
 
-@dataclass(frozen=True)
-class Batch:
-    """Rows that have been computed once, and their number. Filtering them leaves ``size`` an upper bound."""
+    The table is scanned but not shuffled, so the join that follows moves only as much data as the batch
+    calls for. The key must have the same types on both sides. ``batch`` is read once more for this.
+    """
+    return _filtered(table, batch, key, "left_semi")
 
-    rows: DataFrame
-    size: int
 
-    @classmethod
-    def of(cls, rows: DataFrame) -> Batch:
-        """Checkpoint and count ``rows``."""
-        rows = checkpoint(rows)
-        return cls(rows, rows.count())
+def unseen(batch: DataFrame, table: DataFrame, *key: str) -> DataFrame:
+    """Return the rows of ``batch`` whose ``key`` the table lacks. Two nulls count as equal."""
+    held = narrowed(table, batch, *key).selectExpr(*(f"{name} AS held_{name}" for name in key))
+    return batch.join(held, F.expr(" AND ".join(f"{name} <=> held_{name}" for name in key)), "left_anti")
 
-    def narrow(self, table: DataFrame, key: str, by: str) -> DataFrame:
-        """Prepare ``table`` for a join of its column ``key`` with this batch's column ``by``.
 
-        A routine batch is tiny next to the stored table, which should then be scanned but not
-        shuffled: only rows whose key hash occurs in the batch are kept. A batch too large to
-        broadcast leaves the table whole, and the join shuffles both sides.
-        """
-        if self.size > MAX_BROADCAST_KEYS:
-            return table
-        hashes = self.rows.selectExpr(f"xxhash64({by}) AS batch_hash")
-        return table.join(F.broadcast(hashes), F.expr(f"xxhash64({key}) = batch_hash"), "left_semi")
+def untouched(table: DataFrame, batch: DataFrame, *key: str) -> DataFrame:
+    """Return the rows of ``table`` whose ``key`` the batch lacks, shuffling only the doubtful ones."""
+    cleared = narrowed(table, batch, *key).join(batch, list(key), "left_anti")
+    return _filtered(table, batch, key, "left_anti").unionByName(cleared)
 
 
 def per_key(rows: DataFrame, key: Sequence[str], *aggregates: Column) -> DataFrame:
@@ -54,3 +47,15 @@ def per_key(rows: DataFrame, key: Sequence[str], *aggregates: Column) -> DataFra
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack one or more frames by column name."""
     return reduce(DataFrame.unionByName, frames)
+
+
+def _filtered(table: DataFrame, batch: DataFrame, key: Sequence[str], how: str) -> DataFrame:
+    """Join ``table`` with a Bloom filter of the batch's keys, in which each key sets three bits of one word.
+
+    Spark adds such a filter on its own only for small inputs, and never to outer or anti joins.
+    """
+    hashed = f"xxhash64({', '.join(key)})"
+    word = f"shiftrightunsigned({hashed}, {64 - FILTER_ADDRESS_BITS})"
+    mask = " | ".join(f"shiftleft(1L, int(shiftright({hashed}, {shift}) & 63))" for shift in (0, 6, 12))
+    words = batch.groupBy(F.expr(f"{word} AS filter_word")).agg(F.expr(f"bit_or({mask}) AS filter_bits"))
+    return table.join(F.broadcast(words), F.expr(f"{word} = filter_word AND ({mask}) & ~filter_bits = 0"), how)

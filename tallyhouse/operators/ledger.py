@@ -13,36 +13,12 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.casts import MONEY, MONEY_TOTAL
+from tallyhouse.functions.casts import MONEY
 from tallyhouse.functions.tariff import STANDARD_TARIFF, Tariff
-from tallyhouse.functions.times import PERIOD
 from tallyhouse.operators.constraints import all_hold, broken_rules, in_range, not_null
 from tallyhouse.operators.star import with_couriers, with_orders
+from tallyhouse.tables import AMOUNTS, LEDGER_KEY, LEDGER_VALUES, TOTALS
 
-LEDGER_KEY = ("courier_id", *PERIOD)
-# The priced columns of a ledger row.
-AMOUNTS = {
-    "orders_total_sum": MONEY,
-    "rate_avg": "decimal(3,2)",
-    "order_processing_fee": MONEY,
-    "courier_order_sum": MONEY,
-    "courier_tips_sum": MONEY,
-    "courier_reward_sum": MONEY,
-}
-LEDGER_VALUES = ("courier_name", *PERIOD, "orders_count", *AMOUNTS)
-LEDGER_COLUMNS = ("courier_id", *LEDGER_VALUES)
-# Each sum comes with the number of its values, which tells "nothing reported" from a true zero
-# even after values have been taken back.
-TOTALS = {
-    "deliveries": "bigint",
-    "orders_count": "bigint",
-    "order_total": MONEY_TOTAL,
-    "order_sums": "bigint",
-    "rating_total": "decimal(18,1)",
-    "ratings": "bigint",
-    "tip_total": MONEY_TOTAL,
-    "tips": "bigint",
-}
 # What the mart demands of a row. The fee and the reward have no range of their own.
 LEDGER_RULES = (
     *(not_null(column) for column in LEDGER_VALUES),
@@ -59,9 +35,7 @@ _ORDER_TOTAL = "if(order_sums > 0, order_total, NULL)"
 _TIP_TOTAL = "if(tips > 0, tip_total, NULL)"
 
 
-def settle(
-    facts: DataFrame, orders: DataFrame, couriers: DataFrame, tariff: Tariff = STANDARD_TARIFF
-) -> DataFrame:
+def settle(facts: DataFrame, orders: DataFrame, couriers: DataFrame, tariff: Tariff = STANDARD_TARIFF) -> DataFrame:
     """Return what each known courier is owed per settlement period, with the columns of :func:`price`.
 
     Couriers are joined after the aggregation, so the busiest one costs a single row per period.

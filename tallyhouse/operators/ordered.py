@@ -13,29 +13,26 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import Batch
 from tallyhouse.runtime import checkpoint
 
 
-def numbered(rows: DataFrame, order: Sequence[str], after: int = 0) -> Batch:
-    """Add ``serial``: ``after`` plus 1, plus 2 and so on, without gaps, ascending with ``order``.
+def numbered(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Add ``serial``: 1, 2 and so on, without gaps, ascending with ``order``.
 
-    Nulls sort first. If ``order`` is unique, the numbers do not depend on how ``rows`` is split.
+    Nulls sort first. If ``order`` is unique, the numbers do not depend on how ``rows`` is split. The
+    result is checkpointed, and all that is collected is the size of each slice.
     """
     # Slice bounds come from a sample, so the slices are stored before they are counted.
-    placed = checkpoint(
-        rows.orderBy(*order).selectExpr(
-            "*", "spark_partition_id() AS _slice", "monotonically_increasing_id() AS _place"
-        )
-    )
+    places = {"_slice": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
+    placed = checkpoint(rows.orderBy(*order).withColumns(places))
     slices = sorted(placed.groupBy("_slice").agg(F.min("_place"), F.count("*")).collect())
     shifts = [0] * (slices[-1][0] + 1 if slices else 1)
     size = 0
     for index, first_place, count in slices:
-        shifts[index] = after + size + 1 - first_place
+        shifts[index] = size + 1 - first_place
         size += count
     serial = F.expr(f"_place + array({', '.join(f'{shift}L' for shift in shifts)})[_slice]")
-    return Batch(placed.withColumn("serial", serial).drop("_slice", "_place"), size)
+    return placed.withColumn("serial", serial).drop("_slice", "_place")
 
 
 @dataclass(frozen=True)
@@ -72,9 +69,7 @@ def with_preceding(rows: DataFrame, group: Sequence[str], order: Sequence[str],
     ``order`` must be unique within a group. The first row of a group gets nulls.
     """
     group_key = F.struct(F.lit(0), *group)
-    earlier_in_slice = (
-        Window.partitionBy("_slice", *group).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    )
+    earlier_in_slice = Window.partitionBy("_slice", *group).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     sliced = checkpoint(
         rows.repartitionByRange(*group, *order)
         .withColumn("_slice", F.spark_partition_id())

@@ -21,37 +21,25 @@ CAST_FIELDS = {
     "tip_sum": ("tip_sum", to_amount),
 }
 DELIVERY_FIELDS = (*TEXT_FIELDS, *CAST_FIELDS)
-MEMBER_FIELDS = ("_id", "name")
-DELIVERY_COLUMNS = (
-    "order_key",
-    "courier_key",
-    "address",
-    "order_ts",
-    "delivery_ts",
-    "order_sum",
-    "tip_sum",
-    "rating",
-)
+DELIVERY_COLUMNS = ("order_key", "courier_key", "address", "order_ts", "delivery_ts", "order_sum", "tip_sum", "rating")
 SOUND = "reason IS NULL"
 
 
-def parse_members(staged: DataFrame) -> DataFrame:
-    """Add ``name`` to staged couriers or restaurants, and a ``reason`` if the payload is no object."""
-    return (
-        with_fields(staged, "object_value", MEMBER_FIELDS)
-        .selectExpr("*", "fields.name", "if(fields IS NULL, 'not_object', NULL) AS reason", "string(NULL) AS bad_fields")
-        .drop("fields")
-    )
+def parse_members(rows: DataFrame, payload: str = "object_value") -> DataFrame:
+    """Add ``name`` to couriers or restaurants, and a ``reason`` if the payload is no object."""
+    reason = "if(fields IS NULL, 'not_object', NULL) AS reason"
+    parsed = with_fields(rows, payload, ("name",))
+    return parsed.selectExpr("*", "fields.name", reason, "string(NULL) AS bad_fields").drop("fields")
 
 
-def parse_deliveries(staged: DataFrame) -> DataFrame:
-    """Add the columns of :func:`with_delivery_columns` to staged deliveries."""
-    return with_delivery_columns(with_fields(staged, "object_value", DELIVERY_FIELDS))
+def parse_deliveries(rows: DataFrame, payload: str = "object_value") -> DataFrame:
+    """Add the columns of :func:`with_delivery_columns` to deliveries."""
+    return with_delivery_columns(with_fields(rows, payload, DELIVERY_FIELDS))
 
 
 def sound_deliveries(staged: DataFrame) -> DataFrame:
     """Return ``object_id`` and the typed columns of the staged deliveries that can be read."""
-    return parse_deliveries(staged).where(SOUND).select("object_id", *DELIVERY_COLUMNS)
+    return parse_deliveries(staged).where(SOUND).selectExpr("object_id", *DELIVERY_COLUMNS)
 
 
 def with_fields(rows: DataFrame, payload: str, names: tuple[str, ...]) -> DataFrame:
@@ -65,7 +53,12 @@ def with_delivery_columns(rows: DataFrame) -> DataFrame:
     ``reason`` is null for a sound payload, else ``not_object`` or ``unreadable``. In the latter case
     ``bad_fields`` names the fields that hold a value but cannot be cast; their columns are null.
     """
-    return rows.select("*", _typed_columns()).withColumns(_faults()).drop("fields")
+    lost = {field: f"fields.{field} IS NOT NULL AND {column} IS NULL" for field, (column, _) in CAST_FIELDS.items()}
+    any_lost = " OR ".join(lost.values())
+    names = ", ".join(f"if({condition}, '{field}', NULL)" for field, condition in lost.items())
+    reason = f"CASE WHEN fields IS NULL THEN 'not_object' WHEN {any_lost} THEN 'unreadable' END AS reason"
+    bad_fields = f"if({any_lost}, concat_ws(',', {names}), NULL) AS bad_fields"
+    return rows.select("*", _typed_columns()).selectExpr("*", reason, bad_fields).drop("fields")
 
 
 # The expressions below are generators of exactly one row. Catalyst copies a projected expression
@@ -82,13 +75,3 @@ def _typed_columns() -> Column:
     texts = [F.col(f"fields.{field}").alias(column) for field, column in TEXT_FIELDS.items()]
     values = [cast(F.col(f"fields.{field}")).alias(column) for field, (column, cast) in CAST_FIELDS.items()]
     return F.inline(F.array(F.struct(*texts, *values)))
-
-
-def _faults() -> dict[str, Column]:
-    lost = {field: f"fields.{field} IS NOT NULL AND {column} IS NULL" for field, (column, _) in CAST_FIELDS.items()}
-    any_lost = " OR ".join(lost.values())
-    names = ", ".join(f"if({condition}, '{field}', NULL)" for field, condition in lost.items())
-    return {
-        "reason": F.expr(f"CASE WHEN fields IS NULL THEN 'not_object' WHEN {any_lost} THEN 'unreadable' END"),
-        "bad_fields": F.expr(f"if({any_lost}, concat_ws(',', {names}), NULL)"),
-    }

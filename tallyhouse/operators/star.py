@@ -1,7 +1,7 @@
 """Joins from the delivery fact to its dimensions.
 
-No broadcast is forced, since orders and couriers grow with the facts: Spark broadcasts a dimension
-while it is small, and otherwise splits the partitions of a hot or null key at run time.
+No broadcast of a dimension is forced, since orders and couriers grow with the facts: Spark broadcasts
+one while it is small, and otherwise splits the partitions of a hot or null key at run time.
 """
 
 from __future__ import annotations
@@ -9,6 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.joins import narrowed
+
+
+def orders_for(facts: DataFrame, orders: DataFrame) -> DataFrame:
+    """Thin out the orders for a small part of the facts, so that the dimension is not shuffled for them."""
+    return narrowed(orders, facts.selectExpr("order_id AS id"), "id")
+
 
 def with_orders(facts: DataFrame, orders: DataFrame) -> DataFrame:
     """Add ``has_order`` and the matched order's ``order_key``, ``order_ts`` and ``order_sum``."""
@@ -19,7 +26,8 @@ def with_orders(facts: DataFrame, orders: DataFrame) -> DataFrame:
 
 def with_couriers(rows: DataFrame, couriers: DataFrame, on: str = "courier_id", how: str = "inner") -> DataFrame:
     """Complete ``courier_id``, ``courier_key`` and ``courier_name``; by default, keep known couriers only."""
-    return rows.join(couriers.selectExpr("id AS courier_id", "object_id AS courier_key", "name AS courier_name"), on, how)
+    named = couriers.selectExpr("id AS courier_id", "object_id AS courier_key", "name AS courier_name")
+    return rows.join(named, on, how)
 
 
 def with_dimensions(facts: DataFrame, orders: DataFrame, couriers: DataFrame, restaurants: DataFrame) -> DataFrame:

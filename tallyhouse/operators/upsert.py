@@ -2,42 +2,59 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import Batch, union_all
+from tallyhouse.operators.joins import narrowed, union_all
 from tallyhouse.operators.ordered import numbered
-from tallyhouse.sources.pages import ARRIVAL_ORDER, last_arrivals
+from tallyhouse.tables import ARRIVAL, ARRIVAL_ORDER
+
+
+def last_arrivals(docs: DataFrame, key: Sequence[str], *extra: Column) -> DataFrame:
+    """Reduce keyed documents to the last one per key, adding ``first_arrival`` and ``documents_merged``.
+
+    An aggregate rather than a window, so a key that is sent over and over is thinned out before the
+    shuffle.
+    """
+    grouped = docs.groupBy(*key).agg(
+        F.expr(f"max(struct({', '.join(ARRIVAL)}, update_ts, document)) AS winner"),
+        F.expr(f"min({ARRIVAL_ORDER}) AS first_arrival"),
+        F.expr("count(*) AS documents_merged"),
+        *extra,
+    )
+    return grouped.select("*", "winner.*").drop("winner")
 
 
 def greatest_id(*id_columns: DataFrame) -> int:
     """Return the greatest value in some one-column frames, or 0 if they hold none."""
     ids = union_all(column.toDF("id") for column in id_columns)
-    return ids.selectExpr("coalesce(max(id), 0)").collect()[0][0]
+    return ids.selectExpr("coalesce(max(id), 0)").first()[0]
 
 
-def assign_ids(keys: DataFrame, last_id: int) -> Batch:
+def assign_ids(keys: DataFrame, last_id: int) -> DataFrame:
     """Add ``id`` and ``is_new`` to keys that have a ``first_arrival`` and, if known, a ``stored_id``.
 
     New keys continue after ``last_id`` without gaps, in order of arrival, so every run agrees on them.
     """
-    batch = numbered(keys, ["stored_id", "first_arrival"], after=last_id)
-    rows = batch.rows.selectExpr("*", "coalesce(stored_id, serial) AS id", "stored_id IS NULL AS is_new")
-    return Batch(rows.drop("stored_id", "serial"), batch.size)
+    rows = numbered(keys, ["stored_id", "first_arrival"])
+    with_ids = rows.selectExpr("*", f"coalesce(stored_id, serial + {last_id}L) AS id", "stored_id IS NULL AS is_new")
+    return with_ids.drop("stored_id", "serial")
 
 
-def upsert_changes(staged: DataFrame, docs: Batch, last_id: int, only_later: bool = False) -> Batch:
+def upsert_changes(staged: DataFrame, docs: DataFrame, last_id: int, only_later: bool = False) -> DataFrame:
     """Return the rows that keyed documents write to a staging table, one per key.
 
     Besides the table's columns they have ``action`` (``inserted`` or ``updated``),
     ``documents_merged`` and ``previous_update_ts``. With ``only_later``, a document must also have
     arrived after the stored one, so that batches may come in any order.
     """
-    stored = docs.narrow(staged, "object_id", by="object_id").selectExpr(
+    stored = narrowed(staged, docs, "object_id").selectExpr(
         "object_id", "id AS stored_id", "update_ts AS previous_update_ts", f"{ARRIVAL_ORDER} AS stored_arrival"
     )
-    winners = last_arrivals(docs.rows, ["object_id"]).join(stored, "object_id", "left")
+    winners = last_arrivals(docs, ["object_id"]).join(stored, "object_id", "left")
     if only_later:
         winners = winners.where(f"stored_id IS NULL OR {ARRIVAL_ORDER} > stored_arrival")
-    batch = assign_ids(winners.drop("stored_arrival").withColumnRenamed("document", "object_value"), last_id)
-    return Batch(batch.rows.withColumn("action", F.expr("if(is_new, 'inserted', 'updated')")), batch.size)
+    changes = assign_ids(winners.drop("stored_arrival").withColumnRenamed("document", "object_value"), last_id)
+    return changes.selectExpr("*", "if(is_new, 'inserted', 'updated') AS action")

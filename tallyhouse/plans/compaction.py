@@ -12,7 +12,7 @@ from tallyhouse.sources.warehouse import Layer
 from tallyhouse.tables import Table
 
 
-class CompactionMismatch(Exception):
+class CompactionError(Exception):
     """The rewritten files do not hold the rows that were read, so they were not published."""
 
 
@@ -22,21 +22,23 @@ def compact(layer: Layer, table: Table) -> int:
     Partitions that are compact already are not read. Readers switch over only after row counts and
     checksums agree; until then, and if the job stops, they keep the old files.
     """
-    folder_counts = Counter(folder.partition for folder in layer.folders(table))
-    adopted = None in folder_counts
-    scattered = {partition for partition, count in folder_counts.items() if adopted or count > 1}
+    counts = Counter(folder.partition for folder in layer.folders(table))
+    scattered = [folder for folder in layer.folders(table) if None in counts or counts[folder.partition] > 1]
     if not scattered:
         return 0
-    rows = layer.read_partitions(table, scattered)
+    rows = layer.read_folders(table, scattered)
     # Rebalancing gathers small partitions and splits large ones over many tasks.
-    layer.replace_partitions(table, scattered, rows.withColumn("part", F.expr(table.partition)).hint("rebalance", "part"))
-    rewritten = layer.read(table, since=layer.version)
-    before, after = concurrently(layer.spark, lambda: _fingerprint(rows), lambda: _fingerprint(rewritten))
+    gathered = rows.withColumn("part", F.expr(table.partition)).hint("rebalance", "part")
+    compacted, before = concurrently(layer.spark, lambda: layer.write(table, gathered), lambda: _fingerprint(rows))
+    after = _fingerprint(layer.read_folders(table, compacted))
     if before != after:
-        raise CompactionMismatch(f"{table.name}: read {before}, but wrote {after}")
+        raise CompactionError(f"{table.name}: read {before}, but wrote {after}")
+    # The rows are no newer for having moved, so a job that has seen them need not read them again.
+    version = max(folder.version for folder in scattered)
+    layer.relist(table, added=[folder._replace(version=version) for folder in compacted], dropped=scattered)
     layer.publish()
     return after.row_count
 
 
 def _fingerprint(rows: DataFrame) -> Row:
-    return rows.selectExpr("count(*) AS row_count", "bit_xor(xxhash64(*)) AS checksum").collect()[0]
+    return rows.selectExpr("count(*) AS row_count", "bit_xor(xxhash64(*)) AS checksum").first()

@@ -6,17 +6,17 @@ and finds nothing to do when it is run again.
 
 from __future__ import annotations
 
-from dataclasses import replace
+from collections.abc import Callable, Collection
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.cursors import Cursors
-from tallyhouse.operators.joins import Batch, union_all
+from tallyhouse.operators.joins import narrowed, union_all
 from tallyhouse.operators.ordered import numbered
-from tallyhouse.operators.payloads import parse_members, sound_deliveries
-from tallyhouse.plans.detail import FactOptions, admit, last_id, linked_facts
+from tallyhouse.operators.payloads import SOUND, parse_members, sound_deliveries
+from tallyhouse.plans.detail import STANDARD_OPTIONS, FactOptions, admit, last_id, linked_facts, new_members
 from tallyhouse.runtime import checkpoint, concurrently
 from tallyhouse.sources.warehouse import Layer
 from tallyhouse.tables import (
@@ -31,35 +31,46 @@ from tallyhouse.tables import (
 )
 
 
-class KeyViolation(Exception):
+class KeyViolationError(Exception):
     """New rows would break a unique or foreign key, so nothing was published."""
 
 
-def load_late_deliveries(staging: Layer, detail: Layer, options: FactOptions = FactOptions()) -> DataFrame:
-    """Load the staged deliveries that the fact cursor has passed, and return them as :func:`append_deliveries` does."""
+def load_late_deliveries(staging: Layer, detail: Layer, options: FactOptions = STANDARD_OPTIONS) -> DataFrame:
+    """Load the staged deliveries that the fact cursor has passed, and return their new facts."""
     behind_cursor = ~Cursors.read(detail.read(DDS_CURSORS)).passed(FACTS.name)
-    late = Batch.of(sound_deliveries(staging.read(STG_DELIVERIES)).where(behind_cursor))
+    late = checkpoint(sound_deliveries(staging.read(STG_DELIVERIES)).where(behind_cursor))
     loaded = append_deliveries(late, detail, options)
     detail.publish()
     return loaded
 
 
-def append_deliveries(deliveries: Batch, detail: Layer, options: FactOptions = FactOptions()) -> DataFrame:
-    """Write a fact for each typed delivery that has none, after adding its order if that is missing.
+def load_skipped_members(staging: Layer, detail: Layer) -> DataFrame:
+    """Load the staged couriers and restaurants that the id cursors have passed, and return them."""
+    cursors = Cursors.read(detail.read(DDS_CURSORS))
+
+    def load(dimension: Table, source: Table) -> DataFrame:
+        skipped = parse_members(staging.read(source).where(~cursors.passed(dimension.name))).where(SOUND)
+        return _admit_or_fail(detail, dimension, new_members(skipped, detail, dimension))
+
+    return _change_members(detail, load)
+
+
+def append_deliveries(deliveries: DataFrame, detail: Layer, options: FactOptions = STANDARD_OPTIONS) -> DataFrame:
+    """Write a fact for each checkpointed, typed delivery that has none, after adding its order if that is missing.
 
     Rows are chosen by unseen key alone, whatever their times. Returns the new facts with
     ``order_added``, and leaves publishing to the caller.
     """
-    own_orders = replace(deliveries, rows=deliveries.rows.withColumn("order_key", F.col("object_id")))
-    linked = linked_facts(own_orders, detail, options).selectExpr("*", "order_id IS NOT NULL AS has_order")
+    linked = linked_facts(deliveries.withColumn("order_key", F.col("object_id")), detail, options)
+    linked = linked.selectExpr("*", "order_id IS NOT NULL AS has_order")
     # Deliveries without an order sort first, so one numbering serves both tables without gaps.
-    batch, last_order_id, last_fact_id = concurrently(
+    serials, last_order_id, last_fact_id = concurrently(
         detail.spark,
         lambda: numbered(linked, ["has_order", "delivery_ts", "delivery_key"]),
         lambda: last_id(detail, DM_ORDERS),
         lambda: last_id(detail, FACTS),
     )
-    facts = batch.rows.withColumns(
+    facts = serials.withColumns(
         {
             "id": F.col("serial") + last_fact_id,
             "order_id": F.coalesce("order_id", F.col("serial") + last_order_id),
@@ -67,10 +78,8 @@ def append_deliveries(deliveries: Batch, detail: Layer, options: FactOptions = F
         }
     )
     orders = facts.where("order_added").selectExpr("order_id AS id", "order_key", "order_ts", "order_sum AS sum")
-    for table, rows, dimensions in ((DM_ORDERS, orders, ()), (FACTS, facts, options.enforced)):
-        if admit(detail, table, replace(batch, rows=rows), dimensions).blocked:
-            example = detail.read(KEY_VIOLATIONS).where(F.col("table_name") == table.name).first()
-            raise KeyViolation(f"New rows break a key, for example {example.asDict()}")
+    _admit_or_fail(detail, DM_ORDERS, orders)
+    _admit_or_fail(detail, FACTS, facts, options.enforced)
     return facts.select(*FACTS.columns, "order_added")
 
 
@@ -80,17 +89,21 @@ def repair_facts(staging: Layer, detail: Layer) -> DataFrame:
     An id that is set never changes, even if it points nowhere. Returns the repaired facts, with
     ``repaired`` saying what was filled in: ``order``, ``courier`` or ``both``.
     """
-    gaps = Batch.of(detail.read(FACTS).where("order_id IS NULL OR courier_id IS NULL"))
-    orders = gaps.narrow(detail.read(DM_ORDERS), "order_key", by="delivery_key")
-    payloads = sound_deliveries(gaps.narrow(staging.read(STG_DELIVERIES), "object_id", by="delivery_key"))
-    couriers = payloads.join(detail.read(DM_COURIERS).selectExpr("object_id AS courier_key", "id"), "courier_key")
+    gaps = checkpoint(detail.read(FACTS).where("order_id IS NULL OR courier_id IS NULL"))
+    orders = detail.read(DM_ORDERS).selectExpr("order_key AS delivery_key", "id AS found_order")
+    unassigned = gaps.where("courier_id IS NULL").selectExpr("delivery_key AS object_id")
+    couriers = (
+        sound_deliveries(narrowed(staging.read(STG_DELIVERIES), unassigned, "object_id"))
+        .join(detail.read(DM_COURIERS).selectExpr("object_id AS courier_key", "id"), "courier_key")
+        .selectExpr("object_id AS delivery_key", "id AS found_courier")
+    )
     repaired = """CASE
         WHEN order_id IS NULL AND found_order IS NOT NULL
             THEN if(courier_id IS NULL AND found_courier IS NOT NULL, 'both', 'order')
         WHEN courier_id IS NULL AND found_courier IS NOT NULL THEN 'courier' END"""
     repairs = checkpoint(
-        gaps.rows.join(orders.selectExpr("order_key AS delivery_key", "id AS found_order"), "delivery_key", "left")
-        .join(couriers.selectExpr("object_id AS delivery_key", "id AS found_courier"), "delivery_key", "left")
+        gaps.join(narrowed(orders, gaps, "delivery_key"), "delivery_key", "left")
+        .join(couriers, "delivery_key", "left")
         .withColumns(
             {
                 "repaired": F.expr(repaired),
@@ -117,8 +130,24 @@ def sync_names(staging: Layer, detail: Layer) -> DataFrame:
         stored = detail.read(dimension).withColumnRenamed("name", "old_name")
         renamed = checkpoint(stored.join(staged, "object_id").where("name IS DISTINCT FROM old_name"))
         detail.merge(dimension, renamed)
-        return renamed.selectExpr(f"'{dimension.name}' AS table_name", "id", "object_id", "old_name", "name AS new_name")
+        return renamed.selectExpr("id", "object_id", "old_name", "name AS new_name")
 
-    renames = concurrently(detail.spark, *(partial(sync, *pair) for pair in MEMBER_SOURCES.items()))
+    return _change_members(detail, sync)
+
+
+def _change_members(detail: Layer, change: Callable[[Table, Table], DataFrame]) -> DataFrame:
+    """Apply a change to both member dimensions, publish, and return its rows with their ``table_name``."""
+    changes = concurrently(detail.spark, *(partial(change, *tables) for tables in MEMBER_SOURCES.items()))
     detail.publish()
-    return union_all(renames)
+    return union_all(
+        rows.select(F.lit(dimension.name).alias("table_name"), "*")
+        for dimension, rows in zip(MEMBER_SOURCES, changes, strict=True)
+    )
+
+
+def _admit_or_fail(detail: Layer, table: Table, rows: DataFrame, dimensions: Collection[Table] = ()) -> DataFrame:
+    load = admit(detail, table, rows, dimensions)
+    if load.blocked:
+        example = detail.read(KEY_VIOLATIONS).where(F.col("table_name") == table.name).first()
+        raise KeyViolationError(f"New rows break a key, for example {example.asDict()}")
+    return load.rows

@@ -1,30 +1,31 @@
 """Staging to the detail layer: three dimensions and then the delivery fact, all insert-only.
 
 Each table takes the sound staged rows that lie beyond its cursor and whose key it lacks, so a row
-keeps its first version for good. A run parses only the staging folders published since the last one.
-That selects the same rows as a full scan would, because cursors never fall and keys never leave.
+keeps its first version for good. A run parses only the rows that staging has written since the last
+one. That selects the same rows as a full scan would, because cursors never fall and keys never leave.
 """
 
 from __future__ import annotations
 
-from collections.abc import Collection
-from dataclasses import dataclass, replace
+from collections.abc import Collection, Mapping
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.constraints import dangling, repeated_values
+from tallyhouse.operators.constraints import key_violations
 from tallyhouse.operators.cursors import CURSOR_COLUMNS, Cursor, Cursors
-from tallyhouse.operators.joins import Batch, union_all
+from tallyhouse.operators.joins import narrowed, union_all, unseen
 from tallyhouse.operators.ordered import numbered
 from tallyhouse.operators.payloads import DELIVERY_COLUMNS, SOUND, parse_deliveries, parse_members
 from tallyhouse.operators.upsert import greatest_id
-from tallyhouse.runtime import concurrently
+from tallyhouse.runtime import checkpoint, concurrently
 from tallyhouse.sources.warehouse import Layer
 from tallyhouse.tables import (
     BUSINESS_KEYS,
     DDS_CURSORS,
+    DETAIL_SOURCES,
     DETAIL_TABLES,
     DM_COURIERS,
     DM_ORDERS,
@@ -50,99 +51,81 @@ class FactOptions:
     enforced: tuple[Table, ...] = tuple(FOREIGN_KEYS)
 
 
+STANDARD_OPTIONS = FactOptions()
+
+
 @dataclass(frozen=True)
 class Load:
-    """The rows selected for one table. If they broke a key, the load is ``blocked`` and wrote none."""
+    """The rows selected for one table. A ``blocked`` load broke a key and added none of them."""
 
-    table: Table
     rows: DataFrame
-    size: int
     blocked: bool
-    next_cursor: Cursor | None = None
 
 
 @dataclass(frozen=True)
 class DetailRun:
-    """A run whose rows are written but not yet visible."""
+    """A run whose rows are written but not yet visible.
+
+    ``cursors`` are those that it began with, and ``next_cursors`` each table's greatest id or time now.
+    """
 
     detail: Layer
-    staging_version: int
-    cursors: Cursors
     loads: dict[Table, Load]
-
-    def moves_cursor(self, table: Table) -> bool:
-        """Tell whether the table's greatest id or time now lies beyond the cursor that the run began with."""
-        value = self.loads[table].next_cursor
-        return value is not None and value > self.cursors.values[table.name]
+    cursors: Cursors
+    next_cursors: dict[str, Cursor]
+    read_through: dict[str, int]
 
     def commit(self) -> DetailRun:
-        """Log the cursors and publish them together with the rows. A blocked load is left for next time."""
-        marks = self.detail.marks
-        done = [
-            load
-            for table, load in self.loads.items()
-            if not load.blocked and marks.get(table.name, 0) < self.staging_version
-        ]
-        if values := {load.table.name: load.next_cursor for load in done if load.next_cursor is not None}:
-            self.detail.append(DDS_CURSORS, self.cursors.entries(self.detail.spark, values))
-        marks.update({load.table.name: self.staging_version for load in done})
+        """Log the cursors and publish them together with the rows."""
+        if self.next_cursors:
+            self.detail.append(DDS_CURSORS, self.cursors.entries(self.detail.spark, self.next_cursors))
+        self.detail.marks.update(self.read_through)
         self.detail.publish()
         return self
 
 
 def load_detail(
-    staging: Layer, detail: Layer, tables: Collection[Table] = DETAIL_TABLES, options: FactOptions = FactOptions()
+    staging: Layer, detail: Layer, tables: Collection[Table] = DETAIL_TABLES, options: FactOptions = STANDARD_OPTIONS
 ) -> DetailRun:
-    """Load the given detail tables from one version of staging, and publish rows and cursors at once."""
+    """Load the given detail tables from one version of staging, and publish rows and cursors at once.
+
+    A table whose new rows break a key gets none of them, and is tried again by the next run. If that
+    happens to a dimension, the facts wait too, since they would miss their links for good.
+    """
     return write_detail(staging, detail, tables, options).commit()
 
 
 def write_detail(
-    staging: Layer, detail: Layer, tables: Collection[Table] = DETAIL_TABLES, options: FactOptions = FactOptions()
+    staging: Layer, detail: Layer, tables: Collection[Table] = DETAIL_TABLES, options: FactOptions = STANDARD_OPTIONS
 ) -> DetailRun:
     """Write the rows of :func:`load_detail`, and leave cursors and publishing to the returned run."""
     spark = detail.spark
-
-    def unread(source: Table, *readers: Table) -> DataFrame:
-        versions = [detail.marks.get(reader.name, 0) for reader in readers if reader in tables]
-        return staging.read(source, since=min(versions, default=staging.version))
-
     cursors, deliveries = concurrently(
         spark,
         lambda: Cursors.read(detail.read(DDS_CURSORS)),
-        lambda: Batch.of(screened(unread(STG_DELIVERIES, DM_ORDERS, FACTS))),
+        lambda: checkpoint(screened(_unread(STG_DELIVERIES, staging, detail, tables))),
     )
-    members = {
-        dimension: parse_members(unread(source, dimension).where(cursors.passed(dimension.name)))
+    parsed = {STG_DELIVERIES: deliveries} | {
+        source: parse_members(_unread(source, staging, detail, tables).where(cursors.passed(dimension.name)))
         for dimension, source in MEMBER_SOURCES.items()
         if dimension in tables
     }
+    due = {table: parsed[DETAIL_SOURCES[table]].where(SOUND).where(cursors.passed(table.name)) for table in tables}
+    loads, _ = concurrently(spark, lambda: _load_tables(detail, due, options), lambda: quarantine(detail, parsed))
 
-    def due(table: Table) -> Batch:
-        return replace(deliveries, rows=deliveries.rows.where(SOUND).where(cursors.passed(table.name)))
-
-    def load_all() -> list[Load]:
-        steps = [partial(_load_members, detail, dimension, rows) for dimension, rows in members.items()]
-        if DM_ORDERS in tables:
-            steps.append(partial(_load_orders, detail, due(DM_ORDERS)))
-        loads = concurrently(spark, *steps)
-        if FACTS in tables:
-            loads.append(_load_facts(detail, due(FACTS), options))
-        return concurrently(spark, *(partial(_with_next_cursor, detail, load) for load in loads))
-
-    parsed = {MEMBER_SOURCES[dimension]: rows for dimension, rows in members.items()}
-    loads, _ = concurrently(spark, load_all, lambda: quarantine(detail, parsed | {STG_DELIVERIES: deliveries.rows}))
-    return DetailRun(detail, staging.version, cursors, {load.table: load for load in loads})
+    behind = [table for table in tables if detail.marks.get(table.name, 0) < staging.version]
+    caught_up = [table.name for table in behind if staging.folders(DETAIL_SOURCES[table]) and not loads[table].blocked]
+    return DetailRun(detail, loads, cursors, _greatest_values(detail, behind), dict.fromkeys(caught_up, staging.version))
 
 
 def screened(staged_deliveries: DataFrame) -> DataFrame:
     """Parse staged deliveries, and keep the payload only of those that will go to quarantine."""
-    return parse_deliveries(staged_deliveries).selectExpr(
-        "id", "object_id", *DELIVERY_COLUMNS, "reason", "bad_fields", f"if({SOUND}, NULL, object_value) AS object_value"
-    )
+    payload = f"if({SOUND}, NULL, object_value) AS object_value"
+    parsed = parse_deliveries(staged_deliveries)
+    return parsed.selectExpr("id", "object_id", *DELIVERY_COLUMNS, "reason", "bad_fields", payload)
 
 
-def quarantine(detail: Layer, parsed: dict[Table, DataFrame]) -> None:
+def quarantine(detail: Layer, parsed: Mapping[Table, DataFrame]) -> None:
     """Set aside the unsound rows of parsed staging tables, each version of a payload once."""
     unsound = (
         PAYLOAD_QUARANTINE.conform(rows.where(f"NOT ({SOUND})").withColumn("table_name", F.lit(source.name)))
@@ -151,21 +134,24 @@ def quarantine(detail: Layer, parsed: dict[Table, DataFrame]) -> None:
     detail.append_unseen(PAYLOAD_QUARANTINE, union_all(unsound))
 
 
-def unseen(batch: Batch, detail: Layer, table: Table) -> DataFrame:
-    """Return the rows of a batch whose ``object_id`` is no business key of the table yet."""
-    key = BUSINESS_KEYS[table]
-    held = batch.narrow(detail.read(table), key, by="object_id").selectExpr(f"{key} AS object_id")
-    return batch.rows.join(held, "object_id", "left_anti")
-
-
-def linked_facts(deliveries: Batch, detail: Layer, options: FactOptions) -> DataFrame:
-    """Return the deliveries that have no fact yet, with the ids of their dimensions; a miss gives null."""
-    rows = unseen(deliveries, detail, FACTS).selectExpr("object_id AS delivery_key", *DELIVERY_COLUMNS)
-    for dimension, column in ((DM_ORDERS, "order_key"), (DM_COURIERS, "courier_key")):
-        key = BUSINESS_KEYS[dimension]
-        candidates = deliveries.narrow(detail.read(dimension), key, by=column)
-        rows = rows.join(candidates.selectExpr(f"{key} AS {column}", f"id AS {FOREIGN_KEYS[dimension]}"), column, "left")
-    return rows.withColumn("restaurant_id", F.lit(options.restaurant_id).cast("bigint"))
+def new_members(members: DataFrame, detail: Layer, dimension: Table) -> DataFrame:
+    """Return the parsed couriers or restaurants of which the dimension holds neither the id nor the key."""
+    stored = detail.read(dimension)
+    for key in ("id", "object_id"):
+        members = members.join(stored.select(key), key, "left_anti")
+    return checkpoint(dimension.conform(members))
+
+
+def linked_facts(deliveries: DataFrame, detail: Layer, options: FactOptions) -> DataFrame:
+    """Return the typed deliveries that have no fact yet, with the ids of their dimensions; a miss gives null."""
+    deliveries = deliveries.selectExpr("object_id AS delivery_key", *DELIVERY_COLUMNS)
+    facts = unseen(deliveries, detail.read(FACTS), "delivery_key")
+    for dimension, key in ((DM_ORDERS, "order_key"), (DM_COURIERS, "courier_key")):
+        ids = detail.read(dimension).selectExpr(
+            f"{BUSINESS_KEYS[dimension]} AS {key}", f"id AS {FOREIGN_KEYS[dimension]}"
+        )
+        facts = facts.join(narrowed(ids, deliveries, key), key, "left")
+    return facts.withColumn("restaurant_id", F.lit(options.restaurant_id).cast("bigint"))
 
 
 def last_id(detail: Layer, table: Table) -> int:
@@ -177,56 +163,64 @@ def last_id(detail: Layer, table: Table) -> int:
     return greatest_id(detail.read(table).select("id"), *links)
 
 
-def admit(detail: Layer, table: Table, batch: Batch, dimensions: Collection[Table] = ()) -> Load:
-    """Append new rows unless they break a key; then record the violations and append nothing.
+def admit(detail: Layer, table: Table, rows: DataFrame, dimensions: Collection[Table] = ()) -> Load:
+    """Append checkpointed rows unless they break a key; then record the violations and append nothing.
 
     The rows must already be clear of the stored keys. What is checked is that no key repeats among
-    them, and that each of the ``dimensions`` holds the ids they point at.
+    them, and that each of the ``dimensions`` holds the ids they point at. The files are written
+    meanwhile, but join the table only once they have passed.
     """
-    rows = table.conform(batch.rows)
-    findings = {(column, "unique"): repeated_values(rows, column) for column in ("id", BUSINESS_KEYS[table])}
-    for dimension in dimensions:
-        column = FOREIGN_KEYS[dimension]
-        links = rows.groupBy(column).agg(F.count("*").alias("row_count"))
-        findings[column, "foreign_key"] = dangling(links, column, batch.narrow(detail.read(dimension), "id", by=column))
-    violations = union_all(
-        found.selectExpr(f"'{table.name}'", f"'{column}'", f"'{rule}'", f"string({column})", "row_count").toDF(
-            *KEY_VIOLATIONS.columns
-        )
-        for (column, rule), found in findings.items()
-    )
-    blocked = batch.size > 0 and violations.count() > 0
-    if blocked:
-        detail.append_unseen(KEY_VIOLATIONS, violations)
-    elif batch.size:
-        detail.append(table, rows)
-    return Load(table, rows, batch.size, blocked)
-
-
-def _load_members(detail: Layer, dimension: Table, due: DataFrame) -> Load:
-    stored = detail.read(dimension)
-    new = due.where(SOUND).join(stored.select("id"), "id", "left_anti")
-    new = new.join(stored.select("object_id"), "object_id", "left_anti")
-    return admit(detail, dimension, Batch.of(dimension.conform(new)))
-
-
-def _load_orders(detail: Layer, due: Batch) -> Load:
-    new = unseen(due, detail, DM_ORDERS).selectExpr("object_id AS order_key", "order_ts", "order_sum AS sum")
-    return admit(detail, DM_ORDERS, _with_new_ids(detail, DM_ORDERS, new))
-
-
-def _load_facts(detail: Layer, due: Batch, options: FactOptions) -> Load:
-    new = linked_facts(due, detail, options).select(*(name for name in FACTS.columns if name != "id"))
-    return admit(detail, FACTS, _with_new_ids(detail, FACTS, new), options.enforced)
-
-
-def _with_new_ids(detail: Layer, table: Table, rows: DataFrame) -> Batch:
+    rows = table.conform(rows)
+    references = {FOREIGN_KEYS[dimension]: detail.read(dimension) for dimension in dimensions}
+    violations = key_violations(rows, ("id", BUSINESS_KEYS[table]), references)
+    folders, passed = concurrently(detail.spark, lambda: detail.write(table, rows), violations.isEmpty)
+    if passed:
+        detail.relist(table, folders)
+    else:
+        detail.append_unseen(KEY_VIOLATIONS, violations.withColumn("table_name", F.lit(table.name)))
+    return Load(rows, blocked=not passed)
+
+
+def _unread(source: Table, staging: Layer, detail: Layer, tables: Collection[Table]) -> DataFrame:
+    """Return the rows of a staging table that any of ``tables`` has yet to look at."""
+    marks = [detail.marks.get(table.name, 0) for table in tables if DETAIL_SOURCES[table] is source]
+    since = min(marks, default=staging.version)
+    rows = staging.read(source, since)
+    return rows.where(F.col("revision") > since) if since else rows
+
+
+def _load_tables(detail: Layer, due: Mapping[Table, DataFrame], options: FactOptions) -> dict[Table, Load]:
+    def load_dimension(table: Table) -> Load:
+        if table in MEMBER_SOURCES:
+            return admit(detail, table, new_members(due[table], detail, table))
+        orders = due[table].selectExpr("object_id AS order_key", "order_ts", "order_sum AS sum")
+        return admit(detail, table, _with_new_ids(detail, table, unseen(orders, detail.read(table), "order_key")))
+
+    dimensions = [table for table in due if table is not FACTS]
+    outcomes = concurrently(detail.spark, *(partial(load_dimension, table) for table in dimensions))
+    loads = dict(zip(dimensions, outcomes, strict=True))
+    if FACTS in due:
+        facts = _with_new_ids(detail, FACTS, linked_facts(due[FACTS], detail, options))
+        if any(load.blocked for load in outcomes):
+            loads[FACTS] = Load(FACTS.conform(facts), blocked=True)
+        else:
+            loads[FACTS] = admit(detail, FACTS, facts, options.enforced)
+    return loads
+
+
+def _with_new_ids(detail: Layer, table: Table, rows: DataFrame) -> DataFrame:
     """Number rows in time order, which also leaves the written files sorted by time."""
+    rows = rows.selectExpr(*(name for name in table.columns if name != "id"))
     order = [CURSOR_COLUMNS[table.name], BUSINESS_KEYS[table]]
-    batch, after = concurrently(detail.spark, lambda: numbered(rows, order), lambda: last_id(detail, table))
-    return replace(batch, rows=batch.rows.withColumn("id", F.col("serial") + after))
+    serials, after = concurrently(detail.spark, lambda: numbered(rows, order), lambda: last_id(detail, table))
+    return serials.withColumn("id", F.col("serial") + after)
+
+
+def _greatest_values(detail: Layer, tables: Collection[Table]) -> dict[str, Cursor]:
+    """Return the greatest id or time of each table that has one."""
 
+    def greatest(table: Table) -> tuple[str, Cursor | None]:
+        return table.name, detail.read(table).agg(F.max(CURSOR_COLUMNS[table.name])).first()[0]
 
-def _with_next_cursor(detail: Layer, load: Load) -> Load:
-    greatest = detail.read(load.table).agg(F.max(CURSOR_COLUMNS[load.table.name]))
-    return replace(load, next_cursor=greatest.collect()[0][0])
+    values = concurrently(detail.spark, *(partial(greatest, table) for table in tables))
+    return {name: value for name, value in values if value is not None}

@@ -3,16 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.rewrites import KNOWN_REWRITES, Rewrite
-from tallyhouse.operators.joins import Batch
+from tallyhouse.operators.joins import narrowed
 from tallyhouse.operators.payloads import DELIVERY_FIELDS, SOUND, with_delivery_columns, with_fields
 from tallyhouse.plans.corrections import append_deliveries
-from tallyhouse.plans.detail import FactOptions, quarantine, screened
+from tallyhouse.plans.detail import STANDARD_OPTIONS, FactOptions, quarantine, screened
 from tallyhouse.runtime import checkpoint, concurrently
 from tallyhouse.sources.warehouse import Layer
 from tallyhouse.tables import ACCEPTED_DELIVERIES, PAYLOAD_QUARANTINE, STG_DELIVERIES
@@ -50,22 +49,18 @@ def replay_quarantine(
     staging: Layer,
     detail: Layer,
     rewrites: Mapping[str, Sequence[Rewrite]] = KNOWN_REWRITES,
-    options: FactOptions = FactOptions(),
+    options: FactOptions = STANDARD_OPTIONS,
 ) -> DataFrame:
     """Load the quarantined deliveries that ``rewrites`` make readable, and say what became of each.
 
     Payloads that the source has replaced since are left to the routine load. ``outcome`` is
     ``loaded``, ``already_loaded``, ``undelivered`` or ``still_unsound``.
     """
-    held = Batch.of(detail.read(PAYLOAD_QUARANTINE).where(F.col("table_name") == STG_DELIVERIES.name))
-    staged = held.narrow(staging.read(STG_DELIVERIES), "id", by="id")
-    current = held.rows.join(
-        staged.selectExpr("id AS staged_id", "object_value AS staged_value"),
-        F.expr("id = staged_id AND object_value <=> staged_value"),
-        "left_semi",
-    )
+    held = detail.read(PAYLOAD_QUARANTINE).where(F.col("table_name") == STG_DELIVERIES.name)
+    staged = narrowed(staging.read(STG_DELIVERIES), held, "id").selectExpr("id AS staged_id", "object_value AS staged")
+    current = held.join(staged, F.expr("id = staged_id AND object_value <=> staged"), "left_semi")
     mended = checkpoint(reread(current, rewrites))
-    loaded = append_deliveries(replace(held, rows=mended.where(f"{SOUND} AND delivery_ts IS NOT NULL")), detail, options)
+    loaded = append_deliveries(mended.where(f"{SOUND} AND delivery_ts IS NOT NULL"), detail, options)
     detail.publish()
     outcome = f"""CASE
         WHEN NOT ({SOUND}) THEN 'still_unsound'

@@ -9,24 +9,24 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import moment
-from tallyhouse.sources.pages import (
-    ARRIVAL_ORDER,
-    KEYED,
-    confirmed_documents,
-    documents,
-    last_arrivals,
-    of_collections,
-)
+from tallyhouse.operators.payloads import parse_members
+from tallyhouse.operators.upsert import last_arrivals
+from tallyhouse.sources.pages import KEYED, confirmed_documents, documents, of_collections
 from tallyhouse.sources.warehouse import Layer
-from tallyhouse.tables import API_PAGES, ARRIVAL, COURIER_NAMES, PAGE
+from tallyhouse.tables import API_PAGES, ARRIVAL, ARRIVAL_ORDER, COURIER_NAMES, PAGE
 
 
 def archive_pages(pages: DataFrame, raw: Layer) -> None:
     """Add the pages that the history lacks, failed ones too, with their bodies unchanged."""
-    raw.append_unseen(API_PAGES, pages.dropDuplicates(list(PAGE)))
+    write_history(pages, raw)
     raw.publish()
 
 
+def write_history(pages: DataFrame, raw: Layer) -> None:
+    """Write the pages of :func:`archive_pages`, and leave publishing to the caller."""
+    raw.append_unseen(API_PAGES, pages.dropDuplicates(list(PAGE)))
+
+
 def source_as_of(history: DataFrame, moments: Sequence[datetime]) -> DataFrame:
     """Return, for each moment, the last document that the source had shown of every key by then.
 
@@ -45,12 +45,8 @@ def name_versions(pages: DataFrame) -> DataFrame:
 
     The windows see one row per courier and polling time, however often the courier was listed.
     """
-    listings = (
-        confirmed_documents(of_collections(pages, "couriers"))
-        .where(KEYED)
-        .groupBy("object_id", "polled_at")
-        .agg(F.expr(f"max_by(fields.name, {ARRIVAL_ORDER}) AS name"))
-    )
+    couriers = parse_members(confirmed_documents(of_collections(pages, "couriers")).where(KEYED), "document")
+    listings = couriers.groupBy("object_id", "polled_at").agg(F.expr(f"max_by(name, {ARRIVAL_ORDER}) AS name"))
     over_time = Window.partitionBy("object_id").orderBy("polled_at")
     renamed = (F.row_number().over(over_time) == 1) | ~F.col("name").eqNullSafe(F.lag("name").over(over_time))
     return (

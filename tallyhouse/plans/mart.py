@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.tariff import STANDARD_TARIFF, Tariff
-from tallyhouse.functions.times import PERIOD, period_columns
-from tallyhouse.operators.joins import Batch
-from tallyhouse.operators.ledger import LEDGER_KEY, ledger_violations, payable, settle
-from tallyhouse.operators.star import with_dimensions
+from tallyhouse.functions.times import PERIOD, moment, period_columns
+from tallyhouse.operators.joins import narrowed
+from tallyhouse.operators.ledger import ledger_violations, payable, settle
+from tallyhouse.operators.star import orders_for, with_dimensions
 from tallyhouse.runtime import checkpoint, concurrently
 from tallyhouse.sources.warehouse import Layer
 from tallyhouse.tables import (
@@ -23,6 +23,7 @@ from tallyhouse.tables import (
     LEDGER,
     LEDGER_CANDIDATE,
     LEDGER_HOLDBACK,
+    LEDGER_KEY,
     LEDGER_VIOLATIONS,
     RUNNING_LEDGER,
 )
@@ -59,8 +60,8 @@ def publish_ledger(ledger: DataFrame, mart: Layer, hold_back: bool = False) -> L
     candidate = mart.read(LEDGER_CANDIDATE)
     flawed = mart.append(LEDGER_VIOLATIONS, ledger_violations(candidate).withColumns(this_refresh))
     if not flawed:
-        mart.promote(LEDGER_CANDIDATE, LEDGER)
-        mart.clear(LEDGER_HOLDBACK)
+        mart.relist(LEDGER, added=mart.folders(LEDGER_CANDIDATE), dropped=mart.folders(LEDGER))
+        mart.relist(LEDGER_HOLDBACK, dropped=mart.folders(LEDGER_HOLDBACK))
     elif hold_back:
         concurrently(
             mart.spark,
@@ -77,17 +78,17 @@ def update_ledger(new_facts: DataFrame, detail: Layer, mart: Layer, tariff: Tari
     The new facts must be in the detail layer already. A touched period is priced afresh from all of
     its facts, so passing the same facts twice changes nothing.
     """
-    touched = checkpoint(payable(new_facts, tariff).groupBy(*LEDGER_KEY).agg(F.min("delivery_ts").alias("first_ts")))
-    # No period is longer than 31 days. As a literal, this bound lets the scan skip older files.
-    earliest = touched.selectExpr("string(min(first_ts) - INTERVAL 31 DAYS)").collect()[0][0]
-    recent = detail.read(FACTS).where(F.col("delivery_ts") >= F.lit(earliest).cast("timestamp_ntz"))
-    facts = Batch.of(
-        payable(recent, tariff)
-        .join(touched, list(LEDGER_KEY), "left_semi")
-        .select("order_id", "courier_id", "delivery_ts", "tip_sum", "rating")
+    new_facts = payable(new_facts, tariff)
+    touched, earliest = concurrently(
+        mart.spark,
+        lambda: checkpoint(new_facts.select(*LEDGER_KEY).distinct()),
+        lambda: new_facts.agg(F.min("delivery_ts")).first()[0],
     )
-    orders = facts.narrow(detail.read(DM_ORDERS), "id", by="order_id")
-    repriced = checkpoint(RUNNING_LEDGER.conform(settle(facts.rows, orders, detail.read(DM_COURIERS), tariff)))
+    # No period is longer than 31 days. As a literal, this bound lets the scan skip older files.
+    recent = detail.read(FACTS).where(F.col("delivery_ts") >= moment(earliest) - F.expr("INTERVAL 31 DAYS"))
+    facts = narrowed(payable(recent, tariff), touched, *LEDGER_KEY)
+    ledger = settle(facts, orders_for(facts, detail.read(DM_ORDERS)), detail.read(DM_COURIERS), tariff)
+    repriced = checkpoint(RUNNING_LEDGER.conform(ledger.join(touched, list(LEDGER_KEY))))
     mart.merge(RUNNING_LEDGER, repriced)
     mart.publish()
     return repriced

@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame
 from tallyhouse.functions.tariff import STANDARD_TARIFF, Tariff
 from tallyhouse.plans.detail import DetailRun, load_detail
 from tallyhouse.plans.mart import LedgerRefresh, rebuild_ledger
-from tallyhouse.plans.staging import StagingRun, load_staging
+from tallyhouse.plans.staging import StagingRun, load_staging, stage_new_history
 from tallyhouse.runtime import concurrently
-from tallyhouse.sources.warehouse import Warehouse
-from tallyhouse.tables import DETAIL, MART, STAGING
+from tallyhouse.sources.warehouse import Layer, Warehouse
+from tallyhouse.tables import DETAIL, MART, RAW, STAGING
 
 
 @dataclass(frozen=True)
@@ -25,23 +25,24 @@ class Refresh:
 
 
 def refresh(
-    warehouse: Warehouse, pages: DataFrame, tariff: Tariff = STANDARD_TARIFF, hold_back: bool = False
+    warehouse: Warehouse, pages: DataFrame | None = None, tariff: Tariff = STANDARD_TARIFF, hold_back: bool = False
 ) -> Refresh:
     """Create any missing table, then run the three layer jobs in turn, each on what the last published.
 
-    The loads stand even if the ledger is refused.
+    Without ``pages``, staging takes what is new in the raw layer. The loads stand even if the ledger is
+    refused.
     """
     warehouse.create()
     staging, detail, mart = map(warehouse.open, (STAGING, DETAIL, MART))
     return Refresh(
-        load_staging(pages, staging, detail),
+        _stage(warehouse, pages, staging, detail),
         load_detail(staging, detail),
         rebuild_ledger(detail, mart, tariff, hold_back),
     )
 
 
 def refresh_side_by_side(
-    warehouse: Warehouse, pages: DataFrame, tariff: Tariff = STANDARD_TARIFF, hold_back: bool = False
+    warehouse: Warehouse, pages: DataFrame | None = None, tariff: Tariff = STANDARD_TARIFF, hold_back: bool = False
 ) -> Refresh:
     """Run the three layer jobs at the same time, as three schedules that fire together would.
 
@@ -53,8 +54,14 @@ def refresh_side_by_side(
     staged, loaded = warehouse.open(STAGING), warehouse.open(DETAIL)
     outcomes = concurrently(
         warehouse.spark,
-        lambda: load_staging(pages, warehouse.open(STAGING), loaded),
+        lambda: _stage(warehouse, pages, warehouse.open(STAGING), loaded),
         lambda: load_detail(staged, warehouse.open(DETAIL)),
         lambda: rebuild_ledger(loaded, warehouse.open(MART), tariff, hold_back),
     )
     return Refresh(*outcomes)
+
+
+def _stage(warehouse: Warehouse, pages: DataFrame | None, staging: Layer, detail: Layer) -> StagingRun:
+    if pages is None:
+        return stage_new_history(warehouse.open(RAW), staging, detail)
+    return load_staging(pages, staging, detail)

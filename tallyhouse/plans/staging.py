@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import moment
 from tallyhouse.operators.cursors import DELIVERIES_CURSOR, Cursors
-from tallyhouse.operators.joins import Batch
 from tallyhouse.operators.upsert import greatest_id, upsert_changes
 from tallyhouse.runtime import checkpoint, concurrently
 from tallyhouse.sources.pages import (
@@ -52,7 +51,7 @@ class StagingRun:
 
     staging: Layer
     cursors: Cursors
-    changes: dict[str, Batch]
+    changes: dict[str, DataFrame]
     next_cursor: datetime | None
 
     def commit(self) -> StagingRun:
@@ -76,8 +75,12 @@ def load_staging(
 
 
 def stage_new_history(raw: Layer, staging: Layer, detail: Layer) -> StagingRun:
-    """Run :func:`load_staging` on the pages that reached the raw layer since the last such run."""
-    run = write_staging(raw.read(API_PAGES, since=staging.marks.get(API_PAGES.name, 0)), staging, detail)
+    """Run :func:`load_staging` on the polls that have gained pages in the raw layer since the last such run.
+
+    Their earlier pages are read again, so a scan that lands in pieces is staged once it is whole.
+    """
+    first_poll = raw.read(API_PAGES, since=staging.marks.get(API_PAGES.name, 0)).agg(F.min("poll_id")).first()[0]
+    run = write_staging(raw.read(API_PAGES).where(F.col("poll_id") >= F.lit(first_poll)), staging, detail)
     staging.marks[API_PAGES.name] = raw.version
     return run.commit()
 
@@ -88,32 +91,31 @@ def write_staging(
     """Write the data of :func:`load_staging`, and leave cursor and publishing to the returned run."""
     spark = staging.spark
     pages = of_collections(pages, *collections)
-    unseen_scans = complete_scans(pages).join(staging.read(STAGED_SCANS), list(SCAN), "left_anti")
-    scans, cursors = concurrently(
-        spark, lambda: checkpoint(unseen_scans), lambda: Cursors.read(staging.read(STG_CURSORS))
+    tables = [STAGING_TABLES[collection] for collection in collections]
+
+    def read_unstaged_scans() -> tuple[DataFrame, DataFrame]:
+        unstaged = checkpoint(complete_scans(pages).join(staging.read(STAGED_SCANS), list(SCAN), "left_anti"))
+        return unstaged, checkpoint(confirmed_documents(pages, unstaged))
+
+    (scans, docs), cursors, *last_ids = concurrently(
+        spark,
+        read_unstaged_scans,
+        lambda: Cursors.read(staging.read(STG_CURSORS)),
+        *(partial(last_staging_id, table, staging, detail) for table in tables),
+    )
+    counting = docs.where(KEYED).where((F.col("collection") != "deliveries") | cursors.in_poll_window())
+    upserts = (
+        partial(upsert, of_collections(counting, collection), table, staging, last_id)
+        for collection, table, last_id in zip(collections, tables, last_ids, strict=True)
     )
-    docs = checkpoint(confirmed_documents(pages, scans).drop("fields"))
-
-    # The source is asked for whole seconds. An order dated after its poll is left out, or one wrong
-    # clock would push the cursor years ahead.
-    since = moment(cursors.values[DELIVERIES_CURSOR].replace(microsecond=0))
-    in_window = F.col("update_ts").between(since, F.col("polled_at"))
-    counting = docs.where(KEYED).where((F.col("collection") != "deliveries") | in_window)
-    tally = counting.groupBy("collection").agg(F.count("*"), F.max("update_ts")).collect()
-    sizes = {collection: size for collection, size, _ in tally}
-    latest = {collection: time for collection, _, time in tally}
-
-    def stage(collection: str) -> Batch:
-        batch = Batch(of_collections(counting, collection), sizes.get(collection, 0))
-        return upsert(batch, STAGING_TABLES[collection], staging, detail)
-
-    *changes, _, _ = concurrently(
+    *changes, next_cursor, _, _ = concurrently(
         spark,
-        *(partial(stage, collection) for collection in collections),
+        *upserts,
+        lambda: counting.agg(F.max("update_ts")).first()[0],
         lambda: staging.append_unseen(DOCUMENT_QUARANTINE, rejected(docs)),
         lambda: staging.append(STAGED_SCANS, scans),
     )
-    return StagingRun(staging, cursors, dict(zip(collections, changes)), latest.get("deliveries"))
+    return StagingRun(staging, cursors, dict(zip(collections, changes, strict=True)), next_cursor)
 
 
 def backfill_deliveries(
@@ -123,34 +125,34 @@ def backfill_deliveries(
 
     Returns the upserted rows.
     """
-    batch = Batch.of(deliveries_between(pages, start, end).drop("fields"))
-    changes = upsert(batch, STG_DELIVERIES, staging)
+    docs, last_id = concurrently(
+        staging.spark,
+        lambda: checkpoint(deliveries_between(pages, start, end)),
+        lambda: last_staging_id(STG_DELIVERIES, staging),
+    )
+    changes = upsert(docs, STG_DELIVERIES, staging, last_id)
     staging.publish()
-    return changes.rows
+    return changes
 
 
-def upsert(docs: Batch, table: Table, staging: Layer, detail: Layer | None = None, only_later: bool = False) -> Batch:
+def upsert(docs: DataFrame, table: Table, staging: Layer, last_id: int, only_later: bool = False) -> DataFrame:
     """Merge keyed documents into one staging table, without publishing, and return the changed rows."""
-    staged = staging.read(table) if docs.size else table.empty(staging.spark)
-    last_id = _last_id(table, staged, detail) if docs.size else 0
-    changes = upsert_changes(staged, docs, last_id, only_later)
-    if changes.size:
-        staging.merge(table, changes.rows)
+    changes = upsert_changes(staging.read(table), docs, last_id, only_later)
+    staging.merge(table, changes.withColumn("revision", F.lit(staging.version + 1)))
     return changes
 
 
-def _last_id(table: Table, staged: DataFrame, detail: Layer | None) -> int:
+def last_staging_id(table: Table, staging: Layer, detail: Layer | None = None) -> int:
     """Return the id after which a staging table may number new keys.
 
     Couriers and restaurants take their staging id into the dimension. It must pass that load's
     cursor, and must not be one that a dimension row or a dangling fact already uses.
     """
+    staged_ids = staging.read(table).select("id")
     dimension = {source: target for target, source in MEMBER_SOURCES.items()}.get(table)
     if dimension is None or detail is None or not detail.version:
-        return greatest_id(staged.select("id"))
-    in_use = (
-        staged.select("id"),
-        detail.read(dimension).select("id"),
-        detail.read(FACTS).select(FOREIGN_KEYS[dimension]),
+        return greatest_id(staged_ids)
+    in_use = greatest_id(
+        staged_ids, detail.read(dimension).select("id"), detail.read(FACTS).select(FOREIGN_KEYS[dimension])
     )
-    return max(greatest_id(*in_use), Cursors.read(detail.read(DDS_CURSORS)).values[dimension.name])
+    return max(in_use, Cursors.read(detail.read(DDS_CURSORS)).values[dimension.name])

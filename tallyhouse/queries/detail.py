@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.times import PERIOD, period_columns
 from tallyhouse.operators.cursors import cursor_positions
 from tallyhouse.operators.joins import union_all
-from tallyhouse.operators.star import with_dimensions, with_orders
+from tallyhouse.operators.star import orders_for, with_dimensions, with_orders
 from tallyhouse.plans.compaction import compact
 from tallyhouse.plans.corrections import load_late_deliveries, repair_facts, sync_names
 from tallyhouse.plans.detail import FactOptions, load_detail
@@ -47,7 +47,8 @@ def staging_to_detail(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     staging, detail = _layers(spark, data_dir, *STAGING_TABLES.values(), *DETAIL_STATE)
     facts = load_detail(staging, detail).loads[FACTS].rows
-    return with_dimensions(facts, *map(detail.read, (DM_ORDERS, DM_COURIERS, DM_RESTAURANTS))).select(
+    orders = orders_for(facts, detail.read(DM_ORDERS))
+    return with_dimensions(facts, orders, detail.read(DM_COURIERS), detail.read(DM_RESTAURANTS)).select(
         "delivery_key",
         "delivery_ts",
         "tip_sum",
@@ -103,7 +104,7 @@ def load_late_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     staging, detail = _layers(spark, data_dir, STG_DELIVERIES, DDS_CURSORS, *SETTLEMENT_TABLES)
     facts = load_late_deliveries(staging, detail, WITHOUT_RESTAURANTS)
     return (
-        with_orders(facts, detail.read(DM_ORDERS))
+        with_orders(facts, orders_for(facts, detail.read(DM_ORDERS)))
         .withColumns(period_columns())
         .select("delivery_key", "delivery_ts", *PERIOD, "courier_id", "order_added", "order_sum", "tip_sum", "rating")
     )
@@ -165,13 +166,13 @@ def cursor_advance(spark: SparkSession, data_dir: str) -> DataFrame:
     staging, detail = _layers(spark, data_dir, *STAGING_TABLES.values(), *DETAIL_STATE)
     start = detail.version
     run = load_detail(staging, detail, options=WITHOUT_RESTAURANTS)
-    logged = detail.read(DDS_CURSORS, since=start).select("workflow_key", "workflow_settings")
-    return union_all(
-        logged.where(F.col("workflow_key") == table.name).withColumns(
-            {"new_rows": F.lit(load.size).cast("bigint"), "moved": F.lit(run.moves_cursor(table))}
-        )
+    moved = [key for key, value in run.next_cursors.items() if value > run.cursors.values[key]]
+    sizes = union_all(
+        load.rows.selectExpr(f"'{table.name}' AS workflow_key", "count(*) AS new_rows")
         for table, load in run.loads.items()
     )
+    logged = detail.read(DDS_CURSORS, since=start).drop("id")
+    return logged.join(sizes, "workflow_key").withColumn("moved", F.col("workflow_key").isin(moved))
 
 
 def _layers(spark: SparkSession, data_dir: str, *tables: Table) -> tuple[Layer, Layer]:

@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import moment
 from tallyhouse.operators.joins import per_key, union_all
-from tallyhouse.operators.ledger import LEDGER_VALUES
-from tallyhouse.operators.star import with_dimensions
+from tallyhouse.operators.star import orders_for, with_couriers, with_orders
 from tallyhouse.plans.detail import load_detail, write_detail
 from tallyhouse.plans.refresh import Refresh, refresh, refresh_side_by_side
 from tallyhouse.plans.staging import load_staging, write_staging
@@ -24,8 +23,8 @@ from tallyhouse.tables import (
     DETAIL_STATE,
     DM_COURIERS,
     DM_ORDERS,
-    DM_RESTAURANTS,
     FACTS,
+    LEDGER_VALUES,
     SCAN,
     STAGING,
     STAGING_STATE,
@@ -62,7 +61,8 @@ def warehouse_successive_runs(
         load_staging(pages.join(scans.where(F.col("run") == run), list(SCAN), "left_semi"), staging, detail)
         load_detail(staging, detail)
         new_facts.append(detail.read(FACTS, since=start).withColumn("run", F.lit(run)))
-    wide = with_dimensions(union_all(new_facts), *map(warehouse.read, (DM_ORDERS, DM_COURIERS, DM_RESTAURANTS)))
+    facts, orders, couriers = union_all(new_facts), warehouse.read(DM_ORDERS), warehouse.read(DM_COURIERS)
+    wide = with_couriers(with_orders(facts, orders_for(facts, orders)), couriers, how="left")
     return wide.select("delivery_key", "run", "delivery_ts", "tip_sum", "rating", "courier_key", "order_sum")
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.tariff import Tariff
 from tallyhouse.functions.times import moment
 from tallyhouse.operators.joins import union_all
-from tallyhouse.operators.ledger import LEDGER_COLUMNS, LEDGER_KEY, settle
+from tallyhouse.operators.ledger import settle
 from tallyhouse.plans.mart import export_star, publish_ledger, rebuild_ledger, update_ledger
 from tallyhouse.queries.trial import SETTLEMENT_TABLES, exported, trial_warehouse
 from tallyhouse.reports import payouts
@@ -21,7 +21,9 @@ from tallyhouse.tables import (
     DM_COURIERS,
     FACTS,
     LEDGER,
+    LEDGER_COLUMNS,
     LEDGER_HOLDBACK,
+    LEDGER_KEY,
     MART,
     RUNNING_LEDGER,
     STG_COURIERS,
@@ -75,7 +77,8 @@ def ledger_incremental_update(spark: SparkSession, data_dir: str, cutoff: dateti
     is_new = F.col("delivery_ts") >= moment(cutoff)
     mart.replace(RUNNING_LEDGER, settle(facts.where(~is_new), orders, couriers))
     mart.publish()
-    stored = mart.read(RUNNING_LEDGER).selectExpr(*LEDGER_KEY, "courier_reward_sum AS previous_reward_sum", "true AS stored")
+    before = mart.read(RUNNING_LEDGER)
+    stored = before.selectExpr(*LEDGER_KEY, "courier_reward_sum AS previous_reward_sum", "true AS stored")
     repriced = update_ledger(facts.where(is_new), detail, mart).selectExpr(*LEDGER_KEY, "true AS repriced")
     action = "CASE WHEN repriced AND stored THEN 'updated' WHEN repriced THEN 'inserted' ELSE 'kept' END AS action"
     return (

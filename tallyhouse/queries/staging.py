@@ -16,10 +16,11 @@ from tallyhouse.plans.staging import StagingRun, backfill_deliveries, load_stagi
 from tallyhouse.queries.source import ORDER_RANGE
 from tallyhouse.queries.trial import exported, trial_warehouse
 from tallyhouse.reports.source import field_profile
-from tallyhouse.sources.pages import ARRIVAL_ORDER, COLLECTIONS, deliveries_between
+from tallyhouse.sources.pages import COLLECTIONS, deliveries_between
 from tallyhouse.tables import (
     API_PAGES,
     ARRIVAL,
+    ARRIVAL_ORDER,
     DETAIL,
     PAYLOAD_QUARANTINE,
     STAGING,
@@ -49,7 +50,7 @@ def ingest_restaurants(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the deliveries from the saved cursor on, and return those rows with the next cursor."""
     run = _stage(spark, data_dir, "deliveries")
-    return parse_deliveries(run.changes["deliveries"].rows).select(
+    return parse_deliveries(run.changes["deliveries"]).select(
         "object_id",
         "id",
         "action",
@@ -75,7 +76,7 @@ def surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     pages, staged = exported(spark, data_dir, API_PAGES, STG_DELIVERIES)
     keys = deliveries_between(pages).groupBy("object_id").agg(F.expr(f"min({ARRIVAL_ORDER}) AS first_arrival"))
     known = keys.join(staged.selectExpr("object_id", "id AS stored_id"), "object_id", "left")
-    return assign_ids(known, greatest_id(staged.select("id"))).rows.select("object_id", "id", "is_new")
+    return assign_ids(known, greatest_id(staged.select("id"))).select("object_id", "id", "is_new")
 
 
 def typed_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,7 +104,7 @@ def _stage(spark: SparkSession, data_dir: str, *collections: str) -> StagingRun:
 
 def _staged_after(run: StagingRun, collection: str) -> DataFrame:
     """Return a published staging table, with the run's ``action`` and ``documents_merged`` per row."""
-    changes = run.changes[collection].rows.select("id", "action", "documents_merged")
+    changes = run.changes[collection].select("id", "action", "documents_merged")
     return (
         run.staging.read(STAGING_TABLES[collection])
         .join(changes, "id", "left")

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import BEGINNING, moment, seconds_between
 from tallyhouse.operators.joins import union_all
-from tallyhouse.operators.ledger import LEDGER_COLUMNS
 from tallyhouse.operators.star import with_orders
 from tallyhouse.queries.detail import WITHOUT_RESTAURANTS
 from tallyhouse.queries.trial import exported, trial_warehouse
@@ -24,6 +23,7 @@ from tallyhouse.tables import (
     DM_ORDERS,
     FACTS,
     LATE_DELIVERIES,
+    LEDGER_COLUMNS,
     RUNNING_LEDGER,
     SOURCE_HEALTH,
     SOURCE_LEDGER,

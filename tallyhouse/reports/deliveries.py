@@ -17,8 +17,10 @@ from tallyhouse.functions.times import (
     period_label,
     seconds_between,
 )
-from tallyhouse.operators.ledger import LEDGER_KEY, payable
+from tallyhouse.operators.ledger import payable
 from tallyhouse.operators.star import with_orders
+from tallyhouse.runtime import checkpoint
+from tallyhouse.tables import LEDGER_KEY
 
 ORDER_QUANTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9, "p99": 0.99}
 
@@ -103,10 +105,9 @@ def period_reach(facts: DataFrame, sketch_bits: int = 14) -> DataFrame:
         F.hll_union_agg("couriers").alias("couriers"),
         F.hll_union_agg("addresses").alias("addresses"),
     )
-    return (
-        overall.unionByName(sketches.withColumn("settlement_period", period_label()).drop(*PERIOD))
-        .withColumns({name: F.hll_sketch_estimate(name) for name in ("couriers", "addresses")})
-    )
+    periods = sketches.withColumn("settlement_period", period_label()).drop(*PERIOD)
+    estimates = {name: F.hll_sketch_estimate(name) for name in ("couriers", "addresses")}
+    return overall.unionByName(periods).withColumns(estimates)
 
 
 def order_quantiles(facts: DataFrame, orders: DataFrame, accuracy: int = 2000) -> DataFrame:
@@ -123,10 +124,16 @@ def order_quantiles(facts: DataFrame, orders: DataFrame, accuracy: int = 2000) -
 
 
 def busy_addresses(facts: DataFrame, least_share: Decimal = Decimal("0.001")) -> DataFrame:
-    """Return the addresses with at least the given share of all addressed deliveries, counted exactly."""
-    addressed = facts.where("address IS NOT NULL")
-    counts = addressed.groupBy("address").agg(F.count("*").alias("deliveries"))
-    return counts.where(F.col("deliveries") >= counts.agg(F.sum("deliveries")).scalar() * least_share)
+    """Return the addresses with at least the given share of all addressed deliveries, counted exactly.
+
+    A first pass counts into 65,536 hash buckets. A busy address makes its bucket busy, so the second
+    pass counts addresses in the few busy buckets only, and the long tail is never shuffled.
+    """
+    addressed = facts.where("address IS NOT NULL").selectExpr("address", "shiftright(xxhash64(address), 48) AS bucket")
+    buckets = checkpoint(addressed.groupBy("bucket").agg(F.count("*").alias("deliveries")))
+    is_busy = F.col("deliveries") >= buckets.agg(F.sum("deliveries")).scalar() * least_share
+    candidates = addressed.join(F.broadcast(buckets.where(is_busy)), "bucket", "left_semi")
+    return candidates.groupBy("address").agg(F.count("*").alias("deliveries")).where(is_busy)
 
 
 def facts_by_period(facts: DataFrame) -> DataFrame:

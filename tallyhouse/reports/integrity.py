@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.casts import MONEY_TOTAL
 from tallyhouse.functions.times import PERIOD, micros_between, moment, period_columns, period_label
-from tallyhouse.operators.constraints import dangling
+from tallyhouse.operators.constraints import missing_ids
 from tallyhouse.operators.cursors import DELIVERIES_CURSOR, Cursors
-from tallyhouse.operators.joins import union_all
+from tallyhouse.operators.joins import narrowed, union_all
 from tallyhouse.operators.ordered import last_row, with_preceding
 from tallyhouse.operators.payloads import SOUND, parse_deliveries, parse_members
-from tallyhouse.operators.star import with_orders
+from tallyhouse.operators.star import orders_for, with_orders
 from tallyhouse.runtime import checkpoint
 from tallyhouse.sources.warehouse import Layer
 from tallyhouse.tables import (
@@ -41,15 +41,12 @@ def key_collisions(staging: Layer, detail: Layer) -> DataFrame:
     candidates |= {DM_ORDERS: deliveries, FACTS: deliveries}
 
     def collisions(table: Table, staged_column: str, column: str) -> DataFrame:
+        due = candidates[table].where(cursors.passed(table.name))
         stored = detail.read(table).selectExpr(f"{column} AS {staged_column}", "id AS existing_id")
-        return (
-            candidates[table]
-            .where(cursors.passed(table.name))
-            .join(stored, staged_column)
-            .selectExpr(
-                f"'{table.name}' AS table_name", f"'{column}' AS column_name", "id AS staged_id", "object_id", "existing_id"
-            )
-        )
+        if table not in MEMBER_SOURCES:
+            stored = narrowed(stored, due, staged_column)
+        labels = (f"'{table.name}' AS table_name", f"'{column}' AS column_name")
+        return due.join(stored, staged_column).selectExpr(*labels, "id AS staged_id", "object_id", "existing_id")
 
     by_key = [collisions(table, "object_id", BUSINESS_KEYS[table]) for table in candidates]
     return union_all(by_key + [collisions(table, "id", "id") for table in MEMBER_SOURCES])
@@ -81,21 +78,23 @@ def table_growth(before: tuple[Layer, Layer], after: tuple[Layer, Layer]) -> Dat
 
 def dangling_facts(facts: DataFrame, dimensions: Mapping[Table, DataFrame]) -> DataFrame:
     """Return one row per fact and foreign key that points at nothing. Null keys pass."""
-    columns = {FOREIGN_KEYS[table]: rows for table, rows in dimensions.items()}
-    return union_all(
-        dangling(facts, column, dimension).selectExpr(
+
+    def dangling(column: str, dimension: DataFrame) -> DataFrame:
+        missing = missing_ids(facts, column, dimension).selectExpr("id AS missing_id")
+        links = facts.selectExpr(
             "id AS fact_id", f"'{column}' AS column_name", "delivery_key", f"{column} AS missing_id"
         )
-        for column, dimension in columns.items()
-    )
+        return narrowed(links, missing, "missing_id").join(missing, "missing_id").select(links.columns)
+
+    return union_all(dangling(FOREIGN_KEYS[table], rows) for table, rows in dimensions.items())
 
 
 def missed_lookups(facts: DataFrame, orders: DataFrame) -> DataFrame:
     """Report the facts without an order or a courier id, with the amounts at stake."""
-    by_id = with_orders(facts.where("order_id IS NOT NULL AND courier_id IS NULL"), orders)
-    by_key = facts.where("order_id IS NULL").join(
-        orders.selectExpr("order_key AS delivery_key", "sum AS order_sum"), "delivery_key", "left"
-    )
+    unassigned, orderless = facts.where("order_id IS NOT NULL AND courier_id IS NULL"), facts.where("order_id IS NULL")
+    by_id = with_orders(unassigned, orders_for(unassigned, orders))
+    namesakes = orders.selectExpr("order_key AS delivery_key", "sum AS order_sum")
+    by_key = orderless.join(narrowed(namesakes, orderless, "delivery_key"), "delivery_key", "left")
     missing = "CASE WHEN order_id IS NOT NULL THEN 'courier' WHEN courier_id IS NULL THEN 'both' ELSE 'order' END"
     return (
         by_key.unionByName(by_id.select(by_key.columns))
@@ -106,10 +105,9 @@ def missed_lookups(facts: DataFrame, orders: DataFrame) -> DataFrame:
 
 def reconcile(staged_deliveries: DataFrame, facts: DataFrame, orders: DataFrame, cursors: Cursors) -> DataFrame:
     """Give every staged delivery a status, and name the fields that changed since it was loaded."""
-    loaded = with_orders(facts, orders).selectExpr(
-        "delivery_key AS object_id",
-        "id AS fact_id",
-        "struct(address, delivery_ts, rating, has_order, order_sum, tip_sum) AS fact",
+    still_staged = narrowed(facts.withColumnRenamed("delivery_key", "object_id"), staged_deliveries, "object_id")
+    loaded = with_orders(still_staged, orders_for(still_staged, orders)).selectExpr(
+        "object_id", "id AS fact_id", "struct(address, delivery_ts, rating, has_order, order_sum, tip_sum) AS fact"
     )
     differences = {
         "address": "address IS DISTINCT FROM fact.address",
@@ -150,7 +148,8 @@ def control_totals(facts: DataFrame, orders: DataFrame, couriers: DataFrame) ->
         .groupBy(period_label().alias("settlement_period"), F.expr(treatment).alias("treatment"))
         .agg(
             F.sum("facts").alias("facts"),
-            *(F.expr(f"CAST(coalesce(sum({name}), 0) AS {MONEY_TOTAL}) AS {name}") for name in ("order_total", "tip_total")),
+            F.zeroifnull(F.sum("order_total")).cast(MONEY_TOTAL).alias("order_total"),
+            F.zeroifnull(F.sum("tip_total")).cast(MONEY_TOTAL).alias("tip_total"),
         )
     )
 

@@ -10,13 +10,12 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.casts import MONEY_TOTAL
 from tallyhouse.functions.tariff import STANDARD_TARIFF, Tariff
 from tallyhouse.functions.times import BEGINNING, PERIOD, moment
-from tallyhouse.operators.joins import per_key
+from tallyhouse.operators.joins import narrowed, per_key
 from tallyhouse.operators.ledger import (
-    AMOUNTS,
-    LEDGER_KEY,
-    TOTALS,
+    add_totals,
     delivery_totals,
     exact_payout,
+    negated,
     payable,
     price,
     rating_totals,
@@ -24,21 +23,28 @@ from tallyhouse.operators.ledger import (
 )
 from tallyhouse.operators.ordered import total, with_preceding
 from tallyhouse.operators.payloads import SOUND, parse_members, sound_deliveries
-from tallyhouse.operators.star import with_couriers, with_orders
+from tallyhouse.operators.star import orders_for, with_couriers, with_orders
 from tallyhouse.runtime import checkpoint
+from tallyhouse.tables import AMOUNTS, LEDGER_KEY, TOTALS
 
 
 def settle_staging(
     staged_deliveries: DataFrame, staged_couriers: DataFrame, tariff: Tariff = STANDARD_TARIFF
 ) -> DataFrame:
     """Return the ledger that a full reload of the staged payloads would give, without writing a layer."""
-    deliveries = checkpoint(sound_deliveries(staged_deliveries).drop("address"))
-    orders = deliveries.where(F.col("order_ts") > moment(BEGINNING)).selectExpr(
-        "object_id AS order_key", "order_sum", "true AS has_order"
+    is_order = F.col("order_ts") > moment(BEGINNING)
+    deliveries = checkpoint(
+        sound_deliveries(staged_deliveries)
+        .withColumns({"has_order": is_order, "order_sum": F.when(is_order, F.col("order_sum"))})
+        .drop("address", "order_ts")
     )
-    facts = deliveries.where(F.col("delivery_ts") > moment(BEGINNING)).drop("order_sum")
-    totals = sum_up(payable(facts, tariff, "courier_key").join(orders, "order_key", "left"), ["courier_key", *PERIOD])
-    return price(with_couriers(totals, parse_members(staged_couriers).where(SOUND), on="courier_key"), tariff)
+    facts = payable(deliveries.where(F.col("delivery_ts") > moment(BEGINNING)), tariff, "courier_key")
+    # Nearly every payload names its own order, so only the others need a join.
+    strays = facts.where("order_key IS DISTINCT FROM object_id").drop("has_order", "order_sum")
+    orders = narrowed(deliveries.selectExpr("object_id AS order_key", "has_order", "order_sum"), strays, "order_key")
+    matched = facts.where("order_key = object_id").unionByName(strays.join(orders, "order_key", "left"))
+    couriers = parse_members(staged_couriers).where(SOUND)
+    return price(with_couriers(sum_up(matched, ["courier_key", *PERIOD]), couriers, on="courier_key"), tariff)
 
 
 def restatement(
@@ -48,24 +54,24 @@ def restatement(
     couriers: DataFrame,
     tariff: Tariff = STANDARD_TARIFF,
 ) -> DataFrame:
-    """Show the rewards that would change if loaded facts took the sum, tip and rating now staged."""
-    values = "order_sum, tip_sum, rating"
-    corrections = sound_deliveries(staged_deliveries).selectExpr("object_id AS delivery_key", f"struct({values}) AS staged")
-    # Each fact is counted as loaded and as restated, so that one pass yields both ledgers.
-    versions = (
-        payable(with_orders(facts, orders), tariff)
-        .join(corrections, "delivery_key", "left")
-        .selectExpr(
-            *LEDGER_KEY,
-            "has_order",
-            f"stack(2, false, struct({values}), true, coalesce(staged, struct({values}))) AS (restated, counted)",
-        )
-        .select("*", "counted.*")
-        .withColumn("order_sum", F.expr("if(has_order, order_sum, NULL)"))
+    """Show the rewards that would change if loaded facts took the sum, tip and rating now staged.
+
+    Only the courier periods with a corrected fact are settled again.
+    """
+    facts = payable(facts, tariff).select(*LEDGER_KEY, "delivery_key", "order_id", "tip_sum", "rating")
+    corrected = _corrected_facts(staged_deliveries, facts, orders)
+    affected = narrowed(facts, corrected, *LEDGER_KEY)
+    as_loaded = sum_up(with_orders(affected, orders_for(affected, orders)), LEDGER_KEY)
+    as_staged = sum_up(corrected.select(*LEDGER_KEY, "has_order", "staged.*"), LEDGER_KEY)
+    difference = as_staged.unionByName(negated(sum_up(corrected, LEDGER_KEY)))
+    both_versions = add_totals(
+        as_loaded.selectExpr("*", "explode(array(false, true)) AS restated"),
+        difference.selectExpr("*", "true AS restated"),
+        [*LEDGER_KEY, "restated"],
     )
-    ledgers = price(with_couriers(sum_up(versions, [*LEDGER_KEY, "restated"]), couriers), tariff)
     return (
-        ledgers.groupBy(*LEDGER_KEY)
+        price(with_couriers(both_versions, couriers), tariff)
+        .groupBy(*LEDGER_KEY)
         .agg(
             F.expr("max(courier_reward_sum) FILTER (WHERE NOT restated) AS old_reward_sum"),
             F.expr("max(courier_reward_sum) FILTER (WHERE restated) AS new_reward_sum"),
@@ -116,10 +122,10 @@ def compare_minimum_rules(
     which spares a second pass over the facts.
     """
     names = {tier: f"per_order_pay_{index}" for index, tier in enumerate(tariff.tiers)}
-    per_order = (
-        F.sum(F.when(F.col("has_order"), F.greatest(F.col("order_sum") * tier.share, F.lit(tier.order_minimum)))).alias(name)
-        for tier, name in names.items()
-    )
+    per_order = []
+    for tier, name in names.items():
+        pay = F.greatest(F.col("order_sum") * tier.share, F.lit(tier.order_minimum))
+        per_order.append(F.sum(F.when(F.col("has_order"), pay)).alias(name))
     totals = sum_up(payable(with_orders(facts, orders), tariff), LEDGER_KEY, *per_order)
     payouts = {
         "payout_no_minimum": exact_payout(replace(tariff, period_minimum=False)),
@@ -236,3 +242,17 @@ def draw_audit_sample(facts: DataFrame, couriers: DataFrame, per_period: int = 3
     return drawn.join(sizes, list(LEDGER_KEY)).select(
         "delivery_key", *LEDGER_KEY, "draw_no", "group_size", weight.alias("weight")
     )
+
+
+def _corrected_facts(staged_deliveries: DataFrame, facts: DataFrame, orders: DataFrame) -> DataFrame:
+    """Return the facts whose sound payload now has another sum, tip or rating, with those as ``staged``."""
+    facts = facts.withColumnRenamed("delivery_key", "object_id")
+    still_staged = checkpoint(narrowed(facts, staged_deliveries, "object_id"))
+    payloads = sound_deliveries(narrowed(staged_deliveries, still_staged, "object_id"))
+    values = "struct(order_sum, tip_sum, rating)"
+    return checkpoint(
+        with_orders(still_staged, orders_for(still_staged, orders))
+        .join(payloads.selectExpr("object_id", f"{values} AS staged"), "object_id")
+        .withColumn("staged", F.col("staged").withField("order_sum", F.expr("if(has_order, staged.order_sum, NULL)")))
+        .where(f"staged <> {values}")
+    )

@@ -9,21 +9,23 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions import strict_json
 from tallyhouse.functions.times import seconds_between
-from tallyhouse.operators.joins import per_key, union_all
+from tallyhouse.operators.cursors import Cursors
+from tallyhouse.operators.joins import per_key, union_all, unseen
 from tallyhouse.operators.ordered import last_row, total, with_preceding
 from tallyhouse.operators.payloads import DELIVERY_FIELDS
 from tallyhouse.runtime import checkpoint
 from tallyhouse.sources.pages import (
-    ARRIVAL_ORDER,
     KEYED,
-    ON_GRID,
+    STEPPED_THROUGH,
     confirmed_documents,
+    confirmed_pages,
+    documents,
     of_collections,
     page_summaries,
     scan_outcomes,
     sound_delivery_documents,
 )
-from tallyhouse.tables import ARRIVAL, PAGE, SCAN
+from tallyhouse.tables import ARRIVAL, ARRIVAL_ORDER, PAGE, SCAN
 
 LAG_LIMITS = {"over_15_minutes": "15 MINUTES", "over_1_hour": "1 HOUR", "over_1_day": "1 DAY"}
 # The values that bear on pay, by the name they have in the change feed.
@@ -33,19 +35,50 @@ PAY_VALUES = {"sum": "order_sum", "tip_sum": "tip_sum", "rating": "rating"}
 def scan_audit(pages: DataFrame) -> DataFrame:
     """Tell for each scan whether it finished, where and why it stopped, and how much it had read."""
     summaries = checkpoint(page_summaries(pages).dropDuplicates(list(PAGE)))
-    stepped_through = f"{ON_GRID} AND page_offset < stop_offset"
+    # As one struct, the grouping key does not inherit the join's shuffle, so a long scan can be split.
+    scan = F.struct(*SCAN, "outcome", "stop_offset", "http_status").alias("scan")
     return (
         summaries.drop("http_status")
         .join(scan_outcomes(summaries), list(SCAN))
-        .groupBy(*SCAN, "outcome", "stop_offset", "http_status")
+        .groupBy(scan)
         .agg(
-            F.expr(f"sum(if({stepped_through}, documents, 0)) AS documents_read"),
-            F.expr(f"sum(if({stepped_through} AND outcome = 'complete', documents, 0)) AS documents_confirmed"),
-            F.expr(f"count_if(NOT ({stepped_through}) AND page_offset <> stop_offset) AS ignored_pages"),
+            F.expr(f"sum(if({STEPPED_THROUGH}, documents, 0)) AS documents_read"),
+            F.expr(f"sum(if({STEPPED_THROUGH} AND outcome = 'complete', documents, 0)) AS documents_confirmed"),
+            F.expr(f"count_if(NOT ({STEPPED_THROUGH}) AND page_offset <> stop_offset) AS ignored_pages"),
         )
+        .select("scan.*", "documents_read", "documents_confirmed", "ignored_pages")
     )
 
 
+def missed_deliveries(pages: DataFrame, staged: DataFrame, facts: DataFrame, cursors: Cursors) -> DataFrame:
+    """Find the orders that the source has shown, that the warehouse lacks, and that a staging run would pass over.
+
+    Nobody is paid for them until their time range is backfilled or fetched again. The ``reason`` is that
+    of the order's last document: ``dated_ahead`` of its poll, ``before_cursor`` or in a ``broken_scan``.
+    """
+    pages = of_collections(pages, "deliveries")
+    reason = """CASE
+        WHEN update_ts > polled_at THEN 'dated_ahead'
+        WHEN NOT in_window THEN 'before_cursor'
+        WHEN confirmed IS NULL THEN 'broken_scan' END AS reason"""
+    passed_over = checkpoint(
+        documents(pages)
+        .where(KEYED)
+        .join(confirmed_pages(pages).withColumn("confirmed", F.lit(True)), list(PAGE), "left")
+        .withColumn("in_window", cursors.in_poll_window())
+        .selectExpr("*", reason)
+        .groupBy("object_id")
+        .agg(
+            F.expr(f"max_by(struct(reason, update_ts AS order_ts, polled_at), {ARRIVAL_ORDER}) AS last"),
+            F.expr("count(*) AS times_seen"),
+            F.expr("bool_or(reason IS NULL) AS counts"),
+        )
+        .where("NOT counts")
+        .select("object_id", "last.*", "times_seen")
+    )
+    return unseen(passed_over, staged.select("object_id").union(facts.select("delivery_key")), "object_id")
+
+
 def arrival_lag(pages: DataFrame) -> DataFrame:
     """Measure, per polling day, how long after their delivery orders first showed up in the source."""
     first_seen = (
@@ -64,7 +97,7 @@ def arrival_lag(pages: DataFrame) -> DataFrame:
 
 def change_feed(pages: DataFrame) -> DataFrame:
     """List the documents in which an order's sum, tip or rating differs from its document before."""
-    versions = _confirmed_deliveries(pages).select("object_id", *ARRIVAL, "polled_at", *PAY_VALUES.values())
+    versions = checkpoint(_confirmed_deliveries(pages).select("object_id", *ARRIVAL, "polled_at", *PAY_VALUES.values()))
     compared = with_preceding(versions, ["object_id"], ARRIVAL, previous=last_row(*PAY_VALUES.values()))
     changes = compared.where(F.col("previous") != F.struct(*PAY_VALUES.values()))
     return with_preceding(changes, ["object_id"], ARRIVAL, earlier_changes=total(F.lit(1))).selectExpr(

@@ -11,29 +11,33 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+SESSION_DEFAULTS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+}
+
 
 def build_session(app_name: str = "tallyhouse", master: str | None = None, **settings: str) -> SparkSession:
-    """Return a session that splits skewed joins and drops checkpoints once they are unused."""
-    defaults = {
-        "spark.ui.enabled": "false",
-        "spark.sql.session.timeZone": "UTC",
-        "spark.sql.adaptive.enabled": "true",
-        "spark.sql.adaptive.skewJoin.enabled": "true",
-        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    }
-    builder = SparkSession.builder.appName(app_name).config(map=defaults | settings)
+    """Return a session that splits skewed joins, drops unused checkpoints and keeps stream state off the heap."""
+    builder = SparkSession.builder.appName(app_name).config(map=SESSION_DEFAULTS | settings)
     return (builder.master(master) if master else builder).getOrCreate()
 
 
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
-    Only a local session may leave it unset, and then gets a temporary folder.
+    Only a session that runs on a single machine may leave it unset, and then gets a temporary folder.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if context.master.partition("[")[0] != "local":
+        if context.master.partition("[")[0] not in ("local", "local-cluster"):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
         folder = tempfile.mkdtemp(prefix="tallyhouse-")
     if context.getCheckpointDir() is None:
@@ -55,8 +59,8 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 def written(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to the shared folder as Parquet and read them back.
 
-    Loops use this instead of :func:`checkpoint`, which hands the size estimate of its plan on to the
-    next pass, where each join inflates it further. A file's size is simply known.
+    Unlike a :func:`checkpoint`, the copy has a known size and can be read column by column. That suits
+    loops, where size estimates would grow with every pass, and wide rows that are read many times.
     """
     spark = rows.sparkSession
     path = scratch_folder(spark, "step")

@@ -18,15 +18,18 @@ from tallyhouse.functions import strict_json
 from tallyhouse.functions.casts import to_time
 from tallyhouse.functions.times import moment
 from tallyhouse.operators.joins import per_key
-from tallyhouse.operators.payloads import DELIVERY_FIELDS, MEMBER_FIELDS, SOUND, with_delivery_columns, with_fields
+from tallyhouse.operators.payloads import SOUND, parse_deliveries
 from tallyhouse.tables import ARRIVAL, PAGE, SCAN, STAGING_TABLES
 
 PAGE_SIZE = 50
 COLLECTIONS = tuple(STAGING_TABLES)
 # A document can be staged if it has a key and, for a delivery, an order time.
 KEYED = "rejection IS NULL"
-ARRIVAL_ORDER = f"struct({', '.join(ARRIVAL)})"
 ON_GRID = f"page_offset >= 0 AND page_offset % {PAGE_SIZE} = 0"
+# The pages that a scan went through before it stopped.
+STEPPED_THROUGH = f"{ON_GRID} AND page_offset < stop_offset"
+
+_KEY_TEXT = "if(collection = 'deliveries', fields.order_id, fields._id)"
 
 
 def of_collections(rows: DataFrame, *collections: str) -> DataFrame:
@@ -45,11 +48,9 @@ def scan_outcomes(summaries: DataFrame) -> DataFrame:
     A scan can stop only at offset 0 or just after a page that landed. It does so at the least such
     offset without documents. That takes two aggregations and no walk, however long the scan.
     """
-    landed = "named_struct('page_offset', page_offset, 'landed', true)"
-    first = "named_struct('page_offset', 0L, 'landed', false)"
-    following = f"named_struct('page_offset', try_add(page_offset, {PAGE_SIZE}), 'landed', false)"
+    places = f"stack(3, page_offset, true, 0L, false, try_add(page_offset, {PAGE_SIZE}), false)"
     offsets = (
-        summaries.selectExpr(*SCAN, "http_status", "documents", f"inline(array({landed}, {first}, {following}))")
+        summaries.selectExpr(*SCAN, "http_status", "documents", f"{places} AS (page_offset, landed)")
         .where(ON_GRID)
         .groupBy(*PAGE)
         .agg(
@@ -78,46 +79,39 @@ def complete_scans(pages: DataFrame) -> DataFrame:
     return scan_outcomes(page_summaries(pages)).where("outcome = 'complete'").select(*SCAN, "stop_offset")
 
 
-def confirmed_documents(pages: DataFrame, scans: DataFrame | None = None) -> DataFrame:
-    """Return :func:`documents` for the given complete scans, or for all of them."""
+def confirmed_pages(pages: DataFrame, scans: DataFrame | None = None) -> DataFrame:
+    """Return the keys of the pages that the given complete scans, or all of them, went through."""
     scans = complete_scans(pages) if scans is None else scans
-    stops = scans.selectExpr("collection AS scanned", "poll_id AS scan_id", "stop_offset")
-    stepped_through = F.expr("collection = scanned AND poll_id = scan_id AND page_offset < stop_offset")
-    return documents(pages.where(ON_GRID).join(stops, stepped_through, "left_semi"))
+    return pages.select(*PAGE).distinct().join(scans, list(SCAN)).where(STEPPED_THROUGH).select(*PAGE)
+
+
+def confirmed_documents(pages: DataFrame, scans: DataFrame | None = None) -> DataFrame:
+    """Return the :func:`documents` of the :func:`confirmed_pages`.
+
+    Only page keys meet their scans. The bodies are shuffled once, by page, so even a first full load,
+    which is one long scan, is parsed by all executors.
+    """
+    return _split(_answered(pages).join(confirmed_pages(pages, scans), list(PAGE), "left_semi"))
 
 
 def documents(pages: DataFrame) -> DataFrame:
     """Return one row per element of a good page. A page that landed twice counts once.
 
-    Besides its origin, a row has the JSON text as ``document``, the parsed ``fields``, the key as
-    ``object_id``, a delivery's order time as ``update_ts``, and a ``rejection`` unless it is keyed.
+    Besides its origin, a row has the JSON text as ``document``, the key as ``object_id``, a delivery's
+    order time as ``update_ts``, and a ``rejection`` unless it is keyed.
     """
-    split = (
-        of_collections(pages)
-        .where("http_status = 200")
-        .dropDuplicates(list(PAGE))
-        .select(*PAGE, "polled_at", _elements())
-    )
-    parsed = with_fields(split, "document", (*MEMBER_FIELDS, *DELIVERY_FIELDS))
-    rejection = f"""CASE
-        WHEN fields IS NULL THEN 'not_object'
-        WHEN {_KEY_TEXT} IS NULL THEN 'missing_key'
-        WHEN object_id IS NULL THEN 'bad_key'
-        WHEN collection = 'deliveries' AND fields.order_ts IS NULL THEN 'missing_order_ts'
-        WHEN collection = 'deliveries' AND update_ts IS NULL THEN 'bad_order_ts' END AS rejection"""
-    return parsed.select("*", _envelope()).selectExpr("*", rejection)
+    return _split(_answered(pages))
 
 
 def sound_delivery_documents(docs: DataFrame) -> DataFrame:
     """Keep the keyed deliveries whose fields can all be read, with their typed columns."""
-    return with_delivery_columns(of_collections(docs, "deliveries").where(KEYED)).where(SOUND)
+    return parse_deliveries(of_collections(docs, "deliveries").where(KEYED), "document").where(SOUND)
 
 
 def rejected(docs: DataFrame) -> DataFrame:
     """Return the documents that are not keyed, each with its ``reason``."""
-    return docs.where(f"NOT ({KEYED})").selectExpr(
-        "collection", *ARRIVAL, "rejection AS reason", "object_id", "document"
-    )
+    unkeyed = docs.where(f"NOT ({KEYED})")
+    return unkeyed.selectExpr("collection", *ARRIVAL, "rejection AS reason", "object_id", "document")
 
 
 def deliveries_between(pages: DataFrame, start: datetime | None = None, end: datetime | None = None) -> DataFrame:
@@ -126,22 +120,24 @@ def deliveries_between(pages: DataFrame, start: datetime | None = None, end: dat
     return docs.where(F.col("update_ts").between(moment(start or datetime.min), moment(end or datetime.max)))
 
 
-def last_arrivals(docs: DataFrame, key: list[str], *extra: Column) -> DataFrame:
-    """Reduce keyed documents to the last one per key, adding ``first_arrival`` and ``documents_merged``.
-
-    An aggregate rather than a window, so a key that is sent over and over is thinned out before the
-    shuffle.
-    """
-    grouped = docs.groupBy(*key).agg(
-        F.expr(f"max(struct({', '.join(ARRIVAL)}, update_ts, document)) AS winner"),
-        F.expr(f"min({ARRIVAL_ORDER}) AS first_arrival"),
-        F.expr("count(*) AS documents_merged"),
-        *extra,
-    )
-    return grouped.select("*", "winner.*").drop("winner")
+def _answered(pages: DataFrame) -> DataFrame:
+    return of_collections(pages).where("http_status = 200").dropDuplicates(list(PAGE))
 
 
-_KEY_TEXT = "if(collection = 'deliveries', fields.order_id, fields._id)"
+def _split(pages: DataFrame) -> DataFrame:
+    rejection = f"""CASE
+        WHEN fields IS NULL THEN 'not_object'
+        WHEN {_KEY_TEXT} IS NULL THEN 'missing_key'
+        WHEN object_id IS NULL THEN 'bad_key'
+        WHEN collection = 'deliveries' AND fields.order_ts IS NULL THEN 'missing_order_ts'
+        WHEN collection = 'deliveries' AND update_ts IS NULL THEN 'bad_order_ts' END AS rejection"""
+    return (
+        pages.select(*PAGE, "polled_at", _elements())
+        .select("*", _key_fields())
+        .select("*", _envelope())
+        .selectExpr("*", rejection)
+        .drop("fields")
+    )
 
 
 @cache
@@ -154,11 +150,18 @@ def _elements() -> Column:
     return F.posexplode(strict_json.elements(F.col("body"))).alias("doc_position", "document")
 
 
+@cache
+def _key_fields() -> Column:
+    """Generate ``fields``. As a generator, the parse is not copied into the filters that follow."""
+    fields = strict_json.key_fields(F.col("document"), ("_id", "order_id", "order_ts"))
+    return F.explode(F.array(fields)).alias("fields")
+
+
 @cache
 def _envelope() -> Column:
     """Generate ``object_id`` and ``update_ts``. A key must be a string or an integer."""
     is_delivery, key, document = F.col("collection") == "deliveries", F.expr(_KEY_TEXT), F.col("document")
-    could_be_other_json = key.rlike(rf"^(?:[\[{{]|(?:true|false|(?=.*[.eE]){strict_json.NUMBER})\z)")
+    could_be_other_json = key.rlike(rf'^(?:[\[{{"]|(?:true|false|(?=-?\d++[.eE]){strict_json.NUMBER})\z)')
     is_string = F.when(is_delivery, strict_json.holds_string(document, "order_id")).otherwise(
         strict_json.holds_string(document, "_id")
     )

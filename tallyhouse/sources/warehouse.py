@@ -19,14 +19,14 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from tallyhouse.operators.joins import unseen, untouched
 from tallyhouse.sources.files import Files
 from tallyhouse.tables import CORE_TABLES, Table
 
 
 class Folder(NamedTuple):
-    """Parquet files of one table, and the layer version that added them.
+    """Parquet files of one table, and the layer version that added their rows.
 
     An adopted folder has no ``partition``, as it may hold rows of any.
     """
@@ -50,7 +50,7 @@ class Layer:
         self.version = self._latest_version() if version is None else version
         state = json.loads(self._files.read_text(self._listing(self.version))) if self.version else {}
         self.marks: dict[str, int] = state.get("marks", {})
-        self._tables = {name: [Folder(*entry) for entry in entries] for name, entries in state.get("tables", {}).items()}
+        self._tables = {name: [Folder(*entry) for entry in listed] for name, listed in state.get("tables", {}).items()}
         self._published = self._state()
 
     def folders(self, table: Table, since: int = 0) -> list[Folder]:
@@ -59,59 +59,68 @@ class Layer:
 
     def read(self, table: Table, since: int = 0) -> DataFrame:
         """Read the table, or just the rows written or rewritten after version ``since``."""
-        return self._scan(table, self.folders(table, since))
+        return self.read_folders(table, self.folders(table, since))
 
-    def read_partitions(self, table: Table, partitions: Collection[str | None]) -> DataFrame:
+    def read_partitions(self, table: Table, partitions: Collection[str]) -> DataFrame:
         """Read the folders that can hold rows of the given partitions."""
-        return self._scan(table, self._holding(table, partitions))
+        return self.read_folders(table, self._holding(table, partitions))
 
-    def partitions_of(self, table: Table, rows: DataFrame) -> set[str]:
-        """Return the table's partitions that ``rows`` fall into."""
-        return {row[0] for row in rows.selectExpr(f"string({table.partition})").distinct().collect()}
+    def read_folders(self, table: Table, folders: Collection[Folder]) -> DataFrame:
+        """Read some folders of a table, whether or not it lists them."""
+        if not folders:
+            return table.empty(self.spark)
+        return self.spark.read.schema(table.schema).parquet(*(folder.path for folder in folders))
+
+    def write(self, table: Table, rows: DataFrame) -> list[Folder]:
+        """Write rows to new folders, one per partition, which belong to no table until :meth:`relist`."""
+        version = self.version + 1
+        target = f"{self.root}/{table.name}/{version:010d}-{uuid.uuid4().hex[:12]}"
+        table.conform(rows).selectExpr("*", f"{table.partition} AS part").write.partitionBy("part").parquet(target)
+        names = self._files.names(f"{target}/part=*")
+        return [Folder(f"{target}/{name}", name.removeprefix("part="), version) for name in names]
+
+    def relist(self, table: Table, added: Iterable[Folder] = (), dropped: Iterable[Folder] = ()) -> None:
+        """Change which folders make up the table."""
+        listed = self._tables.setdefault(table.name, [])
+        if stale := set(dropped):
+            listed[:] = [folder for folder in listed if folder not in stale]
+        listed.extend(added)
 
     def create(self, table: Table, *paths: str) -> None:
         """Add the table unless the layer has it. It adopts the Parquet files at ``paths``, which stay untouched."""
         if table.name not in self._tables:
-            self._tables[table.name] = [Folder(Files(self.spark, path).locate(path), None, self.version + 1) for path in paths]
+            self.relist(table, [Folder(Files(self.spark, path).locate(path), None, self.version + 1) for path in paths])
 
     def append(self, table: Table, rows: DataFrame) -> bool:
         """Add rows without rewriting the old ones, and tell whether there were any."""
-        written = self._write(table, rows)
-        self._tables.setdefault(table.name, []).extend(written)
-        return bool(written)
+        folders = self.write(table, rows)
+        self.relist(table, folders)
+        return bool(folders)
 
     def append_unseen(self, table: Table, rows: DataFrame) -> bool:
         """Add the rows whose key the table lacks, and tell whether there were any."""
-        stored = self.read(table).selectExpr(*(f"{name} AS stored_{name}" for name in table.key))
-        same_key = " AND ".join(f"{name} <=> stored_{name}" for name in table.key)
-        return self.append(table, rows.join(stored, F.expr(same_key), "left_anti"))
+        rows = table.conform(rows)
+        return self.append(table, unseen(rows, self.read(table), *table.key) if self.folders(table) else rows)
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
-        self._tables[table.name] = self._write(table, rows)
-
-    def clear(self, table: Table) -> None:
-        """Make the table empty."""
-        self._tables[table.name] = []
+        self.relist(table, self.write(table, rows), dropped=self.folders(table))
 
-    def replace_partitions(self, table: Table, partitions: Collection[str | None], rows: DataFrame) -> None:
+    def replace_partitions(self, table: Table, partitions: Collection[str], rows: DataFrame) -> None:
         """Put ``rows`` in the place of what :meth:`read_partitions` returns."""
-        stale = set(self._holding(table, partitions))
-        kept = [folder for folder in self.folders(table) if folder not in stale]
-        self._tables[table.name] = kept + self._write(table, rows)
+        self.relist(table, self.write(table, rows), dropped=self._holding(table, partitions))
 
     def merge(self, table: Table, rows: DataFrame) -> None:
         """Insert or update by the table's key, rewriting only the partitions concerned.
 
         ``rows`` has one row per key. It is read several times, so pass a checkpoint.
         """
-        if touched := self.partitions_of(table, rows):
-            carried = self.read_partitions(table, touched).join(rows, list(table.key), "left_anti")
-            self.replace_partitions(table, touched, carried.unionByName(table.conform(rows)))
-
-    def promote(self, source: Table, target: Table) -> None:
-        """Make ``target`` show the files of ``source``, without copying them."""
-        self._tables[target.name] = self.folders(source)
+        rows = table.conform(rows)
+        if not self.folders(table):
+            self.append(table, rows)
+        elif touched := partitions_of(table, rows):
+            carried = untouched(self.read_partitions(table, touched), rows, *table.key)
+            self.replace_partitions(table, touched, carried.unionByName(rows))
 
     def publish(self) -> None:
         """Show all changes to readers at once. Without changes, do nothing.
@@ -124,21 +133,9 @@ class Layer:
             self.version += 1
             self._published = state
 
-    def _holding(self, table: Table, partitions: Collection[str | None]) -> list[Folder]:
+    def _holding(self, table: Table, partitions: Collection[str]) -> list[Folder]:
         return [folder for folder in self.folders(table) if folder.partition is None or folder.partition in partitions]
 
-    def _scan(self, table: Table, folders: list[Folder]) -> DataFrame:
-        if not folders:
-            return table.empty(self.spark)
-        return self.spark.read.schema(table.schema).parquet(*(folder.path for folder in folders))
-
-    def _write(self, table: Table, rows: DataFrame) -> list[Folder]:
-        version = self.version + 1
-        target = f"{self.root}/{table.name}/{version:010d}-{uuid.uuid4().hex[:12]}"
-        table.conform(rows).selectExpr("*", f"{table.partition} AS part").write.partitionBy("part").parquet(target)
-        names = self._files.names(f"{target}/part=*")
-        return [Folder(f"{target}/{name}", name.removeprefix("part="), version) for name in names]
-
     def _state(self) -> str:
         return json.dumps({"marks": self.marks, "tables": self._tables}, sort_keys=True)
 
@@ -150,6 +147,11 @@ class Layer:
         return int(name.removesuffix(".json")) if name else 0
 
 
+def partitions_of(table: Table, rows: DataFrame) -> set[str]:
+    """Return the names of the table's partitions that ``rows`` fall into."""
+    return {row[0] for row in rows.selectExpr(f"string({table.partition})").distinct().collect()}
+
+
 @dataclass(frozen=True)
 class Warehouse:
     """A folder of layers."""
@@ -165,14 +167,14 @@ class Warehouse:
         """Read a table as published now."""
         return self.open(table.layer).read(table)
 
-    def create(self, tables: Iterable[Table] = CORE_TABLES, data_dir: str | None = None) -> None:
+    def create(self, tables: Collection[Table] = CORE_TABLES, data_dir: str | None = None) -> None:
         """Create the tables that are absent; those that exist stay as they are.
 
         With ``data_dir``, each new table starts from its export there, which is read in place.
         """
-        tables = list(tables)
         layers = {name: self.open(name) for name in {table.layer for table in tables}}
         for table in tables:
-            layers[table.layer].create(table, *([table.path_in(data_dir)] if data_dir else []))
+            exports = [table.path_in(data_dir)] if data_dir else []
+            layers[table.layer].create(table, *exports)
         for layer in layers.values():
             layer.publish()

@@ -1,7 +1,9 @@
 """Streams that keep a ledger current.
 
 Both store exact totals per courier and period, add each batch to them and price the periods that the
-batch touches. No period ever closes, and nothing is rounded between batches.
+batch touches. No period ever closes, and nothing is rounded between batches. The totals live in a table
+rather than in Spark's state store, because a stateful query would shuffle the whole order dimension for
+every batch, and could not take a corrected delivery back.
 """
 
 from __future__ import annotations
@@ -12,22 +14,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.tariff import STANDARD_TARIFF, Tariff
-from tallyhouse.operators.joins import Batch
-from tallyhouse.operators.ledger import LEDGER_KEY, add_totals, negated, payable, price, sum_up
+from tallyhouse.operators.joins import narrowed
+from tallyhouse.operators.ledger import add_totals, negated, payable, price, sum_up
 from tallyhouse.operators.payloads import parse_members, sound_deliveries
-from tallyhouse.operators.star import with_couriers, with_orders
-from tallyhouse.plans.staging import upsert
+from tallyhouse.operators.star import orders_for, with_couriers, with_orders
 from tallyhouse.runtime import checkpoint, concurrently
-from tallyhouse.sources.pages import KEYED, documents, of_collections
-from tallyhouse.sources.warehouse import Layer
+from tallyhouse.sources.pages import documents, of_collections
+from tallyhouse.sources.warehouse import Layer, partitions_of
+from tallyhouse.streaming.loads import stage_later_arrivals
 from tallyhouse.streaming.runner import StreamJob
 from tallyhouse.tables import (
     API_PAGES,
     FACTS,
+    LEDGER_KEY,
     RUNNING_LEDGER,
     SOURCE_LEDGER,
     SOURCE_TOTALS,
-    STAGING_TABLES,
     STG_COURIERS,
     STG_DELIVERIES,
 )
@@ -35,7 +37,8 @@ from tallyhouse.tables import (
 
 def fact_ledger_stream(orders: DataFrame, couriers: DataFrame, tariff: Tariff = STANDARD_TARIFF) -> StreamJob:
     """Keep ``RUNNING_LEDGER`` current from a stream of facts, against dimensions that stand still."""
-    return StreamJob("ledger", FACTS, "fact_ledger", partial(_add_facts, orders=orders, couriers=couriers, tariff=tariff))
+    add_facts = partial(_add_facts, orders=orders, couriers=couriers, tariff=tariff)
+    return StreamJob("ledger", FACTS, "fact_ledger", add_facts)
 
 
 def source_ledger_stream(tariff: Tariff = STANDARD_TARIFF) -> StreamJob:
@@ -47,45 +50,41 @@ def source_ledger_stream(tariff: Tariff = STANDARD_TARIFF) -> StreamJob:
 
 
 def _add_facts(facts: DataFrame, layer: Layer, orders: DataFrame, couriers: DataFrame, tariff: Tariff) -> None:
-    batch = Batch.of(payable(facts, tariff).select(*LEDGER_KEY, "order_id", "tip_sum", "rating"))
-    if periods := layer.partitions_of(RUNNING_LEDGER, batch.rows):
-        added = sum_up(with_orders(batch.rows, batch.narrow(orders, "id", by="order_id")), LEDGER_KEY)
+    facts = payable(facts, tariff)
+    if periods := partitions_of(RUNNING_LEDGER, facts):
+        added = sum_up(with_orders(facts, orders_for(facts, orders)), LEDGER_KEY)
         totals = add_totals(layer.read_partitions(RUNNING_LEDGER, periods), added, LEDGER_KEY)
         layer.replace_partitions(RUNNING_LEDGER, periods, price(with_couriers(totals, couriers), tariff))
 
 
 def _add_pages(pages: DataFrame, layer: Layer, tariff: Tariff) -> None:
-    docs = Batch.of(documents(of_collections(pages, "deliveries", "couriers")).where(KEYED).drop("fields"))
+    docs = checkpoint(documents(of_collections(pages, "deliveries", "couriers")))
+    earlier_totals = layer.read(SOURCE_TOTALS)
 
-    def stage(collection: str) -> Batch:
-        batch = Batch(of_collections(docs.rows, collection), docs.size)
-        return upsert(batch, STAGING_TABLES[collection], layer, only_later=True)
-
-    before = layer.read(STG_DELIVERIES)
-    periods, couriers = concurrently(
-        layer.spark, lambda: _correct_totals(layer, before, stage("deliveries"), tariff), lambda: stage("couriers")
-    )
-    if couriers.size:
+    def follow_couriers() -> set[str]:
         # A courier who is new or renamed shows in every period they have worked.
-        worked = couriers.narrow(layer.read(SOURCE_TOTALS), "courier_key", by="object_id")
-        periods |= layer.partitions_of(SOURCE_TOTALS, worked)
-    if periods:
+        changed = stage_later_arrivals(docs, "couriers", layer).selectExpr("object_id AS courier_key")
+        return partitions_of(SOURCE_TOTALS, narrowed(earlier_totals, changed, "courier_key"))
+
+    corrected, renamed = concurrently(layer.spark, lambda: _follow_deliveries(docs, layer, tariff), follow_couriers)
+    if periods := corrected | renamed:
         totals = layer.read_partitions(SOURCE_TOTALS, periods)
         named = with_couriers(totals, parse_members(layer.read(STG_COURIERS)), on="courier_key")
         layer.replace_partitions(SOURCE_LEDGER, periods, price(named, tariff))
 
 
-def _correct_totals(layer: Layer, before: DataFrame, changes: Batch, tariff: Tariff) -> set[str]:
+def _follow_deliveries(docs: DataFrame, layer: Layer, tariff: Tariff) -> set[str]:
     """Add the changed deliveries to the totals, take their old versions back, and return the periods touched."""
 
     def totals_of(staged: DataFrame) -> DataFrame:
         deliveries = payable(sound_deliveries(staged), tariff, "courier_key").withColumn("has_order", F.lit(True))
         return sum_up(deliveries, SOURCE_TOTALS.key)
 
-    replaced = changes.narrow(before, "id", by="id").join(changes.rows, "id", "left_semi")
-    difference = checkpoint(totals_of(changes.rows).unionByName(negated(totals_of(replaced))))
-    periods = layer.partitions_of(SOURCE_TOTALS, difference)
-    if periods:
+    before = layer.read(STG_DELIVERIES)
+    changes = stage_later_arrivals(docs, "deliveries", layer)
+    replaced = narrowed(before, changes, "id").join(changes, "id", "left_semi")
+    difference = checkpoint(totals_of(changes).unionByName(negated(totals_of(replaced))))
+    if periods := partitions_of(SOURCE_TOTALS, difference):
         totals = add_totals(layer.read_partitions(SOURCE_TOTALS, periods), difference, SOURCE_TOTALS.key)
         layer.replace_partitions(SOURCE_TOTALS, periods, totals.where("deliveries > 0"))
     return periods

@@ -1,7 +1,8 @@
-"""Streams of source pages into staging and into the fact table.
+"""Streams of source pages into the warehouse.
 
-A stream cannot wait to see whether a scan completes, so the documents of every good page count.
-Neither job uses a cursor, so half a scan loses nothing.
+:func:`refresh_stream` runs the whole batch flow on every trigger. The other two trade its caution for
+speed: they do not wait for a scan to complete, and take the documents of every good page. They use no
+cursor, so half a scan loses nothing.
 """
 
 from __future__ import annotations
@@ -11,16 +12,24 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import Batch
-from tallyhouse.operators.payloads import DELIVERY_COLUMNS, with_delivery_columns
+from tallyhouse.functions.tariff import STANDARD_TARIFF, Tariff
+from tallyhouse.operators.payloads import DELIVERY_COLUMNS, parse_deliveries
 from tallyhouse.plans.corrections import append_deliveries
-from tallyhouse.plans.detail import FactOptions
-from tallyhouse.plans.staging import upsert
+from tallyhouse.plans.detail import STANDARD_OPTIONS, FactOptions
+from tallyhouse.plans.history import write_history
+from tallyhouse.plans.refresh import refresh
+from tallyhouse.plans.staging import last_staging_id, upsert
 from tallyhouse.runtime import checkpoint, concurrently
-from tallyhouse.sources.pages import ARRIVAL_ORDER, KEYED, documents, of_collections, rejected
+from tallyhouse.sources.pages import KEYED, documents, of_collections, rejected
 from tallyhouse.sources.warehouse import Layer, Warehouse
 from tallyhouse.streaming.runner import StreamJob
-from tallyhouse.tables import API_PAGES, DETAIL, DOCUMENT_QUARANTINE, STAGING, STAGING_TABLES
+from tallyhouse.tables import API_PAGES, ARRIVAL_ORDER, DETAIL, DOCUMENT_QUARANTINE, RAW, STAGING, STAGING_TABLES
+
+
+def refresh_stream(tariff: Tariff = STANDARD_TARIFF, hold_back: bool = False) -> StreamJob:
+    """Archive each batch of pages, then refresh all layers from the scans that are complete by now."""
+    follow_up = partial(refresh, tariff=tariff, hold_back=hold_back)
+    return StreamJob("refresh", API_PAGES, RAW, write_history, follow_up=follow_up)
 
 
 def staging_stream(warehouse: Warehouse) -> StreamJob:
@@ -28,29 +37,30 @@ def staging_stream(warehouse: Warehouse) -> StreamJob:
     return StreamJob("staging", API_PAGES, STAGING, lambda pages, layer: _stage(pages, layer, warehouse.open(DETAIL)))
 
 
-def fact_stream(options: FactOptions = FactOptions()) -> StreamJob:
+def fact_stream(options: FactOptions = STANDARD_OPTIONS) -> StreamJob:
     """Append each order and its fact once, as its first sound, delivered document shows it."""
     return StreamJob("facts", API_PAGES, DETAIL, partial(_load_facts, options=options))
 
 
-def _stage(pages: DataFrame, staging: Layer, detail: Layer) -> None:
-    docs = checkpoint(documents(pages).drop("fields"))
-    keyed = docs.where(KEYED)
+def stage_later_arrivals(docs: DataFrame, collection: str, staging: Layer, detail: Layer | None = None) -> DataFrame:
+    """Upsert a collection's keyed documents unless a later one is staged, and return the changed rows."""
+    table = STAGING_TABLES[collection]
+    keyed = of_collections(docs, collection).where(KEYED)
+    return upsert(keyed, table, staging, last_staging_id(table, staging, detail), only_later=True)
 
-    def stage(collection: str, size: int) -> None:
-        batch = Batch(of_collections(keyed, collection), size)
-        upsert(batch, STAGING_TABLES[collection], staging, detail, only_later=True)
 
+def _stage(pages: DataFrame, staging: Layer, detail: Layer) -> None:
+    docs = checkpoint(documents(pages))
     concurrently(
         staging.spark,
-        *(partial(stage, *tally) for tally in keyed.groupBy("collection").count().collect()),
+        *(partial(stage_later_arrivals, docs, collection, staging, detail) for collection in STAGING_TABLES),
         lambda: staging.append_unseen(DOCUMENT_QUARANTINE, rejected(docs)),
     )
 
 
 def _load_facts(pages: DataFrame, detail: Layer, options: FactOptions) -> None:
     docs = checkpoint(
-        with_delivery_columns(documents(of_collections(pages, "deliveries")))
+        parse_deliveries(documents(of_collections(pages, "deliveries")), "document")
         .withColumn("rejection", F.coalesce("rejection", "reason"))
         .withColumn("document", F.expr(f"if({KEYED}, NULL, document)"))
     )
@@ -62,6 +72,6 @@ def _load_facts(pages: DataFrame, detail: Layer, options: FactOptions) -> None:
     )
     concurrently(
         detail.spark,
-        lambda: append_deliveries(Batch.of(first_versions), detail, options),
+        lambda: append_deliveries(checkpoint(first_versions), detail, options),
         lambda: detail.append_unseen(DOCUMENT_QUARANTINE, rejected(docs)),
     )

@@ -6,15 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import BEGINNING, hour_start, moment
-from tallyhouse.operators.joins import Batch
+from tallyhouse.operators.joins import unseen
 from tallyhouse.operators.ordered import peak, with_preceding
 from tallyhouse.runtime import checkpoint, concurrently
-from tallyhouse.sources.pages import ARRIVAL_ORDER, documents, of_collections, page_summaries, sound_delivery_documents
+from tallyhouse.sources.pages import documents, page_summaries, sound_delivery_documents
 from tallyhouse.sources.warehouse import Layer
 from tallyhouse.streaming.runner import StreamJob
 from tallyhouse.tables import (
     API_PAGES,
-    COUNTED_PAGES,
+    ARRIVAL_ORDER,
     LATE_DELIVERIES,
     PAGE,
     POLL_PEAKS,
@@ -24,8 +24,8 @@ from tallyhouse.tables import (
 
 
 def health_stream() -> StreamJob:
-    """Count responses, failures and documents per collection and hour. A page counts once, ever."""
-    return StreamJob("health", API_PAGES, SOURCE_HEALTH.layer, _count_pages)
+    """Keep :func:`hourly_health` in a stored table."""
+    return StreamJob("health", API_PAGES, SOURCE_HEALTH.layer, _store_hours, aggregate=hourly_health)
 
 
 def lateness_stream() -> StreamJob:
@@ -37,49 +37,51 @@ def lateness_stream() -> StreamJob:
     return StreamJob("lateness", API_PAGES, LATE_DELIVERIES.layer, _sort_deliveries)
 
 
-def _count_pages(pages: DataFrame, layer: Layer) -> None:
-    batch = Batch.of(page_summaries(pages).dropDuplicates(list(PAGE)).withColumn("hour_start", hour_start("polled_at")))
-    new = batch.rows.join(batch.narrow(layer.read(COUNTED_PAGES), "poll_id", by="poll_id"), list(PAGE), "left_anti")
-    counts = {
-        "responses": "1",
-        "failed": "http_status IS DISTINCT FROM 200",
-        "malformed": "http_status <=> 200 AND documents IS NULL",
-        "documents": "coalesce(documents, 0)",
-    }
-    added = new.selectExpr(*SOURCE_HEALTH.key, *(f"bigint({value}) AS {name}" for name, value in counts.items()))
-    months = layer.partitions_of(SOURCE_HEALTH, batch.rows)
-    hourly = (
-        layer.read_partitions(SOURCE_HEALTH, months)
-        .unionByName(added)
-        .groupBy(*SOURCE_HEALTH.key)
-        .agg(*(F.sum(name).alias(name) for name in counts))
-    )
-    concurrently(
-        layer.spark,
-        lambda: layer.replace_partitions(SOURCE_HEALTH, months, hourly),
-        lambda: layer.append(COUNTED_PAGES, new),
+def hourly_health(pages: DataFrame) -> DataFrame:
+    """Count responses, failures and documents per collection and hour, in a table or a stream of pages.
+
+    A page counts once however late its copy comes, so a stream sets no watermark. Its state is the key
+    of each page, a thousandth of what a full page holds.
+    """
+    return (
+        page_summaries(pages)
+        .dropDuplicates(list(PAGE))
+        .groupBy("collection", hour_start("polled_at").alias("hour_start"))
+        .agg(
+            F.expr("count(*) AS responses"),
+            F.expr("count_if(http_status IS DISTINCT FROM 200) AS failed"),
+            F.expr("count_if(http_status = 200 AND documents IS NULL) AS malformed"),
+            F.expr("sum(coalesce(documents, 0)) AS documents"),
+        )
     )
 
 
+def _store_hours(hours: DataFrame, layer: Layer) -> None:
+    layer.merge(SOURCE_HEALTH, checkpoint(hours))
+
+
 def _sort_deliveries(pages: DataFrame, layer: Layer) -> None:
-    sightings = Batch.of(
-        sound_delivery_documents(documents(of_collections(pages, "deliveries")))
+    sightings = checkpoint(
+        sound_delivery_documents(documents(pages))
         .where("delivery_ts IS NOT NULL")
         .groupBy("object_id")
         .agg(F.expr(f"min(struct(polled_at, {ARRIVAL_ORDER}, delivery_ts)) AS first"))
         .select("object_id", "first.polled_at", "first.delivery_ts")
     )
     seen = layer.read(TIMELY_DELIVERIES).unionByName(layer.read(LATE_DELIVERIES))
-    new = checkpoint(sightings.rows.join(sightings.narrow(seen, "object_id", by="object_id"), "object_id", "left_anti"))
-    times = POLL_PEAKS.conform(new.withColumnRenamed("delivery_ts", "latest_delivery_ts"))
-    peaks = times.unionByName(layer.read(POLL_PEAKS)).groupBy("polled_at").agg(
-        F.max("latest_delivery_ts").alias("latest_delivery_ts")
+    new = checkpoint(unseen(sightings, seen, "object_id"))
+    peaks = (
+        POLL_PEAKS.conform(new)
+        .unionByName(layer.read(POLL_PEAKS))
+        .groupBy("polled_at")
+        .agg(F.max("delivery_ts").alias("delivery_ts"))
     )
-    marks = with_preceding(peaks, [], ["polled_at"], earlier_peak=peak(F.col("latest_delivery_ts")))
-    marked = new.join(marks, "polled_at").withColumn("high_water_mark", F.greatest("earlier_peak", moment(BEGINNING)))
+    marks = with_preceding(peaks, [], ["polled_at"], earlier_peak=peak(F.col("delivery_ts")))
+    mark = F.greatest("earlier_peak", moment(BEGINNING)).alias("high_water_mark")
+    marked = new.join(marks.select("polled_at", mark), "polled_at")
     concurrently(
         layer.spark,
         lambda: layer.append(LATE_DELIVERIES, marked.where("delivery_ts <= high_water_mark")),
         lambda: layer.append(TIMELY_DELIVERIES, marked.where("delivery_ts > high_water_mark")),
-        lambda: layer.replace(POLL_PEAKS, marks),
+        lambda: layer.replace(POLL_PEAKS, peaks),
     )

@@ -15,7 +15,7 @@ def replay(job: StreamJob, warehouse: Warehouse, rows: DataFrame, inbox: str, or
     The parts follow ``order``, a whole number that is never null. The job works off each part and
     stops, and resumes from its saved progress for the next.
     """
-    cuts = rows.agg(F.percentile_approx(order, [(drop + 1) / drops for drop in range(drops)])).collect()[0][0]
+    cuts = rows.agg(F.percentile_approx(order, [(drop + 1) / drops for drop in range(drops)])).first()[0]
     remaining = rows
     for cut in sorted(set(cuts or ())):
         remaining.where(order <= cut).write.mode("append").parquet(inbox)

@@ -1,8 +1,4 @@
-"""Running a function on each micro-batch of a file stream, with exactly-once effect on a layer.
-
-State lives in stored tables rather than in Spark's state store. These jobs accept data however late
-it comes, so no watermark could ever bound that state, and tables can be queried and compacted.
-"""
+"""Running a job on a stream of Parquet files, with exactly-once effect on a layer."""
 
 from __future__ import annotations
 
@@ -20,12 +16,19 @@ REFRESH_INTERVAL = "15 minutes"
 
 @dataclass(frozen=True)
 class StreamJob:
-    """A job that reads rows of ``source`` and lets ``apply`` write each batch of them to a layer."""
+    """A job that reads rows of ``source`` and lets ``apply`` write each micro-batch to a layer.
+
+    With ``aggregate``, the stream first goes through that stateful query, and a batch holds the rows
+    that it updated. ``follow_up`` runs after each batch has been published, and again if the batch is
+    replayed.
+    """
 
     name: str
     source: Table
     layer: str
-    apply: Callable[[DataFrame, Layer], None]
+    apply: Callable[[DataFrame, Layer], object]
+    aggregate: Callable[[DataFrame], DataFrame] | None = None
+    follow_up: Callable[[Warehouse], object] | None = None
 
     def start(
         self, warehouse: Warehouse, inbox: str, every: str | None = REFRESH_INTERVAL, files_per_batch: int | None = None
@@ -37,20 +40,27 @@ class StreamJob:
         reader = warehouse.spark.readStream.schema(self.source.schema)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        rows = reader.parquet(inbox)
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
-            reader.parquet(inbox)
-            .writeStream.foreachBatch(lambda rows, batch_id: self.process(warehouse, rows, batch_id))
+            (self.aggregate(rows) if self.aggregate else rows)
+            .writeStream.outputMode("update")
+            .foreachBatch(lambda batch, batch_id: self.process(warehouse, batch, batch_id))
             .option("checkpointLocation", f"{warehouse.open(self.layer).root}/_streams/{self.name}")
             .trigger(**trigger)
             .start()
         )
 
-    def process(self, warehouse: Warehouse, rows: DataFrame, batch_id: int) -> None:
-        """Apply one batch. Its id is published with its data, so a replayed batch is skipped."""
+    def process(self, warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None:
+        """Apply one batch. Its id is published with its data, so a replayed batch is not applied again."""
         layer = warehouse.open(self.layer)
         mark = f"stream.{self.name}"
         if batch_id > layer.marks.get(mark, -1):
-            self.apply(rows, layer)
+            self.apply(batch, layer)
             layer.marks[mark] = batch_id
             layer.publish()
+        elif self.aggregate:
+            # Spark saves the state of a batch only by running it.
+            batch.write.format("noop").mode("append").save()
+        if self.follow_up:
+            self.follow_up(warehouse)

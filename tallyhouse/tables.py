@@ -10,9 +10,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.functions.casts import MONEY, RATING
+from tallyhouse.functions.casts import MONEY, MONEY_TOTAL, RATING
 from tallyhouse.functions.times import CUTOFF_DAYS, PERIOD
-from tallyhouse.operators.ledger import AMOUNTS, LEDGER_KEY, TOTALS
 
 RAW, STAGING, DETAIL, MART = "raw", "stg", "dds", "cdm"
 ID, INT, COUNT, TEXT, TIME = "bigint", "int", "bigint", "string", "timestamp_ntz"
@@ -29,7 +28,7 @@ class Table:
     name: str
     layer: str
     columns: dict[str, str]
-    key: tuple[str, ...]
+    key: tuple[str, ...] = ("id",)
     partition: str = "'all'"
 
     @property
@@ -47,8 +46,8 @@ class Table:
 
     def empty(self, spark: SparkSession) -> DataFrame:
         """Return the table without rows."""
-        nulls = (f"CAST(NULL AS {data_type}) AS {name}" for name, data_type in self.columns.items())
-        return spark.range(0).selectExpr(*nulls).limit(0)
+        nulls = ", ".join(f"CAST(NULL AS {data_type}) AS {name}" for name, data_type in self.columns.items())
+        return spark.sql(f"SELECT {nulls} LIMIT 0")
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """Select the table's columns, in their declared order and types."""
@@ -66,38 +65,41 @@ _BY_DELIVERY_PERIOD = month_of(f"date_sub(CAST(delivery_ts AS date), {CUTOFF_DAY
 _BY_PERIOD = "coalesce(concat(settlement_year, '-', lpad(settlement_month, 2, '0')), 'none')"
 _BY_POLL_MONTH = month_of("polled_at")
 
+# Raw layer
+
 SCAN = ("collection", "poll_id")
 PAGE = (*SCAN, "page_offset")
-# Where a document came from. In this order, these columns are the order of arrival.
-ARRIVAL = ("poll_id", "page_offset", "doc_position")
-_ARRIVAL = {"poll_id": ID, "page_offset": ID, "doc_position": INT}
-_PERIOD = dict.fromkeys(PERIOD, "smallint")
-
-# Raw layer
 
 API_PAGES = Table(
     "api_pages",
     RAW,
     {"poll_id": ID, "collection": TEXT, "page_offset": ID, "polled_at": TIME, "http_status": INT, "body": TEXT},
-    PAGE,
-    _BY_POLL_MONTH,
+    key=PAGE,
+    partition=_BY_POLL_MONTH,
 )
 
-# Staging layer. Only deliveries have an update_ts, and adopted rows have no arrival.
+# Staging layer
 
-_STAGED = {"id": ID, "object_id": TEXT, "object_value": TEXT, "update_ts": TIME} | _ARRIVAL
+# Where a document came from. In this order, these columns are the order of arrival.
+_ARRIVAL = {"poll_id": ID, "page_offset": ID, "doc_position": INT}
+ARRIVAL = tuple(_ARRIVAL)
+ARRIVAL_ORDER = f"struct({', '.join(ARRIVAL)})"
+
+# Only deliveries have an update_ts. The revision is the layer version that last wrote the row; rows
+# adopted from an export have neither a revision nor an arrival.
+_STAGED = {"id": ID, "object_id": TEXT, "object_value": TEXT, "update_ts": TIME, **_ARRIVAL, "revision": INT}
 _CURSOR_LOG = {"id": ID, "workflow_key": TEXT, "workflow_settings": TEXT}
 
-STG_COURIERS = Table("stg_couriers", STAGING, _STAGED, ("id",), _BY_ID_BLOCK)
-STG_RESTAURANTS = Table("stg_restaurants", STAGING, _STAGED, ("id",), _BY_ID_BLOCK)
-STG_DELIVERIES = Table("stg_deliveries", STAGING, _STAGED, ("id",), _BY_ID_BLOCK)
-STG_CURSORS = Table("stg_cursors", STAGING, _CURSOR_LOG, ("id",))
-STAGED_SCANS = Table("staged_scans", STAGING, {"collection": TEXT, "poll_id": ID, "stop_offset": ID}, SCAN)
+STG_COURIERS = Table("stg_couriers", STAGING, _STAGED, partition=_BY_ID_BLOCK)
+STG_RESTAURANTS = Table("stg_restaurants", STAGING, _STAGED, partition=_BY_ID_BLOCK)
+STG_DELIVERIES = Table("stg_deliveries", STAGING, _STAGED, partition=_BY_ID_BLOCK)
+STG_CURSORS = Table("stg_cursors", STAGING, _CURSOR_LOG)
+STAGED_SCANS = Table("staged_scans", STAGING, {"collection": TEXT, "poll_id": ID, "stop_offset": ID}, key=SCAN)
 DOCUMENT_QUARANTINE = Table(
     "document_quarantine",
     STAGING,
-    {"collection": TEXT} | _ARRIVAL | {"reason": TEXT, "object_id": TEXT, "document": TEXT},
-    ("collection", *ARRIVAL),
+    {"collection": TEXT, **_ARRIVAL, "reason": TEXT, "object_id": TEXT, "document": TEXT},
+    key=("collection", *ARRIVAL),
 )
 STAGING_TABLES = {"couriers": STG_COURIERS, "restaurants": STG_RESTAURANTS, "deliveries": STG_DELIVERIES}
 
@@ -107,41 +109,49 @@ _MEMBER = {"id": ID, "object_id": TEXT, "name": TEXT}
 _DELIVERY = {"delivery_ts": TIME, "tip_sum": MONEY, "rating": RATING, "address": TEXT}
 _ORDER = {"order_key": TEXT, "order_ts": TIME, "order_sum": MONEY}
 
-DM_COURIERS = Table("dm_couriers", DETAIL, _MEMBER, ("id",))
-DM_RESTAURANTS = Table("dm_restaurants", DETAIL, _MEMBER, ("id",))
-DM_ORDERS = Table("dm_orders", DETAIL, {"id": ID, "order_key": TEXT, "order_ts": TIME, "sum": MONEY}, ("id",), _BY_ID_BLOCK)
+DM_COURIERS = Table("dm_couriers", DETAIL, _MEMBER)
+DM_RESTAURANTS = Table("dm_restaurants", DETAIL, _MEMBER)
+DM_ORDERS = Table(
+    "dm_orders",
+    DETAIL,
+    {"id": ID, "order_key": TEXT, "order_ts": TIME, "sum": MONEY},
+    partition=_BY_ID_BLOCK,
+)
 FACTS = Table(
     "fct_order_deliveries",
     DETAIL,
-    {"id": ID, "delivery_key": TEXT, "order_id": ID, "courier_id": ID} | _DELIVERY | {"restaurant_id": ID},
-    ("id",),
-    _BY_DELIVERY_PERIOD,
+    {"id": ID, "delivery_key": TEXT, "order_id": ID, "courier_id": ID, **_DELIVERY, "restaurant_id": ID},
+    partition=_BY_DELIVERY_PERIOD,
 )
-DDS_CURSORS = Table("dds_cursors", DETAIL, _CURSOR_LOG, ("id",))
+DDS_CURSORS = Table("dds_cursors", DETAIL, _CURSOR_LOG)
 ACCEPTED_DELIVERIES = Table(
-    "accepted_deliveries", DETAIL, {"object_id": TEXT, "courier_key": TEXT} | _ORDER | _DELIVERY, ("object_id",)
+    "accepted_deliveries",
+    DETAIL,
+    {"object_id": TEXT, "courier_key": TEXT, **_ORDER, **_DELIVERY},
+    key=("object_id",),
 )
 PAYLOAD_QUARANTINE = Table(
     "payload_quarantine",
     DETAIL,
     {"table_name": TEXT, "id": ID, "object_id": TEXT, "reason": TEXT, "bad_fields": TEXT, "object_value": TEXT},
-    ("table_name", "id", "object_value"),
+    key=("table_name", "id", "object_value"),
 )
 KEY_VIOLATIONS = Table(
     "key_violations",
     DETAIL,
     {"table_name": TEXT, "column_name": TEXT, "rule_name": TEXT, "bad_value": TEXT, "row_count": COUNT},
-    ("table_name", "column_name", "rule_name", "bad_value"),
+    key=("table_name", "column_name", "rule_name", "bad_value"),
 )
 COURIER_NAMES = Table(
     "courier_name_history",
     DETAIL,
     {"object_id": TEXT, "version_no": INT, "name": TEXT, "valid_from": TIME, "valid_to": TIME},
-    ("object_id", "version_no"),
+    key=("object_id", "version_no"),
 )
-DETAIL_TABLES = (DM_COURIERS, DM_RESTAURANTS, DM_ORDERS, FACTS)
-# The staging table that feeds each member dimension.
+# The staging table that feeds each member dimension, and each table of the star.
 MEMBER_SOURCES = {DM_COURIERS: STG_COURIERS, DM_RESTAURANTS: STG_RESTAURANTS}
+DETAIL_SOURCES = {**MEMBER_SOURCES, DM_ORDERS: STG_DELIVERIES, FACTS: STG_DELIVERIES}
+DETAIL_TABLES = tuple(DETAIL_SOURCES)
 # The unique business key of each staging and detail table.
 BUSINESS_KEYS = {
     **dict.fromkeys((*STAGING_TABLES.values(), *MEMBER_SOURCES), "object_id"),
@@ -153,48 +163,101 @@ FOREIGN_KEYS = {DM_ORDERS: "order_id", DM_COURIERS: "courier_id", DM_RESTAURANTS
 
 # Marts
 
-_PRICED = {"courier_name": TEXT} | _PERIOD | {"orders_count": COUNT} | AMOUNTS
-_LEDGER = {"id": ID, "courier_id": ID} | _PRICED | {"refresh_no": INT}
-_VALID = {"valid": "boolean"}
-
-LEDGER = Table("dm_courier_ledger", MART, _LEDGER, LEDGER_KEY)
-LEDGER_CANDIDATE = Table("ledger_candidate", MART, _LEDGER | _VALID, LEDGER_KEY)
-LEDGER_HOLDBACK = Table("ledger_holdback", MART, _LEDGER, LEDGER_KEY)
+LEDGER_KEY = ("courier_id", *PERIOD)
+# The priced columns of a ledger row.
+AMOUNTS = {
+    "orders_total_sum": MONEY,
+    "rate_avg": "decimal(3,2)",
+    "order_processing_fee": MONEY,
+    "courier_order_sum": MONEY,
+    "courier_tips_sum": MONEY,
+    "courier_reward_sum": MONEY,
+}
+# The unrounded totals that a ledger row is priced from. Each sum comes with the number of its values,
+# which tells "nothing reported" from a true zero even after values have been taken back.
+TOTALS = {
+    "deliveries": COUNT,
+    "orders_count": COUNT,
+    "order_total": MONEY_TOTAL,
+    "order_sums": COUNT,
+    "rating_total": "decimal(18,1)",
+    "ratings": COUNT,
+    "tip_total": MONEY_TOTAL,
+    "tips": COUNT,
+}
+_PERIOD = dict.fromkeys(PERIOD, "smallint")
+_PRICED = {"courier_name": TEXT, **_PERIOD, "orders_count": COUNT, **AMOUNTS}
+_LEDGER = {"id": ID, "courier_id": ID, **_PRICED, "refresh_no": INT}
+LEDGER_VALUES = tuple(_PRICED)
+LEDGER_COLUMNS = ("courier_id", *LEDGER_VALUES)
+
+LEDGER = Table("dm_courier_ledger", MART, _LEDGER, key=LEDGER_KEY)
+LEDGER_CANDIDATE = Table("ledger_candidate", MART, {**_LEDGER, "valid": "boolean"}, key=LEDGER_KEY)
+LEDGER_HOLDBACK = Table("ledger_holdback", MART, _LEDGER, key=LEDGER_KEY)
 LEDGER_VIOLATIONS = Table(
     "ledger_violations",
     MART,
-    {"refresh_no": INT, "courier_id": ID} | _PERIOD | {"column_name": TEXT, "rule_name": TEXT, "bad_value": MONEY},
-    ("refresh_no", *LEDGER_KEY, "column_name"),
+    {"refresh_no": INT, "courier_id": ID, **_PERIOD, "column_name": TEXT, "rule_name": TEXT, "bad_value": MONEY},
+    key=("refresh_no", *LEDGER_KEY, "column_name"),
+)
+RUNNING_LEDGER = Table(
+    "running_ledger",
+    MART,
+    {"courier_id": ID, **_PRICED, "valid": "boolean", **TOTALS},
+    key=LEDGER_KEY,
+    partition=_BY_PERIOD,
 )
-RUNNING_LEDGER = Table("running_ledger", MART, {"courier_id": ID} | _PRICED | _VALID | TOTALS, LEDGER_KEY, _BY_PERIOD)
 DELIVERY_STAR = Table(
     "delivery_star",
     MART,
-    {"delivery_key": TEXT}
-    | _DELIVERY
-    | _ORDER
-    | {"courier_key": TEXT, "courier_name": TEXT, "restaurant_name": TEXT}
-    | _PERIOD,
-    ("delivery_key",),
-    _BY_PERIOD,
+    {
+        "delivery_key": TEXT,
+        **_DELIVERY,
+        **_ORDER,
+        "courier_key": TEXT,
+        "courier_name": TEXT,
+        "restaurant_name": TEXT,
+        **_PERIOD,
+    },
+    key=("delivery_key",),
+    partition=_BY_PERIOD,
 )
 
-# Tables of streams. Each stream has a layer to itself, so it can run beside the batch jobs.
+# Tables of streams that have a layer to themselves, so that they can run beside the batch jobs
 
 _SEEN_DELIVERY = {"object_id": TEXT, "polled_at": TIME, "delivery_ts": TIME, "high_water_mark": TIME}
 
-SOURCE_TOTALS = Table("source_totals", "source_ledger", {"courier_key": TEXT} | _PERIOD | TOTALS, ("courier_key", *PERIOD), _BY_PERIOD)
-SOURCE_LEDGER = Table("source_ledger", "source_ledger", {"courier_key": TEXT} | _PRICED | _VALID, SOURCE_TOTALS.key, _BY_PERIOD)
+SOURCE_TOTALS = Table(
+    "source_totals",
+    "source_ledger",
+    {"courier_key": TEXT, **_PERIOD, **TOTALS},
+    key=("courier_key", *PERIOD),
+    partition=_BY_PERIOD,
+)
+SOURCE_LEDGER = Table(
+    "source_ledger",
+    "source_ledger",
+    {"courier_key": TEXT, **_PRICED, "valid": "boolean"},
+    key=SOURCE_TOTALS.key,
+    partition=_BY_PERIOD,
+)
 TIMELY_DELIVERIES = Table("timely_deliveries", "lateness", _SEEN_DELIVERY, ("object_id",), _BY_POLL_MONTH)
 LATE_DELIVERIES = Table("late_deliveries", "lateness", _SEEN_DELIVERY, ("object_id",), _BY_POLL_MONTH)
-POLL_PEAKS = Table("poll_peaks", "lateness", {"polled_at": TIME, "latest_delivery_ts": TIME}, ("polled_at",))
-COUNTED_PAGES = Table("counted_pages", "health", {"collection": TEXT, "poll_id": ID, "page_offset": ID}, PAGE)
+# The latest delivery that was first seen at each polling time.
+POLL_PEAKS = Table("poll_peaks", "lateness", {"polled_at": TIME, "delivery_ts": TIME}, key=("polled_at",))
 SOURCE_HEALTH = Table(
     "source_health",
     "health",
-    {"collection": TEXT, "hour_start": TIME} | dict.fromkeys(("responses", "failed", "malformed", "documents"), COUNT),
-    ("collection", "hour_start"),
-    month_of("hour_start"),
+    {
+        "collection": TEXT,
+        "hour_start": TIME,
+        "responses": COUNT,
+        "failed": COUNT,
+        "malformed": COUNT,
+        "documents": COUNT,
+    },
+    key=("collection", "hour_start"),
+    partition=month_of("hour_start"),
 )
 
 # What a warehouse holds between runs, and with the ledger, the ten tables that every warehouse has.
