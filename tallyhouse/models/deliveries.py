@@ -43,7 +43,7 @@ def score_low_ratings(facts: DataFrame, orders: DataFrame, cutoff: datetime) ->
             f"if(minutes BETWEEN 0 AND {LONGEST_MINUTES}, minutes, NULL) AS minutes",
         )
     )
-    low_share = deliveries.selectExpr("avg(label)").collect()[0][0]
+    low_share = deliveries.selectExpr("avg(label)").first()[0]
     if low_share in (None, 0.0, 1.0):
         probability = F.lit(0.5 if low_share is None else low_share)
     else:
@@ -73,7 +73,7 @@ def expect_tips(facts: DataFrame, orders: DataFrame, cutoff: datetime) -> DataFr
     share = F.expr("if(label BETWEEN 0 AND amount, label / amount, NULL)")
     figures = (F.avg("label"), F.stddev_pop("label"), F.avg(share), F.avg("amount"), F.avg("stars"))
     mean_tip, spread, mean_share, mean_amount, mean_stars = (
-        deliveries.where("label IS NOT NULL").agg(*map(F.zeroifnull, figures)).collect()[0]
+        deliveries.where("label IS NOT NULL").agg(*map(F.zeroifnull, figures)).first()
     )
     if not spread:
         expected = F.lit(mean_tip)
@@ -88,8 +88,9 @@ def expect_tips(facts: DataFrame, orders: DataFrame, cutoff: datetime) -> DataFr
 
 
 def _split(facts: DataFrame, orders: DataFrame, cutoff: datetime) -> DataFrame:
-    timed = with_orders(facts.where("delivery_ts IS NOT NULL"), orders)
-    return timed.withColumn("recent", F.col("delivery_ts") >= moment(cutoff))
+    """Mark the deliveries to be scored as ``recent``. An address is only ever a key here, so its hash will do."""
+    timed = facts.where("delivery_ts IS NOT NULL").withColumn("address", F.expr("nvl2(address, xxhash64(address), NULL)"))
+    return with_orders(timed, orders).withColumn("recent", F.col("delivery_ts") >= moment(cutoff))
 
 
 def _with_features(deliveries: DataFrame, surprise: Column, features: Sequence[str]) -> DataFrame:

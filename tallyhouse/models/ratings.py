@@ -24,7 +24,7 @@ def adjusted_ratings(
     there, an ``ArithmeticError`` is raised.
     """
     pairs = _rated_pairs(facts, penalty)
-    mean = pairs.selectExpr("coalesce(sum(points) / sum(ratings), 0)").collect()[0][0]
+    mean = pairs.selectExpr("coalesce(sum(points) / sum(ratings), 0)").first()[0]
     shared, couriers = concurrently(
         facts.sparkSession,
         lambda: written(pairs.where("ratings < address_ratings").select("courier_id", "address_id", "ratings", "pull")),
@@ -94,7 +94,7 @@ def _solve(couriers: DataFrame, shared: DataFrame, tolerance: float, max_passes:
             "sum(direction * image)",
             "sum(residual * image / diagonal)",
             "sum(image * image / diagonal)",
-        ).collect()[0]
+        ).first()
         if error <= tolerance:
             return state.select("courier_id", "effect")
         step = norm / curvature

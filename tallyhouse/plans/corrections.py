@@ -35,6 +35,16 @@ class KeyViolationError(Exception):
     """New rows would break a unique or foreign key, so nothing was published."""
 
 
+def correct_detail(staging: Layer, detail: Layer, options: FactOptions = STANDARD_OPTIONS) -> dict[str, DataFrame]:
+    """Run all four corrections, members first so that facts can link to them, and return what each changed."""
+    return {
+        "skipped_members": load_skipped_members(staging, detail),
+        "renames": sync_names(staging, detail),
+        "late_deliveries": load_late_deliveries(staging, detail, options),
+        "repaired_facts": repair_facts(staging, detail),
+    }
+
+
 def load_late_deliveries(staging: Layer, detail: Layer, options: FactOptions = STANDARD_OPTIONS) -> DataFrame:
     """Load the staged deliveries that the fact cursor has passed, and return their new facts."""
     behind_cursor = ~Cursors.read(detail.read(DDS_CURSORS)).passed(FACTS.name)

@@ -12,10 +12,10 @@ from tallyhouse.operators.cursors import cursor_positions
 from tallyhouse.operators.joins import union_all
 from tallyhouse.operators.star import orders_for, with_dimensions, with_orders
 from tallyhouse.plans.compaction import compact
-from tallyhouse.plans.corrections import load_late_deliveries, repair_facts, sync_names
-from tallyhouse.plans.detail import FactOptions, load_detail
+from tallyhouse.plans.corrections import load_late_deliveries, load_skipped_members, repair_facts, sync_names
+from tallyhouse.plans.detail import load_detail
 from tallyhouse.plans.drift import replay_quarantine, screen_deliveries
-from tallyhouse.queries.trial import SETTLEMENT_TABLES, trial_warehouse
+from tallyhouse.queries.trial import SETTLEMENT_TABLES, WITHOUT_RESTAURANTS, trial_warehouse
 from tallyhouse.reports.deliveries import facts_by_period
 from tallyhouse.sources.warehouse import Layer
 from tallyhouse.tables import (
@@ -36,9 +36,6 @@ from tallyhouse.tables import (
     month_of,
 )
 
-# For runs that do not look at the restaurant dimension, and so cannot check links to it.
-WITHOUT_RESTAURANTS = FactOptions(enforced=(DM_ORDERS, DM_COURIERS))
-
 
 def staging_to_detail(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the three dimensions and then the fact, and return the new facts with what they link to.
@@ -110,6 +107,11 @@ def load_late_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def load_late_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the couriers and restaurants that the id cursors have skipped, and return them."""
+    return load_skipped_members(*_layers(spark, data_dir, *MEMBER_SOURCES, *MEMBER_SOURCES.values(), DDS_CURSORS))
+
+
 def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the drifted deliveries, load those that known rewrites can mend, and report on each."""
     staging, detail = _layers(spark, data_dir, STG_DELIVERIES, *SETTLEMENT_TABLES)

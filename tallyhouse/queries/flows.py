@@ -10,37 +10,44 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.times import moment
 from tallyhouse.operators.joins import per_key, union_all
 from tallyhouse.operators.star import orders_for, with_couriers, with_orders
+from tallyhouse.plans.corrections import load_late_deliveries
 from tallyhouse.plans.detail import load_detail, write_detail
-from tallyhouse.plans.refresh import Refresh, refresh, refresh_side_by_side
+from tallyhouse.plans.mart import rebuild_ledger
+from tallyhouse.plans.payments import run_payments
+from tallyhouse.plans.refresh import refresh, refresh_side_by_side
 from tallyhouse.plans.staging import load_staging, write_staging
-from tallyhouse.queries.trial import trial_warehouse
+from tallyhouse.queries.trial import WITHOUT_RESTAURANTS, candidate_by_key, resumed_warehouse, trial_warehouse
 from tallyhouse.reports.integrity import table_growth
 from tallyhouse.runtime import written
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.tables import (
     API_PAGES,
     DETAIL,
-    DETAIL_STATE,
     DM_COURIERS,
     DM_ORDERS,
     FACTS,
-    LEDGER_VALUES,
+    MART,
+    PAYMENTS,
     SCAN,
     STAGING,
-    STAGING_STATE,
 )
 
 RUN_BOUNDARIES = (datetime(2024, 9, 10), datetime(2024, 9, 20))
+PAYDAYS = (datetime(2024, 6, 11), datetime(2024, 7, 11))
 
 
 def warehouse_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole flow once on the exported warehouse, and return the candidate ledger by courier key."""
-    return _ledger_by_key(refresh(_resumed(spark, data_dir), API_PAGES.read(spark, data_dir)))
+    warehouse = resumed_warehouse(spark, data_dir)
+    refresh(warehouse, API_PAGES.read(spark, data_dir))
+    return candidate_by_key(warehouse)
 
 
 def warehouse_bootstrap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build a warehouse from the pages alone, and return its candidate ledger by courier key."""
-    return _ledger_by_key(refresh(trial_warehouse(spark, data_dir), API_PAGES.read(spark, data_dir)))
+    warehouse = trial_warehouse(spark, data_dir)
+    refresh(warehouse, API_PAGES.read(spark, data_dir))
+    return candidate_by_key(warehouse)
 
 
 def warehouse_successive_runs(
@@ -50,7 +57,7 @@ def warehouse_successive_runs(
 
     A scan goes to the run in which it began; ``boundaries`` are the times between the runs.
     """
-    warehouse = _resumed(spark, data_dir)
+    warehouse = resumed_warehouse(spark, data_dir)
     pages = API_PAGES.read(spark, data_dir)
     run_of_scan = sum(((F.min("polled_at") >= moment(time)).cast("int") for time in boundaries), F.lit(1))
     scans = written(per_key(pages, SCAN, run_of_scan.alias("run")))
@@ -72,7 +79,7 @@ def warehouse_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     Each load is abandoned once after it has written its data but not its cursor, and is then started
     again from what is stored.
     """
-    warehouse = _resumed(spark, data_dir)
+    warehouse = resumed_warehouse(spark, data_dir)
     pages = API_PAGES.read(spark, data_dir)
     before = warehouse.open(STAGING), warehouse.open(DETAIL)
     write_staging(pages, warehouse.open(STAGING), warehouse.open(DETAIL))
@@ -87,18 +94,24 @@ def overlapping_scheduled_runs(spark: SparkSession, data_dir: str, ticks: int =
 
     The first shows the exported facts, the second the staged backlog too, the third the pages too.
     """
-    warehouse = _resumed(spark, data_dir)
+    warehouse = resumed_warehouse(spark, data_dir)
     pages = API_PAGES.read(spark, data_dir)
-    return union_all(
-        _ledger_by_key(refresh_side_by_side(warehouse, pages)).select(F.lit(tick).alias("tick"), "*")
-        for tick in range(1, ticks + 1)
-    )
+    ledgers = []
+    for tick in range(1, ticks + 1):
+        refresh_side_by_side(warehouse, pages)
+        ledgers.append(candidate_by_key(warehouse).select(F.lit(tick).alias("tick"), "*"))
+    return union_all(ledgers)
 
 
-def _resumed(spark: SparkSession, data_dir: str) -> Warehouse:
-    return trial_warehouse(spark, data_dir, *STAGING_STATE, *DETAIL_STATE)
+def payment_runs(spark: SparkSession, data_dir: str, paydays: tuple[datetime, datetime] = PAYDAYS) -> DataFrame:
+    """Pay the ended periods, load the late deliveries, pay again a month later, and return all payments.
 
-
-def _ledger_by_key(outcome: Refresh) -> DataFrame:
-    keys = outcome.detail.detail.read(DM_COURIERS).selectExpr("id AS courier_id", "object_id AS courier_key")
-    return outcome.ledger.candidate.join(keys, "courier_id").select("courier_key", *LEDGER_VALUES, "valid")
+    The second run settles the new month, and adjusts the older ones that late deliveries have repriced.
+    """
+    staging, detail, mart = map(resumed_warehouse(spark, data_dir).open, (STAGING, DETAIL, MART))
+    rebuild_ledger(detail, mart, hold_back=True)
+    run_payments(mart, paydays[0])
+    load_late_deliveries(staging, detail, WITHOUT_RESTAURANTS)
+    rebuild_ledger(detail, mart, hold_back=True)
+    run_payments(mart, paydays[1])
+    return mart.read(PAYMENTS)

@@ -6,9 +6,10 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.operators.cursors import Cursors
 from tallyhouse.plans.history import archive_pages, rebuild_name_history, source_as_of
-from tallyhouse.queries.trial import trial_warehouse
-from tallyhouse.reports.source import arrival_lag, change_feed, scan_audit, vanished_keys
+from tallyhouse.queries.trial import exported, trial_warehouse
+from tallyhouse.reports.source import arrival_lag, change_feed, missed_deliveries, scan_audit, vanished_keys
 from tallyhouse.sources.pages import confirmed_documents, deliveries_between, rejected
 from tallyhouse.tables import (
     API_PAGES,
@@ -16,9 +17,12 @@ from tallyhouse.tables import (
     COURIER_NAMES,
     DETAIL,
     DOCUMENT_QUARANTINE,
+    FACTS,
     RAW,
     STAGING,
     STAGING_TABLES,
+    STG_CURSORS,
+    STG_DELIVERIES,
 )
 
 SNAPSHOT_MOMENTS = (datetime(2024, 9, 8), datetime(2024, 9, 22))
@@ -82,3 +86,9 @@ def vanished_source_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged couriers and restaurants that the source no longer lists."""
     staged = {name: STAGING_TABLES[name].read(spark, data_dir) for name in ("couriers", "restaurants")}
     return vanished_keys(API_PAGES.read(spark, data_dir), staged)
+
+
+def missed_source_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The orders that the source has shown but that will never reach the warehouse by themselves, and why."""
+    cursors = Cursors.read(STG_CURSORS.read(spark, data_dir))
+    return missed_deliveries(*exported(spark, data_dir, API_PAGES, STG_DELIVERIES, FACTS), cursors)

@@ -1,5 +1,6 @@
 -- The facts that a detail run selects.
-SELECT (SELECT coalesce(max(id), 0) FROM fct_order_deliveries) + row_number() OVER (ORDER BY d.object_id) AS id,
+SELECT (SELECT coalesce(max(id), 0) FROM fct_order_deliveries)
+        + row_number() OVER (ORDER BY delivery_ts, d.object_id) AS id,
     d.object_id AS delivery_key, o.id AS order_id, c.id AS courier_id, delivery_ts, tip_sum, rating, address,
     1::BIGINT AS restaurant_id
 FROM due_rows d

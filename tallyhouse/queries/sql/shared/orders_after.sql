@@ -1,7 +1,4 @@
--- The order dimension after a detail run. New ids are clear of all that facts point at.
+-- The order dimension after a detail run.
 SELECT id, order_key, order_ts, sum FROM dm_orders
 UNION ALL
-SELECT greatest((SELECT max(id) FROM dm_orders), (SELECT max(order_id) FROM fct_order_deliveries), 0)
-        + row_number() OVER (ORDER BY order_key),
-    order_key, order_ts, order_sum
-FROM load_dim_orders
+SELECT id, order_key, order_ts, order_sum FROM load_dim_orders

@@ -2,21 +2,23 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import BEGINNING, moment, seconds_between
 from tallyhouse.operators.joins import union_all
 from tallyhouse.operators.star import with_orders
-from tallyhouse.queries.detail import WITHOUT_RESTAURANTS
-from tallyhouse.queries.trial import exported, trial_warehouse
+from tallyhouse.queries.trial import WITHOUT_RESTAURANTS, candidate_by_key, exported, resumed_warehouse, trial_warehouse
 from tallyhouse.sources.warehouse import Layer, Warehouse
 from tallyhouse.streaming.ledgers import fact_ledger_stream, source_ledger_stream
-from tallyhouse.streaming.loads import fact_stream, staging_stream
+from tallyhouse.streaming.loads import fact_stream, refresh_stream, staging_stream
 from tallyhouse.streaming.monitors import health_stream, lateness_stream
-from tallyhouse.streaming.replay import replay
+from tallyhouse.streaming.replay import in_parts, replay
 from tallyhouse.streaming.runner import StreamJob
 from tallyhouse.tables import (
+    API_PAGES,
     ARRIVAL,
     DETAIL,
     DM_COURIERS,
@@ -30,6 +32,19 @@ from tallyhouse.tables import (
     STAGING_TABLES,
 )
 
+BETWEEN_TRIGGERS = datetime(2024, 9, 16)
+
+
+def stream_warehouse_refresh(spark: SparkSession, data_dir: str, between: datetime = BETWEEN_TRIGGERS) -> DataFrame:
+    """Run the whole flow from a stream of pages in two triggers, and return the final candidate ledger.
+
+    A scan that straddles the triggers waits in the raw layer until its last page has come.
+    """
+    warehouse = resumed_warehouse(spark, data_dir)
+    pages, early = API_PAGES.read(spark, data_dir), F.col("polled_at") < moment(between)
+    replay(refresh_stream(), warehouse, [pages.where(early), pages.where(~early)])
+    return candidate_by_key(warehouse)
+
 
 def stream_staging_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the pages into empty staging tables, and return the latest document of every key."""
@@ -75,5 +90,5 @@ def stream_source_health(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _replayed(job: StreamJob, warehouse: Warehouse, data_dir: str, order: Column) -> Layer:
-    replay(job, warehouse, job.source.read(warehouse.spark, data_dir), f"{warehouse.root}/inbox", order)
+    replay(job, warehouse, in_parts(job.source.read(warehouse.spark, data_dir), order))
     return warehouse.open(job.layer)

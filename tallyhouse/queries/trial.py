@@ -4,11 +4,23 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.plans.detail import FactOptions
 from tallyhouse.runtime import scratch_folder
 from tallyhouse.sources.warehouse import Warehouse
-from tallyhouse.tables import DM_COURIERS, DM_ORDERS, FACTS, Table
+from tallyhouse.tables import (
+    DETAIL_STATE,
+    DM_COURIERS,
+    DM_ORDERS,
+    FACTS,
+    LEDGER_CANDIDATE,
+    LEDGER_VALUES,
+    STAGING_STATE,
+    Table,
+)
 
 SETTLEMENT_TABLES = (FACTS, DM_ORDERS, DM_COURIERS)
+# For trials that leave the restaurant dimension out, and so cannot check links to it.
+WITHOUT_RESTAURANTS = FactOptions(enforced=(DM_ORDERS, DM_COURIERS))
 
 
 def trial_warehouse(spark: SparkSession, data_dir: str, *tables: Table) -> Warehouse:
@@ -18,6 +30,17 @@ def trial_warehouse(spark: SparkSession, data_dir: str, *tables: Table) -> Wareh
     return warehouse
 
 
+def resumed_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
+    """Return a new warehouse that holds the exported staging and detail layers, with their cursors."""
+    return trial_warehouse(spark, data_dir, *STAGING_STATE, *DETAIL_STATE)
+
+
+def candidate_by_key(warehouse: Warehouse) -> DataFrame:
+    """Return the latest candidate ledger with business keys in place of the ids that the trial made up."""
+    keys = warehouse.read(DM_COURIERS).selectExpr("id AS courier_id", "object_id AS courier_key")
+    return warehouse.read(LEDGER_CANDIDATE).join(keys, "courier_id").select("courier_key", *LEDGER_VALUES, "valid")
+
+
 def exported(spark: SparkSession, data_dir: str, *tables: Table) -> list[DataFrame]:
     """Read the given tables from ``data_dir``."""
     return [table.read(spark, data_dir) for table in tables]

@@ -10,7 +10,7 @@ from tallyhouse.operators.joins import unseen
 from tallyhouse.operators.ordered import peak, with_preceding
 from tallyhouse.runtime import checkpoint, concurrently
 from tallyhouse.sources.pages import documents, page_summaries, sound_delivery_documents
-from tallyhouse.sources.warehouse import Layer
+from tallyhouse.sources.warehouse import Layer, partitions_of
 from tallyhouse.streaming.runner import StreamJob
 from tallyhouse.tables import (
     API_PAGES,
@@ -22,10 +22,17 @@ from tallyhouse.tables import (
     TIMELY_DELIVERIES,
 )
 
+HEALTH_COUNTS = {
+    "responses": "count(*)",
+    "failed": "count_if(http_status IS DISTINCT FROM 200)",
+    "malformed": "count_if(http_status = 200 AND documents IS NULL)",
+    "documents": "sum(coalesce(documents, 0))",
+}
+
 
 def health_stream() -> StreamJob:
-    """Keep :func:`hourly_health` in a stored table."""
-    return StreamJob("health", API_PAGES, SOURCE_HEALTH.layer, _store_hours, aggregate=hourly_health)
+    """Count responses, failures and documents per collection and hour. A page counts once, ever."""
+    return StreamJob("health", API_PAGES, SOURCE_HEALTH.layer, _count_pages, aggregate=_new_pages)
 
 
 def lateness_stream() -> StreamJob:
@@ -37,27 +44,30 @@ def lateness_stream() -> StreamJob:
     return StreamJob("lateness", API_PAGES, LATE_DELIVERIES.layer, _sort_deliveries)
 
 
-def hourly_health(pages: DataFrame) -> DataFrame:
-    """Count responses, failures and documents per collection and hour, in a table or a stream of pages.
+def _new_pages(pages: DataFrame) -> DataFrame:
+    """Summarise each page of a stream in the first batch that has it.
 
-    A page counts once however late its copy comes, so a stream sets no watermark. Its state is the key
-    of each page, a thousandth of what a full page holds.
+    A copy may come however late, so there is no watermark; the state is a few numbers per page. Unlike
+    ``dropDuplicates``, an aggregation merges a flood of copies before the shuffle.
     """
+    summaries = page_summaries(pages)
     return (
-        page_summaries(pages)
-        .dropDuplicates(list(PAGE))
-        .groupBy("collection", hour_start("polled_at").alias("hour_start"))
-        .agg(
-            F.expr("count(*) AS responses"),
-            F.expr("count_if(http_status IS DISTINCT FROM 200) AS failed"),
-            F.expr("count_if(http_status = 200 AND documents IS NULL) AS malformed"),
-            F.expr("sum(coalesce(documents, 0)) AS documents"),
-        )
+        summaries.withColumn("batch_time", F.current_timestamp())
+        .groupBy(summaries.columns)
+        .agg(F.expr("min(batch_time) = max(batch_time) AS is_new"))
+        .where("is_new")
     )
 
 
-def _store_hours(hours: DataFrame, layer: Layer) -> None:
-    layer.merge(SOURCE_HEALTH, checkpoint(hours))
+def _count_pages(summaries: DataFrame, layer: Layer) -> None:
+    added = checkpoint(
+        summaries.groupBy("collection", hour_start("polled_at").alias("hour_start")).agg(
+            *(F.expr(count).alias(name) for name, count in HEALTH_COUNTS.items())
+        )
+    )
+    if months := partitions_of(SOURCE_HEALTH, added):
+        hours = layer.read_partitions(SOURCE_HEALTH, months).unionByName(added).groupBy(*SOURCE_HEALTH.key)
+        layer.replace_partitions(SOURCE_HEALTH, months, hours.agg(*(F.sum(name).alias(name) for name in HEALTH_COUNTS)))
 
 
 def _sort_deliveries(pages: DataFrame, layer: Layer) -> None:

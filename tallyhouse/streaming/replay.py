@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,15 +11,20 @@ from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming.runner import StreamJob
 
 
-def replay(job: StreamJob, warehouse: Warehouse, rows: DataFrame, inbox: str, order: Column, drops: int = 3) -> None:
-    """Land ``rows`` unchanged in the job's inbox, in up to ``drops`` parts of similar size.
+def replay(job: StreamJob, warehouse: Warehouse, parts: Iterable[DataFrame]) -> None:
+    """Land each part, unchanged, in an inbox of the job's layer.
 
-    The parts follow ``order``, a whole number that is never null. The job works off each part and
-    stops, and resumes from its saved progress for the next.
+    The job works off each part and stops, and resumes from its saved progress for the next.
     """
-    cuts = rows.agg(F.percentile_approx(order, [(drop + 1) / drops for drop in range(drops)])).first()[0]
-    remaining = rows
-    for cut in sorted(set(cuts or ())):
-        remaining.where(order <= cut).write.mode("append").parquet(inbox)
+    inbox = f"{warehouse.open(job.layer).root}/inbox/{job.name}"
+    for part in parts:
+        part.write.mode("append").parquet(inbox)
         job.start(warehouse, inbox, every=None).awaitTermination()
-        remaining = rows.where(order > cut)
+
+
+def in_parts(rows: DataFrame, order: Column, parts: int = 3) -> list[DataFrame]:
+    """Split all rows into up to ``parts`` ranges of ``order``, a whole number that is never null."""
+    cuts = rows.agg(F.percentile_approx(order, [part / parts for part in range(1, parts)])).first()[0]
+    cuts = set(cuts or ())
+    part_no = sum(((order > cut).cast("int") for cut in cuts), F.lit(0))
+    return [rows.where(part_no == number) for number in range(len(cuts) + 1)]

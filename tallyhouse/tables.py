@@ -207,6 +207,20 @@ RUNNING_LEDGER = Table(
     key=LEDGER_KEY,
     partition=_BY_PERIOD,
 )
+PAYMENTS = Table(
+    "payments",
+    MART,
+    {
+        "payment_run": INT,
+        "courier_id": ID,
+        **_PERIOD,
+        "kind": TEXT,
+        "amount": MONEY_TOTAL,
+        "booked_at": TIME,
+        "refresh_no": INT,
+    },
+    key=("payment_run", *LEDGER_KEY),
+)
 DELIVERY_STAR = Table(
     "delivery_star",
     MART,
@@ -264,3 +278,14 @@ SOURCE_HEALTH = Table(
 STAGING_STATE = (*STAGING_TABLES.values(), STG_CURSORS)
 DETAIL_STATE = (*DETAIL_TABLES, DDS_CURSORS)
 CORE_TABLES = (*STAGING_STATE, *DETAIL_STATE, LEDGER)
+# The tables that gain a folder with every run, and so want compacting now and then.
+APPENDED_TABLES = (
+    API_PAGES,
+    STG_CURSORS,
+    STAGED_SCANS,
+    DOCUMENT_QUARANTINE,
+    *DETAIL_STATE,
+    PAYLOAD_QUARANTINE,
+    LEDGER_VIOLATIONS,
+    PAYMENTS,
+)

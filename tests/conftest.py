@@ -6,20 +6,27 @@ import pytest
 
 from tallyhouse.runtime import build_session
 from tallyhouse.sources.warehouse import Warehouse
-from tests.support.unruly import write_empty_export, write_unruly_export
+from tests.support.events import EVENT_LOG_SETTINGS
+from tests.support.exports import write_export
+from tests.support.settings import settings
+from tests.support.unruly import write_unruly_export
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     """A session in a zone with daylight saving, to catch any result that depends on the zone."""
-    settings = {
+    options = {
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        "spark.eventLog.dir": str(tmp_path_factory.mktemp("events")),
+        # Spark judges skew by size, and a few thousand copies of a row compress to nothing.
+        "spark.shuffle.compress": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "6g",
     }
-    session = build_session("tallyhouse-tests", "local[*]", **settings)
+    session = build_session("tallyhouse-tests", "local[*]", **options, **EVENT_LOG_SETTINGS)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
@@ -28,12 +35,9 @@ def spark(tmp_path_factory):
 @pytest.fixture
 def many_partitions(spark):
     """Plan as for large data: nothing is broadcast by size, and small partitions are not merged."""
-    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name in settings:
-        spark.conf.unset(name)
+    values = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with settings(spark, values):
+        yield
 
 
 @pytest.fixture
@@ -59,7 +63,7 @@ def unruly_dir(tmp_path_factory):
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
     """An export without a single row."""
-    return write_empty_export(tmp_path_factory.mktemp("empty"))
+    return write_export(tmp_path_factory.mktemp("empty"), {})
 
 
 @pytest.fixture(params=["sample_dir", "unruly_dir", "empty_dir"])

@@ -8,9 +8,9 @@ from decimal import Decimal
 JSON_COLUMNS = ("document", "object_value")
 
 
-def assert_same_rows(result, expected, free=()):
-    """Check a frame against an Arrow table in names, types and rows. Columns in ``free`` may hold anything."""
-    actual = result.drop(*free).toArrow()
+def assert_same_rows(result, expected):
+    """Check a frame against an Arrow table in names, types and rows."""
+    actual = result.toArrow()
     assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema]
     got, wanted = _counted(actual), _counted(expected)
     unexpected, missing = list(got - wanted), list(wanted - got)

@@ -1,16 +1,22 @@
 """A DuckDB copy of an export, which the SQL statements can query and take through whole runs."""
 
+from pathlib import Path
+
 import duckdb
 
 from tallyhouse.queries.sql import statement
-from tallyhouse.tables import API_PAGES, DETAIL_STATE, STAGING_STATE
+from tests.support.exports import EXPORTED_TABLES
 
 
 class DuckWarehouse:
     def __init__(self, data_dir):
         self.connection = duckdb.connect()
-        for table in (API_PAGES, *STAGING_STATE, *DETAIL_STATE):
-            self.set(**{table.name: f"FROM '{table.path_in(data_dir)}'"})
+        for table in EXPORTED_TABLES:
+            self.read(table, data_dir)
+
+    def read(self, table, data_dir):
+        path = Path(table.path_in(data_dir))
+        self.set(**{table.name: f"FROM '{path / '*.parquet' if path.is_dir() else path}'"})
 
     def query(self, sql):
         return self.connection.sql(sql).to_arrow_table()

@@ -8,19 +8,9 @@ import random
 from datetime import datetime, timedelta
 from decimal import Decimal
 
-import pyarrow as pa
-import pyarrow.parquet as pq
-
 from tallyhouse import tables
+from tests.support.exports import write_export
 
-ARROW_TYPES = {
-    "bigint": pa.int64(),
-    "int": pa.int32(),
-    "string": pa.string(),
-    "timestamp_ntz": pa.timestamp("us"),
-    "decimal(14,2)": pa.decimal128(14, 2),
-    "decimal(2,1)": pa.decimal128(2, 1),
-}
 NAMES = ["Anna", "anna", "Anna ", "O'Brien", 'Вера "V"', "Zo\u00eb", "Zoe\u0308", "\U0001f6f5", "", None]
 ADDRESSES = ["1 Main St"] * 5 + ["1 main st", "2 Elm\nRoad", "", None] + [f"{n} Long Lane" for n in range(12)]
 COURIER_KEYS = [f"c{n}" for n in range(1, 20)] + ["7", "true", "1.5", ""]
@@ -46,12 +36,6 @@ ODD_TIMES = [
 BROKEN_PAYLOADS = [None, "", '{"name": "cut', "{'name': 'quoted'}", "[]", "null", '{"name": "x"} and more']
 
 
-def write_empty_export(folder):
-    for table in (tables.API_PAGES, *tables.STAGING_STATE, *tables.DETAIL_STATE):
-        write_table(folder, table, [])
-    return str(folder)
-
-
 def write_unruly_export(folder, seed=1):
     rng = random.Random(seed)
     restaurant_keys = [f"r{n}" for n in range(1, 9)]
@@ -68,16 +52,7 @@ def write_unruly_export(folder, seed=1):
         ),
     }
     content[tables.DM_ORDERS], content[tables.FACTS] = _orders_and_facts(rng)
-    for table, rows in content.items():
-        write_table(folder, table, rng.sample(rows, len(rows)))
-    return str(folder)
-
-
-def write_table(folder, table, rows):
-    """Export rows, which may lack the table's last columns."""
-    names = list(table.columns)[: len(rows[0]) if rows else None]
-    schema = pa.schema({name: ARROW_TYPES[table.columns[name]] for name in names})
-    pq.write_table(pa.Table.from_pylist([dict(zip(names, row)) for row in rows], schema), table.path_in(str(folder)))
+    return write_export(folder, {table: rng.sample(rows, len(rows)) for table, rows in content.items()}, files=2)
 
 
 def _rarely(rng, usual, odd, chance=0.1):

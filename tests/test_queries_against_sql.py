@@ -5,12 +5,10 @@ import pytest
 
 from tallyhouse.queries.catalog import QUERIES
 from tallyhouse.queries.sql import stated_queries, statement
+from tallyhouse.tables import API_PAGES
 from tests.support.compare import assert_same_rows
 from tests.support.duck import DuckWarehouse
 
-# New surrogate ids, which the detail load may choose as it likes.
-FREE_COLUMNS = {"load_dim_orders": ["id"], "load_fact_deliveries": ["id", "order_id"]}
-
 
 @pytest.fixture
 def duck(data_dir):
@@ -24,7 +22,7 @@ def run(spark, data_dir):
 
 @pytest.mark.parametrize("name", stated_queries())
 def test_query_equals_its_statement(run, duck, name):
-    assert_same_rows(run(name), duck.result(name), FREE_COLUMNS.get(name, ()))
+    assert_same_rows(run(name), duck.result(name))
 
 
 def test_ledger_from_staging_equals_a_full_reload(run, duck):
@@ -74,7 +72,7 @@ def test_refresh_equals_the_three_jobs_in_turn(run, duck):
 
 def test_bootstrap_equals_a_refresh_of_empty_tables(run, data_dir, empty_dir):
     duck = DuckWarehouse(empty_dir)
-    duck.set(api_pages=f"FROM '{data_dir}/api_pages.parquet'")
+    duck.read(API_PAGES, data_dir)
     duck.load_staging(id_gap=0)
     duck.load_detail()
     assert_same_rows(run("warehouse_bootstrap"), duck.ledger_by_key())
@@ -131,3 +129,38 @@ def test_overlapping_jobs_move_data_one_layer_per_tick(run, duck):
     result = run("overlapping_scheduled_runs")
     for tick, expected in enumerate(ledgers, 1):
         assert_same_rows(result.where(result.tick == tick).drop("tick"), expected)
+
+
+def test_refresh_stream_equals_a_refresh_per_trigger(run, duck):
+    duck.set(all_pages="FROM api_pages", api_pages="FROM all_pages WHERE polled_at < '2024-09-16'")
+    duck.set(finished=f"FROM ({statement('scan_stops')}) WHERE outcome = 'complete'")
+    duck.load_staging()
+    duck.load_detail()
+    duck.set(api_pages="FROM all_pages ANTI JOIN finished USING (collection, poll_id)")
+    duck.load_staging()
+    duck.load_detail()
+    assert_same_rows(run("stream_warehouse_refresh"), duck.ledger_by_key())
+
+
+def test_second_payment_run_books_the_difference_between_two_ledgers(run, duck):
+    owed = f"FROM ({statement('courier_ledger')}) WHERE valid AND (settlement_year, settlement_month) <= "
+    duck.set(first=owed + "(2024, 5)", late=f"SELECT -row_number() OVER () AS id, * FROM ({statement('load_late_facts')})")
+    duck.set(
+        dm_orders="FROM dm_orders UNION ALL BY NAME SELECT id, order_sum AS sum FROM late",
+        fct_order_deliveries="""FROM fct_order_deliveries
+            UNION ALL BY NAME SELECT id AS order_id, courier_id, delivery_ts, tip_sum, rating FROM late""",
+        second=owed + "(2024, 6)",
+    )
+    expected = duck.query(
+        """SELECT run AS payment_run, courier_id, settlement_year, settlement_month,
+            if(paid = 0, 'settlement', 'adjustment') AS kind, (reward - paid)::DECIMAL(24,2) AS amount,
+            make_timestamp(2024, 5 + run, 11, 0, 0, 0) AS booked_at, run AS refresh_no
+        FROM (
+            SELECT 1 AS run, *, courier_reward_sum AS reward, 0 AS paid FROM first
+            UNION ALL
+            SELECT 2, second.*, second.courier_reward_sum, coalesce(first.courier_reward_sum, 0)
+            FROM second LEFT JOIN first USING (courier_id, settlement_year, settlement_month)
+        )
+        WHERE amount <> 0"""
+    )
+    assert_same_rows(run("payment_runs"), expected)
