@@ -8,7 +8,9 @@ the rare texts that need one.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -24,19 +26,28 @@ _OPTIONS = {
 _STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
 # The start of a number that a double might not hold: more than 15 digits, or an exponent.
 _FRAGILE = r"-?+(?:[\d.]{17}|[\d.]++[eE])"
+# How the text of a number begins once it has been through a double.
+_FRACTION = r'^(?:-?\d++\.|"-?Infinity)'
+_FINER_THAN_CENTS = r"^-?\d++\.(?:\d{3}|\d++E)"
 # A Unicode noncharacter: set aside for internal use, so no text in interchange carries it.
 _MARK = "\ufdd0"
 
 
-def fields(text: Column, names: Sequence[str]) -> Column:
+def fields(text: Column, names: Sequence[str], amounts: Collection[str] = ()) -> Column:
     """Read top-level members as a struct of texts, which is null unless ``text`` is a JSON object.
 
     A string gives its content and any other value its JSON text. A missing member or JSON null
-    gives null. If a name comes twice, the last one counts.
+    gives null. If a name comes twice, the last one counts. A number keeps every digit, except that
+    the members in ``amounts`` need only round to the same cents, which spares most texts a second look.
     """
-    # In quotes, a number keeps every digit.
+    schema = _struct_of_texts(names)
     quoted = F.regexp_replace(text, rf'("(?:{"|".join(names)})"\s*+:\s*+)({NUMBER})', '$1"$2"')
-    return _parse(quoted, _struct_of_texts(names))
+
+    def exact(found: Column) -> Column:
+        doubts = (found[name].rlike(_FINER_THAN_CENTS if name in amounts else _FRACTION) for name in names)
+        return F.when(reduce(or_, doubts), _parse(quoted, schema)).otherwise(found)
+
+    return _bind(_parse(text, schema), exact)
 
 
 def key_fields(valid_json: Column, names: Sequence[str]) -> Column:
@@ -96,14 +107,16 @@ def _struct_of_texts(names: Sequence[str]) -> str:
 def _parse(text: Column, data_type: str) -> Column:
     """Parse all of ``text`` as one value of ``data_type``, or give null.
 
-    The reader stops after the first value, so the text goes into an envelope whose closing member
-    is reached only if nothing trails it.
+    The reader stops after the first value, so the text goes into an envelope: a map of two lists, of which
+    the first holds the text. Only a text that is one whole value leaves that shape as it is.
     """
-    envelope = F.concat(F.lit('{"items":['), text, F.lit(f'],"{_MARK}":true}}'))
-    schema = f"items array<{data_type}>, `{_MARK}` boolean, broken string"
+    envelope = F.concat(F.lit(f'{{"{_MARK}":{{"":['), text, F.lit(f'],"{_MARK}":[]}}}}'))
+    schema = f"`{_MARK}` map<string, array<{data_type}>>, broken string"
 
     def only_item(found: Column) -> Column:
-        return F.when(found[_MARK] & found["broken"].isNull() & (F.size(found["items"]) == 1), found["items"][0])
+        lists = found[_MARK]
+        intact = found["broken"].isNull() & (F.size(lists) == 2) & lists[_MARK].isNotNull()
+        return F.when(intact & (F.size(lists[""]) == 1), lists[""][0])
 
     return _bind(F.from_json(envelope, schema, _OPTIONS), only_item)
 

@@ -67,7 +67,7 @@ def with_delivery_columns(rows: DataFrame) -> DataFrame:
 
 @cache
 def _fields(payload: str, names: tuple[str, ...]) -> Column:
-    return F.explode(F.array(strict_json.fields(F.col(payload), names))).alias("fields")
+    return F.explode(F.array(strict_json.fields(F.col(payload), names, amounts=CAST_FIELDS))).alias("fields")
 
 
 @cache

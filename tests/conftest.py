@@ -54,6 +54,12 @@ def sample_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_dir():
+    """A realistic export that is large enough to judge a model on."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def unruly_dir(tmp_path_factory):
     """A small export in which odd rows are the rule."""

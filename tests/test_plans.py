@@ -1,0 +1,48 @@
+"""Properties of the physical plans that the cost at scale depends on."""
+
+import re
+
+import pytest
+
+from tallyhouse.queries.catalog import QUERIES
+
+pytestmark = pytest.mark.usefixtures("many_partitions")
+
+
+@pytest.fixture
+def plan(spark, sample_dir, capsys):
+    def explained(name):
+        QUERIES[name](spark, sample_dir).explain("formatted")
+        return capsys.readouterr().out
+
+    return explained
+
+
+def operators(plan):
+    return re.findall(r"^\(\d+\) (\w+)", plan, re.MULTILINE)
+
+
+def test_the_ledger_reads_each_table_once_without_its_text_columns(plan):
+    explained = plan("courier_ledger_minimum")
+    columns = [re.findall(r"(\w+):", schema) for schema in re.findall(r"ReadSchema: struct<(.*)>", explained)]
+    assert columns == [["order_id", "courier_id", "delivery_ts", "tip_sum", "rating"], ["id", "sum"], ["id", "name"]]
+    assert "PushedFilters: [IsNotNull(courier_id), IsNotNull(delivery_ts)]" in explained
+    assert "BroadcastExchange" not in explained
+
+
+def test_a_payload_is_parsed_in_one_step_without_python_or_a_shuffle(plan):
+    explained = plan("typed_deliveries")
+    assert sum("from_json(" in line for line in explained.splitlines()) == 1
+    assert set(operators(explained)) <= {"Scan", "ColumnarToRow", "Generate", "Filter", "Project"}
+
+
+def test_page_bodies_are_shuffled_once_and_other_collections_are_not_read(plan):
+    explained = plan("time_range_scan")
+    shuffles = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", explained)
+    assert sum("body" in columns or "first#" in columns for columns in shuffles) == 1
+    assert all("EqualTo(collection,deliveries)" in pushed for pushed in re.findall("PushedFilters: .*", explained))
+
+
+@pytest.mark.parametrize("name", ["top_couriers", "audit_sample"])
+def test_a_top_few_per_group_is_cut_before_the_shuffle(plan, name):
+    assert re.search(r"\) WindowGroupLimit\n.*\nArguments: .*Partial", plan(name))
