@@ -79,8 +79,9 @@ def expect_tips(facts: DataFrame, orders: DataFrame, cutoff: datetime) -> DataFr
         expected = F.lit(mean_tip)
     else:
         amount, stars = f"coalesce(amount, {mean_amount}D)", f"coalesce(stars, {mean_stars}D)"
-        per_amount = ("1", stars, f"pow({stars}, 2)", "address_effect", f"{stars} * address_effect", "courier_id_effect")
-        features = (stars, "address_effect", *(f"{amount} * {term}" for term in per_amount))
+        habit = "address_effect"
+        per_amount = ("1", stars, f"pow({stars}, 2)", habit, f"{stars} * {habit}", "courier_id_effect")
+        features = (stars, habit, *(f"{amount} * {term}" for term in per_amount))
         deliveries = _with_features(deliveries, share - mean_share, features)
         expected = _fitted(LinearRegression(solver="normal", regParam=1e-4 * spread), deliveries)
     expected_tip = F.greatest(expected, F.lit(0.0)).alias("expected_tip")
@@ -89,8 +90,9 @@ def expect_tips(facts: DataFrame, orders: DataFrame, cutoff: datetime) -> DataFr
 
 def _split(facts: DataFrame, orders: DataFrame, cutoff: datetime) -> DataFrame:
     """Mark the deliveries to be scored as ``recent``. An address is only ever a key here, so its hash will do."""
-    timed = facts.where("delivery_ts IS NOT NULL").withColumn("address", F.expr("nvl2(address, xxhash64(address), NULL)"))
-    return with_orders(timed, orders).withColumn("recent", F.col("delivery_ts") >= moment(cutoff))
+    hashed = facts.withColumn("address", F.expr("nvl2(address, xxhash64(address), NULL)"))
+    timed = with_orders(hashed.where("delivery_ts IS NOT NULL"), orders)
+    return timed.withColumn("recent", F.col("delivery_ts") >= moment(cutoff))
 
 
 def _with_features(deliveries: DataFrame, surprise: Column, features: Sequence[str]) -> DataFrame:

@@ -30,8 +30,9 @@ def forecast_orders(orders: DataFrame, first_day: date, days: int = 30, history_
         "day_no", "order_date", actual.alias("actual_orders"), F.when(in_history, actual).alias("seen")
     )
     weekday = Window.partitionBy(F.dayofweek("order_date"))
-    line = F.regr_intercept("seen", "day_no").over(weekday) + F.regr_slope("seen", "day_no").over(weekday) * F.col("day_no")
-    forecast = F.when(F.count("seen").over(weekday) >= LEAST_WEEKS_FOR_TREND, line).otherwise(F.avg("seen").over(weekday))
+    intercept, slope = (fit("seen", "day_no").over(weekday) for fit in (F.regr_intercept, F.regr_slope))
+    has_trend = F.count("seen").over(weekday) >= LEAST_WEEKS_FOR_TREND
+    forecast = F.when(has_trend, intercept + slope * F.col("day_no")).otherwise(F.avg("seen").over(weekday))
     return (
         series.withColumn("forecast_orders", F.greatest(forecast, F.lit(0.0)))
         .where("day_no >= 0")

@@ -83,9 +83,8 @@ def _solve(couriers: DataFrame, shared: DataFrame, tolerance: float, max_passes:
     The matrix is diagonally dominant with no positive entry off the diagonal, so the greatest
     ``|residual| / margin`` bounds the error of every effect.
     """
-    state = couriers.selectExpr(
-        "courier_id", "diagonal", "own", "margin", "0D AS effect", "target AS residual", "target / diagonal AS direction"
-    )
+    start = ("0D AS effect", "target AS residual", "target / diagonal AS direction")
+    state = couriers.selectExpr("courier_id", "diagonal", "own", "margin", *start)
     for _ in range(max_passes):
         state = written(_with_image(state, shared))
         error, norm, curvature, overlap, image_norm = state.selectExpr(

@@ -60,11 +60,11 @@ def missing_ids(rows: DataFrame, column: str, dimension: DataFrame) -> DataFrame
     return links.join(dimension.select("id"), "id", "left_anti")
 
 
-def key_violations(rows: DataFrame, unique: Sequence[str], references: Mapping[str, DataFrame]) -> DataFrame:
+def key_violations(rows: DataFrame, unique: Sequence[str], dimensions: Mapping[str, DataFrame]) -> DataFrame:
     """Return ``column_name``, ``rule_name``, ``bad_value`` and ``row_count`` for the keys that a batch breaks.
 
-    No value but null may repeat in a ``unique`` column, and each column in ``references`` must hold ids of
-    its dimension.
+    No value but null may repeat in a ``unique`` column, and each column that ``dimensions`` names must hold
+    ids of its dimension.
     """
     values = ", ".join(f"'{column}', string({column})" for column in unique)
     findings = [
@@ -74,7 +74,7 @@ def key_violations(rows: DataFrame, unique: Sequence[str], references: Mapping[s
         .where("row_count > 1")
         .selectExpr("column_name", "'unique' AS rule_name", "bad_value", "row_count")
     ]
-    for column, dimension in references.items():
+    for column, dimension in dimensions.items():
         missing = missing_ids(rows, column, narrowed(dimension, rows.selectExpr(f"{column} AS id"), "id"))
         labels = (f"'{column}' AS column_name", "'foreign_key' AS rule_name")
         findings.append(missing.selectExpr(*labels, "string(id) AS bad_value", "row_count"))

@@ -67,6 +67,7 @@ class DetailRun:
     """A run whose rows are written but not yet visible.
 
     ``cursors`` are those that it began with, and ``next_cursors`` each table's greatest id or time now.
+    ``read_through`` is the staging version that each table has now seen all of.
     """
 
     detail: Layer
@@ -115,7 +116,8 @@ def write_detail(
 
     behind = [table for table in tables if detail.marks.get(table.name, 0) < staging.version]
     caught_up = [table.name for table in behind if staging.folders(DETAIL_SOURCES[table]) and not loads[table].blocked]
-    return DetailRun(detail, loads, cursors, _greatest_values(detail, behind), dict.fromkeys(caught_up, staging.version))
+    read_through = dict.fromkeys(caught_up, staging.version)
+    return DetailRun(detail, loads, cursors, _greatest_values(detail, behind), read_through)
 
 
 def screened(staged_deliveries: DataFrame) -> DataFrame:
@@ -171,8 +173,8 @@ def admit(detail: Layer, table: Table, rows: DataFrame, dimensions: Collection[T
     meanwhile, but join the table only once they have passed.
     """
     rows = table.conform(rows)
-    references = {FOREIGN_KEYS[dimension]: detail.read(dimension) for dimension in dimensions}
-    violations = key_violations(rows, ("id", BUSINESS_KEYS[table]), references)
+    targets = {FOREIGN_KEYS[dimension]: detail.read(dimension) for dimension in dimensions}
+    violations = key_violations(rows, ("id", BUSINESS_KEYS[table]), targets)
     folders, passed = concurrently(detail.spark, lambda: detail.write(table, rows), violations.isEmpty)
     if passed:
         detail.relist(table, folders)

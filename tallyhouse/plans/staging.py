@@ -15,7 +15,6 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.times import moment
 from tallyhouse.operators.cursors import DELIVERIES_CURSOR, Cursors
 from tallyhouse.operators.upsert import greatest_id, upsert_changes
 from tallyhouse.runtime import checkpoint, concurrently

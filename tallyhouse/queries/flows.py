@@ -19,18 +19,7 @@ from tallyhouse.plans.staging import load_staging, write_staging
 from tallyhouse.queries.trial import WITHOUT_RESTAURANTS, candidate_by_key, resumed_warehouse, trial_warehouse
 from tallyhouse.reports.integrity import table_growth
 from tallyhouse.runtime import written
-from tallyhouse.sources.warehouse import Warehouse
-from tallyhouse.tables import (
-    API_PAGES,
-    DETAIL,
-    DM_COURIERS,
-    DM_ORDERS,
-    FACTS,
-    MART,
-    PAYMENTS,
-    SCAN,
-    STAGING,
-)
+from tallyhouse.tables import API_PAGES, DETAIL, DM_COURIERS, DM_ORDERS, FACTS, MART, PAYMENTS, SCAN, STAGING
 
 RUN_BOUNDARIES = (datetime(2024, 9, 10), datetime(2024, 9, 20))
 PAYDAYS = (datetime(2024, 6, 11), datetime(2024, 7, 11))

@@ -1,5 +1,6 @@
 WITH pauses AS (
-    SELECT *, delivery_ts > lag(delivery_ts) OVER (PARTITION BY courier_id ORDER BY delivery_ts) + INTERVAL 2 HOUR AS rested
+    SELECT *,
+        delivery_ts > lag(delivery_ts) OVER (PARTITION BY courier_id ORDER BY delivery_ts) + INTERVAL 2 HOUR AS rested
     FROM dated_facts
     WHERE courier_id IS NOT NULL AND delivery_ts IS NOT NULL
 ), shifts AS (

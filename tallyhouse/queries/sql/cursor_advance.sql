@@ -1,5 +1,6 @@
 WITH ids AS (
-    SELECT 'dm_couriers' AS workflow_key, id, is_new, (SELECT couriers FROM load_cursors) AS given FROM load_dim_couriers
+    SELECT 'dm_couriers' AS workflow_key, id, is_new, (SELECT couriers FROM load_cursors) AS given
+    FROM load_dim_couriers
     UNION ALL SELECT 'dm_restaurants', id, is_new, (SELECT restaurants FROM load_cursors) FROM load_dim_restaurants
 ), times AS (
     SELECT 'dm_orders' AS workflow_key, order_ts AS ts, id NOT IN (SELECT id FROM dm_orders) AS is_new,

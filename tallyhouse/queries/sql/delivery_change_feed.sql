@@ -11,5 +11,6 @@ SELECT object_id, (row_number() OVER (PARTITION BY object_id ORDER BY arrival)):
     * EXCLUDE (object_id, arrival, version_no)
 FROM versions
 WHERE version_no > 1 AND (
-    old_sum IS DISTINCT FROM new_sum OR old_tip_sum IS DISTINCT FROM new_tip_sum OR old_rating IS DISTINCT FROM new_rating
+    old_sum IS DISTINCT FROM new_sum OR old_tip_sum IS DISTINCT FROM new_tip_sum
+    OR old_rating IS DISTINCT FROM new_rating
 )

@@ -3,7 +3,8 @@ WITH candidates AS (
     FROM accrued_ledger
     JOIN (VALUES (1, DATE '2024-04-01'), (2, DATE '2024-07-11'), (3, DATE 'infinity')) AS refreshes(refresh_no, cutoff)
         ON delivery_date < cutoff
-    QUALIFY delivery_date = max(delivery_date) OVER (PARTITION BY refresh_no, courier_id, settlement_year, settlement_month)
+    QUALIFY delivery_date
+        = max(delivery_date) OVER (PARTITION BY refresh_no, courier_id, settlement_year, settlement_month)
 ), passed AS (
     SELECT refresh_no FROM candidates GROUP BY ALL HAVING bool_and(valid)
 )

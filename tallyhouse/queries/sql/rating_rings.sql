@@ -8,7 +8,8 @@ WITH RECURSIVE ties AS (
 ), reach(courier_id, reached) AS (
     SELECT courier_id, courier_id FROM ties
     UNION
-    SELECT reach.courier_id, far.courier_id FROM reach JOIN ties near ON near.courier_id = reached JOIN ties far USING (address)
+    SELECT reach.courier_id, far.courier_id
+    FROM reach JOIN ties near ON near.courier_id = reached JOIN ties far USING (address)
 )
 SELECT courier_id, min(reached) AS ring_id, count(*) AS ring_size,
     (SELECT count(*) FROM ties WHERE ties.courier_id = reach.courier_id) AS tied_addresses

@@ -1,5 +1,6 @@
 WITH marked AS (
-    SELECT s.*, documents, page_offset, page_offset < stop_offset AND page_offset >= 0 AND page_offset % 50 = 0 AS stepped
+    SELECT s.*, documents, page_offset,
+        page_offset < stop_offset AND page_offset >= 0 AND page_offset % 50 = 0 AS stepped
     FROM scan_stops s JOIN landed_pages USING (collection, poll_id)
 )
 SELECT collection, poll_id, outcome, stop_offset, http_status,

@@ -12,15 +12,7 @@ from tallyhouse.runtime import checkpoint, concurrently
 from tallyhouse.sources.pages import documents, page_summaries, sound_delivery_documents
 from tallyhouse.sources.warehouse import Layer, partitions_of
 from tallyhouse.streaming.runner import StreamJob
-from tallyhouse.tables import (
-    API_PAGES,
-    ARRIVAL_ORDER,
-    LATE_DELIVERIES,
-    PAGE,
-    POLL_PEAKS,
-    SOURCE_HEALTH,
-    TIMELY_DELIVERIES,
-)
+from tallyhouse.tables import API_PAGES, ARRIVAL_ORDER, LATE_DELIVERIES, POLL_PEAKS, SOURCE_HEALTH, TIMELY_DELIVERIES
 
 HEALTH_COUNTS = {
     "responses": "count(*)",

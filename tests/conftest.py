@@ -21,7 +21,7 @@ def spark(tmp_path_factory):
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.eventLog.dir": str(tmp_path_factory.mktemp("events")),
-        # Spark judges skew by size, and a few thousand copies of a row compress to nothing.
+        # Spark measures skew in bytes, and a few thousand copies of a row compress to nothing.
         "spark.shuffle.compress": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "6g",

@@ -14,6 +14,8 @@ from tests.support.exports import write_export
 NAMES = ["Anna", "anna", "Anna ", "O'Brien", 'Вера "V"', "Zo\u00eb", "Zoe\u0308", "\U0001f6f5", "", None]
 ADDRESSES = ["1 Main St"] * 5 + ["1 main st", "2 Elm\nRoad", "", None] + [f"{n} Long Lane" for n in range(12)]
 COURIER_KEYS = [f"c{n}" for n in range(1, 20)] + ["7", "true", "1.5", ""]
+# Dimension rows whose id or key belongs to another courier in staging.
+STRAY_COURIERS = [(11, "gone", "G"), (30, "c12", "M")]
 STAGING_CURSOR = datetime(2024, 8, 30, 12, 0, 0, 500000)
 ORDER_CURSOR = datetime(2024, 7, 12, 11)
 FACT_CURSOR = datetime(2024, 7, 12, 12)
@@ -33,6 +35,7 @@ ODD_TIMES = [
     "1723456789012",
     "null",
 ]
+BAD_SETTINGS = [None, '{"max_id": "9', '{"max_id": 99999999999999999999}', '{"max_id": 99.5}', '{"update_ts": "2099"}']
 BROKEN_PAYLOADS = [None, "", '{"name": "cut', "{'name': 'quoted'}", "[]", "null", '{"name": "x"} and more']
 
 
@@ -45,7 +48,7 @@ def write_unruly_export(folder, seed=1):
         tables.STG_RESTAURANTS: _staged_members(rng, restaurant_keys[:6]),
         tables.STG_DELIVERIES: [_staged_delivery(rng, number) for number in range(350, 800)],
         tables.STG_CURSORS: _cursor_log({"api.deliveries": STAGING_CURSOR}),
-        tables.DM_COURIERS: [(n, f"c{n}", rng.choice(NAMES)) for n in range(1, 9)] + [(11, "gone", "G"), (30, "c12", "M")],
+        tables.DM_COURIERS: [(n, f"c{n}", rng.choice(NAMES)) for n in range(1, 9)] + STRAY_COURIERS,
         tables.DM_RESTAURANTS: [(n, f"r{n}", rng.choice(NAMES)) for n in (1, 2)],
         tables.DDS_CURSORS: _cursor_log(
             {"dm_couriers": 9, "dm_restaurants": 40, "dm_orders": ORDER_CURSOR, "fct_order_deliveries": FACT_CURSOR}
@@ -115,14 +118,16 @@ def _document(rng, collection, member_keys, polled_at):
 
 def _pages(rng, restaurant_keys):
     pages = []
+    collections = {"deliveries": [], "couriers": COURIER_KEYS, "restaurants": restaurant_keys, "x": ["x"]}
     for poll in range(40):
-        for collection, keys in {"deliveries": [], "couriers": COURIER_KEYS, "restaurants": restaurant_keys, "x": ["x"]}.items():
+        for collection, keys in collections.items():
             polled_at = datetime(2024, 9, 2) + timedelta(days=poll // 3 * 2)
             full = rng.randrange(5 if collection == "deliveries" else 3)
             for offset in [*range(0, 50 * full + 1, 50), *_rarely(rng, [], [[25], [-50], [50 * full + 50]], 0.3)]:
                 size = 0 if offset == 50 * full else rng.randrange(1, 30 if collection == "deliveries" else 9)
                 body = "[" + ",".join(_document(rng, collection, keys, polled_at) for _ in range(size)) + "]"
-                faults = [(None, None), (503, body), (200, None), (200, body[:-1]), (200, f'{{"data": {body}}}'), (200, body + "x")]
+                bad_bodies = [None, body[:-1], f'{{"data": {body}}}', body + "x"]
+                faults = [(None, None), (503, body), *((200, bad_body) for bad_body in bad_bodies)]
                 response = _rarely(rng, (200, body), faults, 0.06)
                 time = polled_at + _rarely(rng, timedelta(), NUDGES)
                 pages += [(poll, collection, offset, time, *response)] * _rarely(rng, 1, [0, 2, 2, 3], 0.15)
@@ -130,11 +135,15 @@ def _pages(rng, restaurant_keys):
 
 
 def _cursor_log(cursors):
-    entries = [(None, '{"max_id": 999}'), ("DM_ORDERS", '{"update_ts": "2030-01-01 00:00:00"}'), ("other", '{"max_id": -4}')]
+    entries = [
+        (None, '{"max_id": 999}'),
+        ("DM_ORDERS", '{"update_ts": "2030-01-01 00:00:00"}'),
+        ("other", '{"max_id": -4}'),
+    ]
     for key, value in cursors.items():
         field, lower = ("max_id", 5) if isinstance(value, int) else ("update_ts", "2024-01-01T00:00:00Z")
-        unreadable = [None, '{"max_id": "9', '{"max_id": 99999999999999999999}', '{"max_id": 99.5}', '{"update_ts": "2099"}']
-        entries += [(key, text) for text in (json.dumps({field: str(value)}), json.dumps({field: lower}), *unreadable)]
+        readable = [json.dumps({field: str(value)}), json.dumps({field: lower})]
+        entries += [(key, text) for text in readable + BAD_SETTINGS]
     return [(3 * n, *entry) for n, entry in enumerate(entries, 1)]
 
 
@@ -144,7 +153,8 @@ def _orders_and_facts(rng):
         delivered = rng.choice(FACT_ANCHORS) + rng.choice(NUDGES) + _rarely(rng, timedelta(), [timedelta(days=-3)], 0.2)
         delivered = _rarely(rng, delivered, [datetime(1980, 1, 5), datetime(1981, 1, 11)], 0.01)
         ordered = delivered - timedelta(seconds=rng.choice([-5, 0, 0.999999, 1800, 1800, 1800, 90000]))
-        amount = _rarely(rng, rng.choice(["100.10", "100.10", "2500", "1999.99"]), ["0", "-9000", "999999999999.99"], 0.03)
+        amount = rng.choice(["100.10", "100.10", "2500", "1999.99"])
+        amount = _rarely(rng, amount, ["0", "-9000", "999999999999.99"], 0.03)
         if rng.random() < 0.95:
             orders.append((number, f"o{number}", _rarely(rng, ordered, [None]), _rarely(rng, Decimal(amount), [None])))
         facts.append(

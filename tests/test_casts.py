@@ -74,7 +74,8 @@ def test_a_period_runs_from_the_11th_through_the_10th(applied):
 
 def test_durations_are_exact_and_round_down_across_a_change_of_clocks(applied):
     start = datetime(2024, 3, 10, 1, 30)
-    micros = {start + timedelta(microseconds=gap): gap for gap in (-1_000_001, -1_000_000, -1, 0, 999_999, 7_200_000_001)}
+    gaps = (-1_000_001, -1_000_000, -1, 0, 999_999, 7_200_000_001)
+    micros = {start + timedelta(microseconds=gap): gap for gap in gaps}
     seconds = {end: gap // 1_000_000 for end, gap in micros.items()}
     assert applied(lambda end: times.micros_between(times.moment(start), end), micros, "timestamp_ntz") == micros
     assert applied(lambda end: times.seconds_between(times.moment(start), end), micros, "timestamp_ntz") == seconds

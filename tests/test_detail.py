@@ -124,8 +124,8 @@ def test_a_correction_that_would_break_a_key_publishes_nothing(unruly):
 def test_every_staged_delivery_is_either_accepted_or_quarantined(unruly):
     for _ in range(2):
         screen_deliveries(*layers(unruly))
-    screened = [key for table in (ACCEPTED_DELIVERIES, PAYLOAD_QUARANTINE) for key in tuples(unruly.read(table), "object_id")]
-    assert sorted(screened) == tuples(unruly.read(STG_DELIVERIES), "object_id")
+    accepted, held = (tuples(unruly.read(table), "object_id") for table in (ACCEPTED_DELIVERIES, PAYLOAD_QUARANTINE))
+    assert sorted(accepted + held) == tuples(unruly.read(STG_DELIVERIES), "object_id")
 
 
 def test_replay_loads_what_the_rewrites_can_mend_exactly_once(warehouse, load):

@@ -24,6 +24,10 @@ CUTOFF = analytics.HOLDOUT_START
 TIMED_FACTS = f"(FROM ({statement('dated_facts')}) WHERE delivery_ts IS NOT NULL)"
 
 
+def scores_by_key(scored):
+    return {key: score for key, _, score in scored.collect()}
+
+
 def test_reach_is_within_five_percent(spark, data_dir):
     exact = DuckWarehouse(data_dir).rows(
         f"""SELECT coalesce(settlement_period, 'all'), count(*), count(DISTINCT courier_id), count(DISTINCT address)
@@ -92,12 +96,14 @@ def test_the_forecast_beats_the_mean_on_held_out_days(spark, large_dir):
     assert model_error <= 0.6 * mean_error
 
 
-@pytest.mark.parametrize(("model", "label", "highest"), [(score_low_ratings, "rating", 1), (expect_tips, "tip_sum", 1e15)])
+@pytest.mark.parametrize(
+    ("model", "label", "highest"), [(score_low_ratings, "rating", 1), (expect_tips, "tip_sum", 1e15)]
+)
 def test_every_recent_delivery_is_scored_and_its_outcome_has_no_say(spark, unruly_dir, model, label, highest):
     facts, orders = exported(spark, unruly_dir, FACTS, DM_ORDERS)
     recent = F.col("delivery_ts") >= moment(CUTOFF)
     altered = facts.withColumn(label, F.when(recent, 1).otherwise(F.col(label)))
-    scores, rescored = ({key: score for key, _, score in model(rows, orders, CUTOFF).collect()} for rows in (facts, altered))
+    scores, rescored = (scores_by_key(model(rows, orders, CUTOFF)) for rows in (facts, altered))
     assert len(scores) == facts.where(recent).count() > 0
     assert all(0 <= score <= highest for score in scores.values())
     assert rescored == pytest.approx(scores, rel=1e-4)
@@ -106,7 +112,7 @@ def test_every_recent_delivery_is_scored_and_its_outcome_has_no_say(spark, unrul
 @pytest.mark.parametrize(("model", "guess"), [(score_low_ratings, 0.5), (expect_tips, 0.0)])
 def test_a_model_without_history_makes_one_neutral_guess(spark, unruly_dir, model, guess):
     scored = model(*exported(spark, unruly_dir, FACTS, DM_ORDERS), datetime(1970, 1, 1))
-    assert {score for _, _, score in scored.collect()} == {guess}
+    assert set(scores_by_key(scored).values()) == {guess}
 
 
 def test_the_forecast_continues_a_weekly_trend_whatever_comes_later(spark):

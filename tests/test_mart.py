@@ -69,7 +69,8 @@ def test_held_back_rows_are_released_once_they_are_valid(warehouse, publish):
 
 def test_payments_wait_for_the_end_of_the_period_and_then_follow_the_ledger(warehouse, publish):
     def pay(*time):
-        return tuples(run_payments(warehouse.open(MART), datetime(*time)), "payment_run", "courier_id", "kind", "amount")
+        booked = run_payments(warehouse.open(MART), datetime(*time))
+        return tuples(booked, "payment_run", "courier_id", "kind", "amount")
 
     publish(FIRST, SECOND)
     assert pay(2024, 9, 10, 23, 59, 59) == []

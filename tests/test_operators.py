@@ -59,8 +59,9 @@ def test_unseen_matches_null_keys(spark):
 
 
 def test_key_violations_count_repeats_and_orphans_but_let_nulls_pass(spark):
-    rows = spark.createDataFrame([(1, "a", 1), (2, "a", 9), (3, None, 9), (4, None, None)], "id long, k string, to long")
-    found = key_violations(rows, ["id", "k"], {"to": spark.range(3)})
+    rows = [(1, "a", 1), (2, "a", 9), (3, None, 9), (4, None, None)]
+    batch = spark.createDataFrame(rows, "id long, k string, to long")
+    found = key_violations(batch, ["id", "k"], {"to": spark.range(3)})
     assert tuples(found) == [("k", "unique", "a", 2), ("to", "foreign_key", "9", 2)]
 
 

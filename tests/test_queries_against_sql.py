@@ -37,8 +37,10 @@ def test_ledger_from_staging_equals_a_full_reload(run, duck):
 
 def test_corrected_ledger_stream_equals_a_reload_of_the_latest_documents(run, duck):
     duck.set(latest=statement("latest_documents"))
-    deliveries = "SELECT * REPLACE (object_id AS order_key) FROM latest WHERE collection = 'deliveries' AND bad_fields IS NULL"
-    duck.reload_detail("SELECT arrival AS id, object_id, name FROM latest WHERE collection = 'couriers'", deliveries, deliveries)
+    couriers = "SELECT arrival AS id, object_id, name FROM latest WHERE collection = 'couriers'"
+    deliveries = """SELECT * REPLACE (object_id AS order_key)
+        FROM latest WHERE collection = 'deliveries' AND bad_fields IS NULL"""
+    duck.reload_detail(couriers, deliveries, deliveries)
     assert_same_rows(run("stream_corrected_ledger"), duck.ledger_by_key())
 
 
@@ -49,7 +51,8 @@ def test_restatement_is_the_difference_between_two_ledgers(run, duck):
                 if(object_id IS NULL, f.order_sum, d.order_sum) AS sum,
                 if(object_id IS NULL, f.tip_sum, d.tip_sum) AS tip_sum,
                 if(object_id IS NULL, f.rating, d.rating) AS rating
-            FROM ({statement("dated_facts")}) f LEFT JOIN ({statement("typed_deliveries")}) d ON delivery_key = object_id""",
+            FROM ({statement("dated_facts")}) f
+            LEFT JOIN ({statement("typed_deliveries")}) d ON delivery_key = object_id""",
         dm_orders="SELECT id, NULL AS order_key, NULL AS order_ts, sum FROM corrected WHERE has_order",
         fct_order_deliveries="SELECT id AS order_id, courier_id, delivery_ts, tip_sum, rating FROM corrected",
         new=statement("courier_ledger"),
@@ -80,9 +83,10 @@ def test_bootstrap_equals_a_refresh_of_empty_tables(run, data_dir, empty_dir):
 
 def test_successive_runs_resume_from_stored_state(run, duck):
     duck.set(scans="SELECT *, min(polled_at) OVER (PARTITION BY collection, poll_id) AS began FROM api_pages")
+    run_of_scan = "CASE WHEN began < '2024-09-10' THEN 1 WHEN began < '2024-09-20' THEN 2 ELSE 3 END"
     written = []
     for number in (1, 2, 3):
-        duck.set(api_pages=f"FROM scans WHERE 1 + (began >= '2024-09-10')::INT + (began >= '2024-09-20')::INT = {number}")
+        duck.set(api_pages=f"FROM scans WHERE {run_of_scan} = {number}")
         duck.load_staging()
         duck.load_detail()
         written.append(
@@ -144,8 +148,9 @@ def test_refresh_stream_equals_a_refresh_per_trigger(run, duck):
 
 def test_second_payment_run_books_the_difference_between_two_ledgers(run, duck):
     owed = f"FROM ({statement('courier_ledger')}) WHERE valid AND (settlement_year, settlement_month) <= "
-    duck.set(first=owed + "(2024, 5)", late=f"SELECT -row_number() OVER () AS id, * FROM ({statement('load_late_facts')})")
     duck.set(
+        first=owed + "(2024, 5)",
+        late=f"SELECT -row_number() OVER () AS id, * FROM ({statement('load_late_facts')})",
         dm_orders="FROM dm_orders UNION ALL BY NAME SELECT id, order_sum AS sum FROM late",
         fct_order_deliveries="""FROM fct_order_deliveries
             UNION ALL BY NAME SELECT id AS order_id, courier_id, delivery_ts, tip_sum, rating FROM late""",

@@ -109,7 +109,8 @@ def test_deliveries_of_one_poll_never_make_each_other_late_even_across_batches(s
     later = scan(2, "deliveries", [delivery("o3", 20), delivery("o4", 21)], polled_at=datetime(2024, 10, 2))
     replay(lateness_stream(), warehouse, [pages(spark, split[:1]), pages(spark, split[1:], later)])
     assert tuples(warehouse.read(TIMELY_DELIVERIES), "object_id") == [("o1",), ("o2",), ("o4",)]
-    assert tuples(warehouse.read(LATE_DELIVERIES), "object_id", "high_water_mark") == [("o3", datetime(2024, 9, 20, 12))]
+    shut_out = tuples(warehouse.read(LATE_DELIVERIES), "object_id", "high_water_mark")
+    assert shut_out == [("o3", datetime(2024, 9, 20, 12))]
 
 
 def test_a_stream_on_a_timer_takes_a_few_files_per_batch(warehouse, unruly_dir):
