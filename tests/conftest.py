@@ -56,7 +56,7 @@ def sample_dir():
 
 @pytest.fixture(scope="session")
 def large_dir():
-    """A realistic export that is large enough to judge a model on."""
+    """A realistic export that is large enough to measure a model on."""
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
 
 
