@@ -212,7 +212,8 @@ def _export(house: Warehouse, args: Namespace) -> Report:
     # Opened in this order, no layer is ahead of the one that feeds it.
     layers = {name: house.open(name) for name in (DETAIL, STAGING, RAW)}
     for table in (API_PAGES, *STAGING_STATE, *DETAIL_STATE):
-        layers[table.layer].read(table).write.parquet(table.path_in(args.tables))
+        # A revision means something only in the warehouse that gave it.
+        layers[table.layer].read(table).drop("revision").write.parquet(table.path_in(args.tables))
     return {}
 
 

@@ -60,26 +60,30 @@ def holds_string(valid_json: Column, name: str) -> Column:
     return key_fields(_pad_strings(valid_json), [f" {name}"])[f" {name}"].startswith(" ")
 
 
-def member_types(text: Column) -> Column:
-    """List an object's members as ``(field_name, json_type)``; null unless ``text`` is a JSON object.
+def shape(text: Column) -> Column:
+    """Reduce a JSON object to its ``names`` and the ``initials`` of their values; null for any other text.
 
-    A name that comes twice is listed once, with the type of its last value.
+    Payloads have few distinct shapes, so it pays to group by these before calling :func:`member_types`.
     """
 
-    def listed(members: Column) -> Column:
-        names = members["names"]
-        pairs = F.zip_with(
-            names,
-            members["padded"],
-            lambda name, value: F.struct(name.alias("field_name"), _type_of(value).alias("json_type")),
-        )
-        last_pairs = F.filter(
-            pairs, lambda pair, i: ~F.array_contains(F.slice(names, i + 2, F.size(names)), pair["field_name"])
-        )
-        return F.when(F.array_distinct(names) == names, pairs).otherwise(last_pairs)
+    def outline(padded: Column) -> Column:
+        initials = F.transform(F.map_values(padded), lambda value: F.substring(value, 1, 1))
+        return F.when(padded.isNotNull(), F.struct(F.json_object_keys(text).alias("names"), initials.alias("initials")))
 
-    padded = F.map_values(_parse(_pad_strings(text), "map<string, string>"))
-    return _bind(F.struct(F.json_object_keys(text).alias("names"), padded.alias("padded")), listed)
+    return _bind(_parse(_pad_strings(text), "map<string, string>"), outline)
+
+
+def member_types(object_shape: Column) -> Column:
+    """List a :func:`shape` as ``(field_name, json_type)``. A name that comes twice has the type of its last value."""
+    names = object_shape["names"]
+
+    def member(name: Column, initial: Column) -> Column:
+        return F.struct(name.alias("field_name"), _type_of(initial).alias("json_type"))
+
+    def is_last(pair: Column, index: Column) -> Column:
+        return ~F.array_contains(F.slice(names, index + 2, F.size(names)), pair["field_name"])
+
+    return F.filter(F.zip_with(names, object_shape["initials"], member), is_last)
 
 
 def array_length(text: Column) -> Column:
@@ -141,13 +145,13 @@ def _pad_strings(text: Column) -> Column:
     return F.replace(text, F.lit('"'), F.lit('" '))
 
 
-def _type_of(padded: Column) -> Column:
+def _type_of(initial: Column) -> Column:
     return (
-        F.when(padded.isNull(), "null")
-        .when(padded.startswith(" "), "string")
-        .when(padded.startswith("{"), "object")
-        .when(padded.startswith("["), "array")
-        .when(padded.isin("true", "false"), "boolean")
+        F.when(initial.isNull(), "null")
+        .when(initial == " ", "string")
+        .when(initial == "{", "object")
+        .when(initial == "[", "array")
+        .when(initial.isin("t", "f"), "boolean")
         .otherwise("number")
     )
 

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import CUTOFF_DAYS, period_columns
 
+TOP_RATING = 5
+
 
 @dataclass(frozen=True)
 class Tier:

@@ -7,12 +7,11 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.tariff import TOP_RATING
 from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.joins import per_key
 from tallyhouse.runtime import written
 
-TOP_RATING = 5
-
 
 def find_rings(facts: DataFrame, least_ratings: int = 3, least_share: Decimal = Decimal("0.05")) -> DataFrame:
     """Return every courier in a ring, with the ring's least id, its size and the courier's ties.

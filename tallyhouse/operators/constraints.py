@@ -51,15 +51,6 @@ def broken_rules(rows: DataFrame, key: Sequence[str], rules: Sequence[Rule]) ->
     )
 
 
-def missing_ids(rows: DataFrame, column: str, dimension: DataFrame) -> DataFrame:
-    """Return each ``id`` in ``column`` that the dimension lacks, with its ``row_count``. Nulls pass.
-
-    The ids are counted before they are looked up, so the busiest one is looked up once.
-    """
-    links = rows.where(f"{column} IS NOT NULL").groupBy(F.expr(f"{column} AS id")).agg(F.expr("count(*) AS row_count"))
-    return links.join(dimension.select("id"), "id", "left_anti")
-
-
 def key_violations(rows: DataFrame, unique: Sequence[str], dimensions: Mapping[str, DataFrame]) -> DataFrame:
     """Return ``column_name``, ``rule_name``, ``bad_value`` and ``row_count`` for the keys that a batch breaks.
 
@@ -67,15 +58,22 @@ def key_violations(rows: DataFrame, unique: Sequence[str], dimensions: Mapping[s
     ids of its dimension.
     """
     values = ", ".join(f"'{column}', string({column})" for column in unique)
-    findings = [
+    repeats = (
         rows.selectExpr(f"stack({len(unique)}, {values}) AS (column_name, bad_value)")
         .groupBy("column_name", "bad_value")
         .agg(F.expr("count(bad_value) AS row_count"))
         .where("row_count > 1")
         .selectExpr("column_name", "'unique' AS rule_name", "bad_value", "row_count")
-    ]
-    for column, dimension in dimensions.items():
-        missing = missing_ids(rows, column, narrowed(dimension, rows.selectExpr(f"{column} AS id"), "id"))
-        labels = (f"'{column}' AS column_name", "'foreign_key' AS rule_name")
-        findings.append(missing.selectExpr(*labels, "string(id) AS bad_value", "row_count"))
-    return union_all(findings)
+    )
+    return union_all([repeats, *(_missing_ids(rows, column, dimension) for column, dimension in dimensions.items())])
+
+
+def _missing_ids(rows: DataFrame, column: str, dimension: DataFrame) -> DataFrame:
+    """Count the links per id before looking them up, so that the busiest id is looked up once."""
+    links = rows.where(f"{column} IS NOT NULL").selectExpr(f"{column} AS id")
+    return (
+        links.groupBy("id")
+        .agg(F.expr("count(*) AS row_count"))
+        .join(narrowed(dimension, links, "id"), "id", "left_anti")
+        .selectExpr(f"'{column}' AS column_name", "'foreign_key' AS rule_name", "string(id) AS bad_value", "row_count")
+    )

@@ -94,7 +94,8 @@ def price(totals: DataFrame, tariff: Tariff = STANDARD_TARIFF) -> DataFrame:
     An amount is null if one of its inputs was never reported or if it overflows. Such a row is not
     ``valid``; it is never patched with zeros.
     """
-    return totals.withColumns(_priced_columns(tariff)).withColumn("valid", all_hold(LEDGER_RULES))
+    tiered = totals.withColumns(_tier_columns(tariff))
+    return tiered.withColumns(_rounded_columns(tariff)).drop("payout").withColumn("valid", all_hold(LEDGER_RULES))
 
 
 def ledger_violations(ledger: DataFrame) -> DataFrame:
@@ -110,8 +111,15 @@ def exact_payout(tariff: Tariff) -> Column:
 
 
 @cache
-def _priced_columns(tariff: Tariff) -> dict[str, Column]:
-    total, tips, payout = F.expr(_ORDER_TOTAL), F.expr(_TIP_TOTAL), exact_payout(tariff)
+def _tier_columns(tariff: Tariff) -> dict[str, Column]:
+    payout = exact_payout(tariff)
+    minimum_applied = payout > F.expr(_ORDER_TOTAL) * tariff.share()
+    return {"payout": payout, "tier_percent": tariff.percent(), "minimum_applied": minimum_applied}
+
+
+@cache
+def _rounded_columns(tariff: Tariff) -> dict[str, Column]:
+    total, tips, payout = F.expr(_ORDER_TOTAL), F.expr(_TIP_TOTAL), F.col("payout")
     exact = {
         "orders_total_sum": total,
         "rate_avg": F.try_divide("rating_total", "ratings"),
@@ -120,5 +128,4 @@ def _priced_columns(tariff: Tariff) -> dict[str, Column]:
         "courier_tips_sum": tips,
         "courier_reward_sum": payout + tips * tariff.tip_share,
     }
-    rounded = {name: amount.try_cast(AMOUNTS[name]) for name, amount in exact.items()}
-    return rounded | {"tier_percent": tariff.percent(), "minimum_applied": payout > total * tariff.share()}
+    return {name: amount.try_cast(AMOUNTS[name]) for name, amount in exact.items()}

@@ -66,13 +66,17 @@ def last_row(*columns: str) -> Fold:
 def with_preceding(rows: DataFrame, group: Sequence[str], order: Sequence[str], **folds: Fold) -> DataFrame:
     """Add one column per fold: its result over the rows that come earlier in the same group.
 
-    ``order`` must be unique within a group. The first row of a group gets nulls.
+    ``order`` must be unique within a group. The first row of a group gets nulls. ``rows`` is computed
+    twice, once to sample the slice bounds, so checkpoint it if it is costly.
     """
     group_key = F.struct(F.lit(0), *group)
     earlier_in_slice = Window.partitionBy("_slice", *group).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    slices = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sliced = checkpoint(
-        rows.repartitionByRange(*group, *order)
+        rows.repartitionByRange(slices, *group, *order)
         .withColumn("_slice", F.spark_partition_id())
+        # The window asks for a shuffle on its keys. This one keeps each slice in a task of its own.
+        .repartitionById(slices, "_slice")
         .withColumns({name: fold.aggregate(fold.value).over(earlier_in_slice) for name, fold in folds.items()})
     )
     # One row per slice, so the broadcast is bounded by the number of shuffle partitions.

@@ -17,6 +17,11 @@ def orders_for(facts: DataFrame, orders: DataFrame) -> DataFrame:
     return narrowed(orders, facts.selectExpr("order_id AS id"), "id")
 
 
+def couriers_for(facts: DataFrame, couriers: DataFrame) -> DataFrame:
+    """Thin out the couriers likewise."""
+    return narrowed(couriers, facts.selectExpr("courier_id AS id"), "id")
+
+
 def with_orders(facts: DataFrame, orders: DataFrame) -> DataFrame:
     """Add ``has_order`` and the matched order's ``order_key``, ``order_ts`` and ``order_sum``."""
     matches = orders.selectExpr("id AS matched_id", "order_key", "order_ts", "sum AS order_sum")

@@ -7,7 +7,6 @@ and finds nothing to do when it is run again.
 from __future__ import annotations
 
 from collections.abc import Callable, Collection
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +16,7 @@ from tallyhouse.operators.joins import narrowed, union_all
 from tallyhouse.operators.ordered import numbered
 from tallyhouse.operators.payloads import SOUND, parse_members, sound_deliveries
 from tallyhouse.plans.detail import STANDARD_OPTIONS, FactOptions, admit, last_id, linked_facts, new_members
-from tallyhouse.runtime import checkpoint, concurrently
+from tallyhouse.runtime import checkpoint, concurrently, for_each
 from tallyhouse.sources.warehouse import Layer
 from tallyhouse.tables import (
     DDS_CURSORS,
@@ -147,12 +146,9 @@ def sync_names(staging: Layer, detail: Layer) -> DataFrame:
 
 def _change_members(detail: Layer, change: Callable[[Table, Table], DataFrame]) -> DataFrame:
     """Apply a change to both member dimensions, publish, and return its rows with their ``table_name``."""
-    changes = concurrently(detail.spark, *(partial(change, *tables) for tables in MEMBER_SOURCES.items()))
+    changes = for_each(detail.spark, MEMBER_SOURCES, lambda dimension: change(dimension, MEMBER_SOURCES[dimension]))
     detail.publish()
-    return union_all(
-        rows.select(F.lit(dimension.name).alias("table_name"), "*")
-        for dimension, rows in zip(MEMBER_SOURCES, changes, strict=True)
-    )
+    return union_all(rows.selectExpr(f"'{table.name}' AS table_name", "*") for table, rows in changes.items())
 
 
 def _admit_or_fail(detail: Layer, table: Table, rows: DataFrame, dimensions: Collection[Table] = ()) -> DataFrame:

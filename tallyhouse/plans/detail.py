@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,7 +19,7 @@ from tallyhouse.operators.joins import narrowed, union_all, unseen
 from tallyhouse.operators.ordered import numbered
 from tallyhouse.operators.payloads import DELIVERY_COLUMNS, SOUND, parse_deliveries, parse_members
 from tallyhouse.operators.upsert import greatest_id
-from tallyhouse.runtime import checkpoint, concurrently
+from tallyhouse.runtime import checkpoint, concurrently, for_each
 from tallyhouse.sources.warehouse import Layer
 from tallyhouse.tables import (
     BUSINESS_KEYS,
@@ -198,12 +197,10 @@ def _load_tables(detail: Layer, due: Mapping[Table, DataFrame], options: FactOpt
         orders = due[table].selectExpr("object_id AS order_key", "order_ts", "order_sum AS sum")
         return admit(detail, table, _with_new_ids(detail, table, unseen(orders, detail.read(table), "order_key")))
 
-    dimensions = [table for table in due if table is not FACTS]
-    outcomes = concurrently(detail.spark, *(partial(load_dimension, table) for table in dimensions))
-    loads = dict(zip(dimensions, outcomes, strict=True))
+    loads = for_each(detail.spark, [table for table in due if table is not FACTS], load_dimension)
     if FACTS in due:
         facts = _with_new_ids(detail, FACTS, linked_facts(due[FACTS], detail, options))
-        if any(load.blocked for load in outcomes):
+        if any(load.blocked for load in loads.values()):
             loads[FACTS] = Load(FACTS.conform(facts), blocked=True)
         else:
             loads[FACTS] = admit(detail, FACTS, facts, options.enforced)
@@ -221,8 +218,7 @@ def _with_new_ids(detail: Layer, table: Table, rows: DataFrame) -> DataFrame:
 def _greatest_values(detail: Layer, tables: Collection[Table]) -> dict[str, Cursor]:
     """Return the greatest id or time of each table that has one."""
 
-    def greatest(table: Table) -> tuple[str, Cursor | None]:
-        return table.name, detail.read(table).agg(F.max(CURSOR_COLUMNS[table.name])).first()[0]
+    def greatest(table: Table) -> Cursor | None:
+        return detail.read(table).agg(F.max(CURSOR_COLUMNS[table.name])).first()[0]
 
-    values = concurrently(detail.spark, *(partial(greatest, table) for table in tables))
-    return {name: value for name, value in values if value is not None}
+    return {table.name: value for table, value in for_each(detail.spark, tables, greatest).items() if value is not None}

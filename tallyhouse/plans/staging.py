@@ -10,14 +10,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.cursors import DELIVERIES_CURSOR, Cursors
 from tallyhouse.operators.upsert import greatest_id, upsert_changes
-from tallyhouse.runtime import checkpoint, concurrently
+from tallyhouse.runtime import checkpoint, concurrently, for_each
 from tallyhouse.sources.pages import (
     COLLECTIONS,
     KEYED,
@@ -46,11 +45,15 @@ from tallyhouse.tables import (
 
 @dataclass(frozen=True)
 class StagingRun:
-    """A run whose data is written but not yet visible. ``changes`` has the upserted rows by collection."""
+    """A run whose data is written but not yet visible.
+
+    By collection, ``changes`` has the upserted rows and ``last_ids`` the id that new keys were numbered after.
+    """
 
     staging: Layer
     cursors: Cursors
     changes: dict[str, DataFrame]
+    last_ids: dict[str, int]
     next_cursor: datetime | None
 
     def commit(self) -> StagingRun:
@@ -90,31 +93,30 @@ def write_staging(
     """Write the data of :func:`load_staging`, and leave cursor and publishing to the returned run."""
     spark = staging.spark
     pages = of_collections(pages, *collections)
-    tables = [STAGING_TABLES[collection] for collection in collections]
 
     def read_unstaged_scans() -> tuple[DataFrame, DataFrame]:
         unstaged = checkpoint(complete_scans(pages).join(staging.read(STAGED_SCANS), list(SCAN), "left_anti"))
         return unstaged, checkpoint(confirmed_documents(pages, unstaged))
 
-    (scans, docs), cursors, *last_ids = concurrently(
+    (scans, docs), cursors, last_ids = concurrently(
         spark,
         read_unstaged_scans,
         lambda: Cursors.read(staging.read(STG_CURSORS)),
-        *(partial(last_staging_id, table, staging, detail) for table in tables),
+        lambda: for_each(spark, collections, lambda name: last_staging_id(STAGING_TABLES[name], staging, detail)),
     )
     counting = docs.where(KEYED).where((F.col("collection") != "deliveries") | cursors.in_poll_window())
-    upserts = (
-        partial(upsert, of_collections(counting, collection), table, staging, last_id)
-        for collection, table, last_id in zip(collections, tables, last_ids, strict=True)
-    )
-    *changes, next_cursor, _, _ = concurrently(
+
+    def stage(name: str) -> DataFrame:
+        return upsert(of_collections(counting, name), STAGING_TABLES[name], staging, last_ids[name])
+
+    changes, next_cursor, _, _ = concurrently(
         spark,
-        *upserts,
+        lambda: for_each(spark, collections, stage),
         lambda: counting.agg(F.max("update_ts")).first()[0],
         lambda: staging.append_unseen(DOCUMENT_QUARANTINE, rejected(docs)),
         lambda: staging.append(STAGED_SCANS, scans),
     )
-    return StagingRun(staging, cursors, dict(zip(collections, changes, strict=True)), next_cursor)
+    return StagingRun(staging, cursors, changes, last_ids, next_cursor)
 
 
 def backfill_deliveries(

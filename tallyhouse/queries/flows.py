@@ -49,12 +49,12 @@ def warehouse_successive_runs(
     warehouse = resumed_warehouse(spark, data_dir)
     pages = API_PAGES.read(spark, data_dir)
     run_of_scan = sum(((F.min("polled_at") >= moment(time)).cast("int") for time in boundaries), F.lit(1))
-    scans = written(per_key(pages, SCAN, run_of_scan.alias("run")))
+    landed = written(pages.join(per_key(pages, SCAN, run_of_scan.alias("run")), list(SCAN)), partition_by="run")
     new_facts = []
     for run in range(1, len(boundaries) + 2):
         staging, detail = warehouse.open(STAGING), warehouse.open(DETAIL)
         start = detail.version
-        load_staging(pages.join(scans.where(F.col("run") == run), list(SCAN), "left_semi"), staging, detail)
+        load_staging(landed.where(F.col("run") == run).drop("run"), staging, detail)
         load_detail(staging, detail)
         new_facts.append(detail.read(FACTS, since=start).withColumn("run", F.lit(run)))
     facts, orders, couriers = union_all(new_facts), warehouse.read(DM_ORDERS), warehouse.read(DM_COURIERS)

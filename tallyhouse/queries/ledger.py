@@ -115,6 +115,11 @@ def top_couriers(spark: SparkSession, data_dir: str) -> DataFrame:
     return payouts.best_paid(settle(*exported(spark, data_dir, *SETTLEMENT_TABLES)))
 
 
+def courier_tier_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many top ratings each courier is short of the next tier in a period, and what that tier would add."""
+    return payouts.tier_outlook(settle(*exported(spark, data_dir, *SETTLEMENT_TABLES)))
+
+
 def tier_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many couriers moved between each pair of tiers from one period to the next."""
     return payouts.tier_moves(*exported(spark, data_dir, FACTS, DM_COURIERS))

@@ -1,7 +1,5 @@
--- New ids rise with the order time, and are clear of all that facts point at.
 SELECT object_id AS order_key,
-    coalesce(greatest((SELECT max(id) FROM dm_orders), (SELECT max(order_id) FROM fct_order_deliveries)), 0)
-        + row_number() OVER (ORDER BY order_ts, object_id) AS id,
+    (SELECT coalesce(max(id), 0) FROM dm_orders) + row_number() OVER (ORDER BY order_ts, object_id) AS id,
     order_ts, order_sum
 FROM due_rows
 WHERE table_name = 'dm_orders' AND object_id NOT IN (SELECT order_key FROM dm_orders)

@@ -97,22 +97,22 @@ def payload_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _stage(spark: SparkSession, data_dir: str, *collections: str) -> StagingRun:
-    tables = [STAGING_TABLES[name] for name in collections] + [STG_CURSORS] * ("deliveries" in collections)
+    tables = [STAGING_TABLES[name] for name in collections]
+    if STG_DELIVERIES in tables:
+        tables.append(STG_CURSORS)
     warehouse = trial_warehouse(spark, data_dir, *tables)
     return load_staging(API_PAGES.read(spark, data_dir), warehouse.open(STAGING), warehouse.open(DETAIL), collections)
 
 
 def _staged_after(run: StagingRun, collection: str) -> DataFrame:
-    """Return a published staging table, with the run's ``action`` and ``documents_merged`` per row."""
-    changes = run.changes[collection].select("id", "action", "documents_merged")
-    return (
-        run.staging.read(STAGING_TABLES[collection])
-        .join(changes, "id", "left")
-        .fillna({"action": "kept", "documents_merged": 0})
-        .withColumn("collection", F.lit(collection))
-    )
+    """Return a published staging table, with its ``collection`` and the run's ``action`` per row."""
+    written = F.when(F.col("id") > run.last_ids[collection], "inserted").otherwise("updated")
+    action = F.when(F.col("revision") == run.staging.version, written).otherwise("kept")
+    return run.staging.read(STAGING_TABLES[collection]).withColumns({"collection": F.lit(collection), "action": action})
 
 
 def _ingest_members(spark: SparkSession, data_dir: str, collection: str) -> DataFrame:
-    staged = _staged_after(_stage(spark, data_dir, collection), collection)
-    return parse_members(staged).select("object_id", "id", "action", "name", "documents_merged")
+    run = _stage(spark, data_dir, collection)
+    members = parse_members(_staged_after(run, collection))
+    counted = members.join(run.changes[collection].select("id", "documents_merged"), "id", "left")
+    return counted.select("object_id", "id", "action", "name", "documents_merged").fillna({"documents_merged": 0})

@@ -26,6 +26,7 @@ from tallyhouse.tables import (
     FACTS,
     LATE_DELIVERIES,
     LEDGER_COLUMNS,
+    LEDGER_VALUES,
     RUNNING_LEDGER,
     SOURCE_HEALTH,
     SOURCE_LEDGER,
@@ -81,7 +82,7 @@ def stream_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_corrected_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the pages into a ledger that follows every correction and rename, and return it."""
     layer = _replayed(source_ledger_stream(), trial_warehouse(spark, data_dir), data_dir, F.col("poll_id"))
-    return layer.read(SOURCE_LEDGER)
+    return layer.read(SOURCE_LEDGER).where("courier_id IS NOT NULL").select("courier_key", *LEDGER_VALUES, "valid")
 
 
 def stream_source_health(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.casts import MONEY_TOTAL
 from tallyhouse.functions.times import PERIOD, micros_between, moment, period_columns, period_label
-from tallyhouse.operators.constraints import missing_ids
 from tallyhouse.operators.cursors import DELIVERIES_CURSOR, Cursors
 from tallyhouse.operators.joins import narrowed, union_all
 from tallyhouse.operators.ordered import last_row, with_preceding
@@ -80,11 +79,10 @@ def dangling_facts(facts: DataFrame, dimensions: Mapping[Table, DataFrame]) -> D
     """Return one row per fact and foreign key that points at nothing. Null keys pass."""
 
     def dangling(column: str, dimension: DataFrame) -> DataFrame:
-        missing = missing_ids(facts, column, dimension).selectExpr("id AS missing_id")
-        links = facts.selectExpr(
+        links = facts.where(f"{column} IS NOT NULL").selectExpr(
             "id AS fact_id", f"'{column}' AS column_name", "delivery_key", f"{column} AS missing_id"
         )
-        return narrowed(links, missing, "missing_id").join(missing, "missing_id").select(links.columns)
+        return links.join(dimension, F.expr("missing_id = id"), "left_anti")
 
     return union_all(dangling(FOREIGN_KEYS[table], rows) for table, rows in dimensions.items())
 
@@ -161,7 +159,10 @@ def double_entries(facts: DataFrame, orders: DataFrame, within_seconds: int = 60
     """
     group = ["courier_id", "order_sum", "address"]
     entries = with_orders(facts, orders).select(*group, "order_ts", "id", "delivery_key").dropna()
-    compared = with_preceding(entries, group, ["order_ts", "id"], previous=last_row("delivery_key", "order_ts"))
+    # Nearly every order is alone in its group. Counting hashes first spares sorting those.
+    entries = entries.withColumn("group_hash", F.xxhash64(*group))
+    repeats = checkpoint(narrowed(entries, entries.groupBy("group_hash").count().where("count > 1"), "group_hash"))
+    compared = with_preceding(repeats, group, ["order_ts", "id"], previous=last_row("delivery_key", "order_ts"))
     return (
         compared.withColumn("gap_micros", micros_between(F.col("previous.order_ts"), F.col("order_ts")))
         .where(F.col("gap_micros") <= within_seconds * 1_000_000)

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.casts import MONEY_TOTAL
-from tallyhouse.functions.tariff import STANDARD_TARIFF, Tariff
+from tallyhouse.functions.tariff import STANDARD_TARIFF, TOP_RATING, Tariff
 from tallyhouse.functions.times import BEGINNING, PERIOD, moment
 from tallyhouse.operators.joins import narrowed, per_key
 from tallyhouse.operators.ledger import (
@@ -107,6 +108,31 @@ def best_paid(ledger: DataFrame, places: int = 10) -> DataFrame:
     )
 
 
+def tier_outlook(ledger: DataFrame, tariff: Tariff = STANDARD_TARIFF) -> DataFrame:
+    """For each ledger row below the top tier, say how far away the next tier is and what it would pay.
+
+    ``top_ratings_needed`` more top ratings in a row would lift the exact mean to that tier, and ``gain`` is
+    what its higher share would add on the orders so far.
+    """
+    above = {lower: higher for higher, lower in pairwise(tariff.tiers)}
+    bound = tariff.by_tier(lambda tier: above.get(tier, tier).from_rating)
+    shortfall = bound * F.col("ratings") - F.col("rating_total")
+    gain = F.expr("if(order_sums > 0, order_total, NULL) * (next_percent - tier_percent) * 0.01")
+    return (
+        ledger.withColumn("next_percent", tariff.by_tier(lambda tier: above.get(tier, tier).percent))
+        .where("next_percent <> tier_percent")
+        .select(
+            *LEDGER_KEY,
+            "ratings",
+            "rate_avg",
+            "tier_percent",
+            "next_percent",
+            F.ceil(F.try_divide(shortfall, TOP_RATING - bound)).cast("bigint").alias("top_ratings_needed"),
+            gain.cast(MONEY_TOTAL).alias("gain"),
+        )
+    )
+
+
 def compare_minimum_rules(
     facts: DataFrame, orders: DataFrame, couriers: DataFrame, tariff: Tariff = STANDARD_TARIFF
 ) -> DataFrame:

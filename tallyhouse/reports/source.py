@@ -133,30 +133,25 @@ def vanished_keys(pages: DataFrame, staged: Mapping[str, DataFrame]) -> DataFram
 
 def field_profile(staged_deliveries: DataFrame) -> DataFrame:
     """Count the payloads per top-level field and JSON type, and say when each was first and last seen."""
-    members = F.explode(F.array(strict_json.member_types(F.col("object_value"))))
-    found = (
-        staged_deliveries.select("update_ts", members.alias("members"))
-        .where("members IS NOT NULL")
-        .selectExpr("update_ts", "posexplode_outer(members) AS (place, member)")
-    )
-    # Each payload has one opening row, even an empty one, so the same pass counts the payloads too.
-    profile = checkpoint(
-        found.groupBy("member.field_name", "member.json_type").agg(
-            F.count("*").alias("payloads"),
-            F.expr("count_if(coalesce(place, 0) = 0) AS openings"),
-            F.min("update_ts").alias("first_seen"),
-            F.max("update_ts").alias("last_seen"),
+    shapes = checkpoint(
+        staged_deliveries.select("update_ts", strict_json.shape(F.col("object_value")).alias("shape"))
+        .groupBy("shape")
+        .agg(F.count("*").alias("payloads"), F.min("update_ts").alias("first"), F.max("update_ts").alias("last"))
+    ).where("shape IS NOT NULL")
+    return (
+        shapes.select("*", F.inline(strict_json.member_types(F.col("shape"))))
+        .groupBy("field_name", "json_type")
+        .agg(F.sum("payloads").alias("payloads"), F.min("first").alias("first_seen"), F.max("last").alias("last_seen"))
+        .select(
+            "field_name",
+            "json_type",
+            "payloads",
+            (F.col("payloads") / shapes.agg(F.sum("payloads")).scalar()).alias("share"),
+            "first_seen",
+            "last_seen",
+            F.col("field_name").isin(*DELIVERY_FIELDS).alias("expected"),
         )
     )
-    return profile.where("field_name IS NOT NULL").select(
-        "field_name",
-        "json_type",
-        "payloads",
-        (F.col("payloads") / profile.agg(F.sum("openings")).scalar()).alias("share"),
-        "first_seen",
-        "last_seen",
-        F.col("field_name").isin(*DELIVERY_FIELDS).alias("expected"),
-    )
 
 
 def _confirmed_deliveries(pages: DataFrame) -> DataFrame:

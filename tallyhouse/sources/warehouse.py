@@ -110,17 +110,18 @@ class Layer:
         """Put ``rows`` in the place of what :meth:`read_partitions` returns."""
         self.relist(table, self.write(table, rows), dropped=self._holding(table, partitions))
 
-    def merge(self, table: Table, rows: DataFrame) -> None:
+    def merge(self, table: Table, rows: DataFrame, keep: str = "true") -> None:
         """Insert or update by the table's key, rewriting only the partitions concerned.
 
-        ``rows`` has one row per key. It is read several times, so pass a checkpoint.
+        ``rows`` has one row per key; one that fails the condition ``keep`` removes its key. The rows are
+        read several times, so pass a checkpoint.
         """
-        rows = table.conform(rows)
+        kept = table.conform(rows.where(keep))
         if not self.folders(table):
-            self.append(table, rows)
+            self.append(table, kept)
         elif touched := partitions_of(table, rows):
-            carried = untouched(self.read_partitions(table, touched), rows, *table.key)
-            self.replace_partitions(table, touched, carried.unionByName(rows))
+            carried = untouched(self.read_partitions(table, touched), table.conform(rows), *table.key)
+            self.replace_partitions(table, touched, carried.unionByName(kept))
 
     def publish(self) -> None:
         """Show all changes to readers at once. Without changes, do nothing.

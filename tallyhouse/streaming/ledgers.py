@@ -1,6 +1,6 @@
 """Streams that keep a ledger current.
 
-Both store exact totals per courier and period, add each batch to them and price the periods that the
+Both store exact totals per courier and period, add each batch to them and reprice the rows that the
 batch touches. No period ever closes, and nothing is rounded between batches. The totals live in a table
 rather than in Spark's state store, because a stateful query would shuffle the whole order dimension for
 every batch, and could not take a corrected delivery back.
@@ -17,26 +17,17 @@ from tallyhouse.functions.tariff import STANDARD_TARIFF, Tariff
 from tallyhouse.operators.joins import narrowed
 from tallyhouse.operators.ledger import add_totals, negated, payable, price, sum_up
 from tallyhouse.operators.payloads import parse_members, sound_deliveries
-from tallyhouse.operators.star import orders_for, with_couriers, with_orders
+from tallyhouse.operators.star import couriers_for, orders_for, with_couriers, with_orders
 from tallyhouse.runtime import checkpoint, concurrently
 from tallyhouse.sources.pages import documents, of_collections
-from tallyhouse.sources.warehouse import Layer, partitions_of
+from tallyhouse.sources.warehouse import Layer
 from tallyhouse.streaming.loads import stage_later_arrivals
 from tallyhouse.streaming.runner import StreamJob
-from tallyhouse.tables import (
-    API_PAGES,
-    FACTS,
-    LEDGER_KEY,
-    RUNNING_LEDGER,
-    SOURCE_LEDGER,
-    SOURCE_TOTALS,
-    STG_COURIERS,
-    STG_DELIVERIES,
-)
+from tallyhouse.tables import API_PAGES, FACTS, LEDGER_KEY, RUNNING_LEDGER, SOURCE_LEDGER, STG_COURIERS, STG_DELIVERIES
 
 
 def fact_ledger_stream(orders: DataFrame, couriers: DataFrame, tariff: Tariff = STANDARD_TARIFF) -> StreamJob:
-    """Keep ``RUNNING_LEDGER`` current from a stream of facts, against dimensions that stand still."""
+    """Keep a ``RUNNING_LEDGER`` in a layer of its own, from a stream of facts and dimensions that stand still."""
     add_facts = partial(_add_facts, orders=orders, couriers=couriers, tariff=tariff)
     return StreamJob("ledger", FACTS, "fact_ledger", add_facts)
 
@@ -44,47 +35,50 @@ def fact_ledger_stream(orders: DataFrame, couriers: DataFrame, tariff: Tariff =
 def source_ledger_stream(tariff: Tariff = STANDARD_TARIFF) -> StreamJob:
     """Keep ``SOURCE_LEDGER`` current from a stream of pages, following every correction and rename.
 
-    The job has staging tables of its own, so documents and totals always change together.
+    A row has no ``courier_id`` until the source has listed its courier. The job has staging tables of
+    its own, so documents and totals always change together.
     """
     return StreamJob("ledger", API_PAGES, SOURCE_LEDGER.layer, partial(_add_pages, tariff=tariff))
 
 
 def _add_facts(facts: DataFrame, layer: Layer, orders: DataFrame, couriers: DataFrame, tariff: Tariff) -> None:
     facts = payable(facts, tariff)
-    if periods := partitions_of(RUNNING_LEDGER, facts):
-        added = sum_up(with_orders(facts, orders_for(facts, orders)), LEDGER_KEY)
-        totals = add_totals(layer.read_partitions(RUNNING_LEDGER, periods), added, LEDGER_KEY)
-        layer.replace_partitions(RUNNING_LEDGER, periods, price(with_couriers(totals, couriers), tariff))
+    added = sum_up(with_orders(facts, orders_for(facts, orders)), LEDGER_KEY)
+    totals = add_totals(narrowed(layer.read(RUNNING_LEDGER), facts, *LEDGER_KEY), added, LEDGER_KEY)
+    layer.merge(RUNNING_LEDGER, checkpoint(price(with_couriers(totals, couriers_for(facts, couriers)), tariff)))
 
 
 def _add_pages(pages: DataFrame, layer: Layer, tariff: Tariff) -> None:
     docs = checkpoint(documents(of_collections(pages, "deliveries", "couriers")))
-    earlier_totals = layer.read(SOURCE_TOTALS)
+    difference, renamed = concurrently(
+        layer.spark, lambda: _follow_deliveries(docs, layer, tariff), lambda: _follow_couriers(docs, layer)
+    )
+    stored = layer.read(SOURCE_LEDGER)
+    affected = narrowed(stored, difference, *SOURCE_LEDGER.key).union(narrowed(stored, renamed, "courier_key"))
+    totals = add_totals(affected.distinct(), difference, SOURCE_LEDGER.key)
+    named = with_couriers(totals, parse_members(layer.read(STG_COURIERS)), on="courier_key", how="left")
+    layer.merge(SOURCE_LEDGER, checkpoint(price(named, tariff)), keep="deliveries > 0")
 
-    def follow_couriers() -> set[str]:
-        # A courier who is new or renamed shows in every period they have worked.
-        changed = stage_later_arrivals(docs, "couriers", layer).selectExpr("object_id AS courier_key")
-        return partitions_of(SOURCE_TOTALS, narrowed(earlier_totals, changed, "courier_key"))
 
-    corrected, renamed = concurrently(layer.spark, lambda: _follow_deliveries(docs, layer, tariff), follow_couriers)
-    if periods := corrected | renamed:
-        totals = layer.read_partitions(SOURCE_TOTALS, periods)
-        named = with_couriers(totals, parse_members(layer.read(STG_COURIERS)), on="courier_key")
-        layer.replace_partitions(SOURCE_LEDGER, periods, price(named, tariff))
-
-
-def _follow_deliveries(docs: DataFrame, layer: Layer, tariff: Tariff) -> set[str]:
-    """Add the changed deliveries to the totals, take their old versions back, and return the periods touched."""
+def _follow_deliveries(docs: DataFrame, layer: Layer, tariff: Tariff) -> DataFrame:
+    """Stage the deliveries, and return totals that add their new versions and take the old ones back."""
 
     def totals_of(staged: DataFrame) -> DataFrame:
         deliveries = payable(sound_deliveries(staged), tariff, "courier_key").withColumn("has_order", F.lit(True))
-        return sum_up(deliveries, SOURCE_TOTALS.key)
+        return sum_up(deliveries, SOURCE_LEDGER.key)
 
     before = layer.read(STG_DELIVERIES)
     changes = stage_later_arrivals(docs, "deliveries", layer)
-    replaced = narrowed(before, changes, "id").join(changes, "id", "left_semi")
-    difference = checkpoint(totals_of(changes).unionByName(negated(totals_of(replaced))))
-    if periods := partitions_of(SOURCE_TOTALS, difference):
-        totals = add_totals(layer.read_partitions(SOURCE_TOTALS, periods), difference, SOURCE_TOTALS.key)
-        layer.replace_partitions(SOURCE_TOTALS, periods, totals.where("deliveries > 0"))
-    return periods
+    updated = changes.where("NOT is_new")
+    replaced = narrowed(before, updated, "id").join(updated, "id", "left_semi")
+    return checkpoint(totals_of(changes).unionByName(negated(totals_of(replaced))))
+
+
+def _follow_couriers(docs: DataFrame, layer: Layer) -> DataFrame:
+    """Stage the couriers, and return the ``courier_key`` of those who are new or have a new name."""
+
+    def names(staged: DataFrame) -> DataFrame:
+        return parse_members(staged).selectExpr("object_id AS courier_key", "name")
+
+    before = layer.read(STG_COURIERS)
+    return checkpoint(names(stage_later_arrivals(docs, "couriers", layer)).subtract(names(before)))

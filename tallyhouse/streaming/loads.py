@@ -19,7 +19,7 @@ from tallyhouse.plans.detail import STANDARD_OPTIONS, FactOptions
 from tallyhouse.plans.history import write_history
 from tallyhouse.plans.refresh import refresh
 from tallyhouse.plans.staging import last_staging_id, upsert
-from tallyhouse.runtime import checkpoint, concurrently
+from tallyhouse.runtime import checkpoint, concurrently, for_each
 from tallyhouse.sources.pages import KEYED, documents, of_collections, rejected
 from tallyhouse.sources.warehouse import Layer, Warehouse
 from tallyhouse.streaming.runner import StreamJob
@@ -53,7 +53,7 @@ def _stage(pages: DataFrame, staging: Layer, detail: Layer) -> None:
     docs = checkpoint(documents(pages))
     concurrently(
         staging.spark,
-        *(partial(stage_later_arrivals, docs, collection, staging, detail) for collection in STAGING_TABLES),
+        lambda: for_each(staging.spark, STAGING_TABLES, lambda name: stage_later_arrivals(docs, name, staging, detail)),
         lambda: staging.append_unseen(DOCUMENT_QUARANTINE, rejected(docs)),
     )
 

@@ -241,18 +241,11 @@ DELIVERY_STAR = Table(
 
 _SEEN_DELIVERY = {"object_id": TEXT, "polled_at": TIME, "delivery_ts": TIME, "high_water_mark": TIME}
 
-SOURCE_TOTALS = Table(
-    "source_totals",
-    "source_ledger",
-    {"courier_key": TEXT, **_PERIOD, **TOTALS},
-    key=("courier_key", *PERIOD),
-    partition=_BY_PERIOD,
-)
 SOURCE_LEDGER = Table(
     "source_ledger",
     "source_ledger",
-    {"courier_key": TEXT, **_PRICED, "valid": "boolean"},
-    key=SOURCE_TOTALS.key,
+    {"courier_key": TEXT, **RUNNING_LEDGER.columns},
+    key=("courier_key", *PERIOD),
     partition=_BY_PERIOD,
 )
 TIMELY_DELIVERIES = Table("timely_deliveries", "lateness", _SEEN_DELIVERY, ("object_id",), _BY_POLL_MONTH)

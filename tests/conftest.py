@@ -23,6 +23,10 @@ def spark(tmp_path_factory):
         "spark.eventLog.dir": str(tmp_path_factory.mktemp("events")),
         # Spark measures skew in bytes, and a few thousand copies of a row compress to nothing.
         "spark.shuffle.compress": "false",
+        # On tables this small, these three take a good part of a query's time.
+        "spark.sql.ui.explainMode": "simple",
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "6g",
     }

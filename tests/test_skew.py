@@ -19,6 +19,8 @@ CLUSTER_IN_MINIATURE = {
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1kb",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1kb",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    # The plans must do without this, as a caller's own session may not have it.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
 }
 # A stage with fewer rows than this works on summaries.
 LARGE_STAGE = 1000

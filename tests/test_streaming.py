@@ -85,12 +85,13 @@ def test_staging_ends_up_the_same_whatever_the_order_of_pages(warehouse, unruly_
 def test_a_correction_takes_the_old_values_back_and_removes_emptied_rows(spark, warehouse):
     def after(batch_id, *scans):
         source_ledger_stream().process(warehouse, pages(spark, *scans), batch_id)
-        return tuples(warehouse.read(SOURCE_LEDGER), "courier_name", "settlement_month", "courier_reward_sum")
+        ledger = warehouse.read(SOURCE_LEDGER)
+        return tuples(ledger, "courier_id", "courier_name", "settlement_month", "courier_reward_sum")
 
-    assert after(0, scan(1, "deliveries", [delivery("o1", 5)])) == []
-    assert after(1, scan(2, "couriers", COURIERS)) == [("Anna", 8, 195)]
+    assert after(0, scan(1, "deliveries", [delivery("o1", 5)])) == [(None, None, 8, 195)]
+    assert after(1, scan(2, "couriers", COURIERS)) == [(1, "Anna", 8, 195)]
     moved = delivery("o1", 15, courier_id="c2", tip_sum=0)
-    assert after(2, scan(3, "deliveries", [moved])) == [("O'Brien", 9, 100)]
+    assert after(2, scan(3, "deliveries", [moved])) == [(2, "O'Brien", 9, 100)]
     assert after(3, scan(4, "deliveries", [moved | {"sum": "n/a"}])) == []
 
 

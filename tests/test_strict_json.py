@@ -102,7 +102,7 @@ def test_array_length_is_null_for_anything_but_an_array(results):
 
 
 def test_member_types_list_each_name_once(results):
-    for text, value, found in results(strict_json.member_types):
+    for text, value, found in results(lambda column: strict_json.member_types(strict_json.shape(column))):
         assert (found is not None) == isinstance(value, dict), text
         assert found is None or sorted(map(tuple, found)) == sorted((k, TYPES[type(v)]) for k, v in value.items()), text
 
