@@ -7,6 +7,7 @@ or the ledger was refused, so that a scheduler can raise the alarm.
 from __future__ import annotations
 
 import json
+import logging
 import os
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
@@ -31,6 +32,7 @@ from tallyhouse.tables import (
     RAW,
     STAGING,
     STAGING_STATE,
+    STREAM_LAYERS,
 )
 
 # The request headers hold keys, so they come from the environment, as a JSON object.
@@ -62,6 +64,7 @@ ARGUMENTS: dict[str, dict] = {
     "--hold-back": {"action": "store_true", "help": "publish the valid ledger rows even if others are not"},
     "--side-by-side": {"action": "store_true", "help": "run the layer jobs at once, each on published state"},
     "--once": {"action": "store_true", "help": f"work off what has landed, instead of every {REFRESH_INTERVAL}"},
+    "--keep": {"type": int, "default": 100, "help": "how many versions of each layer must stay readable"},
     "--out": {"metavar": "FOLDER", "help": "write the result to this new folder instead of showing its first rows"},
 }
 COMMANDS: dict[str, tuple[Command, tuple[str, ...]]] = {}
@@ -70,6 +73,8 @@ COMMANDS: dict[str, tuple[Command, tuple[str, ...]]] = {}
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command in a new session, and return the exit status."""
     args = parse_arguments(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("tallyhouse").setLevel(logging.INFO)
     report = run(Warehouse(build_session(), args.warehouse), args)
     print(json.dumps(report, default=str))
     return int(bool(report.get("blocked") or report.get("refused")))
@@ -191,6 +196,13 @@ def _compact(house: Warehouse, _: Namespace) -> Report:
     return {table.name: compaction.compact(house.open(table.layer), table) for table in APPENDED_TABLES}
 
 
+@_command("expired", "--keep")
+def _expired(house: Warehouse, args: Namespace) -> Report:
+    """List the folders that no recent version reads. Nothing is removed."""
+    layers = (RAW, STAGING, DETAIL, MART, *STREAM_LAYERS)
+    return {"expired": [path for layer in layers for path in house.open(layer).expired_paths(args.keep)]}
+
+
 @_command("star")
 def _star(house: Warehouse, _: Namespace) -> Report:
     """Publish the facts joined to their dimensions as one wide table."""

@@ -7,6 +7,7 @@ one. That selects the same rows as a full scan would, because cursors never fall
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 
@@ -37,6 +38,8 @@ from tallyhouse.tables import (
     Table,
 )
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class FactOptions:
@@ -178,6 +181,7 @@ def admit(detail: Layer, table: Table, rows: DataFrame, dimensions: Collection[T
     if passed:
         detail.relist(table, folders)
     else:
+        log.warning("New rows of %s break a key and were not loaded.", table.name)
         detail.append_unseen(KEY_VIOLATIONS, violations.withColumn("table_name", F.lit(table.name)))
     return Load(rows, blocked=not passed)
 

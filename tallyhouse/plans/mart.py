@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -28,6 +29,8 @@ from tallyhouse.tables import (
     RUNNING_LEDGER,
 )
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class LedgerRefresh:
@@ -68,6 +71,8 @@ def publish_ledger(ledger: DataFrame, mart: Layer, hold_back: bool = False) -> L
             lambda: mart.replace(LEDGER, candidate.where("valid")),
             lambda: mart.replace(LEDGER_HOLDBACK, candidate.where("NOT valid")),
         )
+    else:
+        log.warning("Ledger refresh %d was refused; %s says why.", refresh_no, LEDGER_VIOLATIONS.name)
     mart.publish()
     return LedgerRefresh(refresh_no, candidate, published=hold_back or not flawed)
 
@@ -95,7 +100,10 @@ def update_ledger(new_facts: DataFrame, detail: Layer, mart: Layer, tariff: Tari
 
 
 def catch_up_ledger(detail: Layer, mart: Layer, tariff: Tariff = STANDARD_TARIFF) -> DataFrame:
-    """Run :func:`update_ledger` on the facts that were written or repaired since the last such run."""
+    """Run :func:`update_ledger` on the facts that were written or repaired since the last such run.
+
+    A courier's new name reaches a row when that row is next repriced.
+    """
     new_facts = detail.read(FACTS, since=mart.marks.get(RUNNING_LEDGER.name, 0))
     mart.marks[RUNNING_LEDGER.name] = detail.version
     return update_ledger(new_facts, detail, mart, tariff)

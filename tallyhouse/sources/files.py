@@ -28,9 +28,9 @@ class Files:
         """Tell whether there is a file or folder at ``path``."""
         return self._system.exists(self._path(path))
 
-    def names(self, pattern: str) -> list[str]:
-        """Return the sorted names that match a glob pattern."""
-        return [match.getPath().getName() for match in self._system.globStatus(self._path(pattern))]
+    def matching(self, pattern: str) -> list[str]:
+        """Return the sorted, absolute paths that match a glob pattern."""
+        return [match.getPath().toString() for match in self._system.globStatus(self._path(pattern))]
 
     def last_name(self, pattern: str) -> str | None:
         """Return the greatest name that matches a glob pattern, if any does."""

@@ -13,6 +13,7 @@ Each layer has one writer at a time. Nothing here deletes or overwrites a file.
 from __future__ import annotations
 
 import json
+import logging
 import uuid
 from collections.abc import Collection, Iterable
 from dataclasses import dataclass
@@ -24,6 +25,8 @@ from tallyhouse.operators.joins import unseen, untouched
 from tallyhouse.sources.files import Files
 from tallyhouse.tables import CORE_TABLES, Table
 
+log = logging.getLogger(__name__)
+
 
 class Folder(NamedTuple):
     """Parquet files of one table, and the layer version that added their rows.
@@ -76,8 +79,7 @@ class Layer:
         version = self.version + 1
         target = f"{self.root}/{table.name}/{version:010d}-{uuid.uuid4().hex[:12]}"
         table.conform(rows).selectExpr("*", f"{table.partition} AS part").write.partitionBy("part").parquet(target)
-        names = self._files.names(f"{target}/part=*")
-        return [Folder(f"{target}/{name}", name.removeprefix("part="), version) for name in names]
+        return [Folder(path, path.rpartition("=")[2], version) for path in self._files.matching(f"{target}/part=*")]
 
     def relist(self, table: Table, added: Iterable[Folder] = (), dropped: Iterable[Folder] = ()) -> None:
         """Change which folders make up the table."""
@@ -133,6 +135,18 @@ class Layer:
             self._files.create_text(self._listing(self.version + 1), state)
             self.version += 1
             self._published = state
+            log.info("Published version %d of %s.", self.version, self.root)
+
+    def expired_paths(self, kept_versions: int) -> list[str]:
+        """Return the layer's folders that none of its latest versions reads, for an operator to remove.
+
+        A folder that a running job may yet publish is never among them.
+        """
+        versions = range(self.version, 0, -1)[: max(kept_versions, 1)]
+        listings = (Layer(self.spark, self.root, version)._tables for version in versions)
+        in_use = {folder.path for tables in listings for folders in tables.values() for folder in folders}
+        written = self._files.matching(f"{self.root}/*/{'[0-9]' * 10}-*/part=*")
+        return [path for path in written if path not in in_use and int(path.split("/")[-2][:10]) <= self.version]
 
     def _holding(self, table: Table, partitions: Collection[str]) -> list[Folder]:
         return [folder for folder in self.folders(table) if folder.partition is None or folder.partition in partitions]

@@ -23,13 +23,22 @@ from tallyhouse.sources.pages import documents, of_collections
 from tallyhouse.sources.warehouse import Layer
 from tallyhouse.streaming.loads import stage_later_arrivals
 from tallyhouse.streaming.runner import StreamJob
-from tallyhouse.tables import API_PAGES, FACTS, LEDGER_KEY, RUNNING_LEDGER, SOURCE_LEDGER, STG_COURIERS, STG_DELIVERIES
+from tallyhouse.tables import (
+    API_PAGES,
+    FACT_LEDGER,
+    FACTS,
+    LEDGER_KEY,
+    RUNNING_LEDGER,
+    SOURCE_LEDGER,
+    STG_COURIERS,
+    STG_DELIVERIES,
+)
 
 
 def fact_ledger_stream(orders: DataFrame, couriers: DataFrame, tariff: Tariff = STANDARD_TARIFF) -> StreamJob:
     """Keep a ``RUNNING_LEDGER`` in a layer of its own, from a stream of facts and dimensions that stand still."""
     add_facts = partial(_add_facts, orders=orders, couriers=couriers, tariff=tariff)
-    return StreamJob("ledger", FACTS, "fact_ledger", add_facts)
+    return StreamJob("ledger", FACTS, FACT_LEDGER, add_facts)
 
 
 def source_ledger_stream(tariff: Tariff = STANDARD_TARIFF) -> StreamJob:

@@ -14,6 +14,8 @@ from tallyhouse.functions.casts import MONEY, MONEY_TOTAL, RATING
 from tallyhouse.functions.times import CUTOFF_DAYS, PERIOD
 
 RAW, STAGING, DETAIL, MART = "raw", "stg", "dds", "cdm"
+# Some streams have a layer to themselves, so that they can run beside the batch jobs.
+FACT_LEDGER, PAGE_LEDGER, LATENESS, HEALTH = STREAM_LAYERS = "fact_ledger", "page_ledger", "lateness", "health"
 ID, INT, COUNT, TEXT, TIME = "bigint", "int", "bigint", "string", "timestamp_ntz"
 
 
@@ -237,24 +239,24 @@ DELIVERY_STAR = Table(
     partition=_BY_PERIOD,
 )
 
-# Tables of streams that have a layer to themselves, so that they can run beside the batch jobs
+# Stream layers
 
 _SEEN_DELIVERY = {"object_id": TEXT, "polled_at": TIME, "delivery_ts": TIME, "high_water_mark": TIME}
 
 SOURCE_LEDGER = Table(
     "source_ledger",
-    "source_ledger",
+    PAGE_LEDGER,
     {"courier_key": TEXT, **RUNNING_LEDGER.columns},
     key=("courier_key", *PERIOD),
     partition=_BY_PERIOD,
 )
-TIMELY_DELIVERIES = Table("timely_deliveries", "lateness", _SEEN_DELIVERY, ("object_id",), _BY_POLL_MONTH)
-LATE_DELIVERIES = Table("late_deliveries", "lateness", _SEEN_DELIVERY, ("object_id",), _BY_POLL_MONTH)
+TIMELY_DELIVERIES = Table("timely_deliveries", LATENESS, _SEEN_DELIVERY, ("object_id",), _BY_POLL_MONTH)
+LATE_DELIVERIES = Table("late_deliveries", LATENESS, _SEEN_DELIVERY, ("object_id",), _BY_POLL_MONTH)
 # The latest delivery that was first seen at each polling time.
-POLL_PEAKS = Table("poll_peaks", "lateness", {"polled_at": TIME, "delivery_ts": TIME}, key=("polled_at",))
+POLL_PEAKS = Table("poll_peaks", LATENESS, {"polled_at": TIME, "delivery_ts": TIME}, key=("polled_at",))
 SOURCE_HEALTH = Table(
     "source_health",
-    "health",
+    HEALTH,
     {
         "collection": TEXT,
         "hour_start": TIME,

@@ -53,9 +53,15 @@ class DuckWarehouse:
             dm_restaurants="SELECT id, object_id, name FROM restaurants",
         )
         if not self.rows("FROM dm_restaurants WHERE id = 1"):
-            self.set(appended="FROM appended LIMIT 0", logged="FROM logged WHERE workflow_key LIKE 'dm%'")
+            self.set(appended="FROM appended LIMIT 0")
         self.connection.execute("INSERT INTO fct_order_deliveries FROM appended")
-        self.connection.execute("INSERT INTO dds_cursors SELECT NULL, workflow_key, workflow_settings FROM logged")
+        self.connection.execute(
+            """INSERT INTO dds_cursors (workflow_key, workflow_settings)
+            SELECT workflow_key, workflow_settings FROM logged WHERE workflow_key LIKE 'dm%'
+            UNION ALL
+            SELECT 'fct_order_deliveries', json_object('update_ts', max(delivery_ts)::VARCHAR)
+            FROM fct_order_deliveries"""
+        )
 
     def reload_detail(self, couriers, orders, deliveries):
         """Replace the detail layer by one built from typed rows."""

@@ -44,6 +44,8 @@ def test_from_landed_pages_to_payments_and_a_report(spark, warehouse, command, t
     assert tuples(warehouse.read(LEDGER), "orders_total_sum", "courier_reward_sum") == [(2500, 885)]
     assert warehouse.read(DELIVERY_STAR).count() == 3
 
+    assert command("expired") == {"expired": []}
+    assert command("expired", "--keep", 1)["expired"]
     command("export", tmp_path / "export")
     command("query", "top_couriers", tmp_path / "export", "--out", tmp_path / "top")
     assert tuples(spark.read.parquet(str(tmp_path / "top")), "courier_name", "courier_reward_sum") == [("Anna", 535)]

@@ -11,6 +11,8 @@ from tallyhouse.plans import corrections
 from tallyhouse.plans.detail import FactOptions, load_detail, write_detail
 from tallyhouse.plans.drift import replay_quarantine, screen_deliveries
 from tallyhouse.plans.staging import load_staging
+from tallyhouse.queries.detail import quarantine_replay
+from tallyhouse.queries.staging import typed_deliveries
 from tallyhouse.queries.trial import resumed_warehouse
 from tallyhouse.tables import (
     ACCEPTED_DELIVERIES,
@@ -29,6 +31,7 @@ from tallyhouse.tables import (
     STG_DELIVERIES,
 )
 from tests.support.compare import tuples
+from tests.support.exports import write_export
 from tests.support.rows import RESTAURANTS, delivery, first_poll, frame, pages, scan
 
 
@@ -143,3 +146,25 @@ def test_replay_loads_what_the_rewrites_can_mend_exactly_once(warehouse, load):
     assert ("comma", "already_loaded") in tuples(replay_quarantine(*layers(warehouse)), "object_id", "outcome")
     assert tuples(warehouse.read(FACTS), "delivery_key", "order_id", "courier_id", "rating") == [("comma", 1, 1, 4)]
     assert tuples(warehouse.read(DM_ORDERS), "id", "sum") == [(1, Decimal("712.50"))]
+
+
+def test_deliveries_in_every_known_format_replay_to_their_original_values(spark, tmp_path):
+    # Each sound delivery is respelled on purpose, in one of the formats that the source has drifted to.
+    respellings = [
+        ({"sum": -12.5}, {"sum": "-12,5"}),
+        ({"sum": 5395}, {"sum": "5395 cr"}),
+        ({"tip_sum": 0.125}, {"tip_sum": {"unit": "coin", "amount": 0.125}}),
+        ({"tip_sum": None, "rate": None}, {"tip_sum": "", "rate": "?"}),
+        ({"rate": 4.449}, {"rate": [4.449]}),
+        ({"order_ts": None}, {"order_ts": None, "delivery_ts": "15.09.2024 at 12:00"}),
+    ]
+
+    def export(name, variants):
+        rows = [(n, f"o{n}", json.dumps(delivery(f"o{n}", **fields))) for n, fields in enumerate(variants)]
+        return write_export(tmp_path / name, {STG_DELIVERIES: [*rows, (8, "lost", None), (9, "cut", "{")]})
+
+    sound, drifted = map(export, ("sound", "drifted"), zip(*respellings, strict=True))
+    values = ("object_id", "order_ts", "delivery_ts", "order_sum", "tip_sum", "rating")
+    replayed = quarantine_replay(spark, drifted)
+    assert tuples(replayed.where("outcome = 'loaded'"), *values) == tuples(typed_deliveries(spark, sound), *values)
+    assert tuples(replayed.where("outcome = 'still_unsound'"), "object_id") == [("cut",), ("lost",)]

@@ -84,3 +84,13 @@ def test_a_compaction_that_loses_a_row_is_not_published(warehouse, layer, notes,
     with pytest.raises(compaction.CompactionError):
         compaction.compact(layer, NOTES)
     assert warehouse.read(NOTES).count() == 3
+
+
+def test_only_superseded_and_abandoned_folders_expire(layer, notes):
+    superseded = layer.folders(NOTES)[1]
+    (abandoned,) = layer.write(NOTES, notes((3, "never published")))
+    layer.merge(NOTES, notes((11, "changed")))
+    layer.publish()
+    layer.append(NOTES, notes((4, "about to be published")))
+    assert layer.expired_paths(kept_versions=2) == [abandoned.path]
+    assert layer.expired_paths(kept_versions=1) == [superseded.path, abandoned.path]
