@@ -147,7 +147,7 @@ def compact_fact_table(spark: SparkSession, data_dir: str) -> DataFrame:
     detail = trial_warehouse(spark, data_dir).open(DETAIL)
     batches = replace(FACTS, name="monthly_batches", partition=month_of("delivery_ts"))
     detail.append(batches, FACTS.read(spark, data_dir))
-    detail.create(FACTS, *(batch.path for batch in detail.folders(batches)))
+    detail.create(FACTS, *map(detail.location, detail.folders(batches)))
     detail.publish()
     compact(detail, FACTS)
     return facts_by_period(detail.read(FACTS))

@@ -1,8 +1,10 @@
 """The queries' results, stated as plain DuckDB SQL over the exported tables.
 
 These statements favour being obviously right over being fast, and share no code with the Spark jobs.
-They leave out what a job is free to choose, such as new surrogate ids. A file may select from any
-other by name; ``shared`` holds those that are no query of their own.
+A file may select from any other by name; ``shared`` holds those that are no query of their own.
+
+A file in ``steps`` stands for a job: it redefines the tables as the job would leave them, and selects
+``${then}``. So ``${staged.loaded.courier_ledger}`` is the ledger after a staging and a detail run.
 """
 
 from __future__ import annotations
@@ -13,9 +15,11 @@ from pathlib import Path
 
 
 def statement(name: str) -> str:
-    """Return the named file as one statement, with the files it selects from as common table expressions."""
-    steps = ",\n".join(f"{step} AS MATERIALIZED (\n{_texts()[step]})" for step in dict.fromkeys(_needed_for(name)))
-    return f"WITH {steps}\nSELECT * FROM {name}"
+    """Return the named file, or chain of files, as one statement that needs nothing but the tables."""
+    first, _, rest = name.partition(".")
+    parts = ",\n".join(f"{part} AS MATERIALIZED (\n{_texts()[part]})" for part in dict.fromkeys(_needed_for(first)))
+    text = f"WITH {parts}\nSELECT * FROM {first}"
+    return re.sub(r"\$\{([\w.]+)\}", lambda chain: statement(rest if chain[1] == "then" else chain[1]), text)
 
 
 def stated_queries() -> list[str]:
@@ -25,7 +29,7 @@ def stated_queries() -> list[str]:
 
 def _needed_for(name: str) -> list[str]:
     sources = [source for source in re.findall(r"\b(?:FROM|JOIN) (\w+)", _texts()[name]) if source in _texts()]
-    return [step for source in sources for step in _needed_for(source)] + [name]
+    return [part for source in sources for part in _needed_for(source)] + [name]
 
 
 @cache

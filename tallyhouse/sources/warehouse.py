@@ -31,7 +31,8 @@ log = logging.getLogger(__name__)
 class Folder(NamedTuple):
     """Parquet files of one table, and the layer version that added their rows.
 
-    An adopted folder has no ``partition``, as it may hold rows of any.
+    The path is relative to the layer, so that a warehouse can be moved or copied. An adopted folder has
+    an absolute path, and no ``partition``, as it may hold rows of any.
     """
 
     path: str
@@ -72,14 +73,19 @@ class Layer:
         """Read some folders of a table, whether or not it lists them."""
         if not folders:
             return table.empty(self.spark)
-        return self.spark.read.schema(table.schema).parquet(*(folder.path for folder in folders))
+        return self.spark.read.schema(table.schema).parquet(*map(self.location, folders))
+
+    def location(self, folder: Folder) -> str:
+        """Return the absolute path of a folder."""
+        return folder.path if folder.partition is None else f"{self.root}/{folder.path}"
 
     def write(self, table: Table, rows: DataFrame) -> list[Folder]:
         """Write rows to new folders, one per partition, which belong to no table until :meth:`relist`."""
         version = self.version + 1
         target = f"{self.root}/{table.name}/{version:010d}-{uuid.uuid4().hex[:12]}"
         table.conform(rows).selectExpr("*", f"{table.partition} AS part").write.partitionBy("part").parquet(target)
-        return [Folder(path, path.rpartition("=")[2], version) for path in self._files.matching(f"{target}/part=*")]
+        paths = self._files.matching(f"{target}/part=*")
+        return [Folder(path.removeprefix(f"{self.root}/"), path.rpartition("=")[2], version) for path in paths]
 
     def relist(self, table: Table, added: Iterable[Folder] = (), dropped: Iterable[Folder] = ()) -> None:
         """Change which folders make up the table."""
@@ -144,7 +150,7 @@ class Layer:
         """
         versions = range(self.version, 0, -1)[: max(kept_versions, 1)]
         listings = (Layer(self.spark, self.root, version)._tables for version in versions)
-        in_use = {folder.path for tables in listings for folders in tables.values() for folder in folders}
+        in_use = {self.location(folder) for tables in listings for folders in tables.values() for folder in folders}
         written = self._files.matching(f"{self.root}/*/{'[0-9]' * 10}-*/part=*")
         return [path for path in written if path not in in_use and int(path.split("/")[-2][:10]) <= self.version]
 

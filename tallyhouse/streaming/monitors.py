@@ -78,7 +78,7 @@ def _sort_deliveries(pages: DataFrame, layer: Layer) -> None:
         .groupBy("polled_at")
         .agg(F.max("delivery_ts").alias("delivery_ts"))
     )
-    marks = with_preceding(peaks, [], ["polled_at"], earlier_peak=peak(F.col("delivery_ts")))
+    marks = checkpoint(with_preceding(peaks, [], ["polled_at"], earlier_peak=peak(F.col("delivery_ts"))))
     mark = F.greatest("earlier_peak", moment(BEGINNING)).alias("high_water_mark")
     marked = new.join(marks.select("polled_at", mark), "polled_at")
     concurrently(

@@ -1,4 +1,4 @@
-"""A DuckDB copy of an export, which the SQL statements can query and take through whole runs."""
+"""Running the SQL statements on an export."""
 
 from pathlib import Path
 
@@ -8,74 +8,16 @@ from tallyhouse.queries.sql import statement
 from tests.support.exports import EXPORTED_TABLES
 
 
-class DuckWarehouse:
-    def __init__(self, data_dir):
-        self.connection = duckdb.connect()
-        for table in EXPORTED_TABLES:
-            self.read(table, data_dir)
-
-    def read(self, table, data_dir):
+def connect(data_dir):
+    """Return a DuckDB connection with a view of each exported table."""
+    connection = duckdb.connect()
+    for table in EXPORTED_TABLES:
         path = Path(table.path_in(data_dir))
-        self.set(**{table.name: f"FROM '{path / '*.parquet' if path.is_dir() else path}'"})
-
-    def query(self, sql):
-        return self.connection.sql(sql).to_arrow_table()
-
-    def rows(self, sql):
-        return self.connection.sql(sql).fetchall()
-
-    def result(self, name):
-        return self.query(statement(name))
-
-    def set(self, **tables):
-        """Define tables by SQL, one after the other."""
-        for name, sql in tables.items():
-            self.connection.execute(f"CREATE OR REPLACE TABLE {name} AS {sql}")
-
-    def load_staging(self, id_gap=10**12):
-        """Load the staging layer. The gap keeps new ids clear of any that the detail layer may know."""
-        self.set(counted=statement("counting_documents"), staged=statement("staging_after"))
-        self.set(staged=f"SELECT * REPLACE (id + if(action = 'inserted', {id_gap}, 0) AS id) FROM staged")
-        for collection in ("couriers", "restaurants", "deliveries"):
-            self.set(**{f"stg_{collection}": f"FROM staged WHERE collection = '{collection}'"})
-        entry = "SELECT 'api.deliveries', json_object('update_ts', max(update_ts)::VARCHAR) FROM counted"
-        self.connection.execute(f"INSERT INTO stg_cursors (workflow_key, workflow_settings) {entry}")
-
-    def load_detail(self):
-        """Load the detail layer, and leave the facts that were written in the table ``appended``."""
-        self.set(
-            logged=statement("cursor_advance"),
-            couriers=statement("load_dim_couriers"),
-            restaurants=statement("load_dim_restaurants"),
-            appended=statement("new_facts"),
-            dm_orders=statement("orders_after"),
-            dm_couriers="SELECT id, object_id, name FROM couriers",
-            dm_restaurants="SELECT id, object_id, name FROM restaurants",
-        )
-        if not self.rows("FROM dm_restaurants WHERE id = 1"):
-            self.set(appended="FROM appended LIMIT 0")
-        self.connection.execute("INSERT INTO fct_order_deliveries FROM appended")
-        self.connection.execute(
-            """INSERT INTO dds_cursors (workflow_key, workflow_settings)
-            SELECT workflow_key, workflow_settings FROM logged WHERE workflow_key LIKE 'dm%'
-            UNION ALL
-            SELECT 'fct_order_deliveries', json_object('update_ts', max(delivery_ts)::VARCHAR)
-            FROM fct_order_deliveries"""
-        )
+        connection.execute(f"CREATE VIEW {table.name} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
+    return connection
 
-    def reload_detail(self, couriers, orders, deliveries):
-        """Replace the detail layer by one built from typed rows."""
-        self.set(
-            dm_couriers=couriers,
-            dm_orders=f"""SELECT row_number() OVER () AS id, object_id AS order_key, order_ts, order_sum AS sum
-                FROM ({orders})""",
-            fct_order_deliveries=f"""SELECT o.id AS order_id, c.id AS courier_id, delivery_ts, tip_sum, rating
-                FROM ({deliveries}) LEFT JOIN dm_orders o USING (order_key)
-                LEFT JOIN dm_couriers c ON courier_key = c.object_id""",
-        )
 
-    def ledger_by_key(self):
-        return self.query(
-            f"""SELECT object_id AS courier_key, ledger.* EXCLUDE (courier_id)
-            FROM ({statement("courier_ledger")}) ledger JOIN dm_couriers ON courier_id = id"""
-        )
+def stated_result(name, data_dir):
+    """Return the result of the named statement as an Arrow table."""
+    with connect(data_dir) as connection:
+        return connection.sql(statement(name)).to_arrow_table()

@@ -13,15 +13,17 @@ from tallyhouse.models.deliveries import expect_tips, score_low_ratings
 from tallyhouse.models.forecast import forecast_orders
 from tallyhouse.models.ratings import adjusted_ratings
 from tallyhouse.queries import analytics
-from tallyhouse.queries.sql import statement
 from tallyhouse.queries.trial import exported
 from tallyhouse.tables import DM_ORDERS, FACTS
 from tests.support.compare import tuples
-from tests.support.duck import DuckWarehouse
+from tests.support.duck import stated_result
 from tests.support.rows import frame
 
 CUTOFF = analytics.HOLDOUT_START
-TIMED_FACTS = f"(FROM ({statement('dated_facts')}) WHERE delivery_ts IS NOT NULL)"
+
+
+def timed_facts(data_dir):
+    return stated_result("dated_facts", data_dir).to_pandas().dropna(subset="delivery_ts")
 
 
 def scores_by_key(scored):
@@ -29,22 +31,18 @@ def scores_by_key(scored):
 
 
 def test_reach_is_within_five_percent(spark, data_dir):
-    exact = DuckWarehouse(data_dir).rows(
-        f"""SELECT coalesce(settlement_period, 'all'), count(*), count(DISTINCT courier_id), count(DISTINCT address)
-        FROM {TIMED_FACTS} GROUP BY ROLLUP (settlement_period) ORDER BY 1"""
-    )
-    for estimated, true in zip(tuples(analytics.approx_period_reach(spark, data_dir)), exact, strict=True):
-        assert estimated[:2] == true[:2]
-        assert estimated[2:] == pytest.approx(true[2:], rel=0.05)
+    facts = timed_facts(data_dir)
+    periods = [*facts.groupby("settlement_period"), ("all", facts)]
+    for row, (period, group) in zip(tuples(analytics.approx_period_reach(spark, data_dir)), periods, strict=True):
+        assert row[:2] == (period, len(group))
+        assert row[2:] == pytest.approx((group.courier_id.nunique(), group.address.nunique()), rel=0.05)
 
 
 def test_quantiles_are_amounts_within_half_a_percent_of_their_rank(spark, data_dir):
-    exact = DuckWarehouse(data_dir).rows(
-        f"""SELECT settlement_year, settlement_month, count(*), list(order_sum ORDER BY order_sum)
-        FROM {TIMED_FACTS} WHERE order_sum IS NOT NULL GROUP BY ALL ORDER BY 1, 2"""
-    )
-    for row, (*labels, amounts) in zip(tuples(analytics.approx_order_quantiles(spark, data_dir)), exact, strict=True):
-        assert list(row[:3]) == labels
+    periods = timed_facts(data_dir).dropna(subset="order_sum").groupby(["settlement_year", "settlement_month"])
+    for row, (period, group) in zip(tuples(analytics.approx_order_quantiles(spark, data_dir)), periods, strict=True):
+        amounts = sorted(group.order_sum)
+        assert row[:3] == (*period, len(amounts))
         for fraction, estimate in zip((0.1, 0.5, 0.9, 0.99), row[3:], strict=True):
             places = range(bisect_left(amounts, estimate) + 1, bisect_right(amounts, estimate) + 1)
             assert min(abs(place - fraction * len(amounts)) for place in places) <= 0.005 * len(amounts) + 1

@@ -1,171 +1,13 @@
 """Every query that SQL can state must return exactly what DuckDB computes from the same tables."""
 
-import pyarrow as pa
 import pytest
 
 from tallyhouse.queries.catalog import QUERIES
-from tallyhouse.queries.sql import stated_queries, statement
-from tallyhouse.tables import API_PAGES
+from tallyhouse.queries.sql import stated_queries
 from tests.support.compare import assert_same_rows
-from tests.support.duck import DuckWarehouse
-
-
-@pytest.fixture
-def duck(data_dir):
-    return DuckWarehouse(data_dir)
-
-
-@pytest.fixture
-def run(spark, data_dir):
-    return lambda name: QUERIES[name](spark, data_dir)
+from tests.support.duck import stated_result
 
 
 @pytest.mark.parametrize("name", stated_queries())
-def test_query_equals_its_statement(run, duck, name):
-    assert_same_rows(run(name), duck.result(name))
-
-
-def test_ledger_from_staging_equals_a_full_reload(run, duck):
-    duck.set(sound=statement("sound_rows"))
-    duck.reload_detail(
-        couriers="SELECT id, object_id, name FROM sound WHERE collection = 'couriers'",
-        orders="FROM sound WHERE collection = 'deliveries' AND order_ts > '1980-01-01'",
-        deliveries="FROM sound WHERE collection = 'deliveries' AND delivery_ts > '1980-01-01'",
-    )
-    assert_same_rows(run("ledger_from_staging"), duck.result("courier_ledger"))
-
-
-def test_corrected_ledger_stream_equals_a_reload_of_the_latest_documents(run, duck):
-    duck.set(latest=statement("latest_documents"))
-    couriers = "SELECT arrival AS id, object_id, name FROM latest WHERE collection = 'couriers'"
-    deliveries = """SELECT * REPLACE (object_id AS order_key)
-        FROM latest WHERE collection = 'deliveries' AND bad_fields IS NULL"""
-    duck.reload_detail(couriers, deliveries, deliveries)
-    assert_same_rows(run("stream_corrected_ledger"), duck.ledger_by_key())
-
-
-def test_restatement_is_the_difference_between_two_ledgers(run, duck):
-    duck.set(
-        old=statement("courier_ledger"),
-        corrected=f"""SELECT f.id, courier_id, f.delivery_ts, has_order,
-                if(object_id IS NULL, f.order_sum, d.order_sum) AS sum,
-                if(object_id IS NULL, f.tip_sum, d.tip_sum) AS tip_sum,
-                if(object_id IS NULL, f.rating, d.rating) AS rating
-            FROM ({statement("dated_facts")}) f
-            LEFT JOIN ({statement("typed_deliveries")}) d ON delivery_key = object_id""",
-        dm_orders="SELECT id, NULL AS order_key, NULL AS order_ts, sum FROM corrected WHERE has_order",
-        fct_order_deliveries="SELECT id AS order_id, courier_id, delivery_ts, tip_sum, rating FROM corrected",
-        new=statement("courier_ledger"),
-    )
-    expected = duck.query(
-        """SELECT courier_id, settlement_year, settlement_month,
-            old.courier_reward_sum AS old_reward_sum, new.courier_reward_sum AS new_reward_sum,
-            (new_reward_sum - old_reward_sum)::DECIMAL(24,2) AS adjustment
-        FROM old JOIN new USING (courier_id, settlement_year, settlement_month)
-        WHERE old_reward_sum IS DISTINCT FROM new_reward_sum"""
-    )
-    assert_same_rows(run("ledger_restatement"), expected)
-
-
-def test_refresh_equals_the_three_jobs_in_turn(run, duck):
-    duck.load_staging()
-    duck.load_detail()
-    assert_same_rows(run("warehouse_refresh"), duck.ledger_by_key())
-
-
-def test_bootstrap_equals_a_refresh_of_empty_tables(run, data_dir, empty_dir):
-    duck = DuckWarehouse(empty_dir)
-    duck.read(API_PAGES, data_dir)
-    duck.load_staging(id_gap=0)
-    duck.load_detail()
-    assert_same_rows(run("warehouse_bootstrap"), duck.ledger_by_key())
-
-
-def test_successive_runs_resume_from_stored_state(run, duck):
-    duck.set(scans="SELECT *, min(polled_at) OVER (PARTITION BY collection, poll_id) AS began FROM api_pages")
-    run_of_scan = "CASE WHEN began < '2024-09-10' THEN 1 WHEN began < '2024-09-20' THEN 2 ELSE 3 END"
-    written = []
-    for number in (1, 2, 3):
-        duck.set(api_pages=f"FROM scans WHERE {run_of_scan} = {number}")
-        duck.load_staging()
-        duck.load_detail()
-        written.append(
-            duck.query(
-                f"""SELECT delivery_key, {number} AS run, delivery_ts, tip_sum, rating,
-                    object_id AS courier_key, sum AS order_sum
-                FROM appended LEFT JOIN dm_couriers c ON courier_id = c.id LEFT JOIN dm_orders o ON order_id = o.id"""
-            )
-        )
-    assert_same_rows(run("warehouse_successive_runs"), pa.concat_tables(written))
-
-
-def test_restart_equals_one_unbroken_run(run, duck):
-    summaries = {
-        "stg_couriers": ("object_id", "NULL", "NULL"),
-        "stg_restaurants": ("object_id", "NULL", "NULL"),
-        "stg_deliveries": ("object_id", "NULL", "staging"),
-        "dm_couriers": ("object_id", "NULL", "NULL"),
-        "dm_restaurants": ("object_id", "NULL", "NULL"),
-        "dm_orders": ("order_key", "sum(sum)", "orders"),
-        "fct_order_deliveries": ("delivery_key", "sum(tip_sum)", "facts"),
-    }
-    sizes = {table: duck.rows(f"SELECT count(*) FROM {table}")[0][0] for table in summaries}
-    duck.load_staging()
-    duck.load_detail()
-    duck.set(cursors=statement("load_cursors"))
-    expected = " UNION ALL ".join(
-        f"""SELECT '{table}' AS table_name, count(*) AS row_count, count(DISTINCT {key}) AS key_count,
-            count(*) - {sizes[table]} AS added_rows, {amount}::DECIMAL(24,2) AS amount_total,
-            (SELECT {cursor} FROM cursors)::TIMESTAMP AS cursor_ts
-        FROM {table}"""
-        for table, (key, amount, cursor) in summaries.items()
-    )
-    assert_same_rows(run("warehouse_restart"), duck.query(expected))
-
-
-def test_overlapping_jobs_move_data_one_layer_per_tick(run, duck):
-    ledgers = [duck.ledger_by_key()]
-    duck.load_detail()
-    ledgers.append(duck.ledger_by_key())
-    duck.load_staging()
-    duck.load_detail()
-    ledgers.append(duck.ledger_by_key())
-    result = run("overlapping_scheduled_runs")
-    for tick, expected in enumerate(ledgers, 1):
-        assert_same_rows(result.where(result.tick == tick).drop("tick"), expected)
-
-
-def test_refresh_stream_equals_a_refresh_per_trigger(run, duck):
-    duck.set(all_pages="FROM api_pages", api_pages="FROM all_pages WHERE polled_at < '2024-09-16'")
-    duck.set(finished=f"FROM ({statement('scan_stops')}) WHERE outcome = 'complete'")
-    duck.load_staging()
-    duck.load_detail()
-    duck.set(api_pages="FROM all_pages ANTI JOIN finished USING (collection, poll_id)")
-    duck.load_staging()
-    duck.load_detail()
-    assert_same_rows(run("stream_warehouse_refresh"), duck.ledger_by_key())
-
-
-def test_second_payment_run_books_the_difference_between_two_ledgers(run, duck):
-    owed = f"FROM ({statement('courier_ledger')}) WHERE valid AND (settlement_year, settlement_month) <= "
-    duck.set(
-        first=owed + "(2024, 5)",
-        late=f"SELECT -row_number() OVER () AS id, * FROM ({statement('load_late_facts')})",
-        dm_orders="FROM dm_orders UNION ALL BY NAME SELECT id, order_sum AS sum FROM late",
-        fct_order_deliveries="""FROM fct_order_deliveries
-            UNION ALL BY NAME SELECT id AS order_id, courier_id, delivery_ts, tip_sum, rating FROM late""",
-        second=owed + "(2024, 6)",
-    )
-    expected = duck.query(
-        """SELECT run AS payment_run, courier_id, settlement_year, settlement_month,
-            if(paid = 0, 'settlement', 'adjustment') AS kind, (reward - paid)::DECIMAL(24,2) AS amount,
-            make_timestamp(2024, 5 + run, 11, 0, 0, 0) AS booked_at, run AS refresh_no
-        FROM (
-            SELECT 1 AS run, *, courier_reward_sum AS reward, 0 AS paid FROM first
-            UNION ALL
-            SELECT 2, second.*, second.courier_reward_sum, coalesce(first.courier_reward_sum, 0)
-            FROM second LEFT JOIN first USING (courier_id, settlement_year, settlement_month)
-        )
-        WHERE amount <> 0"""
-    )
-    assert_same_rows(run("payment_runs"), expected)
+def test_query_equals_its_statement(spark, data_dir, name):
+    assert_same_rows(QUERIES[name](spark, data_dir), stated_result(name, data_dir))

@@ -30,7 +30,7 @@ from tallyhouse.tables import (
     TIMELY_DELIVERIES,
 )
 from tests.support.compare import assert_same_rows, tuples
-from tests.support.duck import DuckWarehouse
+from tests.support.duck import stated_result
 from tests.support.rows import COURIERS, delivery, pages, scan
 
 
@@ -60,7 +60,7 @@ def jumbled_pages(spark, unruly_dir):
 
 def test_health_counts_each_page_once_through_crashes_and_repeats(warehouse, unruly_dir, jumbled_pages):
     replay_with_crashes(health_stream(), warehouse, jumbled_pages)
-    assert_same_rows(warehouse.read(SOURCE_HEALTH), DuckWarehouse(unruly_dir).result("stream_source_health"))
+    assert_same_rows(warehouse.read(SOURCE_HEALTH), stated_result("stream_source_health", unruly_dir))
 
 
 def test_the_ledger_counts_each_batch_once_through_crashes(spark, warehouse, unruly_dir):
@@ -68,7 +68,7 @@ def test_the_ledger_counts_each_batch_once_through_crashes(spark, warehouse, unr
     job = fact_ledger_stream(orders, couriers)
     replay_with_crashes(job, warehouse, in_parts(facts, F.hash("id")))
     ledger = warehouse.open(job.layer).read(RUNNING_LEDGER).select(*LEDGER_COLUMNS, "valid")
-    assert_same_rows(ledger, DuckWarehouse(unruly_dir).result("courier_ledger"))
+    assert_same_rows(ledger, stated_result("courier_ledger", unruly_dir))
 
 
 def test_staging_ends_up_the_same_whatever_the_order_of_pages(warehouse, unruly_dir, jumbled_pages):
@@ -77,7 +77,7 @@ def test_staging_ends_up_the_same_whatever_the_order_of_pages(warehouse, unruly_
         warehouse.read(table).selectExpr(f"'{name}' AS collection", "object_id", "object_value", "update_ts", *ARRIVAL)
         for name, table in STAGING_TABLES.items()
     )
-    assert_same_rows(staged, DuckWarehouse(unruly_dir).result("stream_staging_upsert"))
+    assert_same_rows(staged, stated_result("stream_staging_upsert", unruly_dir))
     quarantined = tuples(warehouse.read(DOCUMENT_QUARANTINE))
     assert len(quarantined) == len(set(quarantined)) > 0
 
@@ -121,4 +121,4 @@ def test_a_stream_on_a_timer_takes_a_few_files_per_batch(warehouse, unruly_dir):
     finally:
         query.stop()
     assert warehouse.open(SOURCE_HEALTH.layer).version == 2
-    assert_same_rows(warehouse.read(SOURCE_HEALTH), DuckWarehouse(unruly_dir).result("stream_source_health"))
+    assert_same_rows(warehouse.read(SOURCE_HEALTH), stated_result("stream_source_health", unruly_dir))

@@ -1,5 +1,7 @@
 """Publishing, merging and compacting stored tables."""
 
+import shutil
+
 import pytest
 
 from tallyhouse.plans import compaction
@@ -49,6 +51,12 @@ def test_readers_see_changes_only_once_published_and_keep_their_version(warehous
     assert tuples(warehouse.read(NOTES)) == [(2, "new")]
 
 
+def test_a_copied_warehouse_reads_its_own_files(spark, warehouse, layer, tmp_path):
+    copy = Warehouse(spark, shutil.copytree(warehouse.root, str(tmp_path / "a copy")))
+    assert tuples(copy.read(NOTES)) == tuples(layer.read(NOTES))
+    assert not set(copy.read(NOTES).inputFiles()) & set(layer.read(NOTES).inputFiles())
+
+
 def test_the_second_of_two_writers_is_refused(warehouse, layer, notes):
     rival = warehouse.open(NOTES.layer)
     layer.append(NOTES, notes((2, "first")))
@@ -92,5 +100,5 @@ def test_only_superseded_and_abandoned_folders_expire(layer, notes):
     layer.merge(NOTES, notes((11, "changed")))
     layer.publish()
     layer.append(NOTES, notes((4, "about to be published")))
-    assert layer.expired_paths(kept_versions=2) == [abandoned.path]
-    assert layer.expired_paths(kept_versions=1) == [superseded.path, abandoned.path]
+    assert layer.expired_paths(kept_versions=2) == [layer.location(abandoned)]
+    assert layer.expired_paths(kept_versions=1) == [layer.location(superseded), layer.location(abandoned)]
