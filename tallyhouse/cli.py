@@ -14,7 +14,19 @@ from collections.abc import Callable, Sequence
 from datetime import datetime
 
 from tallyhouse.functions.tariff import Tariff
-from tallyhouse.plans import compaction, corrections, detail, drift, fetch, history, mart, payments, refresh, staging
+from tallyhouse.plans import (
+    compaction,
+    corrections,
+    detail,
+    drift,
+    fetch,
+    history,
+    mart,
+    payments,
+    refresh,
+    retention,
+    staging,
+)
 from tallyhouse.queries.catalog import QUERIES
 from tallyhouse.runtime import build_session
 from tallyhouse.sources.service import Service
@@ -42,7 +54,7 @@ Report = dict[str, object]
 Command = Callable[[Warehouse, Namespace], Report]
 
 STREAMS: dict[str, Callable[[Warehouse, Namespace], StreamJob]] = {
-    "refresh": lambda _, args: loads.refresh_stream(_tariff(args), args.hold_back),
+    "refresh": lambda _, args: loads.refresh_stream(_ledger_options(args)),
     "staging": lambda house, _: loads.staging_stream(house),
     "facts": lambda *_: loads.fact_stream(),
     "ledger": lambda house, args: ledgers.fact_ledger_stream(*map(house.read, (DM_ORDERS, DM_COURIERS)), _tariff(args)),
@@ -54,6 +66,7 @@ ARGUMENTS: dict[str, dict] = {
     "url": {"help": "base URL of the paged service"},
     "landed": {"help": "folder of Parquet files that have landed"},
     "tables": {"help": "folder with one <table>.parquet per table"},
+    "before": {"type": datetime.fromisoformat, "help": "first order time to keep"},
     "job": {"choices": STREAMS},
     "query": {"choices": QUERIES, "metavar": "query", "help": "name of a function in tallyhouse.queries"},
     "--adopt": {"metavar": "FOLDER", "help": "start from the tables exported there, without copying them"},
@@ -62,11 +75,13 @@ ARGUMENTS: dict[str, dict] = {
     "--at": {"type": datetime.fromisoformat, "help": "the time of the run; by default, now"},
     "--minimum": {"action": "store_true", "help": "guarantee each tier's minimum pay over the period"},
     "--hold-back": {"action": "store_true", "help": "publish the valid ledger rows even if others are not"},
+    "--incremental": {"action": "store_true", "help": "settle only the courier periods that have changed"},
     "--side-by-side": {"action": "store_true", "help": "run the layer jobs at once, each on published state"},
     "--once": {"action": "store_true", "help": f"work off what has landed, instead of every {REFRESH_INTERVAL}"},
     "--keep": {"type": int, "default": 100, "help": "how many versions of each layer must stay readable"},
     "--out": {"metavar": "FOLDER", "help": "write the result to this new folder instead of showing its first rows"},
 }
+LEDGER_FLAGS = ("--minimum", "--hold-back", "--incremental")
 COMMANDS: dict[str, tuple[Command, tuple[str, ...]]] = {}
 
 
@@ -144,26 +159,20 @@ def _load(house: Warehouse, _: Namespace) -> Report:
     return _loaded(detail.load_detail(house.open(STAGING), house.open(DETAIL)))
 
 
-@_command("settle", "--minimum", "--hold-back")
+@_command("settle", *LEDGER_FLAGS)
 def _settle(house: Warehouse, args: Namespace) -> Report:
     """Rebuild the ledger, and publish it if it is valid."""
-    return _settled(mart.rebuild_ledger(house.open(DETAIL), house.open(MART), _tariff(args), args.hold_back))
+    return _settled(mart.refresh_ledger(house.open(DETAIL), house.open(MART), _ledger_options(args)))
 
 
-@_command("refresh", "--minimum", "--hold-back", "--side-by-side")
+@_command("refresh", *LEDGER_FLAGS, "--side-by-side")
 def _refresh(house: Warehouse, args: Namespace) -> Report:
     """Stage, load and settle."""
     flow = refresh.refresh_side_by_side if args.side_by_side else refresh.refresh
-    outcome = flow(house, tariff=_tariff(args), hold_back=args.hold_back)
+    outcome = flow(house, options=_ledger_options(args))
     return _staged(outcome.staging) | _loaded(outcome.detail) | _settled(outcome.ledger)
 
 
-@_command("catch-up", "--minimum")
-def _catch_up(house: Warehouse, args: Namespace) -> Report:
-    """Reprice only the courier periods of the running ledger that new facts touch."""
-    return {"repriced": mart.catch_up_ledger(house.open(DETAIL), house.open(MART), _tariff(args)).count()}
-
-
 @_command("pay", "--at")
 def _pay(house: Warehouse, args: Namespace) -> Report:
     """Book what is due for the periods that have ended."""
@@ -190,6 +199,12 @@ def _replay_quarantine(house: Warehouse, _: Namespace) -> Report:
     return dict(drift.replay_quarantine(house.open(STAGING), house.open(DETAIL)).groupBy("outcome").count().collect())
 
 
+@_command("trim-staging", "before")
+def _trim_staging(house: Warehouse, args: Namespace) -> Report:
+    """Move the older deliveries that are loaded and unchanged from staging to an archive table."""
+    return {"archived": retention.archive_deliveries(house.open(STAGING), house.open(DETAIL), args.before).count()}
+
+
 @_command("compact")
 def _compact(house: Warehouse, _: Namespace) -> Report:
     """Fold the small appends of every table together."""
@@ -210,7 +225,7 @@ def _star(house: Warehouse, _: Namespace) -> Report:
     return {}
 
 
-@_command("stream", "job", "landed", "--once", "--minimum", "--hold-back")
+@_command("stream", "job", "landed", "--once", *LEDGER_FLAGS)
 def _stream(house: Warehouse, args: Namespace) -> Report:
     """Follow a folder with one of the stream jobs."""
     query = STREAMS[args.job](house, args).start(house, args.landed, every=None if args.once else REFRESH_INTERVAL)
@@ -244,6 +259,10 @@ def _tariff(args: Namespace) -> Tariff:
     return Tariff(period_minimum=args.minimum)
 
 
+def _ledger_options(args: Namespace) -> mart.LedgerOptions:
+    return mart.LedgerOptions(_tariff(args), args.hold_back, args.incremental)
+
+
 def _staged(outcome: staging.StagingRun) -> Report:
     return {"deliveries_cursor": outcome.next_cursor}
 

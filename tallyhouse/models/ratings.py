@@ -16,7 +16,7 @@ from tallyhouse.runtime import concurrently, written
 
 
 def adjusted_ratings(
-    facts: DataFrame, penalty: float = 10.0, tolerance: float = 1e-6, max_passes: int = 500
+    facts: DataFrame, penalty: float = 10.0, tolerance: float = 1e-9, max_passes: int = 500
 ) -> DataFrame:
     """Return each courier's ``ratings``, ``raw_mean`` and ``adjusted_rating``.
 

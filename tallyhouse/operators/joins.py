@@ -28,12 +28,23 @@ def unseen(batch: DataFrame, table: DataFrame, *key: str) -> DataFrame:
     return batch.join(held, F.expr(" AND ".join(f"{name} <=> held_{name}" for name in key)), "left_anti")
 
 
+def touched(table: DataFrame, batch: DataFrame, *key: str) -> DataFrame:
+    """Return exactly the rows of ``table`` whose ``key`` the batch has."""
+    return narrowed(table, batch, *key).join(batch, list(key), "left_semi")
+
+
 def untouched(table: DataFrame, batch: DataFrame, *key: str) -> DataFrame:
     """Return the rows of ``table`` whose ``key`` the batch lacks, shuffling only the doubtful ones."""
     cleared = narrowed(table, batch, *key).join(batch, list(key), "left_anti")
     return _filtered(table, batch, key, "left_anti").unionByName(cleared)
 
 
+def with_repeated_key(rows: DataFrame, *key: str) -> DataFrame:
+    """Keep every row that shares its ``key`` with another, and hardly any other. Only hashes are shuffled."""
+    hashed = rows.withColumn("key_hash", F.xxhash64(*key))
+    return narrowed(hashed, hashed.groupBy("key_hash").count().where("count > 1"), "key_hash").drop("key_hash")
+
+
 def per_key(rows: DataFrame, key: Sequence[str], *aggregates: Column) -> DataFrame:
     """Aggregate by ``key``, for a join back to rows among which one key may be hot.
 

@@ -91,6 +91,17 @@ def with_preceding(rows: DataFrame, group: Sequence[str], order: Sequence[str],
     )
 
 
+def versions_of(rows: DataFrame, group: Sequence[str], order: Sequence[str], values: Sequence[str]) -> DataFrame:
+    """Keep the first row of each group, and every row whose ``values`` differ from those of the row before.
+
+    Adds ``version_no``, from 1, and the ``previous`` values as a struct. Two nulls are equal.
+    """
+    compared = with_preceding(rows, group, order, previous=last_row(*values))
+    starts = compared.where(~F.col("previous").eqNullSafe(F.struct(*values)))
+    counted = with_preceding(starts, group, order, version_no=total(F.lit(1)))
+    return counted.withColumn("version_no", (F.zeroifnull("version_no") + 1).cast("int"))
+
+
 def _carried_into_slices(
     sliced: DataFrame, group_key: Column, order: Sequence[str], folds: dict[str, Fold]
 ) -> DataFrame:

@@ -15,7 +15,7 @@ from tallyhouse.operators.cursors import Cursors
 from tallyhouse.operators.joins import narrowed, union_all
 from tallyhouse.operators.ordered import numbered
 from tallyhouse.operators.payloads import SOUND, parse_members, sound_deliveries
-from tallyhouse.plans.detail import STANDARD_OPTIONS, FactOptions, admit, last_id, linked_facts, new_members
+from tallyhouse.plans.detail import CHECKED_LINKS, FactOptions, admit, last_id, linked_facts, new_members
 from tallyhouse.runtime import checkpoint, concurrently, for_each
 from tallyhouse.sources.warehouse import Layer
 from tallyhouse.tables import (
@@ -34,7 +34,7 @@ class KeyViolationError(Exception):
     """New rows would break a unique or foreign key, so nothing was published."""
 
 
-def correct_detail(staging: Layer, detail: Layer, options: FactOptions = STANDARD_OPTIONS) -> dict[str, DataFrame]:
+def correct_detail(staging: Layer, detail: Layer, options: FactOptions = CHECKED_LINKS) -> dict[str, DataFrame]:
     """Run all four corrections, members first so that facts can link to them, and return what each changed."""
     return {
         "skipped_members": load_skipped_members(staging, detail),
@@ -44,7 +44,7 @@ def correct_detail(staging: Layer, detail: Layer, options: FactOptions = STANDAR
     }
 
 
-def load_late_deliveries(staging: Layer, detail: Layer, options: FactOptions = STANDARD_OPTIONS) -> DataFrame:
+def load_late_deliveries(staging: Layer, detail: Layer, options: FactOptions = CHECKED_LINKS) -> DataFrame:
     """Load the staged deliveries that the fact cursor has passed, and return their new facts."""
     behind_cursor = ~Cursors.read(detail.read(DDS_CURSORS)).passed(FACTS.name)
     late = checkpoint(sound_deliveries(staging.read(STG_DELIVERIES)).where(behind_cursor))
@@ -64,7 +64,7 @@ def load_skipped_members(staging: Layer, detail: Layer) -> DataFrame:
     return _change_members(detail, load)
 
 
-def append_deliveries(deliveries: DataFrame, detail: Layer, options: FactOptions = STANDARD_OPTIONS) -> DataFrame:
+def append_deliveries(deliveries: DataFrame, detail: Layer, options: FactOptions = CHECKED_LINKS) -> DataFrame:
     """Write a fact for each checkpointed, typed delivery that has none, after adding its order if that is missing.
 
     Rows are chosen by unseen key alone, whatever their times. Returns the new facts with

@@ -53,7 +53,7 @@ class FactOptions:
     enforced: tuple[Table, ...] = tuple(FOREIGN_KEYS)
 
 
-STANDARD_OPTIONS = FactOptions()
+CHECKED_LINKS = FactOptions()
 
 
 @dataclass(frozen=True)
@@ -88,7 +88,7 @@ class DetailRun:
 
 
 def load_detail(
-    staging: Layer, detail: Layer, tables: Collection[Table] = DETAIL_TABLES, options: FactOptions = STANDARD_OPTIONS
+    staging: Layer, detail: Layer, tables: Collection[Table] = DETAIL_TABLES, options: FactOptions = CHECKED_LINKS
 ) -> DetailRun:
     """Load the given detail tables from one version of staging, and publish rows and cursors at once.
 
@@ -99,7 +99,7 @@ def load_detail(
 
 
 def write_detail(
-    staging: Layer, detail: Layer, tables: Collection[Table] = DETAIL_TABLES, options: FactOptions = STANDARD_OPTIONS
+    staging: Layer, detail: Layer, tables: Collection[Table] = DETAIL_TABLES, options: FactOptions = CHECKED_LINKS
 ) -> DetailRun:
     """Write the rows of :func:`load_detail`, and leave cursors and publishing to the returned run."""
     spark = detail.spark

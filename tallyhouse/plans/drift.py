@@ -11,7 +11,7 @@ from tallyhouse.functions.rewrites import KNOWN_REWRITES, Rewrite
 from tallyhouse.operators.joins import narrowed
 from tallyhouse.operators.payloads import DELIVERY_FIELDS, SOUND, with_delivery_columns, with_fields
 from tallyhouse.plans.corrections import append_deliveries
-from tallyhouse.plans.detail import STANDARD_OPTIONS, FactOptions, quarantine, screened
+from tallyhouse.plans.detail import CHECKED_LINKS, FactOptions, quarantine, screened
 from tallyhouse.runtime import checkpoint, concurrently
 from tallyhouse.sources.warehouse import Layer
 from tallyhouse.tables import ACCEPTED_DELIVERIES, PAYLOAD_QUARANTINE, STG_DELIVERIES
@@ -49,7 +49,7 @@ def replay_quarantine(
     staging: Layer,
     detail: Layer,
     rewrites: Mapping[str, Sequence[Rewrite]] = KNOWN_REWRITES,
-    options: FactOptions = STANDARD_OPTIONS,
+    options: FactOptions = CHECKED_LINKS,
 ) -> DataFrame:
     """Load the quarantined deliveries that ``rewrites`` make readable, and say what became of each.
 

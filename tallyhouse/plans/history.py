@@ -5,10 +5,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import moment
+from tallyhouse.operators.ordered import versions_of
 from tallyhouse.operators.payloads import parse_members
 from tallyhouse.operators.upsert import last_arrivals
 from tallyhouse.sources.pages import KEYED, confirmed_documents, documents, of_collections
@@ -41,24 +42,13 @@ def source_as_of(history: DataFrame, moments: Sequence[datetime]) -> DataFrame:
 
 
 def name_versions(pages: DataFrame) -> DataFrame:
-    """Return each courier's names with the times they were valid; a name that returns is a new version.
-
-    The windows see one row per courier and polling time, however often the courier was listed.
-    """
+    """Return each courier's names with the times they were valid; a name that returns is a new version."""
     couriers = parse_members(confirmed_documents(of_collections(pages, "couriers")).where(KEYED), "document")
     listings = couriers.groupBy("object_id", "polled_at").agg(F.expr(f"max_by(name, {ARRIVAL_ORDER}) AS name"))
-    over_time = Window.partitionBy("object_id").orderBy("polled_at")
-    renamed = (F.row_number().over(over_time) == 1) | ~F.col("name").eqNullSafe(F.lag("name").over(over_time))
-    return (
-        listings.withColumn("renamed", renamed)
-        .where("renamed")
-        .select(
-            "object_id",
-            F.row_number().over(over_time).alias("version_no"),
-            "name",
-            F.col("polled_at").alias("valid_from"),
-            F.lead("polled_at").over(over_time).alias("valid_to"),
-        )
+    versions = versions_of(listings, ["object_id"], ["polled_at"], ["name"])
+    successors = versions.selectExpr("object_id", "version_no - 1 AS version_no", "polled_at AS valid_to")
+    return versions.join(successors, ["object_id", "version_no"], "left").selectExpr(
+        "object_id", "version_no", "name", "polled_at AS valid_from", "valid_to"
     )
 
 

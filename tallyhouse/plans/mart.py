@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.tariff import STANDARD_TARIFF, Tariff
 from tallyhouse.functions.times import PERIOD, moment, period_columns
-from tallyhouse.operators.joins import narrowed
-from tallyhouse.operators.ledger import ledger_violations, payable, settle
+from tallyhouse.operators.joins import narrowed, touched
+from tallyhouse.operators.ledger import ledger_violations, payable, price, settle
 from tallyhouse.operators.star import orders_for, with_dimensions
 from tallyhouse.runtime import checkpoint, concurrently
 from tallyhouse.sources.warehouse import Layer
@@ -32,21 +32,40 @@ from tallyhouse.tables import (
 log = logging.getLogger(__name__)
 
 
+@dataclass(frozen=True)
+class LedgerOptions:
+    """How the ledger is refreshed.
+
+    With ``hold_back``, invalid rows are set aside instead of refusing the whole ledger. An ``incremental``
+    refresh gives the same ledger as a full one, but reads only the facts of the courier periods that have
+    changed since the last.
+    """
+
+    tariff: Tariff = STANDARD_TARIFF
+    hold_back: bool = False
+    incremental: bool = False
+
+
+FULL_REBUILD = LedgerOptions()
+
+
 @dataclass(frozen=True)
 class LedgerRefresh:
-    """The outcome of a rebuild. ``candidate`` has all computed rows, with ``valid``, published or not."""
+    """The outcome of a refresh. ``candidate`` has all computed rows, with ``valid``, published or not."""
 
     refresh_no: int
     candidate: DataFrame
     published: bool
 
 
-def rebuild_ledger(
-    detail: Layer, mart: Layer, tariff: Tariff = STANDARD_TARIFF, hold_back: bool = False
-) -> LedgerRefresh:
-    """Settle all facts of the detail layer and hand the result to :func:`publish_ledger`."""
-    ledger = settle(detail.read(FACTS), detail.read(DM_ORDERS), detail.read(DM_COURIERS), tariff)
-    return publish_ledger(ledger, mart, hold_back)
+def refresh_ledger(detail: Layer, mart: Layer, options: LedgerOptions = FULL_REBUILD) -> LedgerRefresh:
+    """Settle the facts of the detail layer and hand the result to :func:`publish_ledger`."""
+    if options.incremental:
+        catch_up_ledger(detail, mart, options.tariff)
+        ledger = price(mart.read(RUNNING_LEDGER), options.tariff)
+    else:
+        ledger = settle(detail.read(FACTS), detail.read(DM_ORDERS), detail.read(DM_COURIERS), options.tariff)
+    return publish_ledger(ledger, mart, options.hold_back)
 
 
 def publish_ledger(ledger: DataFrame, mart: Layer, hold_back: bool = False) -> LedgerRefresh:
@@ -84,29 +103,33 @@ def update_ledger(new_facts: DataFrame, detail: Layer, mart: Layer, tariff: Tari
     its facts, so passing the same facts twice changes nothing.
     """
     new_facts = payable(new_facts, tariff)
-    touched, earliest = concurrently(
+    periods, earliest = concurrently(
         mart.spark,
         lambda: checkpoint(new_facts.select(*LEDGER_KEY).distinct()),
         lambda: new_facts.agg(F.min("delivery_ts")).first()[0],
     )
     # No period is longer than 31 days. As a literal, this bound lets the scan skip older files.
     recent = detail.read(FACTS).where(F.col("delivery_ts") >= moment(earliest) - F.expr("INTERVAL 31 DAYS"))
-    facts = narrowed(payable(recent, tariff), touched, *LEDGER_KEY)
+    facts = narrowed(payable(recent, tariff), periods, *LEDGER_KEY)
     ledger = settle(facts, orders_for(facts, detail.read(DM_ORDERS)), detail.read(DM_COURIERS), tariff)
-    repriced = checkpoint(RUNNING_LEDGER.conform(ledger.join(touched, list(LEDGER_KEY))))
+    repriced = checkpoint(RUNNING_LEDGER.conform(ledger.join(periods, list(LEDGER_KEY))))
     mart.merge(RUNNING_LEDGER, repriced)
     mart.publish()
     return repriced
 
 
 def catch_up_ledger(detail: Layer, mart: Layer, tariff: Tariff = STANDARD_TARIFF) -> DataFrame:
-    """Run :func:`update_ledger` on the facts that were written or repaired since the last such run.
-
-    A courier's new name reaches a row when that row is next repriced.
-    """
-    new_facts = detail.read(FACTS, since=mart.marks.get(RUNNING_LEDGER.name, 0))
-    mart.marks[RUNNING_LEDGER.name] = detail.version
-    return update_ledger(new_facts, detail, mart, tariff)
+    """Run :func:`update_ledger` on the facts that were written, or whose courier was, since the last such run."""
+    since = mart.marks.get(RUNNING_LEDGER.name, 0)
+    if mart.marks.get("cutoff_days") != tariff.cutoff_days:
+        # Totals that were cut into other periods are of no use.
+        mart.relist(RUNNING_LEDGER, dropped=mart.folders(RUNNING_LEDGER))
+        changed = detail.read(FACTS)
+    else:
+        couriers = detail.read(DM_COURIERS, since).selectExpr("id AS courier_id")
+        changed = detail.read(FACTS, since).unionByName(touched(detail.read(FACTS), couriers, "courier_id"))
+    mart.marks.update({RUNNING_LEDGER.name: detail.version, "cutoff_days": tariff.cutoff_days})
+    return update_ledger(changed, detail, mart, tariff)
 
 
 def export_star(detail: Layer, mart: Layer) -> None:

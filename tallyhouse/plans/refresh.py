@@ -6,9 +6,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from tallyhouse.functions.tariff import STANDARD_TARIFF, Tariff
 from tallyhouse.plans.detail import DetailRun, load_detail
-from tallyhouse.plans.mart import LedgerRefresh, rebuild_ledger
+from tallyhouse.plans.mart import FULL_REBUILD, LedgerOptions, LedgerRefresh, refresh_ledger
 from tallyhouse.plans.staging import StagingRun, load_staging, stage_new_history
 from tallyhouse.runtime import concurrently
 from tallyhouse.sources.warehouse import Layer, Warehouse
@@ -24,9 +23,7 @@ class Refresh:
     ledger: LedgerRefresh
 
 
-def refresh(
-    warehouse: Warehouse, pages: DataFrame | None = None, tariff: Tariff = STANDARD_TARIFF, hold_back: bool = False
-) -> Refresh:
+def refresh(warehouse: Warehouse, pages: DataFrame | None = None, options: LedgerOptions = FULL_REBUILD) -> Refresh:
     """Create any missing table, then run the three layer jobs in turn, each on what the last published.
 
     Without ``pages``, staging takes what is new in the raw layer. The loads stand even if the ledger is
@@ -37,12 +34,12 @@ def refresh(
     return Refresh(
         _stage(warehouse, pages, staging, detail),
         load_detail(staging, detail),
-        rebuild_ledger(detail, mart, tariff, hold_back),
+        refresh_ledger(detail, mart, options),
     )
 
 
 def refresh_side_by_side(
-    warehouse: Warehouse, pages: DataFrame | None = None, tariff: Tariff = STANDARD_TARIFF, hold_back: bool = False
+    warehouse: Warehouse, pages: DataFrame | None = None, options: LedgerOptions = FULL_REBUILD
 ) -> Refresh:
     """Run the three layer jobs at the same time, as three schedules that fire together would.
 
@@ -56,7 +53,7 @@ def refresh_side_by_side(
         warehouse.spark,
         lambda: _stage(warehouse, pages, warehouse.open(STAGING), loaded),
         lambda: load_detail(staged, warehouse.open(DETAIL)),
-        lambda: rebuild_ledger(loaded, warehouse.open(MART), tariff, hold_back),
+        lambda: refresh_ledger(loaded, warehouse.open(MART), options),
     )
     return Refresh(*outcomes)
 

@@ -29,6 +29,7 @@ from tallyhouse.sources.pages import (
 from tallyhouse.sources.warehouse import Layer
 from tallyhouse.tables import (
     API_PAGES,
+    ARCHIVED_DELIVERIES,
     DDS_CURSORS,
     DOCUMENT_QUARANTINE,
     FACTS,
@@ -146,14 +147,15 @@ def upsert(docs: DataFrame, table: Table, staging: Layer, last_id: int, only_lat
 def last_staging_id(table: Table, staging: Layer, detail: Layer | None = None) -> int:
     """Return the id after which a staging table may number new keys.
 
-    Couriers and restaurants take their staging id into the dimension. It must pass that load's
-    cursor, and must not be one that a dimension row or a dangling fact already uses.
+    Archived deliveries keep their ids. Couriers and restaurants take theirs into the dimension, so a new
+    one must pass that load's cursor, and must not be one that a dimension row or a dangling fact uses.
     """
     staged_ids = staging.read(table).select("id")
-    dimension = {source: target for target, source in MEMBER_SOURCES.items()}.get(table)
-    if dimension is None or detail is None or not detail.version:
+    if table is STG_DELIVERIES:
+        return greatest_id(staged_ids, staging.read(ARCHIVED_DELIVERIES).select("id"))
+    if detail is None or not detail.version:
         return greatest_id(staged_ids)
-    in_use = greatest_id(
-        staged_ids, detail.read(dimension).select("id"), detail.read(FACTS).select(FOREIGN_KEYS[dimension])
-    )
-    return max(in_use, Cursors.read(detail.read(DDS_CURSORS)).values[dimension.name])
+    dimension = next(target for target, source in MEMBER_SOURCES.items() if source is table)
+    links = detail.read(FACTS).select(FOREIGN_KEYS[dimension])
+    cursor = Cursors.read(detail.read(DDS_CURSORS)).values[dimension.name]
+    return max(greatest_id(staged_ids, detail.read(dimension).select("id"), links), cursor)

@@ -12,7 +12,7 @@ from tallyhouse.operators.joins import per_key, union_all
 from tallyhouse.operators.star import orders_for, with_couriers, with_orders
 from tallyhouse.plans.corrections import load_late_deliveries
 from tallyhouse.plans.detail import load_detail, write_detail
-from tallyhouse.plans.mart import rebuild_ledger
+from tallyhouse.plans.mart import LedgerOptions, refresh_ledger
 from tallyhouse.plans.payments import run_payments
 from tallyhouse.plans.refresh import refresh, refresh_side_by_side
 from tallyhouse.plans.staging import load_staging, write_staging
@@ -98,9 +98,9 @@ def payment_runs(spark: SparkSession, data_dir: str, paydays: tuple[datetime, da
     The second run settles the new month, and adjusts the older ones that late deliveries have repriced.
     """
     staging, detail, mart = map(resumed_warehouse(spark, data_dir).open, (STAGING, DETAIL, MART))
-    rebuild_ledger(detail, mart, hold_back=True)
+    refresh_ledger(detail, mart, LedgerOptions(hold_back=True))
     run_payments(mart, paydays[0])
     load_late_deliveries(staging, detail, WITHOUT_RESTAURANTS)
-    rebuild_ledger(detail, mart, hold_back=True)
+    refresh_ledger(detail, mart, LedgerOptions(hold_back=True))
     run_payments(mart, paydays[1])
     return mart.read(PAYMENTS)

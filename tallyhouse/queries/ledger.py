@@ -11,7 +11,7 @@ from tallyhouse.functions.tariff import Tariff
 from tallyhouse.functions.times import moment
 from tallyhouse.operators.joins import union_all
 from tallyhouse.operators.ledger import settle
-from tallyhouse.plans.mart import export_star, publish_ledger, rebuild_ledger, update_ledger
+from tallyhouse.plans.mart import LedgerOptions, export_star, publish_ledger, refresh_ledger, update_ledger
 from tallyhouse.queries.trial import SETTLEMENT_TABLES, exported, trial_warehouse
 from tallyhouse.reports import payouts
 from tallyhouse.tables import (
@@ -37,7 +37,7 @@ LAST_UPDATE = datetime(2024, 7, 1)
 def courier_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the ledger, and return what each courier is owed per settlement month, valid or not."""
     warehouse = trial_warehouse(spark, data_dir, *SETTLEMENT_TABLES)
-    return rebuild_ledger(warehouse.open(DETAIL), warehouse.open(MART)).candidate.select(*LEDGER_COLUMNS, "valid")
+    return refresh_ledger(warehouse.open(DETAIL), warehouse.open(MART)).candidate.select(*LEDGER_COLUMNS, "valid")
 
 
 def courier_ledger_minimum(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +62,7 @@ def ledger_publish_with_holdback(spark: SparkSession, data_dir: str) -> DataFram
     """Publish the valid ledger rows, hold back the others, and return both tables."""
     warehouse = trial_warehouse(spark, data_dir, *SETTLEMENT_TABLES)
     mart = warehouse.open(MART)
-    rebuild_ledger(warehouse.open(DETAIL), mart, hold_back=True)
+    refresh_ledger(warehouse.open(DETAIL), mart, LedgerOptions(hold_back=True))
     return union_all(
         mart.read(table).select(*LEDGER_COLUMNS, F.lit(name).alias("stored_in"))
         for name, table in (("ledger", LEDGER), ("holdback", LEDGER_HOLDBACK))

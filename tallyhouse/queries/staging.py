@@ -12,9 +12,10 @@ from tallyhouse.operators.joins import union_all
 from tallyhouse.operators.payloads import parse_deliveries, parse_members, sound_deliveries
 from tallyhouse.operators.upsert import assign_ids, greatest_id
 from tallyhouse.plans.drift import screen_deliveries
+from tallyhouse.plans.retention import archive_deliveries
 from tallyhouse.plans.staging import StagingRun, backfill_deliveries, load_staging
 from tallyhouse.queries.source import ORDER_RANGE
-from tallyhouse.queries.trial import exported, trial_warehouse
+from tallyhouse.queries.trial import exported, resumed_warehouse, trial_warehouse
 from tallyhouse.reports.source import field_profile
 from tallyhouse.sources.pages import COLLECTIONS, deliveries_between
 from tallyhouse.tables import (
@@ -29,6 +30,8 @@ from tallyhouse.tables import (
     STG_DELIVERIES,
 )
 
+KEEP_STAGED_FROM = datetime(2024, 7, 1)
+
 
 def api_to_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage all three collections, and return every staged row with what the run did to it."""
@@ -96,6 +99,13 @@ def payload_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return field_profile(STG_DELIVERIES.read(spark, data_dir))
 
 
+def archive_loaded_deliveries(spark: SparkSession, data_dir: str, before: datetime = KEEP_STAGED_FROM) -> DataFrame:
+    """Move the older deliveries that are loaded and unchanged out of staging, and return them as archived."""
+    warehouse = resumed_warehouse(spark, data_dir)
+    archived = archive_deliveries(warehouse.open(STAGING), warehouse.open(DETAIL), before)
+    return archived.select("id", "object_id", "object_value", "update_ts")
+
+
 def _stage(spark: SparkSession, data_dir: str, *collections: str) -> StagingRun:
     tables = [STAGING_TABLES[name] for name in collections]
     if STG_DELIVERIES in tables:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.casts import MONEY_TOTAL
 from tallyhouse.functions.times import PERIOD, micros_between, moment, period_columns, period_label
 from tallyhouse.operators.cursors import DELIVERIES_CURSOR, Cursors
-from tallyhouse.operators.joins import narrowed, union_all
+from tallyhouse.operators.joins import narrowed, union_all, with_repeated_key
 from tallyhouse.operators.ordered import last_row, with_preceding
 from tallyhouse.operators.payloads import SOUND, parse_deliveries, parse_members
 from tallyhouse.operators.star import orders_for, with_orders
@@ -159,9 +159,8 @@ def double_entries(facts: DataFrame, orders: DataFrame, within_seconds: int = 60
     """
     group = ["courier_id", "order_sum", "address"]
     entries = with_orders(facts, orders).select(*group, "order_ts", "id", "delivery_key").dropna()
-    # Nearly every order is alone in its group. Counting hashes first spares sorting those.
-    entries = entries.withColumn("group_hash", F.xxhash64(*group))
-    repeats = checkpoint(narrowed(entries, entries.groupBy("group_hash").count().where("count > 1"), "group_hash"))
+    # Nearly every order is alone in its group, and need not be sorted.
+    repeats = checkpoint(with_repeated_key(entries, *group))
     compared = with_preceding(repeats, group, ["order_ts", "id"], previous=last_row("delivery_key", "order_ts"))
     return (
         compared.withColumn("gap_micros", micros_between(F.col("previous.order_ts"), F.col("order_ts")))

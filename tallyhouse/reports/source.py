@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from tallyhouse.functions import strict_json
 from tallyhouse.functions.times import seconds_between
 from tallyhouse.operators.cursors import Cursors
-from tallyhouse.operators.joins import per_key, union_all, unseen
-from tallyhouse.operators.ordered import last_row, total, with_preceding
+from tallyhouse.operators.joins import per_key, union_all, unseen, with_repeated_key
+from tallyhouse.operators.ordered import versions_of
 from tallyhouse.operators.payloads import DELIVERY_FIELDS
 from tallyhouse.runtime import checkpoint
 from tallyhouse.sources.pages import (
@@ -97,19 +97,13 @@ def arrival_lag(pages: DataFrame) -> DataFrame:
 
 def change_feed(pages: DataFrame) -> DataFrame:
     """List the documents in which an order's sum, tip or rating differs from its document before."""
-    versions = checkpoint(_confirmed_deliveries(pages).select("object_id", *ARRIVAL, "polled_at", *PAY_VALUES.values()))
-    compared = with_preceding(versions, ["object_id"], ARRIVAL, previous=last_row(*PAY_VALUES.values()))
-    changes = compared.where(F.col("previous") != F.struct(*PAY_VALUES.values()))
-    return with_preceding(changes, ["object_id"], ARRIVAL, earlier_changes=total(F.lit(1))).selectExpr(
-        "object_id",
-        "int(coalesce(earlier_changes, 0) + 1) AS change_no",
-        "polled_at",
-        *(
-            value
-            for name, column in PAY_VALUES.items()
-            for value in (f"previous.{column} AS old_{name}", f"{column} AS new_{name}")
-        ),
-    )
+    values = list(PAY_VALUES.values())
+    docs = checkpoint(_confirmed_deliveries(pages).select("object_id", *ARRIVAL, "polled_at", *values))
+    versions = versions_of(with_repeated_key(docs, "object_id"), ["object_id"], ARRIVAL, values)
+    columns = ["object_id", "version_no - 1 AS change_no", "polled_at"]
+    for name, value in PAY_VALUES.items():
+        columns += [f"previous.{value} AS old_{name}", f"{value} AS new_{name}"]
+    return versions.where("version_no > 1").selectExpr(*columns)
 
 
 def vanished_keys(pages: DataFrame, staged: Mapping[str, DataFrame]) -> DataFrame:

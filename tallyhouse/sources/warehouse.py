@@ -127,9 +127,9 @@ class Layer:
         kept = table.conform(rows.where(keep))
         if not self.folders(table):
             self.append(table, kept)
-        elif touched := partitions_of(table, rows):
-            carried = untouched(self.read_partitions(table, touched), table.conform(rows), *table.key)
-            self.replace_partitions(table, touched, carried.unionByName(kept))
+        elif partitions := partitions_of(table, rows):
+            carried = untouched(self.read_partitions(table, partitions), table.conform(rows), *table.key)
+            self.replace_partitions(table, partitions, carried.unionByName(kept))
 
     def publish(self) -> None:
         """Show all changes to readers at once. Without changes, do nothing.

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.tariff import STANDARD_TARIFF, Tariff
-from tallyhouse.operators.joins import narrowed
+from tallyhouse.operators.joins import narrowed, touched
 from tallyhouse.operators.ledger import add_totals, negated, payable, price, sum_up
 from tallyhouse.operators.payloads import parse_members, sound_deliveries
 from tallyhouse.operators.star import couriers_for, orders_for, with_couriers, with_orders
@@ -78,8 +78,7 @@ def _follow_deliveries(docs: DataFrame, layer: Layer, tariff: Tariff) -> DataFra
 
     before = layer.read(STG_DELIVERIES)
     changes = stage_later_arrivals(docs, "deliveries", layer)
-    updated = changes.where("NOT is_new")
-    replaced = narrowed(before, updated, "id").join(updated, "id", "left_semi")
+    replaced = touched(before, changes.where("NOT is_new"), "id")
     return checkpoint(totals_of(changes).unionByName(negated(totals_of(replaced))))
 
 

@@ -12,11 +12,11 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.tariff import STANDARD_TARIFF, Tariff
 from tallyhouse.operators.payloads import DELIVERY_COLUMNS, parse_deliveries
 from tallyhouse.plans.corrections import append_deliveries
-from tallyhouse.plans.detail import STANDARD_OPTIONS, FactOptions
+from tallyhouse.plans.detail import CHECKED_LINKS, FactOptions
 from tallyhouse.plans.history import write_history
+from tallyhouse.plans.mart import FULL_REBUILD, LedgerOptions
 from tallyhouse.plans.refresh import refresh
 from tallyhouse.plans.staging import last_staging_id, upsert
 from tallyhouse.runtime import checkpoint, concurrently, for_each
@@ -26,10 +26,9 @@ from tallyhouse.streaming.runner import StreamJob
 from tallyhouse.tables import API_PAGES, ARRIVAL_ORDER, DETAIL, DOCUMENT_QUARANTINE, RAW, STAGING, STAGING_TABLES
 
 
-def refresh_stream(tariff: Tariff = STANDARD_TARIFF, hold_back: bool = False) -> StreamJob:
+def refresh_stream(options: LedgerOptions = FULL_REBUILD) -> StreamJob:
     """Archive each batch of pages, then refresh all layers from the scans that are complete by now."""
-    follow_up = partial(refresh, tariff=tariff, hold_back=hold_back)
-    return StreamJob("refresh", API_PAGES, RAW, write_history, follow_up=follow_up)
+    return StreamJob("refresh", API_PAGES, RAW, write_history, follow_up=partial(refresh, options=options))
 
 
 def staging_stream(warehouse: Warehouse) -> StreamJob:
@@ -37,7 +36,7 @@ def staging_stream(warehouse: Warehouse) -> StreamJob:
     return StreamJob("staging", API_PAGES, STAGING, lambda pages, layer: _stage(pages, layer, warehouse.open(DETAIL)))
 
 
-def fact_stream(options: FactOptions = STANDARD_OPTIONS) -> StreamJob:
+def fact_stream(options: FactOptions = CHECKED_LINKS) -> StreamJob:
     """Append each order and its fact once, as its first sound, delivered document shows it."""
     return StreamJob("facts", API_PAGES, DETAIL, partial(_load_facts, options=options))
 

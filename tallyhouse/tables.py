@@ -95,6 +95,7 @@ _CURSOR_LOG = {"id": ID, "workflow_key": TEXT, "workflow_settings": TEXT}
 STG_COURIERS = Table("stg_couriers", STAGING, _STAGED, partition=_BY_ID_BLOCK)
 STG_RESTAURANTS = Table("stg_restaurants", STAGING, _STAGED, partition=_BY_ID_BLOCK)
 STG_DELIVERIES = Table("stg_deliveries", STAGING, _STAGED, partition=_BY_ID_BLOCK)
+ARCHIVED_DELIVERIES = Table("archived_deliveries", STAGING, _STAGED, partition=_BY_ID_BLOCK)
 STG_CURSORS = Table("stg_cursors", STAGING, _CURSOR_LOG)
 STAGED_SCANS = Table("staged_scans", STAGING, {"collection": TEXT, "poll_id": ID, "stop_offset": ID}, key=SCAN)
 DOCUMENT_QUARANTINE = Table(

@@ -25,7 +25,7 @@ def write_skewed_export(folder):
         tables.API_PAGES: _pages(rng),
         tables.STG_COURIERS: [(n, f"c{n}", json.dumps({"name": f"Courier {n}"})) for n in couriers],
         tables.STG_RESTAURANTS: [(1, "r1", '{"name": "Kitchen"}')],
-        tables.STG_DELIVERIES: [(n, f"o{n}", _staged_payload(rng, n), None) for n in range(ROWS // 2, ROWS * 2)],
+        tables.STG_DELIVERIES: [(n, f"o{n}", _staged_payload(rng, n), START) for n in range(ROWS // 2, ROWS * 2)],
         tables.DM_COURIERS: [(n, f"c{n}", f"Rider {n}") for n in couriers],
         tables.DM_RESTAURANTS: [(1, "r1", "Kitchen")],
         tables.DM_ORDERS: [(n, f"o{n}", START, Decimal(100 + n % 997)) for n in range(ROWS)],
@@ -73,8 +73,10 @@ def _pages(rng):
 
     def scan(poll_id, collection, length):
         bodies = [json.dumps([document(collection, number) for number in range(3)]) for _ in range(length)] + ["[]"]
-        polled_at = POLLED + timedelta(days=poll_id % 25)
-        return [(poll_id, collection, 50 * place, polled_at, 200, body) for place, body in enumerate(bodies)]
+        return [
+            (poll_id, collection, 50 * place, POLLED + timedelta(days=poll_id % 25, seconds=place), 200, body)
+            for place, body in enumerate(bodies)
+        ]
 
     pages = scan(0, "restaurants", 1) + scan(300, "deliveries", ROWS // 3) + scan(300, "couriers", ROWS // 6)
     for poll_id in (*range(300), *range(301, 600)):

@@ -38,8 +38,8 @@ def test_from_landed_pages_to_payments_and_a_report(spark, warehouse, command, t
     assert command("correct")["late_deliveries"] == 1
     assert command("replay-quarantine") == {"loaded": 1}
     assert command("compact")[FACTS.name] == 3
-    assert command("catch-up") == {"repriced": 1}
-    command("settle", "--minimum")
+    assert command("trim-staging", "2024-09-14") == {"archived": 1}
+    command("settle", "--minimum", "--incremental")
     command("star")
     assert tuples(warehouse.read(LEDGER), "orders_total_sum", "courier_reward_sum") == [(2500, 885)]
     assert warehouse.read(DELIVERY_STAR).count() == 3

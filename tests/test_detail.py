@@ -10,6 +10,7 @@ from tallyhouse.operators.cursors import Cursors
 from tallyhouse.plans import corrections
 from tallyhouse.plans.detail import FactOptions, load_detail, write_detail
 from tallyhouse.plans.drift import replay_quarantine, screen_deliveries
+from tallyhouse.plans.retention import archive_deliveries
 from tallyhouse.plans.staging import load_staging
 from tallyhouse.queries.detail import quarantine_replay
 from tallyhouse.queries.staging import typed_deliveries
@@ -124,6 +125,16 @@ def test_a_correction_that_would_break_a_key_publishes_nothing(unruly):
     assert unruly.open(DETAIL).version == 1
 
 
+def test_archiving_leaves_what_is_still_needed_and_frees_no_id(warehouse, load):
+    load(first_poll(delivery("open", delivery_ts=None), delivery("corrected"), delivery("done")))
+    load(scan(2, "deliveries", [delivery("corrected", tip_sum=1)]))
+    assert tuples(archive_deliveries(*layers(warehouse), datetime(2024, 10, 1)), "id", "object_id") == [(3, "done")]
+    assert archive_deliveries(*layers(warehouse), datetime(2024, 10, 1)).isEmpty()
+    load(scan(3, "deliveries", [delivery("done", 20)]))
+    assert tuples(warehouse.read(STG_DELIVERIES), "id", "object_id") == [(1, "open"), (2, "corrected"), (4, "done")]
+    assert warehouse.read(FACTS).count() == 2
+
+
 def test_every_staged_delivery_is_either_accepted_or_quarantined(unruly):
     for _ in range(2):
         screen_deliveries(*layers(unruly))

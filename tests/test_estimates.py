@@ -62,7 +62,7 @@ def test_adjusted_ratings_solve_the_normal_equations(spark, request, export):
             np.add.at(matrix, (row, column), 1)
     adjusted = ratings.mean() + np.linalg.solve(matrix, target)[: len(courier_ids)]
     expected = np.column_stack([courier_ids, np.bincount(courier), ratings.groupby(courier).mean(), adjusted])
-    np.testing.assert_allclose(tuples(analytics.adjusted_courier_ratings(spark, data_dir)), expected, rtol=0, atol=1e-6)
+    np.testing.assert_allclose(tuples(analytics.adjusted_courier_ratings(spark, data_dir)), expected, rtol=0, atol=1e-9)
 
 
 def test_adjusted_ratings_are_refused_rather_than_returned_unsettled(spark, unruly_dir):

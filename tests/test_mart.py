@@ -4,9 +4,17 @@ from datetime import datetime
 
 import pytest
 
+from tallyhouse.functions.tariff import STANDARD_TARIFF, Tariff
 from tallyhouse.operators.ledger import settle
-from tallyhouse.plans.corrections import load_late_deliveries, repair_facts
-from tallyhouse.plans.mart import catch_up_ledger, export_star, publish_ledger, rebuild_ledger, update_ledger
+from tallyhouse.plans.corrections import load_late_deliveries, repair_facts, sync_names
+from tallyhouse.plans.mart import (
+    LedgerOptions,
+    catch_up_ledger,
+    export_star,
+    publish_ledger,
+    refresh_ledger,
+    update_ledger,
+)
 from tallyhouse.plans.payments import run_payments
 from tallyhouse.queries.trial import resumed_warehouse
 from tallyhouse.tables import (
@@ -81,16 +89,29 @@ def test_payments_wait_for_the_end_of_the_period_and_then_follow_the_ledger(ware
     assert pay(2024, 10, 11) == [(2, 1, "adjustment", -40)]
 
 
-def test_the_running_ledger_equals_a_rebuild_after_late_and_repaired_facts(spark, unruly_dir):
+def test_an_incremental_refresh_equals_a_rebuild_after_every_kind_of_change(spark, unruly_dir):
     staging, detail, mart = map(resumed_warehouse(spark, unruly_dir).open, (STAGING, DETAIL, MART))
-    catch_up_ledger(detail, mart)
-    for correct in (repair_facts, load_late_deliveries):
+
+    def ledger(tariff=STANDARD_TARIFF, incremental=False):
+        candidate = refresh_ledger(detail, mart, LedgerOptions(tariff, incremental=incremental)).candidate
+        return tuples(candidate, *LEDGER_COLUMNS, "valid")
+
+    earlier = ledger(incremental=True)
+    for correct in (load_late_deliveries, repair_facts, sync_names):
         correct(staging, detail)
-        assert not catch_up_ledger(detail, mart).isEmpty()
+        current = ledger(incremental=True)
+        assert earlier != current == ledger()
+        earlier = current
+    for tariff in (Tariff(period_minimum=True), Tariff(cutoff_days=0)):
+        assert ledger(tariff, incremental=True) == ledger(tariff)
+
+
+def test_merging_the_same_facts_again_changes_nothing(spark, unruly_dir):
+    detail, mart = map(resumed_warehouse(spark, unruly_dir).open, (DETAIL, MART))
+    stored = tuples(catch_up_ledger(detail, mart))
     assert catch_up_ledger(detail, mart).isEmpty()
-    update_ledger(detail.read(FACTS).where("rating = 3"), detail, mart)
-    rebuilt = rebuild_ledger(detail, mart).candidate
-    assert tuples(mart.read(RUNNING_LEDGER), *LEDGER_COLUMNS) == tuples(rebuilt, *LEDGER_COLUMNS)
+    assert not update_ledger(detail.read(FACTS).where("rating = 3"), detail, mart).isEmpty()
+    assert tuples(mart.read(RUNNING_LEDGER)) == stored
 
 
 def test_exporting_the_star_again_replaces_it(spark, unruly_dir):

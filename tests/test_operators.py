@@ -45,6 +45,7 @@ def test_filtered_joins_are_exact_even_when_the_filter_is_full(spark, monkeypatc
     monkeypatch.setattr(joins, "FILTER_ADDRESS_BITS", address_bits)
     table, batch = spark.range(-500, 500), spark.range(400, 700)
     assert set(tuples(joins.narrowed(table, batch, "id"))) >= {(n,) for n in range(400, 500)}
+    assert tuples(joins.touched(table, batch, "id")) == [(n,) for n in range(400, 500)]
     assert tuples(joins.unseen(batch, table, "id")) == [(n,) for n in range(500, 700)]
     assert tuples(joins.untouched(table, batch, "id")) == [(n,) for n in range(-500, 400)]
 
