@@ -6,7 +6,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Collection
 from concurrent.futures import ThreadPoolExecutor
-from functools import partial
+from functools import cache, partial
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
@@ -15,12 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 Key = TypeVar("Key")
 Result = TypeVar("Result")
 
-SESSION_DEFAULTS = {
+SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Beyond 2,000 shuffle partitions Spark reports average block sizes, which would hide a hot key.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     # One refresh generates several hundred classes. The default would compile them again on every trigger.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
@@ -32,7 +34,7 @@ SESSION_DEFAULTS = {
 
 def build_session(app_name: str = "tallyhouse", master: str | None = None, **settings: str) -> SparkSession:
     """Return a session that splits skewed joins, drops unused checkpoints and keeps stream state off the heap."""
-    builder = SparkSession.builder.appName(app_name).config(map=SESSION_DEFAULTS | settings)
+    builder = SparkSession.builder.appName(app_name).config(map=SESSION_SETTINGS | settings)
     return (builder.master(master) if master else builder).getOrCreate()
 
 
@@ -46,7 +48,7 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if context.master.partition("[")[0] not in ("local", "local-cluster"):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-        folder = tempfile.mkdtemp(prefix="tallyhouse-")
+        folder = _temporary_folder().name
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
@@ -88,3 +90,9 @@ def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
 def for_each(spark: SparkSession, keys: Collection[Key], action: Callable[[Key], Result]) -> dict[Key, Result]:
     """Run an action :func:`concurrently` for a few keys, such as tables, and return its result by key."""
     return dict(zip(keys, concurrently(spark, *(partial(action, key) for key in keys)), strict=True))
+
+
+@cache
+def _temporary_folder() -> tempfile.TemporaryDirectory:
+    """Make one folder for this process, which goes when the process ends."""
+    return tempfile.TemporaryDirectory(prefix="tallyhouse-", ignore_cleanup_errors=True)

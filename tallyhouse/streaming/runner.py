@@ -55,7 +55,10 @@ class StreamJob:
         """Apply one batch. Its id is published with its data, so a replayed batch is not applied again."""
         layer = warehouse.open(self.layer)
         mark = f"stream.{self.name}"
-        if batch_id > layer.marks.get(mark, -1):
+        applied = layer.marks.get(mark, -1)
+        if batch_id < applied:
+            raise RuntimeError(f"{mark} has lost its saved progress: batch {batch_id} came after batch {applied}.")
+        if batch_id > applied:
             self.apply(batch, layer)
             layer.marks[mark] = batch_id
             layer.publish()

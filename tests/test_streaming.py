@@ -105,6 +105,13 @@ def test_the_first_sound_version_of_a_fact_wins_and_unsound_ones_are_quarantined
     assert tuples(warehouse.open(DETAIL).read(DOCUMENT_QUARANTINE), "reason") == [("missing_key",), ("unreadable",)]
 
 
+def test_a_stream_that_starts_over_fails_instead_of_skipping_batches(spark, warehouse):
+    job = replace(fact_stream(), apply=lambda batch, layer: None)
+    job.process(warehouse, pages(spark), batch_id=5)
+    with pytest.raises(RuntimeError, match="lost its saved progress"):
+        job.process(warehouse, pages(spark), batch_id=0)
+
+
 def test_deliveries_of_one_poll_never_make_each_other_late_even_across_batches(spark, warehouse):
     split = scan(1, "deliveries", [delivery("o1", 20)], [delivery("o2", 10)])
     later = scan(2, "deliveries", [delivery("o3", 20), delivery("o4", 21)], polled_at=datetime(2024, 10, 2))
