@@ -17,7 +17,7 @@ def narrowed(table: DataFrame, batch: DataFrame, *key: str) -> DataFrame:
     """Thin ``table`` out for a join with ``batch``: keep every row whose ``key`` it has, and hardly any other.
 
     The table is scanned but not shuffled, so the join that follows moves only as much data as the batch
-    calls for. The key must have the same types on both sides. ``batch`` is read once more for this.
+    calls for. ``batch`` is read once more for this.
     """
     return _filtered(table, batch, key, "left_semi")
 
@@ -68,5 +68,8 @@ def _filtered(table: DataFrame, batch: DataFrame, key: Sequence[str], how: str)
     hashed = f"xxhash64({', '.join(key)})"
     word = f"shiftrightunsigned({hashed}, {64 - FILTER_ADDRESS_BITS})"
     mask = " | ".join(f"shiftleft(1L, int(shiftright({hashed}, {shift}) & 63))" for shift in (0, 6, 12))
-    words = batch.groupBy(F.expr(f"{word} AS filter_word")).agg(F.expr(f"bit_or({mask}) AS filter_bits"))
+    # Equal values hash alike only if they have the same type.
+    types = dict(table.dtypes)
+    keys = batch.selectExpr(*(f"try_cast({name} AS {types[name]}) AS {name}" for name in key))
+    words = keys.groupBy(F.expr(f"{word} AS filter_word")).agg(F.expr(f"bit_or({mask}) AS filter_bits"))
     return table.join(F.broadcast(words), F.expr(f"{word} = filter_word AND ({mask}) & ~filter_bits = 0"), how)

@@ -31,8 +31,9 @@ LEDGER_RULES = (
     in_range("courier_tips_sum", 0),
 )
 
-_ORDER_TOTAL = "if(order_sums > 0, order_total, NULL)"
-_TIP_TOTAL = "if(tips > 0, tip_total, NULL)"
+# A group's totals as they are priced: null if nothing was reported.
+ORDER_TOTAL = "if(order_sums > 0, order_total, NULL)"
+TIP_TOTAL = "if(tips > 0, tip_total, NULL)"
 
 
 def settle(facts: DataFrame, orders: DataFrame, couriers: DataFrame, tariff: Tariff = STANDARD_TARIFF) -> DataFrame:
@@ -106,20 +107,20 @@ def ledger_violations(ledger: DataFrame) -> DataFrame:
 def exact_payout(tariff: Tariff) -> Column:
     """Return the unrounded pay for a group's orders, from its ``TOTALS``."""
     guaranteed = F.col("orders_count") * tariff.order_minimum()
-    earned = F.expr(_ORDER_TOTAL) * tariff.share()
+    earned = F.expr(ORDER_TOTAL) * tariff.share()
     return F.when(guaranteed > earned, guaranteed).otherwise(earned) if tariff.period_minimum else earned
 
 
 @cache
 def _tier_columns(tariff: Tariff) -> dict[str, Column]:
     payout = exact_payout(tariff)
-    minimum_applied = payout > F.expr(_ORDER_TOTAL) * tariff.share()
+    minimum_applied = payout > F.expr(ORDER_TOTAL) * tariff.share()
     return {"payout": payout, "tier_percent": tariff.percent(), "minimum_applied": minimum_applied}
 
 
 @cache
 def _rounded_columns(tariff: Tariff) -> dict[str, Column]:
-    total, tips, payout = F.expr(_ORDER_TOTAL), F.expr(_TIP_TOTAL), F.col("payout")
+    total, tips, payout = F.expr(ORDER_TOTAL), F.expr(TIP_TOTAL), F.col("payout")
     exact = {
         "orders_total_sum": total,
         "rate_avg": F.try_divide("rating_total", "ratings"),

@@ -12,7 +12,7 @@ from tallyhouse.functions.tariff import STANDARD_TARIFF, Tariff
 from tallyhouse.functions.times import PERIOD, moment, period_columns
 from tallyhouse.operators.joins import narrowed, touched
 from tallyhouse.operators.ledger import ledger_violations, payable, price, settle
-from tallyhouse.operators.star import orders_for, with_dimensions
+from tallyhouse.operators.star import couriers_for, orders_for, with_dimensions
 from tallyhouse.runtime import checkpoint, concurrently
 from tallyhouse.sources.warehouse import Layer
 from tallyhouse.tables import (
@@ -37,8 +37,8 @@ class LedgerOptions:
     """How the ledger is refreshed.
 
     With ``hold_back``, invalid rows are set aside instead of refusing the whole ledger. An ``incremental``
-    refresh gives the same ledger as a full one, but reads only the facts of the courier periods that have
-    changed since the last.
+    refresh gives the same ledger as a full one, but settles only the courier periods that have changed
+    since the last.
     """
 
     tariff: Tariff = STANDARD_TARIFF
@@ -111,7 +111,8 @@ def update_ledger(new_facts: DataFrame, detail: Layer, mart: Layer, tariff: Tari
     # No period is longer than 31 days. As a literal, this bound lets the scan skip older files.
     recent = detail.read(FACTS).where(F.col("delivery_ts") >= moment(earliest) - F.expr("INTERVAL 31 DAYS"))
     facts = narrowed(payable(recent, tariff), periods, *LEDGER_KEY)
-    ledger = settle(facts, orders_for(facts, detail.read(DM_ORDERS)), detail.read(DM_COURIERS), tariff)
+    orders, couriers = orders_for(facts, detail.read(DM_ORDERS)), couriers_for(periods, detail.read(DM_COURIERS))
+    ledger = settle(facts, orders, couriers, tariff)
     repriced = checkpoint(RUNNING_LEDGER.conform(ledger.join(periods, list(LEDGER_KEY))))
     mart.merge(RUNNING_LEDGER, repriced)
     mart.publish()

@@ -70,12 +70,12 @@ def warehouse_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     warehouse = resumed_warehouse(spark, data_dir)
     pages = API_PAGES.read(spark, data_dir)
-    before = warehouse.open(STAGING), warehouse.open(DETAIL)
+    before = {layer: warehouse.open(layer) for layer in (STAGING, DETAIL)}
     write_staging(pages, warehouse.open(STAGING), warehouse.open(DETAIL))
     load_staging(pages, warehouse.open(STAGING), warehouse.open(DETAIL))
     write_detail(warehouse.open(STAGING), warehouse.open(DETAIL))
     load_detail(warehouse.open(STAGING), warehouse.open(DETAIL))
-    return table_growth(before, after=(warehouse.open(STAGING), warehouse.open(DETAIL)))
+    return table_growth(before, after={layer: warehouse.open(layer) for layer in before})
 
 
 def overlapping_scheduled_runs(spark: SparkSession, data_dir: str, ticks: int = 3) -> DataFrame:

@@ -23,7 +23,6 @@ from tallyhouse.tables import (
     FACTS,
     FOREIGN_KEYS,
     MEMBER_SOURCES,
-    STAGING,
     STG_CURSORS,
     STG_DELIVERIES,
     Table,
@@ -51,18 +50,14 @@ def key_collisions(staging: Layer, detail: Layer) -> DataFrame:
     return union_all(by_key + [collisions(table, "id", "id") for table in MEMBER_SOURCES])
 
 
-def table_growth(before: tuple[Layer, Layer], after: tuple[Layer, Layer]) -> DataFrame:
-    """Summarise each staging and detail table, and count the rows it gained between two states.
-
-    A state is a pair of the staging and the detail layer.
-    """
-    staging, detail = after
-    staged, loaded = Cursors.read(staging.read(STG_CURSORS)).values, Cursors.read(detail.read(DDS_CURSORS)).values
+def table_growth(before: Mapping[str, Layer], after: Mapping[str, Layer]) -> DataFrame:
+    """Summarise each staging and detail table, and count the rows it gained between two states of the layers."""
+    staged, loaded = (Cursors.read(after[log.layer].read(log)).values for log in (STG_CURSORS, DDS_CURSORS))
     times = {STG_DELIVERIES: staged[DELIVERIES_CURSOR], DM_ORDERS: loaded[DM_ORDERS.name], FACTS: loaded[FACTS.name]}
     amounts = {DM_ORDERS: F.sum("sum"), FACTS: F.sum("tip_sum")}
 
     def summary(table: Table, key: str) -> DataFrame:
-        old, new = (state[table.layer != STAGING].read(table) for state in (before, after))
+        old, new = (layers[table.layer].read(table) for layers in (before, after))
         return new.agg(
             F.lit(table.name).alias("table_name"),
             F.count("*").alias("row_count"),

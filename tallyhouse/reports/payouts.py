@@ -13,6 +13,7 @@ from tallyhouse.functions.tariff import STANDARD_TARIFF, TOP_RATING, Tariff
 from tallyhouse.functions.times import BEGINNING, PERIOD, moment
 from tallyhouse.operators.joins import narrowed, per_key
 from tallyhouse.operators.ledger import (
+    ORDER_TOTAL,
     add_totals,
     delivery_totals,
     exact_payout,
@@ -117,7 +118,7 @@ def tier_outlook(ledger: DataFrame, tariff: Tariff = STANDARD_TARIFF) -> DataFra
     above = {lower: higher for higher, lower in pairwise(tariff.tiers)}
     bound = tariff.by_tier(lambda tier: above.get(tier, tier).from_rating)
     shortfall = bound * F.col("ratings") - F.col("rating_total")
-    gain = F.expr("if(order_sums > 0, order_total, NULL) * (next_percent - tier_percent) * 0.01")
+    gain = F.expr(f"{ORDER_TOTAL} * (next_percent - tier_percent) * 0.01")
     return (
         ledger.withColumn("next_percent", tariff.by_tier(lambda tier: above.get(tier, tier).percent))
         .where("next_percent <> tier_percent")

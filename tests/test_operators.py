@@ -54,6 +54,11 @@ def test_the_filter_lets_hardly_any_other_key_through(spark):
     assert joins.narrowed(spark.range(1_000_000), spark.range(-200_000, 0), "id").count() < 100
 
 
+def test_the_filter_matches_integers_of_different_widths(spark):
+    batch = spark.range(2).selectExpr("int(id) AS id")
+    assert tuples(joins.touched(spark.range(5), batch, "id")) == [(0,), (1,)]
+
+
 def test_unseen_matches_null_keys(spark):
     rows = spark.createDataFrame([(1, None), (1, "x"), (2, None)], "id int, text string")
     assert tuples(joins.unseen(rows, rows.where("id = 1"), "id", "text")) == [(2, None)]
