@@ -42,6 +42,10 @@ class EventLog:
                 stages[event["Stage ID"]].append(event["Task Metrics"]["Shuffle Read Metrics"]["Total Records Read"])
         return dict(stages)
 
+    def failed_fetches(self):
+        """Count the tasks that have failed to fetch shuffle output since the last call."""
+        return sum(event.get("Task End Reason", {}).get("Reason") == "FetchFailed" for event in self._catch_up())
+
     def _catch_up(self):
         """Events are logged in the background, so run one more job and read until its end is there."""
         context, group = self.spark.sparkContext, uuid.uuid4().hex

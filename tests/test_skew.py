@@ -47,5 +47,5 @@ def test_the_check_notices_a_plain_window(spark, skewed_dir):
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_no_task_gets_a_hot_key_to_itself(spark, skewed_dir, name):
+def test_a_hot_key_is_spread_over_tasks(spark, skewed_dir, name):
     assert not lopsided_stages(spark, lambda: QUERIES[name](spark, skewed_dir))
