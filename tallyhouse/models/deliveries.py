@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import moment, seconds_between
-from tallyhouse.operators.joins import per_key
+from tallyhouse.operators.skew import HotKeys, per_key
 from tallyhouse.operators.star import with_orders
 from tallyhouse.runtime import written
 
@@ -102,11 +102,13 @@ def _with_features(deliveries: DataFrame, surprise: Column, features: Sequence[s
     outcome out keeps the regression from trusting effects that merely echo the label.
     """
     rows = outcomes = deliveries.withColumn("surprise", surprise)
+    hot = HotKeys.of_each(deliveries, *SHRINKAGE)
     for key, shrinkage in SHRINKAGE.items():
         known = outcomes.dropna(subset=[key, "surprise"])
         history = per_key(known, [key], F.sum("surprise").alias("key_total"), F.count("*").alias("key_count"))
         others = f"(key_total - coalesce(surprise, 0)) / (key_count - int(surprise IS NOT NULL) + {shrinkage})"
-        rows = rows.join(history, key, "left").selectExpr(*rows.columns, f"coalesce({others}, 0) AS {key}_effect")
+        joined = hot[key].join(rows, history, "left", spread_by="delivery_key")
+        rows = joined.selectExpr(*rows.columns, f"coalesce({others}, 0) AS {key}_effect")
     values = F.array(*(F.expr(feature).cast("double") for feature in features))
     return written(rows.select(*deliveries.columns, values.alias("features")).drop(*SHRINKAGE))
 

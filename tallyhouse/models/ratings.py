@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import per_key
+from tallyhouse.operators.skew import HotKeys, per_key
 from tallyhouse.runtime import concurrently, written
 
 
@@ -41,10 +41,9 @@ def _rated_pairs(facts: DataFrame, penalty: float) -> DataFrame:
 
     An address is known by its least fact id from here on, so no pass shuffles its text.
     """
-    pairs = (
-        facts.dropna(subset=["rating", "courier_id", "address"])
-        .groupBy("courier_id", "address")
-        .agg(F.count("*").alias("ratings"), F.expr("sum(double(rating)) AS points"), F.min("id").alias("first_id"))
+    rated = facts.dropna(subset=["rating", "courier_id", "address"])
+    pairs = rated.groupBy("courier_id", "address").agg(
+        F.count("*").alias("ratings"), F.expr("sum(double(rating)) AS points"), F.min("id").alias("first_id")
     )
     addresses = per_key(
         pairs,
@@ -54,7 +53,8 @@ def _rated_pairs(facts: DataFrame, penalty: float) -> DataFrame:
         F.sum("points").alias("address_points"),
     )
     pull = F.col("ratings") / (F.col("address_ratings") + penalty)
-    return written(pairs.join(addresses, "address").withColumn("pull", pull).drop("address", "first_id"))
+    joined = HotKeys.of(rated, "address").join(pairs, addresses, spread_by="courier_id")
+    return written(joined.withColumn("pull", pull).drop("address", "first_id"))
 
 
 def _courier_equations(pairs: DataFrame, mean: float, penalty: float) -> DataFrame:
@@ -85,8 +85,9 @@ def _solve(couriers: DataFrame, shared: DataFrame, tolerance: float, max_passes:
     """
     start = ("0D AS effect", "target AS residual", "target / diagonal AS direction")
     state = couriers.selectExpr("courier_id", "diagonal", "own", "margin", *start)
+    hot = HotKeys.of_each(shared, "courier_id", "address_id")
     for _ in range(max_passes):
-        state = written(_with_image(state, shared))
+        state = written(_with_image(state, shared, hot))
         error, norm, curvature, overlap, image_norm = state.selectExpr(
             "coalesce(max(abs(residual) / margin), 0)",
             "sum(residual * residual / diagonal)",
@@ -109,10 +110,11 @@ def _solve(couriers: DataFrame, shared: DataFrame, tolerance: float, max_passes:
     raise ArithmeticError(f"The courier effects did not settle in {max_passes} passes.")
 
 
-def _with_image(state: DataFrame, shared: DataFrame) -> DataFrame:
+def _with_image(state: DataFrame, shared: DataFrame, hot: dict[str, HotKeys]) -> DataFrame:
     """Set ``image`` to the matrix times ``direction``, going from couriers to addresses and back."""
-    visits = shared.join(state.select("courier_id", "direction"), "courier_id")
+    visits = hot["courier_id"].join(shared, state.select("courier_id", "direction"), spread_by="address_id")
     loads = per_key(visits, ["address_id"], F.expr("sum(ratings * direction) AS load"))
-    echoes = shared.join(loads, "address_id").groupBy("courier_id").agg(F.expr("sum(pull * load) AS echo"))
+    returns = hot["address_id"].join(shared, loads, spread_by="courier_id")
+    echoes = returns.groupBy("courier_id").agg(F.expr("sum(pull * load) AS echo"))
     image = F.expr("own * direction - coalesce(echo, 0)")
     return state.join(echoes, "courier_id", "left").withColumn("image", image).drop("echo")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.tariff import TOP_RATING
 from tallyhouse.operators.components import connected_components
-from tallyhouse.operators.joins import per_key
+from tallyhouse.operators.skew import per_key
 from tallyhouse.runtime import written
 
 

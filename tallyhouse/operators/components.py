@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import per_key
+from tallyhouse.operators.skew import per_key
 from tallyhouse.runtime import written
 
 

@@ -1,11 +1,11 @@
-"""Joins of a batch with a far larger table, and joins on keys of which one may be hot."""
+"""Joins of a batch with a far larger table, which is scanned but not shuffled."""
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # A key filter has at most 2 ** FILTER_ADDRESS_BITS rows of two integers, whatever goes into it. It lets
@@ -45,16 +45,6 @@ def with_repeated_key(rows: DataFrame, *key: str) -> DataFrame:
     return narrowed(hashed, hashed.groupBy("key_hash").count().where("count > 1"), "key_hash").drop("key_hash")
 
 
-def per_key(rows: DataFrame, key: Sequence[str], *aggregates: Column) -> DataFrame:
-    """Aggregate by ``key``, for a join back to rows among which one key may be hot.
-
-    Adaptive execution splits a skewed join only if both sides come straight from a shuffle, and a
-    plain ``groupBy(key)`` would share its shuffle with the join. Grouping by the key's hash as well
-    gives the same groups, but leaves the join a shuffle of its own.
-    """
-    return rows.groupBy(*key, F.xxhash64(*key).alias("key_hash")).agg(*aggregates).drop("key_hash")
-
-
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack one or more frames by column name."""
     return reduce(DataFrame.unionByName, frames)

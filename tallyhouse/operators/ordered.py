@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.runtime import checkpoint
+from tallyhouse.runtime import checkpoint, shuffle_partitions
 
 
 def numbered(rows: DataFrame, order: Sequence[str]) -> DataFrame:
@@ -71,7 +71,7 @@ def with_preceding(rows: DataFrame, group: Sequence[str], order: Sequence[str],
     """
     group_key = F.struct(F.lit(0), *group)
     earlier_in_slice = Window.partitionBy("_slice", *group).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    slices = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slices = shuffle_partitions(rows.sparkSession)
     sliced = checkpoint(
         rows.repartitionByRange(slices, *group, *order)
         .withColumn("_slice", F.spark_partition_id())

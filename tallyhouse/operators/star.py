@@ -1,7 +1,7 @@
 """Joins from the delivery fact to its dimensions.
 
-No broadcast of a dimension is forced, since orders and couriers grow with the facts: Spark broadcasts
-one while it is small, and otherwise splits the partitions of a hot or null key at run time.
+No broadcast of a dimension is forced, since orders and couriers grow with the facts. Spark broadcasts
+one while it is small.
 """
 
 from __future__ import annotations
@@ -10,6 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import narrowed
+from tallyhouse.operators.skew import HotKeys
+
+_COURIER_COLUMNS = ("id AS courier_id", "object_id AS courier_key", "name AS courier_name")
 
 
 def orders_for(facts: DataFrame, orders: DataFrame) -> DataFrame:
@@ -25,17 +28,23 @@ def couriers_for(facts: DataFrame, couriers: DataFrame) -> DataFrame:
 def with_orders(facts: DataFrame, orders: DataFrame) -> DataFrame:
     """Add ``has_order`` and the matched order's ``order_key``, ``order_ts`` and ``order_sum``."""
     matches = orders.selectExpr("id AS matched_id", "order_key", "order_ts", "sum AS order_sum")
-    joined = facts.join(matches, F.expr("order_id = matched_id"), "left")
+    # Facts without an order id get scattered stand-ins, or they would all go to one task.
+    same_id = F.expr("coalesce(order_id, xxhash64(delivery_ts)) = matched_id AND order_id IS NOT NULL")
+    joined = facts.join(matches, same_id, "left")
     return joined.selectExpr("*", "matched_id IS NOT NULL AS has_order").drop("matched_id")
 
 
-def with_couriers(rows: DataFrame, couriers: DataFrame, on: str = "courier_id", how: str = "inner") -> DataFrame:
-    """Complete ``courier_id``, ``courier_key`` and ``courier_name``; by default, keep known couriers only."""
-    named = couriers.selectExpr("id AS courier_id", "object_id AS courier_key", "name AS courier_name")
-    return rows.join(named, on, how)
+def with_couriers(totals: DataFrame, couriers: DataFrame, on: str = "courier_id", how: str = "inner") -> DataFrame:
+    """Complete ``courier_id``, ``courier_key`` and ``courier_name``; by default, keep known couriers only.
+
+    This is for aggregates, which have few rows per courier.
+    """
+    return totals.join(couriers.selectExpr(*_COURIER_COLUMNS), on, how)
 
 
 def with_dimensions(facts: DataFrame, orders: DataFrame, couriers: DataFrame, restaurants: DataFrame) -> DataFrame:
     """Add the columns of all three dimensions. A fact that points nowhere gets nulls, and is never dropped."""
+    hot = HotKeys.of_each(facts, "courier_id", "restaurant_id")
+    wide = hot["courier_id"].join(with_orders(facts, orders), couriers.selectExpr(*_COURIER_COLUMNS), "left")
     named = restaurants.selectExpr("id AS restaurant_id", "name AS restaurant_name")
-    return with_couriers(with_orders(facts, orders), couriers, how="left").join(named, "restaurant_id", "left")
+    return hot["restaurant_id"].join(wide, named, "left")

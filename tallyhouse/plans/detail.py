@@ -19,6 +19,7 @@ from tallyhouse.operators.cursors import CURSOR_COLUMNS, Cursor, Cursors
 from tallyhouse.operators.joins import narrowed, union_all, unseen
 from tallyhouse.operators.ordered import numbered
 from tallyhouse.operators.payloads import DELIVERY_COLUMNS, SOUND, parse_deliveries, parse_members
+from tallyhouse.operators.skew import HotKeys
 from tallyhouse.operators.upsert import greatest_id
 from tallyhouse.runtime import checkpoint, concurrently, for_each
 from tallyhouse.sources.warehouse import Layer
@@ -149,12 +150,13 @@ def new_members(members: DataFrame, detail: Layer, dimension: Table) -> DataFram
 def linked_facts(deliveries: DataFrame, detail: Layer, options: FactOptions) -> DataFrame:
     """Return the typed deliveries that have no fact yet, with the ids of their dimensions; a miss gives null."""
     deliveries = deliveries.selectExpr("object_id AS delivery_key", *DELIVERY_COLUMNS)
-    facts = unseen(deliveries, detail.read(FACTS), "delivery_key")
-    for dimension, key in ((DM_ORDERS, "order_key"), (DM_COURIERS, "courier_key")):
-        ids = detail.read(dimension).selectExpr(
-            f"{BUSINESS_KEYS[dimension]} AS {key}", f"id AS {FOREIGN_KEYS[dimension]}"
-        )
-        facts = facts.join(narrowed(ids, deliveries, key), key, "left")
+
+    def ids(dimension: Table, key: str) -> DataFrame:
+        columns = (f"{BUSINESS_KEYS[dimension]} AS {key}", f"id AS {FOREIGN_KEYS[dimension]}")
+        return narrowed(detail.read(dimension).selectExpr(*columns), deliveries, key)
+
+    new = unseen(deliveries, detail.read(FACTS), "delivery_key").join(ids(DM_ORDERS, "order_key"), "order_key", "left")
+    facts = HotKeys.of(deliveries, "courier_key").join(new, ids(DM_COURIERS, "courier_key"), "left", "delivery_key")
     return facts.withColumn("restaurant_id", F.lit(options.restaurant_id).cast("bigint"))
 
 

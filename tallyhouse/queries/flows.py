@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import moment
-from tallyhouse.operators.joins import per_key, union_all
-from tallyhouse.operators.star import orders_for, with_couriers, with_orders
+from tallyhouse.operators.joins import union_all
+from tallyhouse.operators.skew import per_key
+from tallyhouse.operators.star import orders_for, with_dimensions
 from tallyhouse.plans.corrections import load_late_deliveries
 from tallyhouse.plans.detail import load_detail, write_detail
 from tallyhouse.plans.mart import LedgerOptions, refresh_ledger
@@ -19,7 +20,7 @@ from tallyhouse.plans.staging import load_staging, write_staging
 from tallyhouse.queries.trial import WITHOUT_RESTAURANTS, candidate_by_key, resumed_warehouse, trial_warehouse
 from tallyhouse.reports.integrity import table_growth
 from tallyhouse.runtime import written
-from tallyhouse.tables import API_PAGES, DETAIL, DM_COURIERS, DM_ORDERS, FACTS, MART, PAYMENTS, SCAN, STAGING
+from tallyhouse.tables import API_PAGES, DETAIL, FACTS, FOREIGN_KEYS, MART, PAYMENTS, SCAN, STAGING
 
 RUN_BOUNDARIES = (datetime(2024, 9, 10), datetime(2024, 9, 20))
 PAYDAYS = (datetime(2024, 6, 11), datetime(2024, 7, 11))
@@ -57,8 +58,9 @@ def warehouse_successive_runs(
         load_staging(landed.where(F.col("run") == run).drop("run"), staging, detail)
         load_detail(staging, detail)
         new_facts.append(detail.read(FACTS, since=start).withColumn("run", F.lit(run)))
-    facts, orders, couriers = union_all(new_facts), warehouse.read(DM_ORDERS), warehouse.read(DM_COURIERS)
-    wide = with_couriers(with_orders(facts, orders_for(facts, orders)), couriers, how="left")
+    facts = union_all(new_facts)
+    orders, couriers, restaurants = map(warehouse.read, FOREIGN_KEYS)
+    wide = with_dimensions(facts, orders_for(facts, orders), couriers, restaurants)
     return wide.select("delivery_key", "run", "delivery_ts", "tip_sum", "rating", "courier_key", "order_sum")
 
 

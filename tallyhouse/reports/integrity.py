@@ -13,6 +13,7 @@ from tallyhouse.operators.cursors import DELIVERIES_CURSOR, Cursors
 from tallyhouse.operators.joins import narrowed, union_all, with_repeated_key
 from tallyhouse.operators.ordered import last_row, with_preceding
 from tallyhouse.operators.payloads import SOUND, parse_deliveries, parse_members
+from tallyhouse.operators.skew import HotKeys
 from tallyhouse.operators.star import orders_for, with_orders
 from tallyhouse.runtime import checkpoint
 from tallyhouse.sources.warehouse import Layer
@@ -72,14 +73,17 @@ def table_growth(before: Mapping[str, Layer], after: Mapping[str, Layer]) -> Dat
 
 def dangling_facts(facts: DataFrame, dimensions: Mapping[Table, DataFrame]) -> DataFrame:
     """Return one row per fact and foreign key that points at nothing. Null keys pass."""
+    columns = {FOREIGN_KEYS[table]: rows for table, rows in dimensions.items()}
+    hot = HotKeys.of_each(facts, *columns)
 
-    def dangling(column: str, dimension: DataFrame) -> DataFrame:
-        links = facts.where(f"{column} IS NOT NULL").selectExpr(
+    def dangling(column: str) -> DataFrame:
+        ids = columns[column].selectExpr(f"id AS {column}")
+        orphans = hot[column].join(facts.where(f"{column} IS NOT NULL"), ids, "left_anti")
+        return orphans.selectExpr(
             "id AS fact_id", f"'{column}' AS column_name", "delivery_key", f"{column} AS missing_id"
         )
-        return links.join(dimension, F.expr("missing_id = id"), "left_anti")
 
-    return union_all(dangling(FOREIGN_KEYS[table], rows) for table, rows in dimensions.items())
+    return union_all(map(dangling, columns))
 
 
 def missed_lookups(facts: DataFrame, orders: DataFrame) -> DataFrame:

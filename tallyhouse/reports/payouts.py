@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.casts import MONEY_TOTAL
 from tallyhouse.functions.tariff import STANDARD_TARIFF, TOP_RATING, Tariff
 from tallyhouse.functions.times import BEGINNING, PERIOD, moment
-from tallyhouse.operators.joins import narrowed, per_key
+from tallyhouse.operators.joins import narrowed
 from tallyhouse.operators.ledger import (
     ORDER_TOTAL,
     add_totals,
@@ -25,6 +25,7 @@ from tallyhouse.operators.ledger import (
 )
 from tallyhouse.operators.ordered import total, with_preceding
 from tallyhouse.operators.payloads import SOUND, parse_members, sound_deliveries
+from tallyhouse.operators.skew import HotKeys, per_key
 from tallyhouse.operators.star import orders_for, with_couriers, with_orders
 from tallyhouse.runtime import checkpoint
 from tallyhouse.tables import AMOUNTS, LEDGER_KEY, TOTALS
@@ -54,7 +55,7 @@ def restatement(
 
     Only the courier periods with a corrected fact are settled again.
     """
-    facts = payable(facts, tariff).select(*LEDGER_KEY, "delivery_key", "order_id", "tip_sum", "rating")
+    facts = payable(facts, tariff).drop("id", "address", "restaurant_id")
     corrected = _corrected_facts(staged_deliveries, facts, orders)
     affected = narrowed(facts, corrected, *LEDGER_KEY)
     as_loaded = sum_up(with_orders(affected, orders_for(affected, orders)), LEDGER_KEY)
@@ -240,7 +241,8 @@ def statement_lines(
 
     before = reward("orders_before", "tips_before")
     running = (before + reward("order_sum", "tip_sum")).cast(MONEY_TOTAL)
-    return lines.join(shares, list(LEDGER_KEY)).select(
+    priced = HotKeys.of(lines, *LEDGER_KEY).join(lines, shares)
+    return priced.select(
         "delivery_key",
         *LEDGER_KEY,
         (F.zeroifnull("lines_before") + 1).alias("line_no"),

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from tallyhouse.functions import strict_json
 from tallyhouse.functions.times import seconds_between
 from tallyhouse.operators.cursors import Cursors
-from tallyhouse.operators.joins import per_key, union_all, unseen, with_repeated_key
+from tallyhouse.operators.joins import union_all, unseen, with_repeated_key
 from tallyhouse.operators.ordered import versions_of
 from tallyhouse.operators.payloads import DELIVERY_FIELDS
+from tallyhouse.operators.skew import per_key
 from tallyhouse.runtime import checkpoint
 from tallyhouse.sources.pages import (
     KEYED,

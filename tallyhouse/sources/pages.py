@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from tallyhouse.functions import strict_json
 from tallyhouse.functions.casts import to_time
 from tallyhouse.functions.times import moment
-from tallyhouse.operators.joins import per_key
 from tallyhouse.operators.payloads import SOUND, parse_deliveries
+from tallyhouse.operators.skew import per_key
 from tallyhouse.tables import ARRIVAL, PAGE, SCAN, STAGING_TABLES
 
 PAGE_SIZE = 50

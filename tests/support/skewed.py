@@ -18,18 +18,19 @@ START = datetime(2024, 5, 11)
 POLLED = datetime(2024, 9, 1)
 
 
-def write_skewed_export(folder):
+def write_skewed_export(folder, shared_order=True):
+    """Without ``shared_order``, the hot deliveries have an order each."""
     rng = random.Random(3)
     couriers = range(1, COURIERS + 1)
     content = {
         tables.API_PAGES: _pages(rng),
         tables.STG_COURIERS: [(n, f"c{n}", json.dumps({"name": f"Courier {n}"})) for n in couriers],
         tables.STG_RESTAURANTS: [(1, "r1", '{"name": "Kitchen"}')],
-        tables.STG_DELIVERIES: [(n, f"o{n}", _staged_payload(rng, n), START) for n in range(ROWS // 2, ROWS * 2)],
+        tables.STG_DELIVERIES: [_staged_delivery(rng, n, shared_order) for n in range(ROWS // 2, ROWS * 2)],
         tables.DM_COURIERS: [(n, f"c{n}", f"Rider {n}") for n in couriers],
         tables.DM_RESTAURANTS: [(1, "r1", "Kitchen")],
         tables.DM_ORDERS: [(n, f"o{n}", START, Decimal(100 + n % 997)) for n in range(ROWS)],
-        tables.FACTS: [_fact(rng, n) for n in range(ROWS)],
+        tables.FACTS: [_fact(rng, n, shared_order) for n in range(ROWS)],
         tables.DDS_CURSORS: [(1, "fct_order_deliveries", '{"update_ts": "2024-06-10 00:00:00"}')],
     }
     return write_export(folder, {table: rng.sample(rows, len(rows)) for table, rows in content.items()}, FILES)
@@ -39,10 +40,10 @@ def _is_hot(number):
     return number % 3 == 0
 
 
-def _fact(rng, number):
+def _fact(rng, number, shared_order):
     """A hot fact shares its courier, order, address and period; a fifth of the others have no links at all."""
     if _is_hot(number):
-        links, address, days = (0, 1), "1 Depot Road", rng.randrange(20)
+        links, address, days = (0 if shared_order else number, 1), "1 Depot Road", rng.randrange(20)
     else:
         links = (number, rng.randrange(2, COURIERS)) if rng.random() < 0.8 else (None, None)
         address, days = f"{rng.randrange(ROWS // 3)} Long Lane", rng.randrange(60)
@@ -57,9 +58,9 @@ def _delivery(rng, key, hot):
     return {"order_id": key, "courier_id": courier, "order_ts": time, "delivery_ts": time, **values}
 
 
-def _staged_payload(rng, number):
-    payload = _delivery(rng, "o0" if _is_hot(number) else f"o{number}", _is_hot(number))
-    return json.dumps(payload | ({"sum": "1,5"} if rng.random() < 0.2 else {}))
+def _staged_delivery(rng, number, shared_order):
+    payload = _delivery(rng, "o0" if shared_order and _is_hot(number) else f"o{number}", _is_hot(number))
+    return number, f"o{number}", json.dumps(payload | ({"sum": "1,5"} if rng.random() < 0.2 else {})), START
 
 
 def _pages(rng):

@@ -10,6 +10,7 @@ from tallyhouse.operators import joins
 from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.constraints import key_violations
 from tallyhouse.operators.ordered import last_row, numbered, peak, total, with_preceding
+from tallyhouse.operators.skew import HotKeys
 from tests.support.compare import tuples
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
@@ -64,6 +65,17 @@ def test_unseen_matches_null_keys(spark):
     assert tuples(joins.unseen(rows, rows.where("id = 1"), "id", "text")) == [(2, None)]
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_salted_join_equals_a_plain_one(spark, how):
+    # Hot keys with two matches, with none and without a value, in a narrower type than the table's.
+    key = "CASE WHEN id < 1500 THEN 1 WHEN id < 3000 THEN 2 WHEN id >= 4500 THEN int(id) END AS key"
+    rows = spark.range(0, 6000, numPartitions=4).selectExpr("id", key)
+    table = spark.createDataFrame([(1, "a"), (1, "b"), (None, "c"), (5000, "d"), (2**40, "e")], "key long, text string")
+    hot = HotKeys.of(rows, "key")
+    assert len(hot.parts) == 3
+    assert tuples(hot.join(rows, table, how)) == tuples(rows.join(table, "key", how))
+
+
 def test_key_violations_count_repeats_and_orphans_but_let_nulls_pass(spark):
     rows = [(1, "a", 1), (2, "a", 9), (3, None, 9), (4, None, None)]
     batch = spark.createDataFrame(rows, "id long, k string, to long")

@@ -5,8 +5,12 @@ and a partition counts as skewed from a kilobyte on.
 """
 
 import pytest
+from pyspark.sql import functions as F
 
+from tallyhouse.operators.star import with_orders
 from tallyhouse.queries.catalog import QUERIES
+from tallyhouse.queries.trial import exported
+from tallyhouse.tables import DM_ORDERS, FACTS
 from tests.support.events import EventLog
 from tests.support.settings import settings
 from tests.support.skewed import FILES, write_skewed_export
@@ -33,19 +37,45 @@ def skewed_dir(tmp_path_factory):
     return write_skewed_export(tmp_path_factory.mktemp("skewed"))
 
 
-def lopsided_stages(spark, query):
+@pytest.fixture(scope="module")
+def fleet_dir(tmp_path_factory):
+    return write_skewed_export(tmp_path_factory.mktemp("fleet"), shared_order=False)
+
+
+def lopsided_stages(spark, query, adaptive_splits=True):
     log = EventLog(spark)
-    with settings(spark, CLUSTER_IN_MINIATURE):
+    with settings(spark, CLUSTER_IN_MINIATURE | {"spark.sql.adaptive.skewJoin.enabled": adaptive_splits}):
         query().write.format("noop").mode("append").save()
     stages = {stage: rows for stage, rows in log.shuffled_rows().items() if sum(rows) >= LARGE_STAGE}
     return {stage: (max(rows), sum(rows)) for stage, rows in stages.items() if max(rows) > LARGEST_SHARE * sum(rows)}
 
 
 def test_the_check_notices_a_plain_window(spark, skewed_dir):
-    facts = spark.read.parquet(f"{skewed_dir}/fct_order_deliveries.parquet")
+    facts = FACTS.read(spark, skewed_dir)
     assert lopsided_stages(spark, lambda: facts.selectExpr("sum(tip_sum) OVER (PARTITION BY courier_id ORDER BY id)"))
 
 
 @pytest.mark.parametrize("name", QUERIES)
 def test_a_hot_key_is_spread_over_tasks(spark, skewed_dir, name):
     assert not lopsided_stages(spark, lambda: QUERIES[name](spark, skewed_dir))
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "staging_to_detail",
+        "delivery_star_export",
+        "check_foreign_keys",
+        "courier_statement_lines",
+        "adjusted_courier_ratings",
+        "tip_model",
+    ],
+)
+def test_busy_couriers_and_addresses_need_no_adaptive_splits(spark, fleet_dir, name):
+    assert not lopsided_stages(spark, lambda: QUERIES[name](spark, fleet_dir), adaptive_splits=False)
+
+
+def test_facts_without_an_order_need_no_adaptive_splits(spark, fleet_dir):
+    facts, orders = exported(spark, fleet_dir, FACTS, DM_ORDERS)
+    orderless = facts.withColumn("order_id", F.expr("if(courier_id = 1, order_id, NULL)"))
+    assert not lopsided_stages(spark, lambda: with_orders(orderless, orders), adaptive_splits=False)
