@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.runtime import checkpoint
@@ -13,28 +13,26 @@ from tallyhouse.runtime import checkpoint
 LEAST_WEEKS_FOR_TREND = 4
 
 
-def forecast_orders(orders: DataFrame, first_day: date, days: int = 30, history_weeks: int = 26) -> DataFrame:
+def forecast_orders(orders: DataFrame, first_day: date, days: int = 30, half_life_days: int = 180) -> DataFrame:
     """Return ``actual_orders`` and ``forecast_orders`` for each of ``days`` dates from ``first_day`` on.
 
-    Each weekday gets a straight line of its own through the last ``history_weeks`` before that day,
-    so the weekend peak grows with the business. Days without orders count as zero, but days before
-    the very first order do not count at all.
+    Each weekday gets a straight line of its own, so the weekend peak grows with the business. The line is
+    fitted to all days from the first order up to ``first_day``, with or without orders, and a day's
+    weight halves every ``half_life_days``. The fit sees one row per date, however many orders there are.
     """
     daily = checkpoint(orders.groupBy(F.expr("date(order_ts)").alias("order_date")).count())
-    calendar = orders.sparkSession.range(-7 * history_weeks, days).select(
-        F.col("id").alias("day_no"), F.date_add(F.lit(first_day), F.col("id").cast("int")).alias("order_date")
-    )
-    actual = F.zeroifnull("count")
-    in_history = (F.col("day_no") < 0) & (F.col("order_date") >= daily.agg(F.min("order_date")).scalar())
-    series = calendar.join(daily, "order_date", "left").select(
-        "day_no", "order_date", actual.alias("actual_orders"), F.when(in_history, actual).alias("seen")
-    )
+    start = F.lit(first_day)
+    dates = F.sequence(F.least(F.min("order_date"), start), F.date_add(start, days - 1))
+    series = daily.select(F.explode(dates).alias("order_date")).join(daily, "order_date", "left")
+
+    day, actual = F.datediff("order_date", start).cast("double"), F.zeroifnull("count")
+    weight = F.when(day < 0, F.pow(2.0, day / half_life_days))
     weekday = Window.partitionBy(F.dayofweek("order_date"))
-    intercept, slope = (fit("seen", "day_no").over(weekday) for fit in (F.regr_intercept, F.regr_slope))
-    has_trend = F.count("seen").over(weekday) >= LEAST_WEEKS_FOR_TREND
-    forecast = F.when(has_trend, intercept + slope * F.col("day_no")).otherwise(F.avg("seen").over(weekday))
-    return (
-        series.withColumn("forecast_orders", F.greatest(forecast, F.lit(0.0)))
-        .where("day_no >= 0")
-        .select("order_date", "actual_orders", "forecast_orders")
-    )
+
+    def mean(value: Column) -> Column:
+        return F.sum(weight * value).over(weekday) / F.sum(weight).over(weekday)
+
+    slope = F.try_divide(mean(day * actual) - mean(day) * mean(actual), mean(day * day) - mean(day) * mean(day))
+    trend = F.when(F.count(weight).over(weekday) >= LEAST_WEEKS_FOR_TREND, slope * (day - mean(day))).otherwise(0.0)
+    forecast = F.greatest(mean(actual) + trend, F.lit(0.0))
+    return series.select("order_date", actual.alias("actual_orders"), forecast.alias("forecast_orders")).where(day >= 0)

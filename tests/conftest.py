@@ -60,10 +60,10 @@ def sample_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
-@pytest.fixture(scope="session")
-def large_dir():
-    """A realistic export that is large enough to measure a model on."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+@pytest.fixture(params=["sf0.01", "sf0.1"])
+def large_dir(request):
+    """Each realistic export that is large enough to measure a model on."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], request.param)
 
 
 @pytest.fixture(scope="session")
