@@ -95,8 +95,8 @@ def append_deliveries(deliveries: DataFrame, detail: Layer, options: FactOptions
 def repair_facts(staging: Layer, detail: Layer) -> DataFrame:
     """Fill in null order and courier ids of facts whose dimension rows have arrived since.
 
-    An id that is set never changes, even if it points nowhere. Returns the repaired facts, with
-    ``repaired`` saying what was filled in: ``order``, ``courier`` or ``both``.
+    An id that is set never changes, even if it points nowhere, and a null stays unless exactly one id fits.
+    Returns the repaired facts, with ``repaired`` saying what was filled in: ``order``, ``courier`` or ``both``.
     """
     gaps = checkpoint(detail.read(FACTS).where("order_id IS NULL OR courier_id IS NULL"))
     orders = detail.read(DM_ORDERS).selectExpr("order_key AS delivery_key", "id AS found_order")
@@ -111,8 +111,8 @@ def repair_facts(staging: Layer, detail: Layer) -> DataFrame:
             THEN if(courier_id IS NULL AND found_courier IS NOT NULL, 'both', 'order')
         WHEN courier_id IS NULL AND found_courier IS NOT NULL THEN 'courier' END"""
     repairs = checkpoint(
-        gaps.join(narrowed(orders, gaps, "delivery_key"), "delivery_key", "left")
-        .join(couriers, "delivery_key", "left")
+        gaps.join(_unambiguous(narrowed(orders, gaps, "delivery_key"), "found_order"), "delivery_key", "left")
+        .join(_unambiguous(couriers, "found_courier"), "delivery_key", "left")
         .withColumns(
             {
                 "repaired": F.expr(repaired),
@@ -135,7 +135,8 @@ def sync_names(staging: Layer, detail: Layer) -> DataFrame:
     """
 
     def sync(dimension: Table, source: Table) -> DataFrame:
-        staged = parse_members(staging.read(source)).where("name IS NOT NULL").select("object_id", "name")
+        named = parse_members(staging.read(source)).where("name IS NOT NULL")
+        staged = named.groupBy("object_id").agg(F.max_by("name", "id").alias("name"))
         stored = detail.read(dimension).withColumnRenamed("name", "old_name")
         renamed = checkpoint(stored.join(staged, "object_id").where("name IS DISTINCT FROM old_name"))
         detail.merge(dimension, renamed)
@@ -144,6 +145,12 @@ def sync_names(staging: Layer, detail: Layer) -> DataFrame:
     return _change_members(detail, sync)
 
 
+def _unambiguous(matches: DataFrame, column: str) -> DataFrame:
+    """Keep the deliveries whose matches all agree in ``column``, each of them once."""
+    agreed = F.expr(f"if(min({column}) = max({column}), min({column}), NULL) AS {column}")
+    return matches.groupBy("delivery_key").agg(agreed).dropna()
+
+
 def _change_members(detail: Layer, change: Callable[[Table, Table], DataFrame]) -> DataFrame:
     """Apply a change to both member dimensions, publish, and return its rows with their ``table_name``."""
     changes = for_each(detail.spark, MEMBER_SOURCES, lambda dimension: change(dimension, MEMBER_SOURCES[dimension]))

@@ -119,6 +119,21 @@ def test_corrections_keep_keys_unique_leave_the_cursors_and_have_nothing_to_do_t
     assert unruly.open(DETAIL).version == version
 
 
+def test_corrections_double_no_row_even_if_an_export_repeats_a_business_key(spark, tmp_path):
+    content = {
+        STG_COURIERS: [(1, "c1", '{"name": "Earlier"}'), (2, "c1", '{"name": "Later"}')],
+        STG_DELIVERIES: [(number, "o1", json.dumps(delivery("o1"))) for number in (1, 2)],
+        DM_COURIERS: [(1, "c1", "First")],
+        DM_ORDERS: [(1, "o1"), (2, "o1")],
+        FACTS: [(1, "o1", None, None)],
+    }
+    warehouse = resumed_warehouse(spark, write_export(tmp_path, content))
+    corrections.sync_names(*layers(warehouse))
+    corrections.repair_facts(*layers(warehouse))
+    assert tuples(warehouse.read(DM_COURIERS)) == [(1, "c1", "Later")]
+    assert tuples(warehouse.read(FACTS), "id", "order_id", "courier_id") == [(1, None, 1)]
+
+
 def test_a_correction_that_would_break_a_key_publishes_nothing(unruly):
     with pytest.raises(corrections.KeyViolationError, match="restaurant_id"):
         corrections.load_late_deliveries(*layers(unruly), FactOptions(restaurant_id=404))
