@@ -42,14 +42,14 @@ def stored(rows: DataFrame) -> DataFrame:
         settings.set(SHUFFLE_CLEANUP, before)
 
 
-def bounded_sample(rows: DataFrame, size: int) -> DataFrame:
-    """Draw at most ``size`` distinct rows by their hashes, so that partitioning has no say.
+def bounded_sample(rows: DataFrame, size: int, *excerpt: str) -> DataFrame:
+    """Draw rows by their hashes, so that partitioning has no say, and return at most ``size`` distinct excerpts.
 
-    The rows are thinned out during the scan; about twice ``size`` of them are shuffled.
+    ``excerpt`` is SQL for the columns of a bounded width to keep. About twice ``size`` of them are shuffled.
     """
     one_in = max(1, rows.count() // (2 * size))
-    draw = F.xxhash64(*rows.columns)
-    return rows.where(draw % one_in == 0).distinct().orderBy(draw).limit(size)
+    drawn = rows.where(F.xxhash64(*rows.columns) % one_in == 0).selectExpr(*excerpt).distinct()
+    return drawn.orderBy(F.xxhash64(*drawn.columns)).limit(size)
 
 
 def salted(rows: DataFrame, *spread_by: str) -> DataFrame:

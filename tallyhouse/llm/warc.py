@@ -115,8 +115,8 @@ def _with_originals(payloads: DataFrame, min_bytes: int) -> DataFrame:
 
 
 def _trained_dictionary(payloads: DataFrame, options: ArchiveOptions, date: str) -> bytes:
-    shortened = payloads.withColumn("payload", F.substring("payload", 1, options.sample_bytes))
-    pages = [page.asDict() for page in bounded_sample(shortened, options.sample_records).collect()]
+    shortened = (f"substring({name}, 1, {options.sample_bytes}) AS {name}" for name in ("url", "payload"))
+    pages = [page.asDict() for page in bounded_sample(payloads, options.sample_records, "page_id", *shortened).collect()]
     pages += [{"page_id": number, "url": None, "payload": b""} for number in range(LEAST_SAMPLES - len(pages))]
     samples = [_record(options.crawl, date, **page) for page in pages]
     return zstandard.train_dictionary(options.dictionary_bytes, samples, k=512, d=8, level=options.level).as_bytes()
