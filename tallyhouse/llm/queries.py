@@ -9,8 +9,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.llm.decontamination import benchmark_matches
 from tallyhouse.llm.language import identify_languages, train_dictionaries
+from tallyhouse.llm.lines import dedup_lines
+from tallyhouse.llm.near_duplicates import near_duplicate_groups
 from tallyhouse.llm.packing import pack_pieces
+from tallyhouse.llm.secret_examples import labelled_examples
+from tallyhouse.llm.secret_rules import RULES
+from tallyhouse.llm.secret_scan import TAGGED, scan_secrets, train_tagger
 from tallyhouse.llm.substrings import remove_repeats
 from tallyhouse.llm.tokens import token_pieces
 from tallyhouse.llm.warc import read_archives, write_archives
@@ -35,6 +41,46 @@ def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text without the runs of lines that came before, and how many lines and runs went."""
+    return dedup_lines(read_table(spark, data_dir, "documents").select("doc_id", "text")).selectExpr(
+        "doc_id", "bigint(n_lines) AS n_lines", "bigint(n_removed) AS n_removed", "bigint(size(runs)) AS n_runs", "text"
+    )
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of every document, where a link is a Jaccard similarity of 0.75 between sets of five-word shingles."""
+    return near_duplicate_groups(read_table(spark, data_dir, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds benchmark items, how many, and the edit distance of the closest."""
+    docs = read_table(spark, data_dir, "documents")
+    matches = benchmark_matches(docs, read_table(spark, data_dir, "benchmark"))
+    leaks = matches.groupBy("doc_id").agg(F.count("*").alias("n_items"), F.min("edits").alias("least_edits"))
+    return (
+        docs.select("doc_id")
+        .join(leaks, "doc_id", "left")
+        .selectExpr("doc_id", "n_items IS NOT NULL AS contaminated", "coalesce(n_items, 0) AS n_items", "least_edits")
+    )
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The spans of the secrets in each document, with the number and a digest of those that the rules find."""
+
+    def listed(spans: str) -> str:
+        return f"array_join(transform({spans}, span -> concat_ws(':', span.kind, span.start, span.end)), ',')"
+
+    docs, by_rule = read_table(spark, data_dir, "documents"), f"filter(spans, span -> span.kind <> '{TAGGED}')"
+    return scan_secrets(docs, train_tagger(labelled_examples(docs))).selectExpr(
+        "doc_id",
+        *(f"bigint(size(filter(spans, span -> span.kind = '{kind}'))) AS n_{kind}" for kind in RULES),
+        f"sha2({listed(by_rule)}, 256) AS base_sha256",
+        f"{listed('spans')} AS spans",
+        f"bigint(size(spans) - size({by_rule})) AS n_{TAGGED}",
+    )
+
+
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the pages to web archives in the shared folder, and list the records as read back."""
     folder = scratch_folder(spark, "archives")
