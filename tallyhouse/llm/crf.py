@@ -16,34 +16,39 @@ from tallyhouse.llm.arrays import runs_of
 OUTSIDE, BEGIN, INSIDE = range(3)
 N_TAGS = 3
 FEATURE_BITS = 18
+RIDGE, STEP, MEMORY = 0.02, 0.5, 0.6
 
 
 @dataclass(frozen=True)
 class Crf:
-    """``weights[feature, tag]`` score a token's tag, and ``transitions[earlier, later]`` two adjacent tags."""
+    """A feature's two ``weights`` score begin and inside against outside, and ``transitions`` two adjacent tags."""
 
     weights: np.ndarray
     transitions: np.ndarray
 
     @classmethod
-    def fit(cls, features: np.ndarray, bounds: np.ndarray, tags: np.ndarray, epochs: int = 40, ridge: float = 0.02) -> Crf:
-        """Maximise the likelihood of ``tags``, less a ridge penalty, by full-batch AdaGrad."""
+    def fit(cls, features: np.ndarray, bounds: np.ndarray, tags: np.ndarray, epochs: int = 30) -> Crf:
+        """Maximise the likelihood of ``tags``, less a ridge penalty, by full-batch RMSProp with momentum."""
         used, codes = np.unique(features, return_inverse=True)
-        model = cls(np.zeros((len(used), N_TAGS)), np.zeros((N_TAGS, N_TAGS)))
-        squares = [np.ones_like(model.weights), np.ones_like(model.transitions)]
+        model = cls(np.zeros((len(used), N_TAGS - 1)), np.zeros((N_TAGS, N_TAGS)))
+        states = [(values, *np.zeros((2, *values.shape))) for values in (model.weights, model.transitions)]
         for _ in range(epochs):
             gradients = model.gradients(codes.reshape(features.shape), bounds, tags)
-            for values, gradient, square in zip((model.weights, model.transitions), gradients, squares, strict=True):
-                gradient -= ridge * values
-                square += gradient**2
-                values += gradient / np.sqrt(square)
-        weights = np.zeros((1 << FEATURE_BITS, N_TAGS), np.float32)
+            for (values, square, velocity), gradient in zip(states, gradients, strict=True):
+                gradient -= RIDGE * values
+                square += (gradient**2 - square) * (1 - MEMORY)
+                # Adding 1 slows the rare features down, which could otherwise learn their examples by heart.
+                velocity += (gradient / np.sqrt(square + 1) - velocity) * (1 - MEMORY)
+                values += STEP * velocity
+        weights = np.zeros((1 << FEATURE_BITS, N_TAGS - 1), np.float32)
         weights[used] = model.weights
         return cls(weights, model.transitions)
 
     def scores(self, features: np.ndarray) -> np.ndarray:
         """Return the score of each tag for each token."""
-        return sum(self.weights.take(template, axis=0) for template in features)
+        scores = np.zeros((features.shape[1], N_TAGS))
+        scores[:, BEGIN:] = sum(self.weights.take(template, axis=0) for template in features)
+        return scores
 
     def gradients(self, features: np.ndarray, bounds: np.ndarray, tags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Return the log-likelihood's gradients: counts as tagged less counts as expected, by forward-backward."""
@@ -66,8 +71,8 @@ class Crf:
         surplus = certain[tags] - pairs.sum(axis=1)
         by_move = certain[earlier].T @ certain[tags] - pairs.sum(axis=0)
         by_move[:, OUTSIDE] += surplus[lasts].sum(axis=0)
-        by_tag = [np.bincount(features.ravel(), np.tile(column, len(features)), len(self.weights)) for column in surplus.T]
-        return np.column_stack(by_tag), by_move
+        repeated = np.tile(surplus.T[BEGIN:], len(features))
+        return np.column_stack([np.bincount(features.ravel(), tag, len(self.weights)) for tag in repeated]), by_move
 
     def decode(self, features: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """Return the most probable tags of all sequences, by the Viterbi algorithm.

@@ -25,7 +25,7 @@ from tallyhouse.llm.frames import one_per_id, stored, texts_of
 from tallyhouse.operators.joins import union_all
 
 PUNCTUATION_BEYOND_ASCII = r"[^\x00-\x7f\pL\pM\pN]"
-TRIAL_COPIES = 2000
+TRIAL_COPIES = 1500
 MAX_REPETITIONS = 256
 MATCH_SCHEMA = pa.schema(
     {
@@ -52,7 +52,7 @@ class MatchOptions:
     max_edit_rate: float = 0.15
     excerpt_words: int = 13
     min_words: int = 8
-    recall: float = 0.99
+    recall: float = 0.995
     block_bytes: int = 1 << 20
 
     def allowed_edits(self, n_words: int) -> int:
@@ -135,23 +135,28 @@ class Sequences:
 
 
 def key_tables(items: Sequences, options: MatchOptions) -> list[KeyTable]:
-    """Add repetitions until every item has a key and enough of the trial copies collide with their items."""
+    """Add repetitions until every item has a key and enough of the trial copies collide with their items.
+
+    Short items have the fewest bands, so the shortest tenth has to reach the recall by itself as well.
+    """
     if not len(items.starts):
         return []
-    random = np.random.default_rng(0)
-    originals = random.integers(len(items.starts), size=TRIAL_COPIES)
+    random, by_length = np.random.default_rng(0), np.argsort(items.lengths, kind="stable")
+    pools = by_length, by_length[: len(by_length) // 10 + 1]
+    originals = np.concatenate([random.choice(pool, TRIAL_COPIES) for pool in pools])
     copies = [_edited(items.text(row), options.allowed_edits(items.lengths[row]), random) for row in originals]
     lengths = np.array(list(map(len, copies)))
     trials = Sequences(*spaced(np.concatenate(copies), bounds_of(lengths), 1), lengths)
-    tables, keyed, found = [], np.zeros(len(items.starts), bool), np.zeros(TRIAL_COPIES, bool)
+    tables, keyed, found = [], np.zeros(len(items.starts), bool), np.zeros(len(originals), bool)
     for seed in range(MAX_REPETITIONS):
         tables.append(KeyTable.of(Repetition.draw(seed), items.words, items.starts))
         keyed[items.locate(tables[-1].places)[0]] = True
         trial, item, _ = _candidates(trials, items, tables[-1:]).T
         found[trial[originals[trial] == item]] = True
-        if keyed.all() and found.mean() >= options.recall:
+        recall = found.reshape(len(pools), TRIAL_COPIES).mean(axis=1).min()
+        if keyed.all() and recall >= options.recall:
             return tables
-    raise ValueError(f"{MAX_REPETITIONS} repetitions reach a recall of only {found.mean():.3f} at this edit rate.")
+    raise ValueError(f"{MAX_REPETITIONS} repetitions reach a recall of only {recall:.3f} at this edit rate.")
 
 
 def _edited(words: np.ndarray, edits: int, random: np.random.Generator) -> np.ndarray:

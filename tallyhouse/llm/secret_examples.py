@@ -76,7 +76,7 @@ LOOK_ALIKES = (
 )
 
 
-def labelled_examples(docs: DataFrame, sample_docs: int = 2000, excerpt_chars: int = 120) -> list[Example]:
+def labelled_examples(docs: DataFrame, sample_docs: int = 2000, excerpt_chars: int = 80) -> list[Example]:
     """Make ``sample_docs`` examples from as many excerpts of ``text``, or fewer and repeated if the table is small."""
     start = f"pmod(xxhash64(text), greatest(length(text) - {excerpt_chars}, 0) + 1) + 1"
     drawn = bounded_sample(docs.select("text"), sample_docs, f"substring(text, int({start}), {excerpt_chars}) AS text")
