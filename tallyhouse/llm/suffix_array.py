@@ -1,12 +1,15 @@
 """A distributed suffix array over sequences of symbols, with its longest common prefixes.
 
-Symbols come as rows of ``doc_id``, ``place`` (from 0, without gaps) and any key columns. No repeat can reach across a
+Symbols come as rows of ``doc_id``, ``place`` (from 0, without gaps) and integer key columns. No repeat can reach across a
 symbol that occurs only once, so those are dropped first. They cut the documents into *segments*, and a suffix ends
-with its segment. Windows run over one document or segment at most, and every join on a symbol or rank is salted.
+with its segment. Windows run over one document or one even slice at most, however often a symbol occurs.
 """
 
 from __future__ import annotations
 
+import json
+import math
+from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
 from itertools import pairwise
@@ -17,11 +20,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import whole_groups
-from tallyhouse.llm.frames import salted, stored, totals, with_totals
+from tallyhouse.llm.frames import stored
 from tallyhouse.operators.joins import union_all
 from tallyhouse.operators.ordered import numbered
+from tallyhouse.runtime import shuffle_partitions
 
 BLOCK_SUFFIXES = 1024
+# Slices are hashed to tasks, so there are several per task. The sample is all that is ever collected.
+SLICES_PER_TASK, SAMPLES_PER_SLICE = 4, 4
 
 
 def suffix_array(symbols: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -34,14 +40,16 @@ def suffix_array(symbols: DataFrame, key: Sequence[str]) -> DataFrame:
     all its suffixes are settled, so that only long repeats take many passes.
     """
     in_document = Window.partitionBy("doc_id").orderBy("place")
-    first = _ranked(symbols, key, "occurrences > 1").withColumn("gaps", F.col("place") - F.row_number().over(in_document))
-    ended = first.withColumn("end", F.max("place").over(Window.partitionBy("doc_id", "gaps")) + 1)
-    state = stored(ended.selectExpr("doc_id", "place", "end", "rank", "array(rank) AS ranks", "end - place > 1 AS open"))
-    passes, width = [state], 1
-    while not state.where("open").isEmpty():
-        state = stored(_doubled(state, width))
-        passes.append(state)
-        width *= 2
+    repeated = _ranked(symbols, key, symbols.count()).where("repeated")
+    gaps = repeated.withColumn("gaps", F.col("place") - F.row_number().over(in_document))
+    ended = gaps.withColumn("end", F.max("place").over(Window.partitionBy("doc_id", "gaps")) + 1)
+    ranked, passes, width = ended.selectExpr("*", "array() AS ranks", "true AS open"), [], 1
+    while True:
+        passes.append(stored(_with_second_halves(ranked, width)))
+        needed = passes[-1].where("needed")
+        if not (size := needed.count()):
+            break
+        ranked, width = _ranked(needed, ["first", "second"], size), 2 * width
     settled = union_all(state.where("ranks IS NOT NULL AND NOT open") for state in passes)
     # Equal suffixes are ordered by a terminator that is their segment's own and says nothing about which is earlier.
     suffixes = settled.select("doc_id", "place", "end", "ranks", F.xxhash64("doc_id", "end").alias("terminator"))
@@ -108,30 +116,48 @@ def longest_earlier_copies(prefixes: DataFrame, size: int, block_suffixes: int =
         width *= block_suffixes
 
 
-def _ranked(rows: DataFrame, key: Sequence[str], having: str = "true") -> DataFrame:
-    """Add how many ``occurrences`` each ``key`` has, and a ``rank`` that ascends with it.
+def _ranked(rows: DataFrame, key: Sequence[str], size: int) -> DataFrame:
+    """Add to ``size`` stored rows a ``rank`` that ascends with their integer ``key``, and whether that is ``repeated``.
 
-    Ranks have gaps. They number distinct, sorted keys, so a task that is run again gives the same ones.
+    This is a sample sort. Sampled keys bound the slices, and a rank is the slice followed by the place in it. A bound
+    that was drawn twice may be hot. Its rows know their rank without meeting, so they are spread over all slices.
     """
-    spread = salted(rows, "doc_id", "place")
-    groups = totals(spread, key, F.count("*").alias("occurrences")).where(having)
-    in_order = groups.repartitionByRange(*key).sortWithinPartitions(*key)
-    return with_totals(spread, in_order.withColumn("rank", F.monotonically_increasing_id()), key)
+    n_slices, scatter = SLICES_PER_TASK * shuffle_partitions(rows.sparkSession), "xxhash64(doc_id, place)"
+    one_in = math.ceil(max(size, 1) / (SAMPLES_PER_SLICE * n_slices))
+    sample = sorted(rows.where(f"{scatter} % {one_in} = 0").select(*key).collect())
+    drawn, chosen = Counter(sample), dict.fromkeys(sample[::SAMPLES_PER_SLICE])
+    listed = json.dumps([{"least": bound, "hot": drawn[bound] > 1} for bound in chosen])
+    bounds = f"from_json('{listed}', 'array<struct<least: array<bigint>, hot: boolean>>')"
+    steps = ", ".join(str(1 << bit) for bit in range(len(chosen).bit_length(), -1, -1))
+    bisected = f"aggregate(array({steps}), -1, (at, step) -> if(get({bounds}, at + step).least <= name, at + step, at))"
+    sliced = (
+        rows.withColumn("name", F.array(*key).cast("array<bigint>"))
+        .selectExpr("*", f"{bisected} AS slice")
+        .selectExpr("*", f"(get({bounds}, slice).hot AND get({bounds}, slice).least = name) IS TRUE AS hot")
+        .selectExpr("*", f"if(hot, pmod({scatter}, {n_slices}), slice) AS meeting")
+    )
+    in_slice, name = Window.partitionBy("meeting").orderBy(*key), F.col("name")
+    place = F.when(F.col("hot"), 0).otherwise(F.dense_rank().over(in_slice))
+    has_twin = name.eqNullSafe(F.lag(name).over(in_slice)) | name.eqNullSafe(F.lead(name).over(in_slice))
+    rank = F.shiftleft(F.col("slice").cast("long") + 1, 32) + place
+    return sliced.select(*rows.columns, rank.alias("rank"), (F.col("hot") | has_twin).alias("repeated"))
+
 
+def _with_second_halves(ranked: DataFrame, width: int) -> DataFrame:
+    """Record the ranks of ``width`` symbols, and pair each with the one that follows it after that many.
 
-def _doubled(state: DataFrame, width: int) -> DataFrame:
-    """Go from ranks of ``width`` symbols to ranks of twice as many. Settled suffixes stay on as second halves."""
+    A suffix is ``open`` while it has an equal and goes on. A settled one may still be ``needed`` as a second half.
+    """
     segment = Window.partitionBy("doc_id", "end").orderBy("place")
-    needed = F.bool_or("open").over(segment.rowsBetween(Window.unboundedPreceding, 0))
-    halves = state.withColumns({"second": F.lead("rank", width, -1).over(segment), "needed": needed}).where("needed")
-    return _ranked(halves.withColumnRenamed("rank", "first"), ["first", "second"]).selectExpr(
+    halves = {"second": F.lead("first", width, -1).over(segment), "needed": F.bool_or("open").over(segment)}
+    return ranked.selectExpr(
         "doc_id",
         "place",
         "end",
-        "rank",
+        "rank AS first",
         "if(open, concat(ranks, array(rank)), NULL) AS ranks",
-        f"open AND occurrences > 1 AND end - place > {2 * width} AS open",
-    )
+        f"open AND repeated AND end - place > {width} AS open",
+    ).withColumns(halves)
 
 
 def _close_intervals(batches: Iterable[pa.RecordBatch], whole: bool) -> Iterator[pa.RecordBatch]:
