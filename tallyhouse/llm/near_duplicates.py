@@ -202,7 +202,6 @@ def _compare_tiles(batches: Iterable[pa.RecordBatch], options: JoinOptions) -> I
         least = labels.copy()
         for first, last in pairwise(bounds):
             similar = ShingleSets.of(rows["text"][first:last], options.shingle_words).similar(options.percent)
-            np.fill_diagonal(similar, True)
             own = least[first:last]
             while ((lowered := np.where(similar, own, own.max()).min(axis=1)) < own).any():
                 own[:] = lowered

@@ -74,4 +74,5 @@ class ShingleSets:
             matrix = np.zeros((len(sizes), min(slab, n_columns - first)), np.float32)
             matrix[owners[part], columns[part] - first] = 1
             shared += (matrix @ matrix.T).astype(np.int64)
+        np.fill_diagonal(shared, sizes)
         return 100 * shared >= percent * (sizes[:, None] + sizes - shared)
