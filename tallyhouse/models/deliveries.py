@@ -24,8 +24,6 @@ from tallyhouse.runtime import written
 LOW_RATING_BELOW = 4
 # How many deliveries a courier or an address needs before its own average counts for half.
 SHRINKAGE = {"courier_id": 20, "address": 8}
-# Longer durations are clock errors rather than slow deliveries.
-LONGEST_MINUTES = 180
 
 
 def score_low_ratings(facts: DataFrame, orders: DataFrame, cutoff: datetime) -> DataFrame:
@@ -40,14 +38,16 @@ def score_low_ratings(facts: DataFrame, orders: DataFrame, cutoff: datetime) ->
             "recent",
             "is_low",
             "if(recent, NULL, double(is_low)) AS label",
-            f"if(minutes BETWEEN 0 AND {LONGEST_MINUTES}, minutes, NULL) AS minutes",
+            "sign(minutes) * log1p(abs(minutes)) AS slowness",
         )
     )
     low_share = deliveries.selectExpr("avg(label)").first()[0]
     if low_share in (None, 0.0, 1.0):
         probability = F.lit(0.5 if low_share is None else low_share)
     else:
-        features = ("courier_id_effect", "address_effect", "sqrt(coalesce(minutes, 0))", "minutes IS NULL")
+        # A delivery before its order is a clock error, and gets a slope of its own.
+        duration = ("greatest(slowness, 0)", "least(slowness, 0)", "slowness IS NULL")
+        features = ("courier_id_effect", "address_effect", *duration)
         deliveries = _with_features(deliveries, F.col("label") - low_share, features)
         log_odds = _fitted(LogisticRegression(regParam=1e-4, tol=1e-5), deliveries)
         probability = 1 / (1 + F.exp(-log_odds))
@@ -66,11 +66,12 @@ def expect_tips(facts: DataFrame, orders: DataFrame, cutoff: datetime) -> DataFr
             "recent",
             "tip_sum",
             "if(recent, NULL, double(tip_sum)) AS label",
-            "if(order_sum > 0, double(order_sum), NULL) AS amount",
-            "if(rating BETWEEN 1 AND 5, double(rating), NULL) AS stars",
+            "double(order_sum) AS amount",
+            "double(rating) AS stars",
         )
     )
-    share = F.expr("if(label BETWEEN 0 AND amount, label / amount, NULL)")
+    # Ordinary shares stay as they are, while a tip of many times its order counts by its logarithm.
+    share = F.expr("asinh(try_divide(label, amount))")
     figures = (F.avg("label"), F.stddev_pop("label"), F.avg(share), F.avg("amount"), F.avg("stars"))
     mean_tip, spread, mean_share, mean_amount, mean_stars = (
         deliveries.where("label IS NOT NULL").agg(*map(F.zeroifnull, figures)).first()

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.runtime import checkpoint
 
-# With fewer weeks than this, a weekday's slope is mostly noise and its mean is the better guess.
-LEAST_WEEKS_FOR_TREND = 4
+# How steep a trend is to be expected, as a share of the volume per day.
+PLAUSIBLE_GROWTH = 0.01
 
 
 def forecast_orders(orders: DataFrame, first_day: date, days: int = 30, half_life_days: int = 180) -> DataFrame:
@@ -18,7 +18,8 @@ def forecast_orders(orders: DataFrame, first_day: date, days: int = 30, half_lif
 
     Each weekday gets a straight line of its own, so the weekend peak grows with the business. The line is
     fitted to all days from the first order up to ``first_day``, with or without orders, and a day's
-    weight halves every ``half_life_days``. The fit sees one row per date, however many orders there are.
+    weight halves every ``half_life_days``. A ridge term that grows with the scatter around the line shrinks
+    its slope, so a few noisy weeks give nearly their mean. The fit sees one row per date.
     """
     daily = checkpoint(orders.groupBy(F.expr("date(order_ts)").alias("order_date")).count())
     start = F.lit(first_day)
@@ -32,7 +33,13 @@ def forecast_orders(orders: DataFrame, first_day: date, days: int = 30, half_lif
     def mean(value: Column) -> Column:
         return F.sum(weight * value).over(weekday) / F.sum(weight).over(weekday)
 
-    slope = F.try_divide(mean(day * actual) - mean(day) * mean(actual), mean(day * day) - mean(day) * mean(day))
-    trend = F.when(F.count(weight).over(weekday) >= LEAST_WEEKS_FOR_TREND, slope * (day - mean(day))).otherwise(0.0)
-    forecast = F.greatest(mean(actual) + trend, F.lit(0.0))
+    def covariance(first: Column, second: Column) -> Column:
+        return mean(first * second) - mean(first) * mean(second)
+
+    # The small term keeps rounding errors from giving a single week a slope.
+    spread, joint = covariance(day, day) + 1e-6, covariance(day, actual)
+    noise = F.greatest(covariance(actual, actual) - joint * joint / spread, F.lit(0.0))
+    ridge = F.zeroifnull(F.try_divide(noise, F.pow(PLAUSIBLE_GROWTH * mean(actual), 2)))
+    slope = joint / (spread + ridge / F.sum(weight).over(weekday))
+    forecast = F.greatest(mean(actual) + slope * (day - mean(day)), F.lit(0.0))
     return series.select("order_date", actual.alias("actual_orders"), forecast.alias("forecast_orders")).where(day >= 0)

@@ -123,6 +123,29 @@ def test_the_forecast_continues_a_weekly_trend_whatever_comes_later(spark):
     ]
 
 
+@pytest.mark.parametrize(
+    ("sundays", "least", "most"), [
+        ([30], 30, 30), ([20, 30, 40], 50, 50), ([10, 20, 30, 40], 50, 50), ([20, 45, 25], 30, 31)
+    ]
+)
+def test_a_short_history_keeps_a_clear_trend_and_loses_a_noisy_one(spark, sundays, least, most):
+    times = [
+        datetime(2024, 6, 2) - timedelta(weeks=ago) for ago, count in enumerate(sundays[::-1]) for _ in range(count)
+    ]
+    orders = frame(spark, DM_ORDERS, [(number, f"o{number}", time) for number, time in enumerate(times)])
+    assert least <= round(forecast_orders(orders, date(2024, 6, 9), days=1).first().forecast_orders, 3) <= most
+
+
+def test_a_five_hour_delivery_is_riskier_than_any_quicker_one(spark, sample_dir):
+    delivered, minutes = datetime(2024, 6, 20), [20, 170, 300]
+    facts, orders = exported(spark, sample_dir, FACTS, DM_ORDERS)
+    more_facts = frame(spark, FACTS, [(-length, f"took {length}", -length, None, delivered) for length in minutes])
+    more_orders = frame(spark, DM_ORDERS, [(-length, "x", delivered - timedelta(minutes=length)) for length in minutes])
+    both = (old.unionByName(new, allowMissingColumns=True) for old, new in ((facts, more_facts), (orders, more_orders)))
+    scores = scores_by_key(score_low_ratings(*both, CUTOFF))
+    assert scores["took 20"] < scores["took 170"] < scores["took 300"]
+
+
 def test_models_cope_with_empty_tables(spark, empty_dir):
     for query in (analytics.adjusted_courier_ratings, analytics.low_rating_model, analytics.tip_model):
         assert query(spark, empty_dir).isEmpty()
