@@ -41,11 +41,15 @@ def fields(text: Column, names: Sequence[str], amounts: Collection[str] = ()) ->
     the members in ``amounts`` need only round to the same cents, which spares most texts a second look.
     """
     schema = _struct_of_texts(names)
-    quoted = F.regexp_replace(text, rf'("(?:{"|".join(names)})"\s*+:\s*+)({NUMBER})', '$1"$2"')
+    quoted = F.regexp_replace(text, rf'\G((?:[^"\d-]++|{_STRING})*+)({NUMBER})', '$1"$2"')
 
     def exact(found: Column) -> Column:
-        doubts = (found[name].rlike(_FINER_THAN_CENTS if name in amounts else _FRACTION) for name in names)
-        return F.when(reduce(or_, doubts), _parse(quoted, schema)).otherwise(found)
+        doubts = {name: found[name].rlike(_FINER_THAN_CENTS if name in amounts else _FRACTION) for name in names}
+
+        def mended(digits: Column) -> Column:
+            return F.struct(*(F.when(doubts[name], digits[name]).otherwise(found[name]).alias(name) for name in names))
+
+        return F.when(reduce(or_, doubts.values()), _bind(_parse(quoted, schema), mended)).otherwise(found)
 
     return _bind(_parse(text, schema), exact)
 
@@ -57,7 +61,8 @@ def key_fields(valid_json: Column, names: Sequence[str]) -> Column:
 
 def holds_string(valid_json: Column, name: str) -> Column:
     """Tell whether the member ``name`` of a JSON object is a string."""
-    return key_fields(_pad_strings(valid_json), [f" {name}"])[f" {name}"].startswith(" ")
+    padded = " " + name.replace('"', '" ')
+    return key_fields(_pad_strings(valid_json), [padded])[padded].startswith(" ")
 
 
 def shape(text: Column) -> Column:
@@ -105,24 +110,33 @@ def elements(text: Column) -> Column:
 
 
 def _struct_of_texts(names: Sequence[str]) -> str:
-    return f"struct<{', '.join(f'`{name}`: string' for name in names)}>"
+    members = (f"`{name.replace('`', '``')}`: string" for name in names)
+    return f"struct<{', '.join(members)}>"
 
 
 def _parse(text: Column, data_type: str) -> Column:
     """Parse all of ``text`` as one value of ``data_type``, or give null.
 
     The reader stops after the first value, so the text goes into an envelope: a map of two lists, of which
-    the first holds the text. Only a text that is one whole value leaves that shape as it is.
+    the first holds the text. Only a text that is one whole value leaves that shape as it is. Both lists are
+    named after the text's hash, so that a text can neither close the envelope nor open another.
     """
-    envelope = F.concat(F.lit(f'{{"{_MARK}":{{"":['), text, F.lit(f'],"{_MARK}":[]}}}}'))
     schema = f"`{_MARK}` map<string, array<{data_type}>>, broken string"
 
-    def only_item(found: Column) -> Column:
-        lists = found[_MARK]
-        intact = found["broken"].isNull() & (F.size(lists) == 2) & lists[_MARK].isNotNull()
-        return F.when(intact & (F.size(lists[""]) == 1), lists[""][0])
+    def parsed(content: Column) -> Column:
+        seal = F.xxhash64(content).cast("string")
+        envelope = F.concat(
+            F.lit(f'{{"{_MARK}":{{"'), seal, F.lit('":['), content, F.lit('],"/'), seal, F.lit('":[]}}')
+        )
+
+        def only_item(found: Column) -> Column:
+            lists = found[_MARK]
+            intact = found["broken"].isNull() & (F.map_keys(lists) == F.array(seal, F.concat(F.lit("/"), seal)))
+            return F.when(intact & (F.size(lists[seal]) == 1), lists[seal][0])
+
+        return _bind(F.from_json(envelope, schema, _OPTIONS), only_item)
 
-    return _bind(F.from_json(envelope, schema, _OPTIONS), only_item)
+    return _bind(text, parsed)
 
 
 def _bind(value: Column, use: Callable[[Column], Column]) -> Column:

@@ -110,3 +110,18 @@ def test_member_types_list_each_name_once(results):
 def test_holds_string_sees_through_look_alikes(results):
     for text, value, found in results(lambda column: strict_json.holds_string(column, "a")):
         assert not isinstance(value, dict) or bool(found) == isinstance(value.get("a"), str), text
+
+
+@pytest.mark.parametrize(
+    ("text", "expected"),
+    [
+        ('{"a":{"sum":7},"sum":4.449}', ('{"sum":7}', "4.449")),
+        ('{"\\u0073um": 1.00499999999999999999}', (None, "1.00499999999999999999")),
+        ('{"a": 1}],"﷐":[]}} junk', None),
+        ('{"a": 1}],"\\uFDD0":[]}} junk', None),
+        ('{"a": 1}]},"﷐":{"":[{"a": 2}', None),
+        ('{"a": "﷐"}', ("﷐", None)),
+    ],
+)
+def test_nested_names_escaped_names_and_texts_that_imitate_the_envelope(spark, text, expected):
+    assert spark.range(1).select(strict_json.fields(F.lit(text), NAMES, amounts=["sum"])).first()[0] == expected
