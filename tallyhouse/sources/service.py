@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import base64
 import json
 import sys
 import time
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, field
+from email.message import Message
 from http.client import HTTPException
 from itertools import count, islice
 from urllib.error import HTTPError
@@ -42,11 +44,26 @@ def http_get(url: str, headers: Mapping[str, str], timeout: float) -> Response:
         except HTTPError as refusal:
             response = refusal
         with response:
-            return response.status, response.read().decode(errors="replace")
+            return response.status, body_text(response.read(), response.headers.get("Content-Type", ""))
     except (OSError, HTTPException):
         return None, None
 
 
+def body_text(body: bytes, content_type: str) -> str:
+    """Decode a body by its declared charset, or as UTF-8.
+
+    A body that cannot be decoded becomes a ``data:`` URL. That keeps every byte, and is no good page.
+    """
+    header = Message()
+    header["Content-Type"] = content_type
+    try:
+        text = body.decode(header.get_content_charset("utf-8"))
+        # A few charsets let lone surrogates through, which no table can hold.
+        return text.encode().decode()
+    except (LookupError, ValueError):
+        return f"data:{content_type};base64,{base64.b64encode(body).decode()}"
+
+
 @dataclass(frozen=True)
 class Service:
     """Where the source lives and how hard it may be pressed. At most ``connections`` are open at once."""
