@@ -15,9 +15,10 @@ from tallyhouse.functions import strict_json
 
 Rewrite = Callable[[Column], Column]
 
-# How the source has named its own currency, and how it has said that it has no value.
+# How the source has named its own currency, and how it has said that it has no value. "pending" is not among
+# these: it promises a value, which a fact that was loaded without one would never get.
 CURRENCY_NAMES = ("cr", "coin")
-PLACEHOLDERS = ("", "?", "n/a", "pending")
+PLACEHOLDERS = ("", "?", "n/a")
 RATING_WORDS = ("one", "two", "three", "four", "five")
 
 
