@@ -54,16 +54,16 @@ def broken_rules(rows: DataFrame, key: Sequence[str], rules: Sequence[Rule]) ->
 def key_violations(rows: DataFrame, unique: Sequence[str], dimensions: Mapping[str, DataFrame]) -> DataFrame:
     """Return ``column_name``, ``rule_name``, ``bad_value`` and ``row_count`` for the keys that a batch breaks.
 
-    No value but null may repeat in a ``unique`` column, and each column that ``dimensions`` names must hold
-    ids of its dimension.
+    No value but null may repeat in a ``unique`` column. The first of these is the primary key, and may not be null
+    either. Each column that ``dimensions`` names must hold ids of its dimension.
     """
     values = ", ".join(f"'{column}', string({column})" for column in unique)
     repeats = (
         rows.selectExpr(f"stack({len(unique)}, {values}) AS (column_name, bad_value)")
         .groupBy("column_name", "bad_value")
-        .agg(F.expr("count(bad_value) AS row_count"))
-        .where("row_count > 1")
-        .selectExpr("column_name", "'unique' AS rule_name", "bad_value", "row_count")
+        .agg(F.expr("count(*) AS row_count"))
+        .where(f"if(bad_value IS NULL, column_name = '{unique[0]}', row_count > 1)")
+        .selectExpr("column_name", "nvl2(bad_value, 'unique', 'not_null') AS rule_name", "bad_value", "row_count")
     )
     return union_all([repeats, *(_missing_ids(rows, column, dimension) for column, dimension in dimensions.items())])
 

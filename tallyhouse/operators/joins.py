@@ -2,24 +2,38 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A key filter has at most 2 ** FILTER_ADDRESS_BITS rows of two integers, whatever goes into it. It lets
-# about 1% of other keys through when it holds 20 million, and a third when it holds 100 million.
-FILTER_ADDRESS_BITS = 22
+# A key filter has at most 2 ** FILTER_ADDRESS_BITS rows of two integers, about 10 MB, whatever goes into it. It
+# lets about 1% of other keys through when it holds a million. That suits a batch; join whole tables plainly.
+FILTER_ADDRESS_BITS = 18
+BROADCAST_ROWS = 250_000
+
+
+def is_small(rows: DataFrame) -> bool:
+    """Count stored rows of a few narrow columns, and tell whether they may be broadcast."""
+    return rows.count() <= BROADCAST_ROWS
 
 
 def narrowed(table: DataFrame, batch: DataFrame, *key: str) -> DataFrame:
     """Thin ``table`` out for a join with ``batch``: keep every row whose ``key`` it has, and hardly any other.
 
     The table is scanned but not shuffled, so the join that follows moves only as much data as the batch
-    calls for. ``batch`` is read once more for this.
+    calls for. ``batch`` is read once more, for a Bloom filter in which each key sets three bits of one word.
+    Spark adds such a filter on its own only for small inputs, and never to outer or anti joins.
     """
-    return _filtered(table, batch, key, "left_semi")
+    hashed = f"xxhash64({', '.join(key)})"
+    word = f"shiftrightunsigned({hashed}, {64 - FILTER_ADDRESS_BITS})"
+    mask = " | ".join(f"shiftleft(1L, int(shiftright({hashed}, {shift}) & 63))" for shift in (0, 6, 12))
+    # Equal values hash alike only if they have the same type.
+    types = dict(table.dtypes)
+    keys = batch.selectExpr(*(f"try_cast({name} AS {types[name]}) AS {name}" for name in key))
+    words = keys.groupBy(F.expr(f"{word} AS filter_word")).agg(F.expr(f"bit_or({mask}) AS filter_bits"))
+    return table.join(F.broadcast(words), F.expr(f"{word} = filter_word AND ({mask}) & ~filter_bits = 0"), "left_semi")
 
 
 def unseen(batch: DataFrame, table: DataFrame, *key: str) -> DataFrame:
@@ -34,9 +48,9 @@ def touched(table: DataFrame, batch: DataFrame, *key: str) -> DataFrame:
 
 
 def untouched(table: DataFrame, batch: DataFrame, *key: str) -> DataFrame:
-    """Return the rows of ``table`` whose ``key`` the batch lacks, shuffling only the doubtful ones."""
-    cleared = narrowed(table, batch, *key).join(batch, list(key), "left_anti")
-    return _filtered(table, batch, key, "left_anti").unionByName(cleared)
+    """Return the rows of ``table`` whose ``key`` the batch lacks. Only a large batch makes it shuffle the table."""
+    keys = batch.select(*key)
+    return table.join(F.broadcast(keys) if is_small(keys) else keys, list(key), "left_anti")
 
 
 def with_repeated_key(rows: DataFrame, *key: str) -> DataFrame:
@@ -48,18 +62,3 @@ def with_repeated_key(rows: DataFrame, *key: str) -> DataFrame:
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack one or more frames by column name."""
     return reduce(DataFrame.unionByName, frames)
-
-
-def _filtered(table: DataFrame, batch: DataFrame, key: Sequence[str], how: str) -> DataFrame:
-    """Join ``table`` with a Bloom filter of the batch's keys, in which each key sets three bits of one word.
-
-    Spark adds such a filter on its own only for small inputs, and never to outer or anti joins.
-    """
-    hashed = f"xxhash64({', '.join(key)})"
-    word = f"shiftrightunsigned({hashed}, {64 - FILTER_ADDRESS_BITS})"
-    mask = " | ".join(f"shiftleft(1L, int(shiftright({hashed}, {shift}) & 63))" for shift in (0, 6, 12))
-    # Equal values hash alike only if they have the same type.
-    types = dict(table.dtypes)
-    keys = batch.selectExpr(*(f"try_cast({name} AS {types[name]}) AS {name}" for name in key))
-    words = keys.groupBy(F.expr(f"{word} AS filter_word")).agg(F.expr(f"bit_or({mask}) AS filter_bits"))
-    return table.join(F.broadcast(words), F.expr(f"{word} = filter_word AND ({mask}) & ~filter_bits = 0"), how)

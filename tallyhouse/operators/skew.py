@@ -1,8 +1,8 @@
 """Joins on keys of which a few may hold a large part of the rows.
 
 Some keys are known to be lopsided: a fleet account dwarfs the other couriers, an office block the other
-addresses, and one restaurant has nearly all deliveries. Joins on these are salted. Adaptive execution
-splits whatever other key turns out to be hot.
+addresses, and a faulty source may give many deliveries one order, or none. Joins on these are salted.
+Adaptive execution splits whatever other key turns out to be hot.
 """
 
 from __future__ import annotations
@@ -14,13 +14,11 @@ from math import ceil
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.runtime import for_each, shuffle_partitions
+from tallyhouse.runtime import shuffle_partitions
 
 SAMPLE_SHARE = 0.01
 # Fewer sampled rows than this say nothing about a key.
 LEAST_SAMPLED_ROWS = 5
-# Only the busiest keys are salted. All others are joined as usual.
-MOST_HOT_KEYS = 1000
 # Salted parts are hashed to tasks, so they must be small for their collisions to even out.
 PARTS_PER_TASK = 8
 
@@ -35,21 +33,26 @@ class HotKeys:
     @classmethod
     def of(cls, rows: DataFrame, *key: str) -> HotKeys:
         """Find, from a sample, the keys with more than half a task's fair share of the rows."""
-        keys, tasks = rows.select(*key), shuffle_partitions(rows.sparkSession)
-        counts = keys.sample(SAMPLE_SHARE, seed=0).selectExpr("xxhash64(*) AS key_hash").rollup("key_hash").count()
-        busiest = dict(counts.orderBy(F.desc("count")).take(MOST_HOT_KEYS + 1))
-        fair_share = busiest.pop(None, 0) / tasks
-        parts = {
-            key_hash: ceil(PARTS_PER_TASK * count / fair_share)
-            for key_hash, count in busiest.items()
-            if count >= max(fair_share / 2, LEAST_SAMPLED_ROWS)
-        }
-        return cls(dict(keys.dtypes), parts)
+        return cls._sampled(rows, [key])[0]
 
     @classmethod
     def of_each(cls, rows: DataFrame, *columns: str) -> dict[str, HotKeys]:
-        """Find the hot values of several columns, each taken as a key of its own."""
-        return for_each(rows.sparkSession, columns, lambda column: cls.of(rows, column))
+        """Find the hot values of several columns in one pass, each column taken as a key of its own."""
+        return dict(zip(columns, cls._sampled(rows, [[column] for column in columns]), strict=True))
+
+    @classmethod
+    def _sampled(cls, rows: DataFrame, keys: Sequence[Sequence[str]]) -> list[HotKeys]:
+        tasks, hashes = shuffle_partitions(rows.sparkSession), F.array(*(F.xxhash64(*key) for key in keys))
+        sample = rows.select(*dict.fromkeys(name for key in keys for name in key)).sample(SAMPLE_SHARE, seed=0)
+        counts = sample.select(F.posexplode(hashes).alias("key_no", "key_hash")).rollup("key_no", "key_hash").count()
+        # At most two values per task can have half a fair share, and each key also has a row for its total.
+        busiest = counts.where("key_no IS NOT NULL").orderBy(F.desc("count")).take(len(keys) * (2 * tasks + 1))
+        fair_share = max((count for _, _, count in busiest), default=0) / tasks
+        found = [cls(dict(rows.select(*key).dtypes), {}) for key in keys]
+        for key_no, key_hash, count in busiest:
+            if key_hash is not None and count >= max(fair_share / 2, LEAST_SAMPLED_ROWS):
+                found[key_no].parts[key_hash] = ceil(PARTS_PER_TASK * count / fair_share)
+        return found
 
     def join(self, rows: DataFrame, table: DataFrame, how: str = "inner", spread_by: str = "id") -> DataFrame:
         """Join ``rows`` with a table of few rows per key; ``how`` is ``inner`` or one of the left joins.

@@ -1,16 +1,19 @@
 """Joins from the delivery fact to its dimensions.
 
-No broadcast of a dimension is forced, since orders and couriers grow with the facts. Spark broadcasts
-one while it is small.
+Orders and couriers grow with the facts, so it is left to Spark to broadcast them while they are small. The
+restaurants, of which one has nearly all deliveries, are broadcast if a count shows them to be few.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import narrowed
+from tallyhouse.operators.joins import is_small, narrowed
 from tallyhouse.operators.skew import HotKeys
+from tallyhouse.runtime import concurrently
 
 _COURIER_COLUMNS = ("id AS courier_id", "object_id AS courier_key", "name AS courier_name")
 
@@ -20,16 +23,25 @@ def orders_for(facts: DataFrame, orders: DataFrame) -> DataFrame:
     return narrowed(orders, facts.selectExpr("order_id AS id"), "id")
 
 
+def orders_around(facts: DataFrame, orders: DataFrame) -> DataFrame:
+    """Like :func:`orders_for`, and let the scan skip the files outside the range of ids that the facts point at."""
+    least, greatest = facts.agg(F.min("order_id"), F.max("order_id")).first()
+    return orders_for(facts, orders.where(F.col("id").between(F.lit(least), F.lit(greatest))))
+
+
 def couriers_for(facts: DataFrame, couriers: DataFrame) -> DataFrame:
     """Thin out the couriers likewise."""
     return narrowed(couriers, facts.selectExpr("courier_id AS id"), "id")
 
 
-def with_orders(facts: DataFrame, orders: DataFrame) -> DataFrame:
-    """Add ``has_order`` and the matched order's ``order_key``, ``order_ts`` and ``order_sum``."""
+def with_orders(facts: DataFrame, orders: DataFrame, spread_by: str = "delivery_ts") -> DataFrame:
+    """Add ``has_order`` and the matched order's ``order_key``, ``order_ts`` and ``order_sum``.
+
+    Facts without an order id are scattered by ``spread_by``, or they would all go to one task. Name a key
+    column if the facts without a time are wanted too.
+    """
     matches = orders.selectExpr("id AS matched_id", "order_key", "order_ts", "sum AS order_sum")
-    # Facts without an order id get scattered stand-ins, or they would all go to one task.
-    same_id = F.expr("coalesce(order_id, xxhash64(delivery_ts)) = matched_id AND order_id IS NOT NULL")
+    same_id = F.expr(f"coalesce(order_id, xxhash64({spread_by})) = matched_id AND order_id IS NOT NULL")
     joined = facts.join(matches, same_id, "left")
     return joined.selectExpr("*", "matched_id IS NOT NULL AS has_order").drop("matched_id")
 
@@ -44,7 +56,22 @@ def with_couriers(totals: DataFrame, couriers: DataFrame, on: str = "courier_id"
 
 def with_dimensions(facts: DataFrame, orders: DataFrame, couriers: DataFrame, restaurants: DataFrame) -> DataFrame:
     """Add the columns of all three dimensions. A fact that points nowhere gets nulls, and is never dropped."""
-    hot = HotKeys.of_each(facts, "courier_id", "restaurant_id")
-    wide = hot["courier_id"].join(with_orders(facts, orders), couriers.selectExpr(*_COURIER_COLUMNS), "left")
-    named = restaurants.selectExpr("id AS restaurant_id", "name AS restaurant_name")
-    return hot["restaurant_id"].join(wide, named, "left")
+    dimensions = {
+        "order_id": orders.selectExpr("id AS order_id", "order_key", "order_ts", "sum AS order_sum"),
+        "courier_id": couriers.selectExpr(*_COURIER_COLUMNS),
+        "restaurant_id": restaurants.selectExpr("id AS restaurant_id", "name AS restaurant_name"),
+    }
+    return with_lookups(facts, dimensions)
+
+
+def with_lookups(facts: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
+    """Left-join the three dimensions, each on the fact column that it is listed under, salting the hot ids."""
+    hot, few_restaurants = concurrently(
+        facts.sparkSession, lambda: HotKeys.of_each(facts, *dimensions), lambda: is_small(dimensions["restaurant_id"])
+    )
+    for column, dimension in dimensions.items():
+        if column == "restaurant_id" and few_restaurants:
+            facts = facts.join(F.broadcast(dimension), column, "left")
+        else:
+            facts = hot[column].join(facts, dimension, "left")
+    return facts

@@ -46,7 +46,7 @@ def unresolved_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 def staging_detail_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every staged delivery as loaded, changed since, pending, late, undelivered or unsound."""
     cursors = Cursors.read(DDS_CURSORS.read(spark, data_dir))
-    return integrity.reconcile(*exported(spark, data_dir, STG_DELIVERIES, FACTS, DM_ORDERS), cursors)
+    return integrity.reconcile(*exported(spark, data_dir, STG_DELIVERIES, FACTS, DM_ORDERS), cursors).drop("courier_id")
 
 
 def ledger_control_totals(spark: SparkSession, data_dir: str) -> DataFrame:

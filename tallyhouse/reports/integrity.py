@@ -13,8 +13,7 @@ from tallyhouse.operators.cursors import DELIVERIES_CURSOR, Cursors
 from tallyhouse.operators.joins import narrowed, union_all, with_repeated_key
 from tallyhouse.operators.ordered import last_row, with_preceding
 from tallyhouse.operators.payloads import SOUND, parse_deliveries, parse_members
-from tallyhouse.operators.skew import HotKeys
-from tallyhouse.operators.star import orders_for, with_orders
+from tallyhouse.operators.star import orders_for, with_lookups, with_orders
 from tallyhouse.runtime import checkpoint
 from tallyhouse.sources.warehouse import Layer
 from tallyhouse.tables import (
@@ -74,16 +73,14 @@ def table_growth(before: Mapping[str, Layer], after: Mapping[str, Layer]) -> Dat
 def dangling_facts(facts: DataFrame, dimensions: Mapping[Table, DataFrame]) -> DataFrame:
     """Return one row per fact and foreign key that points at nothing. Null keys pass."""
     columns = {FOREIGN_KEYS[table]: rows for table, rows in dimensions.items()}
-    hot = HotKeys.of_each(facts, *columns)
-
-    def dangling(column: str) -> DataFrame:
-        ids = columns[column].selectExpr(f"id AS {column}")
-        orphans = hot[column].join(facts.where(f"{column} IS NOT NULL"), ids, "left_anti")
-        return orphans.selectExpr(
-            "id AS fact_id", f"'{column}' AS column_name", "delivery_key", f"{column} AS missing_id"
-        )
-
-    return union_all(map(dangling, columns))
+    ids = {column: rows.selectExpr(f"id AS {column}", f"true AS has_{column}") for column, rows in columns.items()}
+    missing = ", ".join(f"'{column}', if(has_{column}, NULL, {column})" for column in columns)
+    return (
+        with_lookups(facts, ids)
+        .selectExpr("id AS fact_id", "delivery_key", f"stack({len(columns)}, {missing}) AS (column_name, missing_id)")
+        .where("missing_id IS NOT NULL")
+        .select("fact_id", "column_name", "delivery_key", "missing_id")
+    )
 
 
 def missed_lookups(facts: DataFrame, orders: DataFrame) -> DataFrame:
@@ -101,16 +98,16 @@ def missed_lookups(facts: DataFrame, orders: DataFrame) -> DataFrame:
 
 
 def reconcile(staged_deliveries: DataFrame, facts: DataFrame, orders: DataFrame, cursors: Cursors) -> DataFrame:
-    """Give every staged delivery a status, and name the fields that changed since it was loaded."""
-    still_staged = narrowed(facts.withColumnRenamed("delivery_key", "object_id"), staged_deliveries, "object_id")
-    loaded = with_orders(still_staged, orders_for(still_staged, orders)).selectExpr(
-        "object_id", "id AS fact_id", "struct(address, delivery_ts, rating, has_order, order_sum, tip_sum) AS fact"
-    )
+    """Give every staged delivery a status and its fact's ``courier_id``, and name the fields changed since loading."""
+    parsed = parse_deliveries(staged_deliveries)
+    staged = parsed.withColumnRenamed("order_sum", "staged_sum").drop("order_key", "order_ts")
+    values = "struct(address, delivery_ts, rating, tip_sum) AS fact"
+    loaded = facts.selectExpr("delivery_key AS object_id", "id AS fact_id", "order_id", "courier_id", values)
     differences = {
         "address": "address IS DISTINCT FROM fact.address",
         "delivery_ts": "delivery_ts IS DISTINCT FROM fact.delivery_ts",
         "rate": "rating IS DISTINCT FROM fact.rating",
-        "sum": "fact.has_order AND order_sum IS DISTINCT FROM fact.order_sum",
+        "sum": "has_order AND staged_sum IS DISTINCT FROM order_sum",
         "tip_sum": "tip_sum IS DISTINCT FROM fact.tip_sum",
     }
     names = ", ".join(f"if({differs}, '{field}', NULL)" for field, differs in differences.items())
@@ -120,18 +117,18 @@ def reconcile(staged_deliveries: DataFrame, facts: DataFrame, orders: DataFrame,
         WHEN delivery_ts IS NULL THEN 'undelivered'
         ELSE if(due, 'pending', 'late') END"""
     return (
-        parse_deliveries(staged_deliveries)
-        .join(loaded, "object_id", "left")
+        with_orders(staged.join(loaded, "object_id", "left"), orders, spread_by="object_id")
         .withColumns({"differing": F.expr(f"concat_ws(',', {names})"), "due": cursors.passed(FACTS.name)})
         .withColumn("status", F.expr(status))
-        .selectExpr("object_id", "fact_id", "status", "if(status = 'changed', differing, NULL) AS changed_fields")
+        .withColumn("changed_fields", F.expr("if(status = 'changed', differing, NULL)"))
+        .select("object_id", "fact_id", "status", "changed_fields", "courier_id")
     )
 
 
 def control_totals(facts: DataFrame, orders: DataFrame, couriers: DataFrame) -> DataFrame:
     """Split all facts by period and by how the ledger treats them; the parts add up to the fact table."""
     per_courier = (
-        with_orders(facts, orders)
+        with_orders(facts, orders, spread_by="id")
         .withColumns(period_columns())
         .groupBy("courier_id", *PERIOD, "has_order")
         .agg(F.count("*").alias("facts"), F.sum("order_sum").alias("order_total"), F.sum("tip_sum").alias("tip_total"))
@@ -157,7 +154,7 @@ def double_entries(facts: DataFrame, orders: DataFrame, within_seconds: int = 60
     Each fact is compared with its predecessor only, so a run of copies gives one row per copy.
     """
     group = ["courier_id", "order_sum", "address"]
-    entries = with_orders(facts, orders).select(*group, "order_ts", "id", "delivery_key").dropna()
+    entries = with_orders(facts, orders, "id").select(*group, "order_ts", "id", "delivery_key").dropna()
     # Nearly every order is alone in its group, and need not be sorted.
     repeats = checkpoint(with_repeated_key(entries, *group))
     compared = with_preceding(repeats, group, ["order_ts", "id"], previous=last_row("delivery_key", "order_ts"))

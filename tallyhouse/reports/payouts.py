@@ -26,7 +26,7 @@ from tallyhouse.operators.ledger import (
 from tallyhouse.operators.ordered import total, with_preceding
 from tallyhouse.operators.payloads import SOUND, parse_members, sound_deliveries
 from tallyhouse.operators.skew import HotKeys, per_key
-from tallyhouse.operators.star import orders_for, with_couriers, with_orders
+from tallyhouse.operators.star import with_couriers, with_orders
 from tallyhouse.runtime import checkpoint
 from tallyhouse.tables import AMOUNTS, LEDGER_KEY, TOTALS
 
@@ -40,7 +40,8 @@ def settle_staging(
         "object_id AS order_key", "order_sum", "true AS has_order"
     )
     facts = deliveries.where(F.col("delivery_ts") > moment(BEGINNING)).drop("order_sum")
-    totals = sum_up(payable(facts, tariff, "courier_key").join(orders, "order_key", "left"), ["courier_key", *PERIOD])
+    matched = HotKeys.of(facts, "order_key").join(payable(facts, tariff, "courier_key"), orders, "left", "object_id")
+    totals = sum_up(matched, ["courier_key", *PERIOD])
     return price(with_couriers(totals, parse_members(staged_couriers).where(SOUND), on="courier_key"), tariff)
 
 
@@ -58,7 +59,7 @@ def restatement(
     facts = payable(facts, tariff).drop("id", "address", "restaurant_id")
     corrected = _corrected_facts(staged_deliveries, facts, orders)
     affected = narrowed(facts, corrected, *LEDGER_KEY)
-    as_loaded = sum_up(with_orders(affected, orders_for(affected, orders)), LEDGER_KEY)
+    as_loaded = sum_up(with_orders(affected, orders), LEDGER_KEY)
     as_staged = sum_up(corrected.select(*LEDGER_KEY, "has_order", "staged.*"), LEDGER_KEY)
     difference = as_staged.unionByName(negated(sum_up(corrected, LEDGER_KEY)))
     both_versions = add_totals(
@@ -269,13 +270,10 @@ def draw_audit_sample(facts: DataFrame, couriers: DataFrame, per_period: int = 3
 
 def _corrected_facts(staged_deliveries: DataFrame, facts: DataFrame, orders: DataFrame) -> DataFrame:
     """Return the facts whose sound payload now has another sum, tip or rating, with those as ``staged``."""
-    facts = facts.withColumnRenamed("delivery_key", "object_id")
-    still_staged = checkpoint(narrowed(facts, staged_deliveries, "object_id"))
-    payloads = sound_deliveries(narrowed(staged_deliveries, still_staged, "object_id"))
     values = "struct(order_sum, tip_sum, rating)"
+    payloads = sound_deliveries(staged_deliveries).selectExpr("object_id AS delivery_key", f"{values} AS staged")
     return checkpoint(
-        with_orders(still_staged, orders_for(still_staged, orders))
-        .join(payloads.selectExpr("object_id", f"{values} AS staged"), "object_id")
+        with_orders(facts.join(payloads, "delivery_key"), orders)
         .withColumn("staged", F.col("staged").withField("order_sum", F.expr("if(has_order, staged.order_sum, NULL)")))
         .where(f"staged <> {values}")
     )

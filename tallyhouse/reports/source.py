@@ -13,7 +13,6 @@ from tallyhouse.operators.cursors import Cursors
 from tallyhouse.operators.joins import union_all, unseen, with_repeated_key
 from tallyhouse.operators.ordered import versions_of
 from tallyhouse.operators.payloads import DELIVERY_FIELDS
-from tallyhouse.operators.skew import per_key
 from tallyhouse.runtime import checkpoint
 from tallyhouse.sources.pages import (
     KEYED,
@@ -114,7 +113,8 @@ def vanished_keys(pages: DataFrame, staged: Mapping[str, DataFrame]) -> DataFram
     """
     listed = confirmed_documents(of_collections(pages, *staged)).where(KEYED)
     seen = checkpoint(listed.groupBy("collection", "object_id").agg(F.max("polled_at").alias("last_seen")))
-    listings = per_key(seen, ["collection"], F.max("last_seen").alias("last_listing"))
+    # One row per collection in ``staged``.
+    listings = F.broadcast(seen.groupBy("collection").agg(F.max("last_seen").alias("last_listing")))
     members = union_all(
         rows.select(F.lit(collection).alias("collection"), "object_id", "id") for collection, rows in staged.items()
     )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import tempfile
 import uuid
 from collections.abc import Callable, Collection
@@ -12,6 +13,8 @@ from typing import Any, TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+log = logging.getLogger(__name__)
+
 Key = TypeVar("Key")
 Result = TypeVar("Result")
 
@@ -50,11 +53,14 @@ def shared_folder(spark: SparkSession) -> str:
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    on_cluster = context.master.partition("[")[0] not in ("local", "local-cluster")
     if not folder:
-        if context.master.partition("[")[0] not in ("local", "local-cluster"):
+        if on_cluster:
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
         folder = _temporary_folder().name
     if context.getCheckpointDir() is None:
+        if on_cluster and folder.startswith("file:"):
+            log.warning("%s must be the same mounted folder on every machine of the cluster.", folder)
         context.setCheckpointDir(folder)
     return folder
 

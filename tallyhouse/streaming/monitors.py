@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.times import BEGINNING, hour_start, moment
 from tallyhouse.operators.joins import unseen
 from tallyhouse.operators.ordered import peak, with_preceding
+from tallyhouse.operators.skew import HotKeys
 from tallyhouse.runtime import checkpoint, concurrently
 from tallyhouse.sources.pages import documents, page_summaries, sound_delivery_documents
 from tallyhouse.sources.warehouse import Layer, partitions_of
@@ -80,7 +81,7 @@ def _sort_deliveries(pages: DataFrame, layer: Layer) -> None:
     )
     marks = checkpoint(with_preceding(peaks, [], ["polled_at"], earlier_peak=peak(F.col("delivery_ts"))))
     mark = F.greatest("earlier_peak", moment(BEGINNING)).alias("high_water_mark")
-    marked = new.join(marks.select("polled_at", mark), "polled_at")
+    marked = HotKeys.of(new, "polled_at").join(new, marks.select("polled_at", mark), spread_by="object_id")
     concurrently(
         layer.spark,
         lambda: layer.append(LATE_DELIVERIES, marked.where("delivery_ts <= high_water_mark")),

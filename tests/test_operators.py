@@ -83,6 +83,18 @@ def test_key_violations_count_repeats_and_orphans_but_let_nulls_pass(spark):
     assert tuples(found) == [("k", "unique", "a", 2), ("to", "foreign_key", "9", 2)]
 
 
+def test_a_primary_key_may_not_be_null(spark):
+    batch = spark.createDataFrame([(None, None), (1, None)], "id long, k string")
+    assert tuples(key_violations(batch, ["id", "k"], {})) == [("id", "not_null", None, 1)]
+
+
+def test_a_large_batch_is_not_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 2)
+    rest = joins.untouched(spark.range(5), spark.range(3), "id")
+    assert tuples(rest) == [(3,), (4,)]
+    assert "Broadcast" not in rest._jdf.queryExecution().executedPlan().toString()
+
+
 def test_components_follow_a_long_shuffled_chain(spark):
     chain = random.Random(2).sample(range(100, 300), 200)
     links = [*zip(chain, chain[1:], strict=False), (1, 2), (2, 1), (3, 2), (-5, 7), (9, 9)]
