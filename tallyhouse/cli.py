@@ -1,7 +1,7 @@
 """The command line: one command per job, for cron, ``spark-submit`` or any scheduler.
 
-A command prints one line of JSON that says what it did. It exits with 1 if a broken key blocked a load
-or the ledger was refused, so that a scheduler can raise the alarm.
+A command prints one line of JSON that says what it did. It exits with 1 if a broken key blocked a load,
+or if a ledger or an export was refused, so that a scheduler can raise the alarm.
 """
 
 from __future__ import annotations
@@ -9,26 +9,30 @@ from __future__ import annotations
 import json
 import logging
 import os
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, BooleanOptionalAction, Namespace
 from collections.abc import Callable, Sequence
 from datetime import datetime
 
 from tallyhouse.functions.tariff import Tariff
 from tallyhouse.plans import (
+    adoption,
     compaction,
     corrections,
     detail,
     drift,
     fetch,
     history,
+    ingest,
     mart,
     payments,
     refresh,
+    restatement,
     retention,
     staging,
 )
 from tallyhouse.queries.catalog import QUERIES
 from tallyhouse.runtime import build_session
+from tallyhouse.sources.pages import COLLECTIONS
 from tallyhouse.sources.service import Service
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming import ledgers, loads, monitors
@@ -38,8 +42,7 @@ from tallyhouse.tables import (
     APPENDED_TABLES,
     DETAIL,
     DETAIL_STATE,
-    DM_COURIERS,
-    DM_ORDERS,
+    DETAIL_TABLES,
     MART,
     RAW,
     STAGING,
@@ -57,11 +60,12 @@ STREAMS: dict[str, Callable[[Warehouse, Namespace], StreamJob]] = {
     "refresh": lambda _, args: loads.refresh_stream(_ledger_options(args)),
     "staging": lambda house, _: loads.staging_stream(house),
     "facts": lambda *_: loads.fact_stream(),
-    "ledger": lambda house, args: ledgers.fact_ledger_stream(*map(house.read, (DM_ORDERS, DM_COURIERS)), _tariff(args)),
+    "ledger": lambda house, args: ledgers.fact_ledger_stream(house, _tariff(args)),
     "source-ledger": lambda _, args: ledgers.source_ledger_stream(_tariff(args)),
     "health": lambda *_: monitors.health_stream(),
     "lateness": lambda *_: monitors.lateness_stream(),
 }
+LOADED_TABLES = {table.name: table for table in DETAIL_TABLES}
 ARGUMENTS: dict[str, dict] = {
     "url": {"help": "base URL of the paged service"},
     "landed": {"help": "folder of Parquet files that have landed"},
@@ -69,14 +73,17 @@ ARGUMENTS: dict[str, dict] = {
     "before": {"type": datetime.fromisoformat, "help": "first order time to keep"},
     "job": {"choices": STREAMS},
     "query": {"choices": QUERIES, "metavar": "query", "help": "name of a function in tallyhouse.queries"},
-    "--adopt": {"metavar": "FOLDER", "help": "start from the tables exported there, without copying them"},
+    "collection": {"help": "name of a collection in the raw layer"},
+    "key_field": {"help": "name of the field that identifies a document"},
+    "--adopt": {"metavar": "FOLDER", "help": "start from the tables exported there, if their keys are sound"},
+    "--collection": {"action": "append", "choices": COLLECTIONS, "help": "stage just this one; may be repeated"},
+    "--table": {"action": "append", "choices": LOADED_TABLES, "help": "load just this one; may be repeated"},
     "--start": {"type": datetime.fromisoformat, "help": "first order time to take"},
     "--end": {"type": datetime.fromisoformat, "help": "last order time to take"},
     "--at": {"type": datetime.fromisoformat, "help": "the time of the run; by default, now"},
     "--minimum": {"action": "store_true", "help": "guarantee each tier's minimum pay over the period"},
     "--hold-back": {"action": "store_true", "help": "publish the valid ledger rows even if others are not"},
-    "--incremental": {"action": "store_true", "help": "settle only the courier periods that have changed"},
-    "--side-by-side": {"action": "store_true", "help": "run the layer jobs at once, each on published state"},
+    "--incremental": {"action": BooleanOptionalAction, "default": True, "help": "settle only what has changed"},
     "--once": {"action": "store_true", "help": f"work off what has landed, instead of every {REFRESH_INTERVAL}"},
     "--keep": {"type": int, "default": 100, "help": "how many versions of each layer must stay readable"},
     "--out": {"metavar": "FOLDER", "help": "write the result to this new folder instead of showing its first rows"},
@@ -126,11 +133,15 @@ def _command(name: str, *arguments: str) -> Callable[[Command], Command]:
 
 @_command("init", "--adopt")
 def _init(house: Warehouse, args: Namespace) -> Report:
-    """Create the tables that are absent."""
+    """Create the tables that are absent, empty or from an export."""
+    report: Report = {}
     if args.adopt:
-        house.create((*STAGING_STATE, *DETAIL_STATE), args.adopt)
-    house.create()
-    return {}
+        outcome = adoption.adopt(house, args.adopt)
+        broken = outcome.report.where("broken_rows > 0").selectExpr("table_name || '.' || column_name", "broken_rows")
+        report = {"refused": not outcome.adopted, "broken_rows": dict(broken.collect())}
+    if not report.get("refused"):
+        house.create()
+    return report
 
 
 @_command("poll", "url", "--at")
@@ -147,29 +158,37 @@ def _archive(house: Warehouse, args: Namespace) -> Report:
     return {}
 
 
-@_command("stage")
-def _stage(house: Warehouse, _: Namespace) -> Report:
+@_command("stage", "--collection")
+def _stage(house: Warehouse, args: Namespace) -> Report:
     """Upsert the raw layer's new, complete scans into staging."""
-    return _staged(staging.stage_new_history(*map(house.open, (RAW, STAGING, DETAIL))))
+    return _staged(refresh.stage(house, collections=sorted(set(args.collection or COLLECTIONS))))
+
+
+@_command("ingest", "collection", "key_field")
+def _ingest(house: Warehouse, args: Namespace) -> Report:
+    """Stage any collection of the raw layer in full, under any key field, in a table of its own."""
+    load = ingest.FullLoad(args.collection, args.key_field)
+    changes = ingest.ingest(house.read(API_PAGES), house.open(STAGING), [load])
+    return {"table": load.table.name, "upserted": changes[load].count()}
 
 
-@_command("load")
-def _load(house: Warehouse, _: Namespace) -> Report:
+@_command("load", "--table")
+def _load(house: Warehouse, args: Namespace) -> Report:
     """Load the dimensions and the facts from staging."""
-    return _loaded(detail.load_detail(house.open(STAGING), house.open(DETAIL)))
+    wanted = args.table or LOADED_TABLES
+    return _loaded(refresh.load(house, [table for table in DETAIL_TABLES if table.name in wanted]))
 
 
 @_command("settle", *LEDGER_FLAGS)
 def _settle(house: Warehouse, args: Namespace) -> Report:
-    """Rebuild the ledger, and publish it if it is valid."""
-    return _settled(mart.refresh_ledger(house.open(DETAIL), house.open(MART), _ledger_options(args)))
+    """Bring the ledger up to date, and publish it if it is valid."""
+    return _settled(refresh.settle(house, _ledger_options(args)))
 
 
-@_command("refresh", *LEDGER_FLAGS, "--side-by-side")
+@_command("refresh", *LEDGER_FLAGS)
 def _refresh(house: Warehouse, args: Namespace) -> Report:
     """Stage, load and settle."""
-    flow = refresh.refresh_side_by_side if args.side_by_side else refresh.refresh
-    outcome = flow(house, options=_ledger_options(args))
+    outcome = refresh.refresh(house, options=_ledger_options(args))
     return _staged(outcome.staging) | _loaded(outcome.detail) | _settled(outcome.ledger)
 
 
@@ -193,6 +212,13 @@ def _correct(house: Warehouse, _: Namespace) -> Report:
     return {name: rows.count() for name, rows in changes.items()}
 
 
+@_command("restate", *LEDGER_FLAGS)
+def _restate(house: Warehouse, args: Namespace) -> Report:
+    """Merge the source's later corrections into the stored orders and facts, and settle again."""
+    outcome = restatement.restate(*map(house.open, (STAGING, DETAIL, MART)), _ledger_options(args))
+    return {table.name: rows.count() for table, rows in outcome.corrected.items()} | _settled(outcome.ledger)
+
+
 @_command("replay-quarantine")
 def _replay_quarantine(house: Warehouse, _: Namespace) -> Report:
     """Load the quarantined deliveries whose format the known rewrites can mend."""

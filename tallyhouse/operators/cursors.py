@@ -69,12 +69,17 @@ class Cursors:
         value = self.values[key]
         return F.col(CURSOR_COLUMNS[key]) > (moment(value) if isinstance(value, datetime) else value)
 
-    def in_poll_window(self) -> Column:
-        """Tell whether a delivery document was ordered between its cursor, cut to whole seconds, and its poll.
+    def deliveries_from(self) -> Column:
+        """Return the first order time that a new scan of the deliveries asks for: their cursor in whole seconds."""
+        return moment(self.values[DELIVERIES_CURSOR].replace(microsecond=0))
 
-        Without the upper bound, one wrong clock would push the cursor years ahead.
+    def in_poll_window(self, earlier_start: Column | None = None) -> Column:
+        """Tell whether a delivery document was ordered between its scan's start and its poll.
+
+        The start is :meth:`deliveries_from`, unless an earlier one is given. Without the upper bound, one
+        wrong clock would push the cursor years ahead.
         """
-        since = moment(self.values[DELIVERIES_CURSOR].replace(microsecond=0))
+        since = self.deliveries_from() if earlier_start is None else F.least(earlier_start, self.deliveries_from())
         return F.col("update_ts").between(since, F.col("polled_at"))
 
     def entries(self, spark: SparkSession, values: Mapping[str, Cursor]) -> DataFrame:

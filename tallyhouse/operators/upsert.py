@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import narrowed, union_all
 from tallyhouse.operators.ordered import numbered
+from tallyhouse.runtime import checkpoint
 from tallyhouse.tables import ARRIVAL, ARRIVAL_ORDER
 
 
@@ -43,18 +44,26 @@ def assign_ids(keys: DataFrame, last_id: int) -> DataFrame:
     return with_ids.drop("stored_id", "serial")
 
 
-def upsert_changes(staged: DataFrame, docs: DataFrame, last_id: int, only_later: bool = False) -> DataFrame:
-    """Return the rows that keyed documents write to a staging table, one per key.
+def upsert_changes(
+    staged: DataFrame, docs: DataFrame, last_id: int, only_later: bool = True, archive: DataFrame | None = None
+) -> DataFrame:
+    """Return the rows that keyed documents write to a staging table, one per key, as a checkpoint.
 
     Besides the table's columns they have ``action`` (``inserted`` or ``updated``),
     ``documents_merged`` and ``previous_update_ts``. With ``only_later``, a document must also have
-    arrived after the stored one, so that batches may come in any order.
+    arrived after the stored one, so that batches may come in any order. A key that has moved to the
+    ``archive`` counts as stored. Ids are settled on the keys alone, so a payload is shuffled only once.
     """
-    stored = narrowed(staged, docs, "object_id").selectExpr(
-        "object_id", "id AS stored_id", "update_ts AS previous_update_ts", f"{ARRIVAL_ORDER} AS stored_arrival"
-    )
-    winners = last_arrivals(docs, ["object_id"]).join(stored, "object_id", "left")
+    columns = ("id AS stored_id", "update_ts AS previous_update_ts", f"{ARRIVAL_ORDER} AS stored_arrival")
+    stored = narrowed(staged, docs, "object_id").selectExpr("object_id", *columns)
+    if archive is not None:
+        latest = F.expr(f"max_by(struct({', '.join(columns)}), {ARRIVAL_ORDER}) AS latest")
+        archived = narrowed(archive, docs, "object_id").groupBy("object_id").agg(latest).select("object_id", "latest.*")
+        stored = stored.unionByName(archived.join(stored, "object_id", "left_anti"))
+    arrivals = (F.expr(f"min({ARRIVAL_ORDER}) AS first_arrival"), F.expr(f"max({ARRIVAL_ORDER}) AS last_arrival"))
+    keys = docs.groupBy("object_id").agg(*arrivals).join(stored, "object_id", "left")
     if only_later:
-        winners = winners.where(f"stored_id IS NULL OR {ARRIVAL_ORDER} > stored_arrival")
-    changes = assign_ids(winners.drop("stored_arrival").withColumnRenamed("document", "object_value"), last_id)
-    return changes.selectExpr("*", "if(is_new, 'inserted', 'updated') AS action")
+        keys = keys.where("stored_id IS NULL OR last_arrival > stored_arrival")
+    ids = assign_ids(keys.drop("stored_arrival", "last_arrival"), last_id).drop("first_arrival")
+    changes = last_arrivals(docs, ["object_id"]).withColumnRenamed("document", "object_value").join(ids, "object_id")
+    return checkpoint(changes.selectExpr("*", "if(is_new, 'inserted', 'updated') AS action"))

@@ -16,6 +16,7 @@ from tallyhouse.operators.joins import narrowed, union_all
 from tallyhouse.operators.ordered import numbered
 from tallyhouse.operators.payloads import SOUND, parse_members, sound_deliveries
 from tallyhouse.plans.detail import CHECKED_LINKS, FactOptions, admit, last_id, linked_facts, new_members
+from tallyhouse.plans.peaks import Peaks
 from tallyhouse.runtime import checkpoint, concurrently, for_each
 from tallyhouse.sources.warehouse import Layer
 from tallyhouse.tables import (
@@ -73,22 +74,22 @@ def append_deliveries(deliveries: DataFrame, detail: Layer, options: FactOptions
     linked = linked_facts(deliveries.withColumn("order_key", F.col("object_id")), detail, options)
     linked = linked.selectExpr("*", "order_id IS NOT NULL AS has_order")
     # Deliveries without an order sort first, so one numbering serves both tables without gaps.
-    serials, last_order_id, last_fact_id = concurrently(
+    serials, peaks = concurrently(
         detail.spark,
         lambda: numbered(linked, ["has_order", "delivery_ts", "delivery_key"]),
-        lambda: last_id(detail, DM_ORDERS),
-        lambda: last_id(detail, FACTS),
+        lambda: for_each(detail.spark, (DM_ORDERS, FACTS), lambda table: Peaks.of(detail, table)),
     )
     facts = serials.withColumns(
         {
-            "id": F.col("serial") + last_fact_id,
-            "order_id": F.coalesce("order_id", F.col("serial") + last_order_id),
+            "id": F.col("serial") + last_id(peaks, FACTS),
+            "order_id": F.coalesce("order_id", F.col("serial") + last_id(peaks, DM_ORDERS)),
             "order_added": ~F.col("has_order"),
         }
     )
     orders = facts.where("order_added").selectExpr("order_id AS id", "order_key", "order_ts", "order_sum AS sum")
     _admit_or_fail(detail, DM_ORDERS, orders)
     _admit_or_fail(detail, FACTS, facts, options.enforced)
+    for_each(detail.spark, peaks, lambda table: peaks[table].note_changes())
     return facts.select(*FACTS.columns, "order_added")
 
 

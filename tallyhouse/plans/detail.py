@@ -10,6 +10,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ from tallyhouse.operators.joins import narrowed, union_all, unseen
 from tallyhouse.operators.ordered import numbered
 from tallyhouse.operators.payloads import DELIVERY_COLUMNS, SOUND, parse_deliveries, parse_members
 from tallyhouse.operators.skew import HotKeys
-from tallyhouse.operators.upsert import greatest_id
+from tallyhouse.plans.peaks import Peaks
 from tallyhouse.runtime import checkpoint, concurrently, for_each
 from tallyhouse.sources.warehouse import Layer
 from tallyhouse.tables import (
@@ -30,6 +31,7 @@ from tallyhouse.tables import (
     DETAIL_TABLES,
     DM_COURIERS,
     DM_ORDERS,
+    DM_RESTAURANTS,
     FACTS,
     FOREIGN_KEYS,
     KEY_VIOLATIONS,
@@ -47,11 +49,12 @@ class FactOptions:
     """How facts are linked to the dimensions.
 
     The source names no restaurant, so every delivery is booked to ``restaurant_id``. ``enforced``
-    lists the dimensions that must hold whatever a new fact points at.
+    lists the dimensions that are checked to hold whatever a new fact points at. Order and courier ids
+    need no check, since they are taken from their dimensions.
     """
 
     restaurant_id: int = 1
-    enforced: tuple[Table, ...] = tuple(FOREIGN_KEYS)
+    enforced: tuple[Table, ...] = (DM_RESTAURANTS,)
 
 
 CHECKED_LINKS = FactOptions()
@@ -69,7 +72,7 @@ class Load:
 class DetailRun:
     """A run whose rows are written but not yet visible.
 
-    ``cursors`` are those that it began with, and ``next_cursors`` each table's greatest id or time now.
+    ``cursors`` are those that it began with, and ``next_cursors`` each table's greatest id or time so far.
     ``read_through`` is the staging version that each table has now seen all of.
     """
 
@@ -104,9 +107,10 @@ def write_detail(
 ) -> DetailRun:
     """Write the rows of :func:`load_detail`, and leave cursors and publishing to the returned run."""
     spark = detail.spark
-    cursors, deliveries = concurrently(
+    cursors, peaks, deliveries = concurrently(
         spark,
         lambda: Cursors.read(detail.read(DDS_CURSORS)),
+        lambda: for_each(spark, {*tables, FACTS} if DM_ORDERS in tables else tables, partial(Peaks.of, detail)),
         lambda: checkpoint(screened(_unread(STG_DELIVERIES, staging, detail, tables))),
     )
     parsed = {STG_DELIVERIES: deliveries} | {
@@ -115,12 +119,17 @@ def write_detail(
         if dimension in tables
     }
     due = {table: parsed[DETAIL_SOURCES[table]].where(SOUND).where(cursors.passed(table.name)) for table in tables}
-    loads, _ = concurrently(spark, lambda: _load_tables(detail, due, options), lambda: quarantine(detail, parsed))
+    loads, _ = concurrently(
+        spark, lambda: _load_tables(detail, due, peaks, options), lambda: quarantine(detail, parsed)
+    )
 
     behind = [table for table in tables if detail.marks.get(table.name, 0) < staging.version]
     caught_up = [table.name for table in behind if staging.folders(DETAIL_SOURCES[table]) and not loads[table].blocked]
     read_through = dict.fromkeys(caught_up, staging.version)
-    return DetailRun(detail, loads, cursors, _greatest_values(detail, behind), read_through)
+    peaks = for_each(spark, peaks, lambda table: peaks[table].raised().note())
+    greatest = {table.name: peaks[table].values.get(CURSOR_COLUMNS[table.name]) for table in behind}
+    next_cursors = {name: value for name, value in greatest.items() if value is not None}
+    return DetailRun(detail, loads, cursors, next_cursors, read_through)
 
 
 def screened(staged_deliveries: DataFrame) -> DataFrame:
@@ -155,18 +164,19 @@ def linked_facts(deliveries: DataFrame, detail: Layer, options: FactOptions) ->
         columns = (f"{BUSINESS_KEYS[dimension]} AS {key}", f"id AS {FOREIGN_KEYS[dimension]}")
         return narrowed(detail.read(dimension).selectExpr(*columns), deliveries, key)
 
-    new = unseen(deliveries, detail.read(FACTS), "delivery_key").join(ids(DM_ORDERS, "order_key"), "order_key", "left")
-    facts = HotKeys.of(deliveries, "courier_key").join(new, ids(DM_COURIERS, "courier_key"), "left", "delivery_key")
+    lookups = {"order_key": DM_ORDERS, "courier_key": DM_COURIERS}
+    facts, hot = unseen(deliveries, detail.read(FACTS), "delivery_key"), HotKeys.of_each(deliveries, *lookups)
+    for key, dimension in lookups.items():
+        facts = hot[key].join(facts, ids(dimension, key), "left", spread_by="delivery_key")
     return facts.withColumn("restaurant_id", F.lit(options.restaurant_id).cast("bigint"))
 
 
-def last_id(detail: Layer, table: Table) -> int:
+def last_id(peaks: Mapping[Table, Peaks], table: Table) -> int:
     """Return the id after which orders or facts may be numbered.
 
     Ids that dangling facts point at count as used, or an old fact would be paid for a new order.
     """
-    links = [detail.read(FACTS).select(FOREIGN_KEYS[table])] if table in FOREIGN_KEYS else []
-    return greatest_id(detail.read(table).select("id"), *links)
+    return max(peaks[table].last_id(), peaks[FACTS].last_id(FOREIGN_KEYS.get(table, "id")))
 
 
 def admit(detail: Layer, table: Table, rows: DataFrame, dimensions: Collection[Table] = ()) -> Load:
@@ -196,16 +206,18 @@ def _unread(source: Table, staging: Layer, detail: Layer, tables: Collection[Tab
     return rows.where(F.col("revision") > since) if since else rows
 
 
-def _load_tables(detail: Layer, due: Mapping[Table, DataFrame], options: FactOptions) -> dict[Table, Load]:
+def _load_tables(
+    detail: Layer, due: Mapping[Table, DataFrame], peaks: Mapping[Table, Peaks], options: FactOptions
+) -> dict[Table, Load]:
     def load_dimension(table: Table) -> Load:
         if table in MEMBER_SOURCES:
             return admit(detail, table, new_members(due[table], detail, table))
         orders = due[table].selectExpr("object_id AS order_key", "order_ts", "order_sum AS sum")
-        return admit(detail, table, _with_new_ids(detail, table, unseen(orders, detail.read(table), "order_key")))
+        return admit(detail, table, _with_new_ids(peaks, table, unseen(orders, detail.read(table), "order_key")))
 
     loads = for_each(detail.spark, [table for table in due if table is not FACTS], load_dimension)
     if FACTS in due:
-        facts = _with_new_ids(detail, FACTS, linked_facts(due[FACTS], detail, options))
+        facts = _with_new_ids(peaks, FACTS, linked_facts(due[FACTS], detail, options))
         if any(load.blocked for load in loads.values()):
             loads[FACTS] = Load(FACTS.conform(facts), blocked=True)
         else:
@@ -213,18 +225,8 @@ def _load_tables(detail: Layer, due: Mapping[Table, DataFrame], options: FactOpt
     return loads
 
 
-def _with_new_ids(detail: Layer, table: Table, rows: DataFrame) -> DataFrame:
+def _with_new_ids(peaks: Mapping[Table, Peaks], table: Table, rows: DataFrame) -> DataFrame:
     """Number rows in time order, which also leaves the written files sorted by time."""
     rows = rows.selectExpr(*(name for name in table.columns if name != "id"))
     order = [CURSOR_COLUMNS[table.name], BUSINESS_KEYS[table]]
-    serials, after = concurrently(detail.spark, lambda: numbered(rows, order), lambda: last_id(detail, table))
-    return serials.withColumn("id", F.col("serial") + after)
-
-
-def _greatest_values(detail: Layer, tables: Collection[Table]) -> dict[str, Cursor]:
-    """Return the greatest id or time of each table that has one."""
-
-    def greatest(table: Table) -> Cursor | None:
-        return detail.read(table).agg(F.max(CURSOR_COLUMNS[table.name])).first()[0]
-
-    return {table.name: value for table, value in for_each(detail.spark, tables, greatest).items() if value is not None}
+    return numbered(rows, order).withColumn("id", F.col("serial") + last_id(peaks, table))

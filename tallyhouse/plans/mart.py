@@ -9,12 +9,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.tariff import STANDARD_TARIFF, Tariff
-from tallyhouse.functions.times import PERIOD, moment, period_columns
+from tallyhouse.functions.times import PERIOD, period_columns
 from tallyhouse.operators.joins import narrowed, touched
 from tallyhouse.operators.ledger import ledger_violations, payable, price, settle
-from tallyhouse.operators.star import couriers_for, orders_for, with_dimensions
+from tallyhouse.operators.star import couriers_for, orders_around, with_dimensions
+from tallyhouse.plans.peaks import Peaks
 from tallyhouse.runtime import checkpoint, concurrently
-from tallyhouse.sources.warehouse import Layer
+from tallyhouse.sources.warehouse import Layer, partitions_of
 from tallyhouse.tables import (
     DELIVERY_STAR,
     DM_COURIERS,
@@ -47,6 +48,9 @@ class LedgerOptions:
 
 
 FULL_REBUILD = LedgerOptions()
+ROUTINE = LedgerOptions(incremental=True)
+# The detail layer's mark for the last version that changed the values of stored orders or facts.
+RESTATED = "restated"
 
 
 @dataclass(frozen=True)
@@ -100,18 +104,13 @@ def update_ledger(new_facts: DataFrame, detail: Layer, mart: Layer, tariff: Tari
     """Reprice the courier periods that ``new_facts`` touch, merge them into the running ledger and return them.
 
     The new facts must be in the detail layer already. A touched period is priced afresh from all of
-    its facts, so passing the same facts twice changes nothing.
+    its facts, so passing the same facts twice changes nothing. Only the folders of those periods are read,
+    and an adopted fact table until it has been compacted.
     """
-    new_facts = payable(new_facts, tariff)
-    periods, earliest = concurrently(
-        mart.spark,
-        lambda: checkpoint(new_facts.select(*LEDGER_KEY).distinct()),
-        lambda: new_facts.agg(F.min("delivery_ts")).first()[0],
-    )
-    # No period is longer than 31 days. As a literal, this bound lets the scan skip older files.
-    recent = detail.read(FACTS).where(F.col("delivery_ts") >= moment(earliest) - F.expr("INTERVAL 31 DAYS"))
-    facts = narrowed(payable(recent, tariff), periods, *LEDGER_KEY)
-    orders, couriers = orders_for(facts, detail.read(DM_ORDERS)), couriers_for(periods, detail.read(DM_COURIERS))
+    periods = checkpoint(payable(new_facts, tariff).select(*LEDGER_KEY).distinct())
+    stored = detail.read_partitions(FACTS, partitions_of(FACTS, _days_of(periods, tariff)))
+    facts = checkpoint(narrowed(payable(stored.drop("address", "delivery_key"), tariff), periods, *LEDGER_KEY))
+    orders, couriers = orders_around(facts, detail.read(DM_ORDERS)), couriers_for(periods, detail.read(DM_COURIERS))
     ledger = settle(facts, orders, couriers, tariff)
     repriced = checkpoint(RUNNING_LEDGER.conform(ledger.join(periods, list(LEDGER_KEY))))
     mart.merge(RUNNING_LEDGER, repriced)
@@ -120,16 +119,26 @@ def update_ledger(new_facts: DataFrame, detail: Layer, mart: Layer, tariff: Tari
 
 
 def catch_up_ledger(detail: Layer, mart: Layer, tariff: Tariff = STANDARD_TARIFF) -> DataFrame:
-    """Run :func:`update_ledger` on the facts that were written, or whose courier was, since the last such run."""
+    """Run :func:`update_ledger` on the facts that were written, or whose courier was, since the last such run.
+
+    The running ledger is built afresh the first time, for other period bounds, and after stored values were restated.
+    """
     since = mart.marks.get(RUNNING_LEDGER.name, 0)
-    if mart.marks.get("cutoff_days") != tariff.cutoff_days:
-        # Totals that were cut into other periods are of no use.
-        mart.relist(RUNNING_LEDGER, dropped=mart.folders(RUNNING_LEDGER))
-        changed = detail.read(FACTS)
-    else:
-        couriers = detail.read(DM_COURIERS, since).selectExpr("id AS courier_id")
-        changed = detail.read(FACTS, since).unionByName(touched(detail.read(FACTS), couriers, "courier_id"))
+    outdated = mart.marks.get("cutoff_days") != tariff.cutoff_days or detail.marks.get(RESTATED, 0) > since
     mart.marks.update({RUNNING_LEDGER.name: detail.version, "cutoff_days": tariff.cutoff_days})
+    if outdated:
+        mart.replace(RUNNING_LEDGER, settle(*map(detail.read, (FACTS, DM_ORDERS, DM_COURIERS)), tariff))
+        mart.marks["last_courier"] = Peaks.of(detail, FACTS).last_id("courier_id")
+        mart.publish()
+        return mart.read(RUNNING_LEDGER)
+    # A newcomer's id lies beyond all that older facts point at, so only renamed or belated couriers send us to those.
+    last_courier = Peaks.of(detail, FACTS).last_id("courier_id")
+    couriers = detail.read(DM_COURIERS, since).where(F.col("id") <= mart.marks.get("last_courier", last_courier))
+    mart.marks["last_courier"], changed = last_courier, detail.read(FACTS, since)
+    if not couriers.isEmpty():
+        changed = changed.unionByName(
+            touched(detail.read(FACTS), couriers.selectExpr("id AS courier_id"), "courier_id")
+        )
     return update_ledger(changed, detail, mart, tariff)
 
 
@@ -140,3 +149,10 @@ def export_star(detail: Layer, mart: Layer) -> None:
     # Without this, every task would write a small file into every period's folder.
     mart.replace(DELIVERY_STAR, wide.hint("rebalance", *PERIOD))
     mart.publish()
+
+
+def _days_of(periods: DataFrame, tariff: Tariff) -> DataFrame:
+    """List the days of some settlement periods as ``delivery_ts``."""
+    month = f"make_date({', '.join(PERIOD)}, 1)"
+    days = f"sequence(date_add({month}, {tariff.cutoff_days}), date_add(last_day({month}), {tariff.cutoff_days}))"
+    return periods.select(*PERIOD).distinct().selectExpr(f"explode({days}) AS delivery_ts")

@@ -1,17 +1,22 @@
-"""The whole flow, from landed pages to the ledger."""
+"""The three layer jobs, and the whole flow from landed pages to the ledger.
+
+The jobs share nothing but the warehouse's folder. Each reads the version of the layer before it that was published
+when it started, so they may run on schedules of their own, overlap, and fail without holding each other up.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
 from tallyhouse.plans.detail import DetailRun, load_detail
-from tallyhouse.plans.mart import FULL_REBUILD, LedgerOptions, LedgerRefresh, refresh_ledger
+from tallyhouse.plans.mart import ROUTINE, LedgerOptions, LedgerRefresh, refresh_ledger
 from tallyhouse.plans.staging import StagingRun, load_staging, stage_new_history
-from tallyhouse.runtime import concurrently
-from tallyhouse.sources.warehouse import Layer, Warehouse
-from tallyhouse.tables import DETAIL, MART, RAW, STAGING
+from tallyhouse.sources.pages import COLLECTIONS
+from tallyhouse.sources.warehouse import Warehouse
+from tallyhouse.tables import DETAIL, DETAIL_TABLES, MART, RAW, STAGING, Table
 
 
 @dataclass(frozen=True)
@@ -23,42 +28,29 @@ class Refresh:
     ledger: LedgerRefresh
 
 
-def refresh(warehouse: Warehouse, pages: DataFrame | None = None, options: LedgerOptions = FULL_REBUILD) -> Refresh:
+def refresh(warehouse: Warehouse, pages: DataFrame | None = None, options: LedgerOptions = ROUTINE) -> Refresh:
     """Create any missing table, then run the three layer jobs in turn, each on what the last published.
 
     Without ``pages``, staging takes what is new in the raw layer. The loads stand even if the ledger is
     refused.
     """
     warehouse.create()
-    staging, detail, mart = map(warehouse.open, (STAGING, DETAIL, MART))
-    return Refresh(
-        _stage(warehouse, pages, staging, detail),
-        load_detail(staging, detail),
-        refresh_ledger(detail, mart, options),
-    )
-
-
-def refresh_side_by_side(
-    warehouse: Warehouse, pages: DataFrame | None = None, options: LedgerOptions = FULL_REBUILD
-) -> Refresh:
-    """Run the three layer jobs at the same time, as three schedules that fire together would.
-
-    Each job sees the layer before it as it was published at the start, never half of what its
-    neighbour is writing. A tick takes as long as its slowest job, and a new delivery needs three
-    ticks to reach the ledger.
-    """
-    warehouse.create()
-    staged, loaded = warehouse.open(STAGING), warehouse.open(DETAIL)
-    outcomes = concurrently(
-        warehouse.spark,
-        lambda: _stage(warehouse, pages, warehouse.open(STAGING), loaded),
-        lambda: load_detail(staged, warehouse.open(DETAIL)),
-        lambda: refresh_ledger(loaded, warehouse.open(MART), options),
-    )
-    return Refresh(*outcomes)
+    return Refresh(stage(warehouse, pages), load(warehouse), settle(warehouse, options))
 
 
-def _stage(warehouse: Warehouse, pages: DataFrame | None, staging: Layer, detail: Layer) -> StagingRun:
+def stage(warehouse: Warehouse, pages: DataFrame | None = None, collections: Sequence[str] = COLLECTIONS) -> StagingRun:
+    """Run the staging job on ``pages``, or on what is new in the raw layer."""
+    staging, detail = warehouse.open(STAGING), warehouse.open(DETAIL)
     if pages is None:
-        return stage_new_history(warehouse.open(RAW), staging, detail)
-    return load_staging(pages, staging, detail)
+        return stage_new_history(warehouse.open(RAW), staging, detail, collections)
+    return load_staging(pages, staging, detail, collections)
+
+
+def load(warehouse: Warehouse, tables: Collection[Table] = DETAIL_TABLES) -> DetailRun:
+    """Run the detail job on what staging has published."""
+    return load_detail(warehouse.open(STAGING), warehouse.open(DETAIL), tables)
+
+
+def settle(warehouse: Warehouse, options: LedgerOptions = ROUTINE) -> LedgerRefresh:
+    """Run the ledger job on what the detail layer has published."""
+    return refresh_ledger(warehouse.open(DETAIL), warehouse.open(MART), options)

@@ -9,20 +9,31 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import moment
 from tallyhouse.operators.cursors import Cursors
+from tallyhouse.operators.joins import union_all
+from tallyhouse.plans.peaks import Peaks
+from tallyhouse.plans.restatement import corrected_rows
 from tallyhouse.reports.integrity import reconcile
 from tallyhouse.sources.warehouse import Layer
-from tallyhouse.tables import ARCHIVED_DELIVERIES, DDS_CURSORS, DM_ORDERS, FACTS, STG_DELIVERIES
+from tallyhouse.tables import ARCHIVED_DELIVERIES, BUSINESS_KEYS, DDS_CURSORS, DM_ORDERS, FACTS, STG_DELIVERIES
 
 
 def archive_deliveries(staging: Layer, detail: Layer, before: datetime) -> DataFrame:
     """Move the deliveries ordered before a moment to the archive, if their facts agree with them; return them.
 
-    Whatever a later job might still need stays: rows that are pending, late, unsound or corrected since.
+    Whatever a later job might still need stays: rows that are pending, late, unsound or corrected since, and those
+    whose fact still waits for its courier. An archived key that is sent again comes back under its old id.
     """
     old = staging.read(STG_DELIVERIES).where(F.col("update_ts") < moment(before))
     statuses = reconcile(old, detail.read(FACTS), detail.read(DM_ORDERS), Cursors.read(detail.read(DDS_CURSORS)))
+    corrected = union_all(
+        rows.selectExpr(
+            f"new.{BUSINESS_KEYS[table]} AS object_id"
+        ) for table, rows in corrected_rows(old, detail).items()
+    )
+    settled = statuses.where("status = 'loaded' AND courier_id IS NOT NULL").join(corrected, "object_id", "left_anti")
     start = staging.version
-    if staging.append(ARCHIVED_DELIVERIES, old.join(statuses.where("status = 'loaded'"), "object_id", "left_semi")):
+    if staging.append(ARCHIVED_DELIVERIES, old.join(settled, "object_id", "left_semi")):
+        Peaks.of(staging, ARCHIVED_DELIVERIES).note()
         staging.merge(STG_DELIVERIES, staging.read(ARCHIVED_DELIVERIES, since=start), keep="false")
         staging.publish()
     return staging.read(ARCHIVED_DELIVERIES, since=start)

@@ -2,12 +2,13 @@
 
 Couriers and restaurants are listed in full by every scan; deliveries are taken from the saved cursor
 on. Nothing is ever deleted. A scan that broke off loads nothing, so an outage of one collection
-neither damages it nor holds up the others.
+neither damages it nor holds up the others. Scans may complete in any order: a document never replaces
+one that arrived after it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -15,16 +16,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.cursors import DELIVERIES_CURSOR, Cursors
-from tallyhouse.operators.upsert import greatest_id, upsert_changes
+from tallyhouse.operators.ordered import Fold, with_preceding
+from tallyhouse.operators.skew import HotKeys
+from tallyhouse.operators.upsert import upsert_changes
+from tallyhouse.plans.peaks import Peaks
 from tallyhouse.runtime import checkpoint, concurrently, for_each
 from tallyhouse.sources.pages import (
     COLLECTIONS,
     KEYED,
-    complete_scans,
-    confirmed_documents,
     deliveries_between,
+    new_scans,
     of_collections,
+    parsed_pages,
     rejected,
+    with_envelope,
 )
 from tallyhouse.sources.warehouse import Layer
 from tallyhouse.tables import (
@@ -35,7 +40,7 @@ from tallyhouse.tables import (
     FACTS,
     FOREIGN_KEYS,
     MEMBER_SOURCES,
-    SCAN,
+    POLL_CURSORS,
     STAGED_SCANS,
     STAGING_TABLES,
     STG_CURSORS,
@@ -77,35 +82,58 @@ def load_staging(
     return write_staging(pages, staging, detail, collections).commit()
 
 
-def stage_new_history(raw: Layer, staging: Layer, detail: Layer) -> StagingRun:
+def stage_new_history(
+    raw: Layer, staging: Layer, detail: Layer, collections: Sequence[str] = COLLECTIONS
+) -> StagingRun:
     """Run :func:`load_staging` on the polls that have gained pages in the raw layer since the last such run.
 
-    Their earlier pages are read again, so a scan that lands in pieces is staged once it is whole.
+    Their earlier pages are read again, so a scan that lands in pieces is staged once it is whole. If the
+    cursor has moved in the meantime, the scan is judged by the one at which it began.
     """
-    first_poll = raw.read(API_PAGES, since=staging.marks.get(API_PAGES.name, 0)).agg(F.min("poll_id")).first()[0]
-    run = write_staging(raw.read(API_PAGES).where(F.col("poll_id") >= F.lit(first_poll)), staging, detail)
-    staging.marks[API_PAGES.name] = raw.version
+    marks = [f"{API_PAGES.name}.{name}" for name in collections]
+    landed = of_collections(raw.read(API_PAGES, since=min(staging.marks.get(mark, 0) for mark in marks)), *collections)
+    first, last = landed.selectExpr("min(poll_id)", "max(poll_id) FILTER (WHERE collection = 'deliveries')").first()
+    seen = staging.marks.get(POLL_CURSORS.name)
+    from_first = F.col("poll_id") >= F.lit(first)
+    overtaken = None not in (first, seen) and first <= seen
+    earlier_runs = staging.read(POLL_CURSORS).where(from_first) if overtaken else None
+    run = write_staging(raw.read(API_PAGES).where(from_first), staging, detail, collections, earlier_runs)
+    if last is not None and (seen is None or last > seen):
+        this_run = {"poll_id": F.lit(last), "cursor_ts": run.cursors.deliveries_from()}
+        staging.append(POLL_CURSORS, staging.spark.range(0, 1, numPartitions=1).withColumns(this_run))
+        staging.marks[POLL_CURSORS.name] = last
+    staging.marks.update(dict.fromkeys(marks, raw.version))
     return run.commit()
 
 
 def write_staging(
-    pages: DataFrame, staging: Layer, detail: Layer, collections: Sequence[str] = COLLECTIONS
+    pages: DataFrame,
+    staging: Layer,
+    detail: Layer,
+    collections: Sequence[str] = COLLECTIONS,
+    earlier_runs: DataFrame | None = None,
 ) -> StagingRun:
-    """Write the data of :func:`load_staging`, and leave cursor and publishing to the returned run."""
+    """Write the data of :func:`load_staging`, and leave cursor and publishing to the returned run.
+
+    ``earlier_runs`` are rows of ``POLL_CURSORS``, for scans that began before the cursor came to where it is.
+    """
     spark = staging.spark
-    pages = of_collections(pages, *collections)
 
     def read_unstaged_scans() -> tuple[DataFrame, DataFrame]:
-        unstaged = checkpoint(complete_scans(pages).join(staging.read(STAGED_SCANS), list(SCAN), "left_anti"))
-        return unstaged, checkpoint(confirmed_documents(pages, unstaged))
+        unstaged, elements = new_scans(parsed_pages(of_collections(pages, *collections)), staging.read(STAGED_SCANS))
+        return unstaged, checkpoint(with_envelope(elements))
 
     (scans, docs), cursors, last_ids = concurrently(
         spark,
         read_unstaged_scans,
         lambda: Cursors.read(staging.read(STG_CURSORS)),
-        lambda: for_each(spark, collections, lambda name: last_staging_id(STAGING_TABLES[name], staging, detail)),
+        lambda: last_staging_ids(collections, staging, detail),
     )
-    counting = docs.where(KEYED).where((F.col("collection") != "deliveries") | cursors.in_poll_window())
+    in_window = cursors.in_poll_window()
+    if earlier_runs is not None:
+        docs = checkpoint(_with_start_cursors(docs, scans, earlier_runs))
+        in_window = cursors.in_poll_window(F.col("start_cursor"))
+    counting = docs.where(KEYED).where((F.col("collection") != "deliveries") | in_window)
 
     def stage(name: str) -> DataFrame:
         return upsert(of_collections(counting, name), STAGING_TABLES[name], staging, last_ids[name])
@@ -127,35 +155,61 @@ def backfill_deliveries(
 
     Returns the upserted rows.
     """
-    docs, last_id = concurrently(
+    docs, last_ids = concurrently(
         staging.spark,
         lambda: checkpoint(deliveries_between(pages, start, end)),
-        lambda: last_staging_id(STG_DELIVERIES, staging),
+        lambda: last_staging_ids(["deliveries"], staging),
     )
-    changes = upsert(docs, STG_DELIVERIES, staging, last_id)
+    changes = upsert(docs, STG_DELIVERIES, staging, last_ids["deliveries"], only_later=False)
     staging.publish()
     return changes
 
 
-def upsert(docs: DataFrame, table: Table, staging: Layer, last_id: int, only_later: bool = False) -> DataFrame:
-    """Merge keyed documents into one staging table, without publishing, and return the changed rows."""
-    changes = upsert_changes(staging.read(table), docs, last_id, only_later)
+def upsert(docs: DataFrame, table: Table, staging: Layer, last_id: int, only_later: bool = True) -> DataFrame:
+    """Merge keyed documents into one staging table, without publishing, and return the changed rows.
+
+    No id of the table may exceed ``last_id``.
+    """
+    has_archive = table is STG_DELIVERIES and staging.folders(ARCHIVED_DELIVERIES)
+    archive = staging.read(ARCHIVED_DELIVERIES) if has_archive else None
+    before = Peaks(staging, table, {"id": last_id}, frozenset(staging.folders(table)))
+    changes = upsert_changes(staging.read(table), docs, last_id, only_later, archive)
     staging.merge(table, changes.withColumn("revision", F.lit(staging.version + 1)))
+    before.raised(by=changes).note()
     return changes
 
 
-def last_staging_id(table: Table, staging: Layer, detail: Layer | None = None) -> int:
-    """Return the id after which a staging table may number new keys.
+def last_staging_ids(collections: Collection[str], staging: Layer, detail: Layer | None = None) -> dict[str, int]:
+    """Return the id after which each collection's staging table may number new keys.
 
     Archived deliveries keep their ids. Couriers and restaurants take theirs into the dimension, so a new
     one must pass that load's cursor, and must not be one that a dimension row or a dangling fact uses.
     """
-    staged_ids = staging.read(table).select("id")
-    if table is STG_DELIVERIES:
-        return greatest_id(staged_ids, staging.read(ARCHIVED_DELIVERIES).select("id"))
-    if detail is None or not detail.version:
-        return greatest_id(staged_ids)
-    dimension = next(target for target, source in MEMBER_SOURCES.items() if source is table)
-    links = detail.read(FACTS).select(FOREIGN_KEYS[dimension])
-    cursor = Cursors.read(detail.read(DDS_CURSORS)).values[dimension.name]
-    return max(greatest_id(staged_ids, detail.read(dimension).select("id"), links), cursor)
+    tables = [STAGING_TABLES[name] for name in collections]
+    loaded = detail is not None and detail.version
+    members = {source: dimension for dimension, source in MEMBER_SOURCES.items() if loaded and source in tables}
+    layers = dict.fromkeys([*tables, ARCHIVED_DELIVERIES], staging)
+    layers |= dict.fromkeys([*members.values(), FACTS] if members else [], detail)
+    peaks, cursors = concurrently(
+        staging.spark,
+        lambda: for_each(staging.spark, layers, lambda table: Peaks.of(layers[table], table)),
+        lambda: Cursors.read(detail.read(DDS_CURSORS)).values if members else {},
+    )
+    taken = {STG_DELIVERIES: peaks[ARCHIVED_DELIVERIES].last_id()} | {
+        source: max(peaks[dimension].last_id(), peaks[FACTS].last_id(FOREIGN_KEYS[dimension]), cursors[dimension.name])
+        for source, dimension in members.items()
+    }
+    return {
+        name: max(peaks[table].last_id(), taken.get(table, 0)) for name, table in zip(collections, tables, strict=True)
+    }
+
+
+def _with_start_cursors(docs: DataFrame, scans: DataFrame, earlier_runs: DataFrame) -> DataFrame:
+    """Add ``start_cursor``: that of the first earlier run to see the document's poll or a later one, if any did."""
+    polls = of_collections(scans, "deliveries").selectExpr("poll_id", "true AS is_scan")
+    latest_first = polls.unionByName(earlier_runs, allowMissingColumns=True).withColumn("age", F.bitwise_not("poll_id"))
+    started = with_preceding(
+        latest_first, [], ["age", "is_scan"], start_cursor=Fold(F.col("cursor_ts"), F.min, F.least)
+    )
+    start_cursors = started.where("is_scan").select("poll_id", "start_cursor")
+    return HotKeys.of(docs, "poll_id").join(docs, start_cursors, "left", spread_by="page_offset")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,18 +12,26 @@ from tallyhouse.functions.times import moment
 from tallyhouse.operators.joins import union_all
 from tallyhouse.operators.skew import per_key
 from tallyhouse.operators.star import orders_for, with_dimensions
+from tallyhouse.plans.adoption import adopt
 from tallyhouse.plans.corrections import load_late_deliveries
 from tallyhouse.plans.detail import load_detail, write_detail
+from tallyhouse.plans.history import archive_pages
 from tallyhouse.plans.mart import LedgerOptions, refresh_ledger
 from tallyhouse.plans.payments import run_payments
-from tallyhouse.plans.refresh import refresh, refresh_side_by_side
+from tallyhouse.plans.refresh import load, refresh, settle, stage
 from tallyhouse.plans.staging import load_staging, write_staging
 from tallyhouse.queries.trial import WITHOUT_RESTAURANTS, candidate_by_key, resumed_warehouse, trial_warehouse
 from tallyhouse.reports.integrity import table_growth
 from tallyhouse.runtime import written
-from tallyhouse.tables import API_PAGES, DETAIL, FACTS, FOREIGN_KEYS, MART, PAYMENTS, SCAN, STAGING
+from tallyhouse.tables import API_PAGES, DETAIL, FACTS, FOREIGN_KEYS, MART, PAYMENTS, RAW, SCAN, STAGING
 
 RUN_BOUNDARIES = (datetime(2024, 9, 10), datetime(2024, 9, 20))
+# A few of the runs of three quarter-hourly schedules that are five minutes apart.
+RUN_TIMES = {
+    "stage": (datetime(2024, 9, 16), datetime(2024, 10, 2)),
+    "load": (datetime(2024, 9, 15, 23, 50), datetime(2024, 10, 2, 0, 5)),
+    "settle": (datetime(2024, 9, 15, 23, 40), datetime(2024, 9, 16, 0, 10), datetime(2024, 10, 2, 0, 10)),
+}
 PAYDAYS = (datetime(2024, 6, 11), datetime(2024, 7, 11))
 
 
@@ -40,6 +49,11 @@ def warehouse_bootstrap(spark: SparkSession, data_dir: str) -> DataFrame:
     return candidate_by_key(warehouse)
 
 
+def warehouse_adoption(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take the exported tables over if their keys are sound, and return the figures of every key that was checked."""
+    return adopt(trial_warehouse(spark, data_dir), data_dir).report
+
+
 def warehouse_successive_runs(
     spark: SparkSession, data_dir: str, boundaries: tuple[datetime, ...] = RUN_BOUNDARIES
 ) -> DataFrame:
@@ -80,17 +94,27 @@ def warehouse_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     return table_growth(before, after={layer: warehouse.open(layer) for layer in before})
 
 
-def overlapping_scheduled_runs(spark: SparkSession, data_dir: str, ticks: int = 3) -> DataFrame:
-    """Fire the three layer jobs together, tick after tick, and return each tick's candidate ledger.
+def overlapping_scheduled_runs(
+    spark: SparkSession, data_dir: str, run_times: Mapping[str, Sequence[datetime]] = RUN_TIMES
+) -> DataFrame:
+    """Run each layer job at its own times, and return the candidate ledger of every run of ``settle``, as ``tick``.
 
-    The first shows the exported facts, the second the staged backlog too, the third the pages too.
+    A staging run gets the pages polled since the one before, and the last one all that are left. No job waits for
+    another: each takes what is published when its time comes. With the default times, the first ledger shows the
+    exported facts, the second the staged backlog too, and the third the pages too.
     """
-    warehouse = resumed_warehouse(spark, data_dir)
-    pages = API_PAGES.read(spark, data_dir)
-    ledgers = []
-    for tick in range(1, ticks + 1):
-        refresh_side_by_side(warehouse, pages)
-        ledgers.append(candidate_by_key(warehouse).select(F.lit(tick).alias("tick"), "*"))
+    warehouse, waiting, ledgers = resumed_warehouse(spark, data_dir), API_PAGES.read(spark, data_dir), []
+    for time, job in sorted((time, job) for job, times in run_times.items() for time in times):
+        if job == "stage":
+            polled = (F.col("polled_at") < moment(time)) | F.lit(time == max(run_times[job]))
+            archive_pages(waiting.where(polled), warehouse.open(RAW))
+            waiting = waiting.where(~polled)
+            stage(warehouse)
+        elif job == "load":
+            load(warehouse)
+        else:
+            tick = settle(warehouse).refresh_no
+            ledgers.append(candidate_by_key(warehouse).select(F.lit(tick).alias("tick"), "*"))
     return union_all(ledgers)
 
 

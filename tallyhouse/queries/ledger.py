@@ -12,6 +12,7 @@ from tallyhouse.functions.times import moment
 from tallyhouse.operators.joins import union_all
 from tallyhouse.operators.ledger import settle
 from tallyhouse.plans.mart import LedgerOptions, export_star, publish_ledger, refresh_ledger, update_ledger
+from tallyhouse.plans.restatement import restate
 from tallyhouse.queries.trial import SETTLEMENT_TABLES, exported, trial_warehouse
 from tallyhouse.reports import payouts
 from tallyhouse.tables import (
@@ -26,6 +27,7 @@ from tallyhouse.tables import (
     LEDGER_KEY,
     MART,
     RUNNING_LEDGER,
+    STAGING,
     STG_COURIERS,
     STG_DELIVERIES,
 )
@@ -89,6 +91,23 @@ def ledger_incremental_update(spark: SparkSession, data_dir: str, cutoff: dateti
     )
 
 
+def apply_source_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the staged corrections into orders and facts, and return each ledger row with what that changed."""
+    warehouse = trial_warehouse(spark, data_dir, STG_DELIVERIES, *SETTLEMENT_TABLES)
+    values = f"struct({', '.join(name for name in LEDGER_COLUMNS if name not in LEDGER_KEY)}, valid)"
+    before = settle(*map(warehouse.read, SETTLEMENT_TABLES)).selectExpr(*LEDGER_KEY, f"{values} AS old")
+    after = restate(*map(warehouse.open, (STAGING, DETAIL, MART))).ledger.candidate
+    action = """CASE
+        WHEN old IS NULL THEN 'inserted'
+        WHEN new IS NULL THEN 'deleted'
+        ELSE if(old = new, 'kept', 'updated') END AS action"""
+    return (
+        before.join(after.selectExpr(*LEDGER_KEY, f"{values} AS new"), list(LEDGER_KEY), "full")
+        .selectExpr(*LEDGER_KEY, "new.*", action, "old.courier_reward_sum AS previous_reward_sum")
+        .select(*LEDGER_COLUMNS, "valid", "action", "previous_reward_sum")
+    )
+
+
 def ledger_from_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger that the staged payloads alone would give."""
     ledger = payouts.settle_staging(*exported(spark, data_dir, STG_DELIVERIES, STG_COURIERS))

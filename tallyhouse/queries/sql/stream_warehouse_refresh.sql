@@ -1,13 +1,6 @@
--- The first trigger stages the scans that are complete by then, and the second all others.
 WITH early_pages AS (
-    SELECT * FROM api_pages WHERE polled_at < '2024-09-16'
-), early_scans AS (
-    WITH api_pages AS (SELECT * FROM early_pages)
-    SELECT * FROM (${scan_stops}) WHERE outcome = 'complete'
-), run_pages AS (
-    SELECT *, 1 AS run FROM early_pages
-    UNION ALL SELECT *, 2 FROM api_pages ANTI JOIN early_scans USING (collection, poll_id)
-), this_run AS (
-    SELECT 0 AS run
+    SELECT * EXCLUDE (landed_at) FROM streamed_pages WHERE landed_at < '2024-09-16'
+), api_pages AS (
+    SELECT * EXCLUDE (landed_at) FROM streamed_pages
 )
-SELECT * FROM (${next_run.staged.loaded.next_run.warehouse_refresh})
+SELECT * FROM (${in_two_parts.next_part.staged.loaded.next_part.staged.next_part.warehouse_refresh})

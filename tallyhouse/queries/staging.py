@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,7 @@ from tallyhouse.operators.joins import union_all
 from tallyhouse.operators.payloads import parse_deliveries, parse_members, sound_deliveries
 from tallyhouse.operators.upsert import assign_ids, greatest_id
 from tallyhouse.plans.drift import screen_deliveries
+from tallyhouse.plans.ingest import FullLoad, ingest
 from tallyhouse.plans.retention import archive_deliveries
 from tallyhouse.plans.staging import StagingRun, backfill_deliveries, load_staging
 from tallyhouse.queries.source import ORDER_RANGE
@@ -31,6 +33,12 @@ from tallyhouse.tables import (
 )
 
 KEEP_STAGED_FROM = datetime(2024, 7, 1)
+FULL_LOADS = (
+    FullLoad("deliveries", "order_id"),
+    FullLoad("deliveries", "courier_id"),
+    FullLoad("couriers", "id"),
+    FullLoad("restaurants", "name"),
+)
 
 
 def api_to_staging(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,6 +73,18 @@ def ingest_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def ingest_any_collection(spark: SparkSession, data_dir: str, loads: Sequence[FullLoad] = FULL_LOADS) -> DataFrame:
+    """Stage some collections under the given key fields, and return the last document of every key of every load."""
+    staging = trial_warehouse(spark, data_dir).open(STAGING)
+    return union_all(
+        staging.read(load.table)
+        .join(changes.select("id", "documents_merged"), "id")
+        .withColumns({"collection": F.lit(load.collection), "key_field": F.lit(load.key_field)})
+        .select("collection", "key_field", "object_id", "object_value", *ARRIVAL, "documents_merged")
+        for load, changes in ingest(API_PAGES.read(spark, data_dir), staging, loads).items()
+    )
+
+
 def backfill_time_range(
     spark: SparkSession, data_dir: str, bounds: tuple[datetime | None, datetime | None] = ORDER_RANGE
 ) -> DataFrame:

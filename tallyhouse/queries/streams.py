@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.times import BEGINNING, moment, seconds_between
 from tallyhouse.operators.joins import union_all
 from tallyhouse.operators.star import with_orders
-from tallyhouse.queries.trial import WITHOUT_RESTAURANTS, candidate_by_key, exported, resumed_warehouse, trial_warehouse
+from tallyhouse.queries.trial import WITHOUT_RESTAURANTS, candidate_by_key, resumed_warehouse, trial_warehouse
 from tallyhouse.sources.warehouse import Layer, Warehouse
 from tallyhouse.streaming.ledgers import fact_ledger_stream, source_ledger_stream
 from tallyhouse.streaming.loads import fact_stream, refresh_stream, staging_stream
@@ -31,6 +31,7 @@ from tallyhouse.tables import (
     SOURCE_HEALTH,
     SOURCE_LEDGER,
     STAGING_TABLES,
+    STREAMED_PAGES,
 )
 
 BETWEEN_TRIGGERS = datetime(2024, 9, 16)
@@ -39,11 +40,12 @@ BETWEEN_TRIGGERS = datetime(2024, 9, 16)
 def stream_warehouse_refresh(spark: SparkSession, data_dir: str, between: datetime = BETWEEN_TRIGGERS) -> DataFrame:
     """Run the whole flow from a stream of pages in two triggers, and return the final candidate ledger.
 
-    A scan that straddles the triggers waits in the raw layer until its last page has come.
+    The pages are those of ``streamed_pages``, in the order in which they landed. A scan that straddles the triggers
+    waits in the raw layer until its last page has come, and then yields to the later polls that overtook it.
     """
     warehouse = resumed_warehouse(spark, data_dir)
-    pages, early = API_PAGES.read(spark, data_dir), F.col("polled_at") < moment(between)
-    replay(refresh_stream(), warehouse, [pages.where(early), pages.where(~early)])
+    pages, early = STREAMED_PAGES.read(spark, data_dir), F.col("landed_at") < moment(between)
+    replay(refresh_stream(), warehouse, [API_PAGES.conform(pages.where(part)) for part in (early, ~early)])
     return candidate_by_key(warehouse)
 
 
@@ -74,8 +76,8 @@ def stream_late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the facts into a running ledger, and return it."""
-    job = fact_ledger_stream(*exported(spark, data_dir, DM_ORDERS, DM_COURIERS))
-    layer = _replayed(job, trial_warehouse(spark, data_dir), data_dir, F.col("id"))
+    warehouse = trial_warehouse(spark, data_dir, DM_ORDERS, DM_COURIERS)
+    layer = _replayed(fact_ledger_stream(warehouse), warehouse, data_dir, F.col("id"))
     return layer.read(RUNNING_LEDGER).select(*LEDGER_COLUMNS, "valid")
 
 

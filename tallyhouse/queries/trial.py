@@ -20,7 +20,7 @@ from tallyhouse.tables import (
 
 SETTLEMENT_TABLES = (FACTS, DM_ORDERS, DM_COURIERS)
 # For trials that leave the restaurant dimension out, and so cannot check links to it.
-WITHOUT_RESTAURANTS = FactOptions(enforced=(DM_ORDERS, DM_COURIERS))
+WITHOUT_RESTAURANTS = FactOptions(enforced=())
 
 
 def trial_warehouse(spark: SparkSession, data_dir: str, *tables: Table) -> Warehouse:

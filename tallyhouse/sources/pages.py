@@ -17,8 +17,10 @@ from pyspark.sql import functions as F
 from tallyhouse.functions import strict_json
 from tallyhouse.functions.casts import to_time
 from tallyhouse.functions.times import moment
+from tallyhouse.operators.joins import is_small
 from tallyhouse.operators.payloads import SOUND, parse_deliveries
 from tallyhouse.operators.skew import per_key
+from tallyhouse.runtime import checkpoint, written
 from tallyhouse.tables import ARRIVAL, PAGE, SCAN, STAGING_TABLES
 
 PAGE_SIZE = 50
@@ -76,7 +78,26 @@ def scan_outcomes(summaries: DataFrame) -> DataFrame:
 
 def complete_scans(pages: DataFrame) -> DataFrame:
     """Return the complete scans, each with the offset of its closing page as ``stop_offset``."""
-    return scan_outcomes(page_summaries(pages)).where("outcome = 'complete'").select(*SCAN, "stop_offset")
+    return _complete(page_summaries(pages))
+
+
+def parsed_pages(pages: DataFrame) -> DataFrame:
+    """Store each page of any collection once, with its ``elements`` and their number, ``documents``.
+
+    This is the only time that a load reads or parses a body. Scans are then judged from the narrow columns.
+    """
+    parsed = pages.dropDuplicates(list(PAGE)).select(*PAGE, "polled_at", "http_status", _good_elements())
+    return written(parsed.withColumn("documents", F.array_size("elements")))
+
+
+def new_scans(parsed: DataFrame, known_scans: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Return the complete scans of :func:`parsed_pages` that are not known yet, and each ``document`` of theirs."""
+    scans = checkpoint(_complete(parsed).join(known_scans, list(SCAN), "left_anti"))
+    if is_small(scans):
+        confirmed = parsed.join(F.broadcast(scans), list(SCAN)).where(STEPPED_THROUGH)
+    else:
+        confirmed = parsed.join(confirmed_pages(parsed, scans), list(PAGE), "left_semi")
+    return scans, confirmed.select(*PAGE, "polled_at", F.posexplode("elements").alias("doc_position", "document"))
 
 
 def confirmed_pages(pages: DataFrame, scans: DataFrame | None = None) -> DataFrame:
@@ -85,13 +106,13 @@ def confirmed_pages(pages: DataFrame, scans: DataFrame | None = None) -> DataFra
     return pages.select(*PAGE).distinct().join(scans, list(SCAN)).where(STEPPED_THROUGH).select(*PAGE)
 
 
-def confirmed_documents(pages: DataFrame, scans: DataFrame | None = None) -> DataFrame:
+def confirmed_documents(pages: DataFrame) -> DataFrame:
     """Return the :func:`documents` of the :func:`confirmed_pages`.
 
     Only page keys meet their scans. The bodies are shuffled once, by page, so even a first full load,
     which is one long scan, is parsed by all executors.
     """
-    return _split(_answered(pages).join(confirmed_pages(pages, scans), list(PAGE), "left_semi"))
+    return _split(_answered(pages).join(confirmed_pages(pages), list(PAGE), "left_semi"))
 
 
 def documents(pages: DataFrame) -> DataFrame:
@@ -120,26 +141,56 @@ def deliveries_between(pages: DataFrame, start: datetime | None = None, end: dat
     return docs.where(F.col("update_ts").between(moment(start or datetime.min), moment(end or datetime.max)))
 
 
-def _answered(pages: DataFrame) -> DataFrame:
-    return of_collections(pages).where("http_status = 200").dropDuplicates(list(PAGE))
-
-
-def _split(pages: DataFrame) -> DataFrame:
+def with_envelope(elements: DataFrame) -> DataFrame:
+    """Add ``object_id``, ``update_ts`` and ``rejection`` to each ``document`` of the three known collections."""
     rejection = f"""CASE
         WHEN fields IS NULL THEN 'not_object'
         WHEN {_KEY_TEXT} IS NULL THEN 'missing_key'
         WHEN object_id IS NULL THEN 'bad_key'
         WHEN collection = 'deliveries' AND fields.order_ts IS NULL THEN 'missing_order_ts'
         WHEN collection = 'deliveries' AND update_ts IS NULL THEN 'bad_order_ts' END AS rejection"""
+    return elements.select("*", _key_fields()).select("*", _envelope()).selectExpr("*", rejection).drop("fields")
+
+
+def keyed_by(elements: DataFrame, key_field: str) -> DataFrame:
+    """Add the columns of :func:`with_envelope`, with the field ``key_field`` as the key and without a time."""
+    document, key = F.col("document"), F.col("fields")[key_field]
+    rejection = (
+        F.when(F.isnull("fields"), "not_object")
+        .when(key.isNull(), "missing_key")
+        .when(F.isnull("object_id"), "bad_key")
+    )
     return (
-        pages.select(*PAGE, "polled_at", _elements())
-        .select("*", _key_fields())
-        .select("*", _envelope())
-        .selectExpr("*", rejection)
+        elements.withColumn("fields", F.explode(F.array(strict_json.key_fields(document, [key_field]))))
+        .withColumn("object_id", _usable(key, strict_json.holds_string(document, key_field)))
+        .withColumns({"update_ts": moment(None), "rejection": rejection})
         .drop("fields")
     )
 
 
+def _complete(summaries: DataFrame) -> DataFrame:
+    return scan_outcomes(summaries).where("outcome = 'complete'").select(*SCAN, "stop_offset")
+
+
+def _answered(pages: DataFrame) -> DataFrame:
+    return of_collections(pages).where("http_status = 200").dropDuplicates(list(PAGE))
+
+
+def _split(pages: DataFrame) -> DataFrame:
+    return with_envelope(pages.select(*PAGE, "polled_at", _elements()))
+
+
+def _usable(key: Column, is_string: Column) -> Column:
+    """Keep the text of a key only if it was a string or an integer."""
+    could_be_other_json = key.rlike(rf'^(?:[\[{{"]|(?:true|false|(?=-?\d++[.eE]){strict_json.NUMBER})\z)')
+    return F.when(~could_be_other_json, key).when(is_string, key)
+
+
+@cache
+def _good_elements() -> Column:
+    return F.when(F.col("http_status") == 200, strict_json.elements(F.col("body"))).alias("elements")
+
+
 @cache
 def _document_count() -> Column:
     return F.when(F.col("http_status") == 200, strict_json.array_length(F.col("body")))
@@ -159,12 +210,11 @@ def _key_fields() -> Column:
 
 @cache
 def _envelope() -> Column:
-    """Generate ``object_id`` and ``update_ts``. A key must be a string or an integer."""
+    """Generate ``object_id`` and ``update_ts``."""
     is_delivery, key, document = F.col("collection") == "deliveries", F.expr(_KEY_TEXT), F.col("document")
-    could_be_other_json = key.rlike(rf'^(?:[\[{{"]|(?:true|false|(?=-?\d++[.eE]){strict_json.NUMBER})\z)')
     is_string = F.when(is_delivery, strict_json.holds_string(document, "order_id")).otherwise(
         strict_json.holds_string(document, "_id")
     )
-    object_id = F.when(~could_be_other_json, key).when(is_string, key)
+    object_id = _usable(key, is_string)
     update_ts = F.when(is_delivery, to_time(F.col("fields.order_ts")))
     return F.inline(F.array(F.struct(object_id.alias("object_id"), update_ts.alias("update_ts"))))

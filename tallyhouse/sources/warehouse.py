@@ -17,7 +17,7 @@ import logging
 import uuid
 from collections.abc import Collection, Iterable
 from dataclasses import dataclass
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -53,7 +53,7 @@ class Layer:
         self.root = self._files.absolute(root)
         self.version = self._latest_version() if version is None else version
         state = json.loads(self._files.read_text(self._listing(self.version))) if self.version else {}
-        self.marks: dict[str, int] = state.get("marks", {})
+        self.marks: dict[str, Any] = state.get("marks", {})
         self._tables = {name: [Folder(*entry) for entry in listed] for name, listed in state.get("tables", {}).items()}
         self._published = self._state()
 
@@ -121,8 +121,8 @@ class Layer:
     def merge(self, table: Table, rows: DataFrame, keep: str = "true") -> None:
         """Insert or update by the table's key, rewriting only the partitions concerned.
 
-        ``rows`` has one row per key; one that fails the condition ``keep`` removes its key. The rows are
-        read several times, so pass a checkpoint.
+        A row that fails the condition ``keep`` removes its key from its partition, and at most one row per key
+        may pass. The rows are read several times, so pass a checkpoint.
         """
         kept = table.conform(rows.where(keep))
         if not self.folders(table):

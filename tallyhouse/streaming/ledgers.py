@@ -8,6 +8,7 @@ every batch, and could not take a corrected delivery back.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -17,14 +18,18 @@ from tallyhouse.functions.tariff import STANDARD_TARIFF, Tariff
 from tallyhouse.operators.joins import narrowed, touched
 from tallyhouse.operators.ledger import add_totals, negated, payable, price, sum_up
 from tallyhouse.operators.payloads import parse_members, sound_deliveries
-from tallyhouse.operators.star import couriers_for, orders_for, with_couriers, with_orders
+from tallyhouse.operators.star import couriers_for, orders_around, with_couriers, with_orders
+from tallyhouse.plans.staging import last_staging_ids
 from tallyhouse.runtime import checkpoint, concurrently
 from tallyhouse.sources.pages import documents, of_collections
-from tallyhouse.sources.warehouse import Layer
+from tallyhouse.sources.warehouse import Layer, Warehouse
 from tallyhouse.streaming.loads import stage_later_arrivals
 from tallyhouse.streaming.runner import StreamJob
 from tallyhouse.tables import (
     API_PAGES,
+    DETAIL,
+    DM_COURIERS,
+    DM_ORDERS,
     FACT_LEDGER,
     FACTS,
     LEDGER_KEY,
@@ -35,10 +40,12 @@ from tallyhouse.tables import (
 )
 
 
-def fact_ledger_stream(orders: DataFrame, couriers: DataFrame, tariff: Tariff = STANDARD_TARIFF) -> StreamJob:
-    """Keep a ``RUNNING_LEDGER`` in a layer of its own, from a stream of facts and dimensions that stand still."""
-    add_facts = partial(_add_facts, orders=orders, couriers=couriers, tariff=tariff)
-    return StreamJob("ledger", FACTS, FACT_LEDGER, add_facts)
+def fact_ledger_stream(warehouse: Warehouse, tariff: Tariff = STANDARD_TARIFF) -> StreamJob:
+    """Keep a ``RUNNING_LEDGER`` in a layer of its own, from a stream of facts.
+
+    Each batch is priced with the orders and couriers that the detail layer has published by then.
+    """
+    return StreamJob("ledger", FACTS, FACT_LEDGER, partial(_add_facts, warehouse=warehouse, tariff=tariff))
 
 
 def source_ledger_stream(tariff: Tariff = STANDARD_TARIFF) -> StreamJob:
@@ -50,26 +57,31 @@ def source_ledger_stream(tariff: Tariff = STANDARD_TARIFF) -> StreamJob:
     return StreamJob("ledger", API_PAGES, SOURCE_LEDGER.layer, partial(_add_pages, tariff=tariff))
 
 
-def _add_facts(facts: DataFrame, layer: Layer, orders: DataFrame, couriers: DataFrame, tariff: Tariff) -> None:
-    facts = payable(facts, tariff)
-    added = sum_up(with_orders(facts, orders_for(facts, orders)), LEDGER_KEY)
-    totals = add_totals(narrowed(layer.read(RUNNING_LEDGER), facts, *LEDGER_KEY), added, LEDGER_KEY)
-    layer.merge(RUNNING_LEDGER, checkpoint(price(with_couriers(totals, couriers_for(facts, couriers)), tariff)))
+def _add_facts(facts: DataFrame, layer: Layer, warehouse: Warehouse, tariff: Tariff) -> None:
+    facts, detail = payable(facts, tariff), warehouse.open(DETAIL)
+    added = checkpoint(sum_up(with_orders(facts, orders_around(facts, detail.read(DM_ORDERS))), LEDGER_KEY))
+    totals = add_totals(narrowed(layer.read(RUNNING_LEDGER), added, *LEDGER_KEY), added, LEDGER_KEY)
+    named = with_couriers(totals, couriers_for(added, detail.read(DM_COURIERS)))
+    layer.merge(RUNNING_LEDGER, checkpoint(price(named, tariff)))
 
 
 def _add_pages(pages: DataFrame, layer: Layer, tariff: Tariff) -> None:
-    docs = checkpoint(documents(of_collections(pages, "deliveries", "couriers")))
+    last_ids = last_staging_ids(("deliveries", "couriers"), layer)
+    docs = checkpoint(documents(of_collections(pages, *last_ids)))
     difference, renamed = concurrently(
-        layer.spark, lambda: _follow_deliveries(docs, layer, tariff), lambda: _follow_couriers(docs, layer)
+        layer.spark,
+        lambda: _follow_deliveries(docs, layer, last_ids, tariff),
+        lambda: _follow_couriers(docs, layer, last_ids),
     )
     stored = layer.read(SOURCE_LEDGER)
     affected = narrowed(stored, difference, *SOURCE_LEDGER.key).union(narrowed(stored, renamed, "courier_key"))
-    totals = add_totals(affected.distinct(), difference, SOURCE_LEDGER.key)
-    named = with_couriers(totals, parse_members(layer.read(STG_COURIERS)), on="courier_key", how="left")
+    totals = checkpoint(add_totals(affected.distinct(), difference, SOURCE_LEDGER.key))
+    couriers = narrowed(layer.read(STG_COURIERS), totals.selectExpr("courier_key AS object_id"), "object_id")
+    named = with_couriers(totals, parse_members(couriers), on="courier_key", how="left")
     layer.merge(SOURCE_LEDGER, checkpoint(price(named, tariff)), keep="deliveries > 0")
 
 
-def _follow_deliveries(docs: DataFrame, layer: Layer, tariff: Tariff) -> DataFrame:
+def _follow_deliveries(docs: DataFrame, layer: Layer, last_ids: Mapping[str, int], tariff: Tariff) -> DataFrame:
     """Stage the deliveries, and return totals that add their new versions and take the old ones back."""
 
     def totals_of(staged: DataFrame) -> DataFrame:
@@ -77,16 +89,17 @@ def _follow_deliveries(docs: DataFrame, layer: Layer, tariff: Tariff) -> DataFra
         return sum_up(deliveries, SOURCE_LEDGER.key)
 
     before = layer.read(STG_DELIVERIES)
-    changes = stage_later_arrivals(docs, "deliveries", layer)
+    changes = stage_later_arrivals(docs, "deliveries", layer, last_ids)
     replaced = touched(before, changes.where("NOT is_new"), "id")
     return checkpoint(totals_of(changes).unionByName(negated(totals_of(replaced))))
 
 
-def _follow_couriers(docs: DataFrame, layer: Layer) -> DataFrame:
+def _follow_couriers(docs: DataFrame, layer: Layer, last_ids: Mapping[str, int]) -> DataFrame:
     """Stage the couriers, and return the ``courier_key`` of those who are new or have a new name."""
 
     def names(staged: DataFrame) -> DataFrame:
         return parse_members(staged).selectExpr("object_id AS courier_key", "name")
 
     before = layer.read(STG_COURIERS)
-    return checkpoint(names(stage_later_arrivals(docs, "couriers", layer)).subtract(names(before)))
+    changes = stage_later_arrivals(docs, "couriers", layer, last_ids)
+    return checkpoint(names(changes).subtract(names(narrowed(before, changes, "id"))))

@@ -7,6 +7,7 @@ cursor, so half a scan loses nothing.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -16,17 +17,26 @@ from tallyhouse.operators.payloads import DELIVERY_COLUMNS, parse_deliveries
 from tallyhouse.plans.corrections import append_deliveries
 from tallyhouse.plans.detail import CHECKED_LINKS, FactOptions
 from tallyhouse.plans.history import write_history
-from tallyhouse.plans.mart import FULL_REBUILD, LedgerOptions
+from tallyhouse.plans.mart import ROUTINE, LedgerOptions
 from tallyhouse.plans.refresh import refresh
-from tallyhouse.plans.staging import last_staging_id, upsert
+from tallyhouse.plans.staging import last_staging_ids, upsert
 from tallyhouse.runtime import checkpoint, concurrently, for_each
 from tallyhouse.sources.pages import KEYED, documents, of_collections, rejected
 from tallyhouse.sources.warehouse import Layer, Warehouse
 from tallyhouse.streaming.runner import StreamJob
-from tallyhouse.tables import API_PAGES, ARRIVAL_ORDER, DETAIL, DOCUMENT_QUARANTINE, RAW, STAGING, STAGING_TABLES
-
-
-def refresh_stream(options: LedgerOptions = FULL_REBUILD) -> StreamJob:
+from tallyhouse.tables import (
+    API_PAGES,
+    ARRIVAL_ORDER,
+    DETAIL,
+    DOCUMENT_QUARANTINE,
+    FACT_QUARANTINE,
+    RAW,
+    STAGING,
+    STAGING_TABLES,
+)
+
+
+def refresh_stream(options: LedgerOptions = ROUTINE) -> StreamJob:
     """Archive each batch of pages, then refresh all layers from the scans that are complete by now."""
     return StreamJob("refresh", API_PAGES, RAW, write_history, follow_up=partial(refresh, options=options))
 
@@ -41,18 +51,17 @@ def fact_stream(options: FactOptions = CHECKED_LINKS) -> StreamJob:
     return StreamJob("facts", API_PAGES, DETAIL, partial(_load_facts, options=options))
 
 
-def stage_later_arrivals(docs: DataFrame, collection: str, staging: Layer, detail: Layer | None = None) -> DataFrame:
+def stage_later_arrivals(docs: DataFrame, collection: str, staging: Layer, last_ids: Mapping[str, int]) -> DataFrame:
     """Upsert a collection's keyed documents unless a later one is staged, and return the changed rows."""
-    table = STAGING_TABLES[collection]
     keyed = of_collections(docs, collection).where(KEYED)
-    return upsert(keyed, table, staging, last_staging_id(table, staging, detail), only_later=True)
+    return upsert(keyed, STAGING_TABLES[collection], staging, last_ids[collection])
 
 
 def _stage(pages: DataFrame, staging: Layer, detail: Layer) -> None:
-    docs = checkpoint(documents(pages))
+    docs, last_ids = checkpoint(documents(pages)), last_staging_ids(STAGING_TABLES, staging, detail)
     concurrently(
         staging.spark,
-        lambda: for_each(staging.spark, STAGING_TABLES, lambda name: stage_later_arrivals(docs, name, staging, detail)),
+        lambda: for_each(staging.spark, last_ids, lambda name: stage_later_arrivals(docs, name, staging, last_ids)),
         lambda: staging.append_unseen(DOCUMENT_QUARANTINE, rejected(docs)),
     )
 
@@ -72,5 +81,5 @@ def _load_facts(pages: DataFrame, detail: Layer, options: FactOptions) -> None:
     concurrently(
         detail.spark,
         lambda: append_deliveries(checkpoint(first_versions), detail, options),
-        lambda: detail.append_unseen(DOCUMENT_QUARANTINE, rejected(docs)),
+        lambda: detail.append_unseen(FACT_QUARANTINE, rejected(docs)),
     )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +26,5 @@ def replay(job: StreamJob, warehouse: Warehouse, parts: Iterable[DataFrame]) ->
 def in_parts(rows: DataFrame, order: Column, parts: int = 3) -> list[DataFrame]:
     """Split all rows into up to ``parts`` ranges of ``order``, a whole number that is never null."""
     cuts = rows.agg(F.percentile_approx(order, [part / parts for part in range(1, parts)])).first()[0]
-    cuts = set(cuts or ())
-    part_no = sum(((order > cut).cast("int") for cut in cuts), F.lit(0))
-    return [rows.where(part_no == number) for number in range(len(cuts) + 1)]
+    up_to = [F.lit(False), *(order <= cut for cut in sorted(set(cuts or ()))), F.lit(True)]
+    return [rows.where(~earlier & included) for earlier, included in pairwise(up_to)]

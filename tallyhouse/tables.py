@@ -16,6 +16,8 @@ from tallyhouse.functions.times import CUTOFF_DAYS, PERIOD
 RAW, STAGING, DETAIL, MART = "raw", "stg", "dds", "cdm"
 # Some streams have a layer to themselves, so that they can run beside the batch jobs.
 FACT_LEDGER, PAGE_LEDGER, LATENESS, HEALTH = STREAM_LAYERS = "fact_ledger", "page_ledger", "lateness", "health"
+# Reports on an export are kept apart, since they are written even if the export is refused.
+ADOPTION = "adoption"
 ID, INT, COUNT, TEXT, TIME = "bigint", "int", "bigint", "string", "timestamp_ntz"
 
 
@@ -24,7 +26,7 @@ class Table:
     """A table's declaration.
 
     ``key`` identifies a row in merges. ``partition`` is SQL for the folder a row is kept in; it must
-    never be null and never change for a given key.
+    never be null. A merge that moves a key to another partition has to remove it from the old one.
     """
 
     name: str
@@ -79,6 +81,8 @@ API_PAGES = Table(
     key=PAGE,
     partition=_BY_POLL_MONTH,
 )
+# A log of the pages that reached an inbox, and when. A page may be in it more than once.
+STREAMED_PAGES = Table("streamed_pages", RAW, {**API_PAGES.columns, "landed_at": TIME}, key=(*PAGE, "landed_at"))
 
 # Staging layer
 
@@ -98,6 +102,8 @@ STG_DELIVERIES = Table("stg_deliveries", STAGING, _STAGED, partition=_BY_ID_BLOC
 ARCHIVED_DELIVERIES = Table("archived_deliveries", STAGING, _STAGED, partition=_BY_ID_BLOCK)
 STG_CURSORS = Table("stg_cursors", STAGING, _CURSOR_LOG)
 STAGED_SCANS = Table("staged_scans", STAGING, {"collection": TEXT, "poll_id": ID, "stop_offset": ID}, key=SCAN)
+# Per staging run, the latest poll that it saw a page of deliveries from, and the cursor that the run began with.
+POLL_CURSORS = Table("poll_cursors", STAGING, {"poll_id": ID, "cursor_ts": TIME}, key=("poll_id",))
 DOCUMENT_QUARANTINE = Table(
     "document_quarantine",
     STAGING,
@@ -139,6 +145,8 @@ PAYLOAD_QUARANTINE = Table(
     {"table_name": TEXT, "id": ID, "object_id": TEXT, "reason": TEXT, "bad_fields": TEXT, "object_value": TEXT},
     key=("table_name", "id", "object_value"),
 )
+# What the stream of facts rejects. It never passes through staging.
+FACT_QUARANTINE = Table("fact_quarantine", DETAIL, DOCUMENT_QUARANTINE.columns, DOCUMENT_QUARANTINE.key)
 KEY_VIOLATIONS = Table(
     "key_violations",
     DETAIL,
@@ -163,6 +171,12 @@ BUSINESS_KEYS = {
 }
 # The fact column that points at each dimension.
 FOREIGN_KEYS = {DM_ORDERS: "order_id", DM_COURIERS: "courier_id", DM_RESTAURANTS: "restaurant_id"}
+BROKEN_KEYS = Table(
+    "broken_keys",
+    ADOPTION,
+    {"table_name": TEXT, "column_name": TEXT, "rule_name": TEXT, "bad_value": TEXT, "id": ID, "business_key": TEXT},
+    key=("table_name", "column_name", "id"),
+)
 
 # Marts
 
@@ -279,9 +293,14 @@ APPENDED_TABLES = (
     API_PAGES,
     STG_CURSORS,
     STAGED_SCANS,
+    POLL_CURSORS,
     DOCUMENT_QUARANTINE,
+    ARCHIVED_DELIVERIES,
     *DETAIL_STATE,
+    FACT_QUARANTINE,
     PAYLOAD_QUARANTINE,
     LEDGER_VIOLATIONS,
     PAYMENTS,
+    TIMELY_DELIVERIES,
+    LATE_DELIVERIES,
 )
