@@ -55,15 +55,23 @@ def warehouse(spark, tmp_path):
 
 
 @pytest.fixture(scope="session")
-def sample_dir():
+def samples():
+    """The folder of the sample exports."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the sample exports sf0.01 and sf0.1.", pytrace=False)
+    return os.environ["TEST_DATA_DIR"]
+
+
+@pytest.fixture(scope="session")
+def sample_dir(samples):
     """A realistic export."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return os.path.join(samples, "sf0.01")
 
 
 @pytest.fixture(params=["sf0.01", "sf0.1"])
-def large_dir(request):
+def large_dir(samples, request):
     """Each realistic export that is large enough to measure a model on."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], request.param)
+    return os.path.join(samples, request.param)
 
 
 @pytest.fixture(scope="session")

@@ -42,6 +42,14 @@ class EventLog:
                 stages[event["Stage ID"]].append(event["Task Metrics"]["Shuffle Read Metrics"]["Total Records Read"])
         return dict(stages)
 
+    def scanned_rows(self):
+        """Return the rows that each stage since the last call has read from files."""
+        stages = defaultdict(int)
+        for event in self._catch_up():
+            if "Task Metrics" in event:
+                stages[event["Stage ID"]] += event["Task Metrics"]["Input Metrics"]["Records Read"]
+        return list(stages.values())
+
     def failed_fetches(self):
         """Count the tasks that have failed to fetch shuffle output since the last call."""
         return sum(event.get("Task End Reason", {}).get("Reason") == "FetchFailed" for event in self._catch_up())

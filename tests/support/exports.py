@@ -1,13 +1,15 @@
 """Writing rows as a folder of exported tables."""
 
+from datetime import timedelta
+from itertools import cycle
 from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from tallyhouse.tables import API_PAGES, DETAIL_STATE, STAGING_STATE
+from tallyhouse.tables import API_PAGES, DETAIL_STATE, STAGING_STATE, STREAMED_PAGES
 
-EXPORTED_TABLES = (API_PAGES, *STAGING_STATE, *DETAIL_STATE)
+EXPORTED_TABLES = (API_PAGES, STREAMED_PAGES, *STAGING_STATE, *DETAIL_STATE)
 ARROW_TYPES = {
     "bigint": pa.int64(),
     "int": pa.int32(),
@@ -19,7 +21,13 @@ ARROW_TYPES = {
 
 
 def write_export(folder, content, files=1):
-    """Export the rows given per table, and all other tables as empty ones."""
+    """Export the rows given per table, and all other tables as empty ones.
+
+    Unless they are given, the streamed pages are the source's pages, of which every seventh lands days late.
+    """
+    delays = (timedelta(days=5), *[timedelta(seconds=3)] * 6)
+    landed = [(*page, page[3] + delay) for page, delay in zip(content.get(API_PAGES, []), cycle(delays))]
+    content = {STREAMED_PAGES: landed} | content
     for table in EXPORTED_TABLES:
         path, rows = Path(table.path_in(str(folder))), content.get(table, [])
         path.mkdir(parents=True)

@@ -7,6 +7,7 @@ import pytest
 from tallyhouse import cli
 from tallyhouse.tables import DELIVERY_STAR, FACTS, LEDGER, SOURCE_HEALTH
 from tests.support.compare import tuples
+from tests.support.exports import write_export
 from tests.support.rows import delivery, first_poll, pages, scan
 
 
@@ -59,6 +60,22 @@ def test_a_refused_ledger_fails_the_command(command, unruly_dir):
     assert command("settle", "--hold-back") == {"refresh_no": 2, "refused": False}
 
 
+def test_one_collection_table_or_key_field_at_a_time(spark, warehouse, command, tmp_path):
+    pages(spark, first_poll(delivery("o1"))).write.parquet(str(tmp_path / "landed"))
+    command("archive", tmp_path / "landed")
+    assert command("stage", "--collection", "couriers") == {"deliveries_cursor": None}
+    assert command("load", "--table", "dm_couriers")["cursors"] == {"dm_couriers": 2}
+    assert command("ingest", "couriers", "name")["upserted"] == 2
+    command("refresh", "--no-incremental")
+    assert tuples(warehouse.read(LEDGER), "courier_name", "courier_reward_sum") == [("Anna", 195)]
+    assert command("restate") == {"dm_orders": 0, FACTS.name: 0, "refresh_no": 2, "refused": False}
+
+
+def test_an_export_with_a_broken_key_fails_the_command(command, tmp_path):
+    export = write_export(tmp_path / "export", {FACTS: [(1, "o1"), (1, "o2")]})
+    assert command("init", "--adopt", export, status=1) == {"refused": True, "broken_rows": {f"{FACTS.name}.id": 2}}
+
+
 def test_a_job_needs_a_warehouse(capsys):
     with pytest.raises(SystemExit):
         cli.parse_arguments(["refresh"])

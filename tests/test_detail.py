@@ -10,6 +10,7 @@ from tallyhouse.operators.cursors import Cursors
 from tallyhouse.plans import corrections
 from tallyhouse.plans.detail import FactOptions, load_detail, write_detail
 from tallyhouse.plans.drift import replay_quarantine, screen_deliveries
+from tallyhouse.plans.restatement import corrected_rows
 from tallyhouse.plans.retention import archive_deliveries
 from tallyhouse.plans.staging import load_staging
 from tallyhouse.queries.detail import quarantine_replay
@@ -140,16 +141,35 @@ def test_a_correction_that_would_break_a_key_publishes_nothing(unruly):
     assert unruly.open(DETAIL).version == 1
 
 
-def test_archiving_leaves_what_is_still_needed_and_frees_no_id(warehouse, load):
+def test_archiving_leaves_what_is_still_needed_and_a_key_sent_again_keeps_its_id(warehouse, load):
     load(first_poll(delivery("open", delivery_ts=None), delivery("corrected"), delivery("done")))
     load(scan(2, "deliveries", [delivery("corrected", tip_sum=1)]))
     assert tuples(archive_deliveries(*layers(warehouse), datetime(2024, 10, 1)), "id", "object_id") == [(3, "done")]
     assert archive_deliveries(*layers(warehouse), datetime(2024, 10, 1)).isEmpty()
     load(scan(3, "deliveries", [delivery("done", 20)]))
-    assert tuples(warehouse.read(STG_DELIVERIES), "id", "object_id") == [(1, "open"), (2, "corrected"), (4, "done")]
+    assert tuples(warehouse.read(STG_DELIVERIES), "id", "object_id") == [(1, "open"), (2, "corrected"), (3, "done")]
     assert warehouse.read(FACTS).count() == 2
 
 
+def test_archiving_costs_no_repair_and_no_correction(spark, sample_dir):
+    outcomes = []
+    for before in (datetime(1980, 1, 1), datetime(2030, 1, 1)):
+        warehouse = resumed_warehouse(spark, sample_dir)
+        archived = archive_deliveries(*layers(warehouse), before)
+        corrected = corrected_rows(warehouse.read(STG_DELIVERIES), warehouse.open(DETAIL))
+        repairs = corrections.repair_facts(*layers(warehouse)).where("repaired <> 'order'")
+        outcomes.append([tuples(repairs), *(tuples(rows, "new.*") for rows in corrected.values())])
+    assert not archived.isEmpty() and all(outcomes[0])
+    assert outcomes[0] == outcomes[1]
+
+
+def test_a_pending_tip_stays_in_quarantine_and_is_paid_once_it_is_reported(warehouse, load):
+    load(first_poll(delivery("o1", tip_sum="pending")))
+    assert tuples(replay_quarantine(*layers(warehouse)), "outcome") == [("still_unsound",)]
+    load(scan(2, "deliveries", [delivery("o1", tip_sum=100)]))
+    assert tuples(warehouse.read(FACTS), "delivery_key", "tip_sum") == [("o1", 100)]
+
+
 def test_every_staged_delivery_is_either_accepted_or_quarantined(unruly):
     for _ in range(2):
         screen_deliveries(*layers(unruly))
@@ -162,7 +182,7 @@ def test_replay_loads_what_the_rewrites_can_mend_exactly_once(warehouse, load):
     drifted = [
         delivery("comma", sum="712,50", rate="four"),
         delivery("garbled", sum="1,500"),
-        delivery("open", tip_sum="pending", delivery_ts=None),
+        delivery("open", tip_sum="n/a", delivery_ts=None),
         delivery("replaced", sum="9,99"),
     ]
     load(first_poll(*drifted))

@@ -3,8 +3,13 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from tallyhouse.operators.star import orders_around
 from tallyhouse.queries.catalog import QUERIES
+from tallyhouse.queries.trial import exported
+from tallyhouse.streaming.replay import in_parts
+from tallyhouse.tables import DM_ORDERS, FACTS
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
 
@@ -46,3 +51,21 @@ def test_page_bodies_are_shuffled_once_and_other_collections_are_not_read(plan):
 @pytest.mark.parametrize("name", ["top_couriers", "audit_sample"])
 def test_a_top_few_per_group_is_cut_before_the_shuffle(plan, name):
     assert re.search(r"\) WindowGroupLimit\n.*\nArguments: .*Partial", plan(name))
+
+
+def test_whole_tables_are_joined_without_a_key_filter(plan):
+    explained = plan("staging_detail_reconciliation")
+    assert "BroadcastExchange" not in explained
+    assert operators(explained).count("Scan") == 3
+
+
+def test_foreign_keys_are_checked_in_one_pass_after_the_sample(plan):
+    assert len(re.findall(r"ReadSchema: .*order_id", plan("check_foreign_keys"))) == 1
+
+
+def test_a_batch_reads_only_its_own_range_of_facts_and_orders(spark, sample_dir, capsys):
+    facts, orders = exported(spark, sample_dir, FACTS, DM_ORDERS)
+    orders_around(in_parts(facts, F.col("id"))[1], orders).explain("formatted")
+    pushed = " ".join(re.findall("PushedFilters: .*", capsys.readouterr().out))
+    assert re.search(r"GreaterThanOrEqual\(id,\d+\), LessThanOrEqual\(id,\d+\)", pushed)
+    assert re.search(r"GreaterThan\(id,\d+\), LessThanOrEqual\(id,\d+\)", pushed)

@@ -1,5 +1,6 @@
 """Fetching from the live service, with stand-ins for the network. The host and the key are made up."""
 
+import base64
 import io
 import json
 from datetime import datetime
@@ -10,11 +11,12 @@ from urllib.response import addinfourl
 import pytest
 
 from tallyhouse.plans.fetch import poll_source
+from tallyhouse.plans.refresh import stage
 from tallyhouse.plans.staging import stage_new_history
 from tallyhouse.sources import service
 from tallyhouse.tables import API_PAGES, DETAIL, RAW, STAGING, STG_COURIERS, STG_DELIVERIES, STG_RESTAURANTS
 from tests.support.compare import tuples
-from tests.support.rows import delivery
+from tests.support.rows import POLLED_AT, delivery, pages
 
 URL = "https://source.invalid/v1"
 HEADERS = {"X-Api-Key": "made-up"}
@@ -88,3 +90,17 @@ def test_failures_become_responses(monkeypatch, error, response):
 
     monkeypatch.setattr(service, "urlopen", urlopen)
     assert service.http_get(URL, {}, 1) == response
+
+
+@pytest.mark.parametrize(("content_type", "names"), [("text/json; charset=windows-1251", ["Вера"]), ("text/json", [])])
+def test_a_body_in_another_charset_is_staged_right_or_not_at_all(spark, warehouse, monkeypatch, content_type, names):
+    sent = '[{"_id": "c1", "name": "Вера"}]'.encode("cp1251")
+    answer = addinfourl(io.BytesIO(sent), {"Content-Type": content_type}, URL, 200)
+    monkeypatch.setattr(service, "urlopen", lambda request, timeout: answer)
+    status, body = service.http_get(URL, {}, 1)
+    stage(
+        warehouse,
+        pages(spark, [(1, "couriers", 0, POLLED_AT, status, body), (1, "couriers", 50, POLLED_AT, 200, "[]")]),
+    )
+    assert [json.loads(row.object_value)["name"] for row in warehouse.read(STG_COURIERS).collect()] == names
+    assert names or base64.b64decode(body.removeprefix("data:text/json;base64,")) == sent

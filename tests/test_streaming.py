@@ -8,9 +8,10 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import union_all
-from tallyhouse.queries.trial import WITHOUT_RESTAURANTS, exported
+from tallyhouse.plans.refresh import load, stage
+from tallyhouse.queries.trial import WITHOUT_RESTAURANTS, trial_warehouse
 from tallyhouse.streaming.ledgers import fact_ledger_stream, source_ledger_stream
-from tallyhouse.streaming.loads import fact_stream, staging_stream
+from tallyhouse.streaming.loads import fact_stream, refresh_stream, staging_stream
 from tallyhouse.streaming.monitors import health_stream, lateness_stream
 from tallyhouse.streaming.replay import in_parts, replay
 from tallyhouse.tables import (
@@ -20,6 +21,7 @@ from tallyhouse.tables import (
     DM_COURIERS,
     DM_ORDERS,
     DOCUMENT_QUARANTINE,
+    FACT_QUARANTINE,
     FACTS,
     LATE_DELIVERIES,
     LEDGER_COLUMNS,
@@ -27,11 +29,12 @@ from tallyhouse.tables import (
     SOURCE_HEALTH,
     SOURCE_LEDGER,
     STAGING_TABLES,
+    STG_DELIVERIES,
     TIMELY_DELIVERIES,
 )
 from tests.support.compare import assert_same_rows, tuples
 from tests.support.duck import stated_result
-from tests.support.rows import COURIERS, delivery, pages, scan
+from tests.support.rows import COURIERS, delivery, first_poll, pages, scan
 
 
 def crash(*_):
@@ -63,14 +66,40 @@ def test_health_counts_each_page_once_through_crashes_and_repeats(warehouse, unr
     assert_same_rows(warehouse.read(SOURCE_HEALTH), stated_result("stream_source_health", unruly_dir))
 
 
-def test_the_ledger_counts_each_batch_once_through_crashes(spark, warehouse, unruly_dir):
-    facts, orders, couriers = exported(spark, unruly_dir, FACTS, DM_ORDERS, DM_COURIERS)
-    job = fact_ledger_stream(orders, couriers)
+def test_the_ledger_counts_each_batch_once_through_crashes(spark, unruly_dir):
+    facts, warehouse = FACTS.read(spark, unruly_dir), trial_warehouse(spark, unruly_dir, DM_ORDERS, DM_COURIERS)
+    job = fact_ledger_stream(warehouse)
     replay_with_crashes(job, warehouse, in_parts(facts, F.hash("id")))
     ledger = warehouse.open(job.layer).read(RUNNING_LEDGER).select(*LEDGER_COLUMNS, "valid")
     assert_same_rows(ledger, stated_result("courier_ledger", unruly_dir))
 
 
+def test_a_running_ledger_prices_an_order_that_was_loaded_after_it_started(spark, warehouse):
+    job = fact_ledger_stream(warehouse)
+    for batch_id, poll in enumerate((first_poll(delivery("o1", 15)), scan(2, "deliveries", [delivery("o2", 16)]))):
+        start = warehouse.open(DETAIL).version
+        stage(warehouse, pages(spark, poll))
+        job.process(warehouse, load(warehouse).detail.read(FACTS, since=start), batch_id)
+    assert tuples(warehouse.open(job.layer).read(RUNNING_LEDGER), "orders_count", "courier_reward_sum") == [(2, 390)]
+
+
+def test_scans_that_later_polls_overtake_are_staged_as_if_all_had_come_at_once(spark, warehouse, empty_dir):
+    slow = [
+        scan(1, "couriers", [{"_id": "c1", "name": "Old"}]),
+        scan(1, "deliveries", [delivery("o1", 15, tip_sum=1), delivery("only in 1", 10)]),
+    ]
+    unseen = scan(2, "deliveries", [delivery("only in 2", 11)])
+    fast = scan(3, "couriers", [{"_id": "c1", "name": "New"}]) + scan(3, "deliveries", [delivery("o1", 15, tip_sum=2)])
+    parts = [pages(spark, fast, *(rows[:1] for rows in slow)), pages(spark, unseen, *(rows[1:] for rows in slow))]
+    replay(refresh_stream(), warehouse, parts)
+    at_once = stage(trial_warehouse(spark, empty_dir), union_all(parts)).staging
+    for table in STAGING_TABLES.values():
+        columns = ("object_id", "object_value", *ARRIVAL)
+        assert tuples(warehouse.read(table), *columns) == tuples(at_once.read(table), *columns)
+    staged = tuples(warehouse.read(STG_DELIVERIES), "object_id", "poll_id")
+    assert staged == [("o1", 3), ("only in 1", 1), ("only in 2", 2)]
+
+
 def test_staging_ends_up_the_same_whatever_the_order_of_pages(warehouse, unruly_dir, jumbled_pages):
     replay(staging_stream(warehouse), warehouse, jumbled_pages)
     staged = union_all(
@@ -102,7 +131,7 @@ def test_the_first_sound_version_of_a_fact_wins_and_unsound_ones_are_quarantined
     for batch_id, rows in ((0, first), (0, first), (1, first + second)):
         job.process(warehouse, pages(spark, rows), batch_id)
     assert tuples(warehouse.read(FACTS), "id", "delivery_key", "tip_sum") == [(1, "o1", 1), (2, "late", 100)]
-    assert tuples(warehouse.open(DETAIL).read(DOCUMENT_QUARANTINE), "reason") == [("missing_key",), ("unreadable",)]
+    assert tuples(warehouse.read(FACT_QUARANTINE), "reason") == [("missing_key",), ("unreadable",)]
 
 
 def test_a_stream_that_starts_over_fails_instead_of_skipping_batches(spark, warehouse):
