@@ -31,7 +31,7 @@ PARTIAL, COMPLETE = 1, 2
 
 @dataclass(frozen=True)
 class Repetition:
-    """One embedding and one choice of sampled steps. ``bits`` says which bit of a word moves the walker at each step."""
+    """One embedding and one choice of sampled steps. ``bits`` names, by step, the bit that moves the walker."""
 
     bits: np.ndarray
     sampled: np.ndarray

@@ -204,7 +204,8 @@ def _block_matches(texts: DataFrame, block: DataFrame, options: MatchOptions) ->
             docs, best = Sequences.of(chunk["text"]), {}
             for doc, item, start in _candidates(docs, items, tables).tolist():
                 fewest = best.get((doc, item), (math.inf,))[0]
-                if fewest and (match := _verified(docs.text(doc), items.text(item), start, options)) and match[0] < fewest:
+                match = fewest > 0 and _verified(docs.text(doc), items.text(item), start, options)
+                if match and match[0] < fewest:
                     best[doc, item] = *match, start
             rows = [
                 (chunk["doc_id"][doc].as_py(), item_keys[item], start, len(items.text(item)), edits, verbatim)

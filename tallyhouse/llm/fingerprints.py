@@ -1,8 +1,8 @@
 """Document fingerprints from closed syncmers.
 
 From Edgar, "Syncmers are more sensitive than minimizers for selecting conserved k-mers in biological sequences" (2021).
-A k-mer is an *anchor* if the least of its s-mers, by hash, is its first or its last. That depends on the k-mer alone, so
-a passage has the same anchors wherever it stands, and an edit removes only those that it touches. There is an anchor
+A k-mer is an *anchor* if the least of its s-mers, by hash, is its first or its last. That depends on the k-mer alone,
+so a passage has the same anchors wherever it stands, and an edit removes only those that it touches. There is an anchor
 among any k - s consecutive k-mers, and on average one among (k - s + 1) / 2.
 
 A fingerprint lists a text's anchors in order, in Base64: a 32-bit hash and the distance from the anchor before.

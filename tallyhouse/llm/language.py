@@ -41,7 +41,9 @@ def train_dictionaries(
         raise ValueError(f"There are more than {max_languages} languages.")
     if not sizes:
         return {}
-    one_in = F.create_map(*(F.lit(x) for lang, size in sizes.items() for x in (lang, max(1, size // (4 * sample_docs)))))
+    one_in = F.create_map(
+        *(F.lit(x) for lang, size in sizes.items() for x in (lang, max(1, size // (4 * sample_docs))))
+    )
     # The middle of a text holds less boilerplate than its ends.
     middle = F.expr(f"substring(text, greatest(length(text) - {sample_chars}, 0) div 2 + 1, {sample_chars}) AS text")
     drawn = labelled.where(F.xxhash64("text") % one_in[F.col("lang")] == 0).select("lang", middle).where("text <> ''")
@@ -108,11 +110,15 @@ def _verdicts(
     texts: pa.Array, names: list[str], compressors: list[zstandard.ZstdCompressor], min_margin: float
 ) -> pa.StructArray:
     framed = [[text[at : at + FRAME_BYTES] for at in range(0, len(text), FRAME_BYTES)] for text in _normalized(texts)]
-    sizes = np.array([[sum(len(each.compress(frame)) for frame in frames) for frames in framed] for each in compressors])
+    sizes = np.array(
+        [[sum(len(each.compress(frame)) for frame in frames) for frames in framed] for each in compressors]
+    )
     winners, margins = np.full(len(texts), len(names)), np.zeros(len(texts))
     rows = np.flatnonzero(pc.match_substring_regex(texts, r"\pL").fill_null(False).to_numpy(zero_copy_only=False))
     if names:
         winners[rows] = sizes[:-1, rows].argmin(axis=0)
         margins[rows] = 1 - sizes[winners[rows], rows] / np.sort(sizes[:, rows], axis=0)[1]
-    columns = [pa.array([*names, UNDETERMINED]).take(winners), margins, (margins < min_margin) | (winners == len(names))]
+    columns = [
+        pa.array([*names, UNDETERMINED]).take(winners), margins, (margins < min_margin) | (winners == len(names))
+    ]
     return pa.StructArray.from_arrays(columns, ["lang_pred", "score", "rejected"])

@@ -75,7 +75,8 @@ def near_duplicate_groups(docs: DataFrame, options: JoinOptions = JoinOptions())
     sets = salted(stored(texts.mapInArrow(partial(_enter_trees, options=options), columns)), "doc_id")
     shared = (F.any_value("n_shingles").alias("size"), F.any_value("nodes").alias("nodes"))
     classes = stored(totals(sets.where("n_shingles > 0"), digest, F.min("doc_id").alias("leader"), *shared))
-    groups = _groups(classes.selectExpr("leader AS doc_id", "size", "nodes"), texts, options).toDF("leader", "component")
+    leaders = classes.selectExpr("leader AS doc_id", "size", "nodes")
+    groups = _groups(leaders, texts, options).toDF("leader", "component")
     named = classes.join(groups, "leader", "left").selectExpr(*digest, "salts", "coalesce(component, leader) AS least")
     return with_totals(sets, named, digest, "left").selectExpr(
         "doc_id", "n_shingles", "coalesce(least, doc_id) AS component_id", "coalesce(least, doc_id) = doc_id AS kept"
@@ -99,7 +100,9 @@ def _groups(leaders: DataFrame, texts: DataFrame, options: JoinOptions) -> DataF
     texts = stored(texts.join(members.select("doc_id").distinct().hint("shuffle_hash"), "doc_id", "left_semi"))
 
     part = f"pmod(xxhash64(node, doc_id), ceil(load / {options.block_docs}))"
-    scouts = members.where(f"branch < {BRANCHES}").selectExpr("doc_id", "doc_id AS label", f"xxhash64(node, {part}) AS tile")
+    scouts = members.where(f"branch < {BRANCHES}").selectExpr(
+        "doc_id", "doc_id AS label", f"xxhash64(node, {part}) AS tile"
+    )
     merged = connected_components(_links(scouts, texts, options)).toDF("doc_id", "label")
     labels = stored(texts.join(merged, "doc_id", "left").selectExpr("doc_id", "coalesce(label, doc_id) AS label"))
 
@@ -119,7 +122,9 @@ def _leaf_tiles(level: DataFrame, texts: DataFrame, options: JoinOptions) -> Dat
             break
         large = nodes.where(~small).groupBy("doc_id", "weight", "label").agg(F.collect_list("node").alias("nodes"))
         branch = partial(_branch, options=options)
-        level = stored(large.join(texts, "doc_id").mapInArrow(branch, "doc_id long, weight long, label long, node long"))
+        level = stored(
+            large.join(texts, "doc_id").mapInArrow(branch, "doc_id long, weight long, label long, node long")
+        )
     # The blocks of the commonest label come last, and need not meet each other.
     draw = "xxhash64(node, doc_id)"
     block = f"if(label = commonest, other_blocks + pmod({draw}, own_blocks), pmod({draw}, other_blocks))"
@@ -135,7 +140,9 @@ def _unfinished_nodes(level: DataFrame, options: JoinOptions) -> DataFrame:
     A ``twin`` has the same members as another node, and so nothing new to compare.
     """
     members = salted(level, "doc_id")
-    by_label = totals(members, ["node", "label"], F.expr("sum(weight) AS load"), F.expr("bit_xor(xxhash64(doc_id)) AS who"))
+    by_label = totals(
+        members, ["node", "label"], F.expr("sum(weight) AS load"), F.expr("bit_xor(xxhash64(doc_id)) AS who")
+    )
     nodes = by_label.groupBy("node").agg(
         F.expr("max(struct(load, label)).label AS commonest"),
         F.expr(f"ceil(max(load) / {options.block_docs}) AS own_blocks"),

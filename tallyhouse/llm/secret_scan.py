@@ -27,7 +27,9 @@ SCAN_SCHEMA = pa.schema({"doc_id": pa.int64(), "spans": SPANS_TYPE})
 
 # A shape has a bit for each of these classes that a token draws on.
 CHARACTER_CLASSES = (b"0123456789", b"abcdef", b"ghijklmnopqrstuvwxyz", bytes(range(65, 91)), bytes(range(128, 256)))
-CLASS_BITS = bytes(sum((byte in members) << bit for bit, members in enumerate(CHARACTER_CLASSES)) for byte in range(256))
+CLASS_BITS = bytes(
+    sum((byte in members) << bit for bit, members in enumerate(CHARACTER_CLASSES)) for byte in range(256)
+)
 DIGIT_OR_CAPITAL = 0b1001
 LENGTH_BANDS = np.searchsorted([1, 2, 3, 4, 7, 11, 15, 19, 23, 31, 47], np.arange(49)).astype(np.uint64)
 
@@ -119,7 +121,9 @@ def _features(texts: Texts, words: Words) -> np.ndarray:
         *(gap_before, gap_after, both(before(word), gap_before), both(word, gap_after)),
         *(both(both(gap_before, gap_after), classes), both(file_kind, classes), np.zeros_like(word)),
     )
-    hashed = ((values + np.uint64(number << 56)) * GOLDEN >> 64 - FEATURE_BITS for number, values in enumerate(templates))
+    hashed = (
+        (values + np.uint64(number << 56)) * GOLDEN >> (64 - FEATURE_BITS) for number, values in enumerate(templates)
+    )
     return np.array([slots.view(np.int64) for slots in hashed])
 
 
@@ -134,7 +138,7 @@ def _shapes(texts: Texts, words: Words) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _file_kinds(texts: Texts, n_words: np.ndarray) -> np.ndarray:
-    """Describe each text by its share of assignment signs, whether its lines are short, and whether it has a key block."""
+    """Describe each text by its share of assignment signs, and by whether it has short lines or a key block."""
     kinds = []
     for start, end, count in zip(texts.starts.tolist(), texts.ends.tolist(), n_words.tolist(), strict=True):
         text = texts.raw[start:end]

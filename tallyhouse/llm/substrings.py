@@ -84,7 +84,7 @@ def _shared_stretches(pieces: DataFrame, length: int, slack: int, bucket_suffixe
 def _find_stretches(batches: Iterable[pa.RecordBatch], length: int, slack: int) -> Iterator[pa.RecordBatch]:
     """Describe each stretch: where it starts in its piece, its size, and the ``lead`` bytes before its anchor.
 
-    Periodic text has a stretch per period. Only the first of equal neighbours is listed, with the size of their ``run``.
+    Periodic text has a stretch per period. Of equal neighbours only the first is listed, with their ``run``.
     """
     anchor_bytes = length - slack
     for chunk in chunks(batches):
@@ -196,7 +196,9 @@ def _covered_by(windows: np.ndarray, leads: np.ndarray, length: int) -> tuple[np
 
 
 def _byte_ranges(
-    rows: pa.RecordBatch, chosen: np.ndarray, starts: np.ndarray | int, ends: np.ndarray, texts: list[bytes] | None = None
+    rows: pa.RecordBatch, chosen: np.ndarray, starts: np.ndarray | int, ends: np.ndarray, texts: list[
+        bytes
+    ] | None = None
 ) -> pa.RecordBatch:
     origins = rows["start"].to_numpy()[chosen]
     text = pa.nulls(len(chosen), pa.binary()) if texts is None else pa.array(texts, pa.binary())

@@ -1,7 +1,7 @@
 """A distributed suffix array over sequences of symbols, with its longest common prefixes.
 
-Symbols come as rows of ``doc_id``, ``place`` (from 0, without gaps) and integer key columns. No repeat can reach across a
-symbol that occurs only once, so those are dropped first. They cut the documents into *segments*, and a suffix ends
+Symbols come as rows of ``doc_id``, ``place`` (from 0, without gaps) and integer key columns. No repeat can reach across
+a symbol that occurs only once, so those are dropped first. They cut the documents into *segments*, and a suffix ends
 with its segment. Windows run over one document or one even slice at most, however often a symbol occurs.
 """
 
@@ -92,7 +92,9 @@ def common_prefixes(array: DataFrame) -> DataFrame:
     )
     match_end = F.expr("if(reducible, NULL, place + if(proven = 0, 0, coalesce(mismatch, room)))")
     shared = F.last(match_end, ignorenulls=True).over(in_document) - F.col("place")
-    return pairs.join(mismatches, ["doc_id", "place"], "left").select("serial", "doc_id", "place", shared.alias("shared"))
+    return pairs.join(mismatches, ["doc_id", "place"], "left").select(
+        "serial", "doc_id", "place", shared.alias("shared")
+    )
 
 
 def longest_earlier_copies(prefixes: DataFrame, size: int, block_suffixes: int = BLOCK_SUFFIXES) -> DataFrame:

@@ -116,7 +116,9 @@ def _with_originals(payloads: DataFrame, min_bytes: int) -> DataFrame:
 
 def _trained_dictionary(payloads: DataFrame, options: ArchiveOptions, date: str) -> bytes:
     shortened = (f"substring({name}, 1, {options.sample_bytes}) AS {name}" for name in ("url", "payload"))
-    pages = [page.asDict() for page in bounded_sample(payloads, options.sample_records, "page_id", *shortened).collect()]
+    pages = [
+        page.asDict() for page in bounded_sample(payloads, options.sample_records, "page_id", *shortened).collect()
+    ]
     pages += [{"page_id": number, "url": None, "payload": b""} for number in range(LEAST_SAMPLES - len(pages))]
     samples = [_record(options.crawl, date, **page) for page in pages]
     return zstandard.train_dictionary(options.dictionary_bytes, samples, k=512, d=8, level=options.level).as_bytes()
@@ -130,7 +132,9 @@ def _header(first_line: str, fields: dict[str, object]) -> bytes:
     return "\r\n".join([first_line, *(f"{name}: {value}" for name, value in fields.items())]).encode() + BLANK_LINE
 
 
-def _record(crawl: str, date: str, page_id: int, url: str | None, payload: bytes, original: dict | None = None) -> bytes:
+def _record(
+    crawl: str, date: str, page_id: int, url: str | None, payload: bytes, original: dict | None = None
+) -> bytes:
     def record_id(number: int) -> str:
         return f"<urn:crawl:{quote(crawl)}:{number}>"
 
