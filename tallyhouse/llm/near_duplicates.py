@@ -116,7 +116,8 @@ def _leaf_tiles(level: DataFrame, texts: DataFrame, options: JoinOptions) -> Dat
     leaves = []
     for depth in range(1, options.max_depth + 1):
         nodes = stored(_unfinished_nodes(level, options))
-        small = (F.col("other_blocks") == 1) | F.lit(depth == options.max_depth)
+        # Up to this size, tiles make no more copies of a node's documents than its branches would.
+        small = (F.col("other_blocks") <= BRANCHES) | F.lit(depth == options.max_depth)
         leaves.append(nodes.where(small & ~F.col("twin")))
         if nodes.where(~small).isEmpty():
             break

@@ -64,7 +64,7 @@ def test_large_nodes_lose_no_link(spark, max_depth):
     for _ in range(50):
         own = f"{passage} {prose(chance, 30)}"
         texts += [own, f"{own} {prose(chance, chance.randint(24, 32))}"]
-    found = near_duplicate_groups(documents(spark, texts), JoinOptions(block_docs=8, max_depth=max_depth))
+    found = near_duplicate_groups(documents(spark, texts), JoinOptions(block_docs=4, max_depth=max_depth))
     assert by_id(found) == brute_force(dict(enumerate(texts)))
 
 
