@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # A key filter has at most 2 ** FILTER_ADDRESS_BITS rows of two integers, about 10 MB, whatever goes into it. It
-# lets about 1% of other keys through when it holds a million. That suits a batch; join whole tables plainly.
+# lets under 1% of other keys through when it holds a million. That suits a batch; join whole tables plainly.
 FILTER_ADDRESS_BITS = 18
 BROADCAST_ROWS = 250_000
 
@@ -23,12 +23,12 @@ def narrowed(table: DataFrame, batch: DataFrame, *key: str) -> DataFrame:
     """Thin ``table`` out for a join with ``batch``: keep every row whose ``key`` it has, and hardly any other.
 
     The table is scanned but not shuffled, so the join that follows moves only as much data as the batch
-    calls for. ``batch`` is read once more, for a Bloom filter in which each key sets three bits of one word.
+    calls for. ``batch`` is read once more, for a Bloom filter in which each key sets five bits of one word.
     Spark adds such a filter on its own only for small inputs, and never to outer or anti joins.
     """
     hashed = f"xxhash64({', '.join(key)})"
     word = f"shiftrightunsigned({hashed}, {64 - FILTER_ADDRESS_BITS})"
-    mask = " | ".join(f"shiftleft(1L, int(shiftright({hashed}, {shift}) & 63))" for shift in (0, 6, 12))
+    mask = " | ".join(f"shiftleft(1L, int(shiftright({hashed}, {shift}) & 63))" for shift in range(0, 30, 6))
     # Equal values hash alike only if they have the same type.
     types = dict(table.dtypes)
     keys = batch.selectExpr(*(f"try_cast({name} AS {types[name]}) AS {name}" for name in key))
