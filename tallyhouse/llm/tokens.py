@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+import json
 import os
+import re
 from collections.abc import Iterable, Iterator
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import tiktoken
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
-from tokenizers.pre_tokenizers import ByteLevel
 
 from tallyhouse.llm.arrays import Texts, bounds_of, chunks, ranges
 from tallyhouse.llm.frames import texts_of
@@ -19,10 +23,10 @@ DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 SEQUENCE_TOKENS = 2048
 ID_TYPE = np.dtype("<u4")
 # Large chunks repeat more of their words.
-CHUNK_BYTES = 4 << 20
-REMEMBERED_WORDS = 750_000
-LONGEST_REMEMBERED = 40
+CHUNK_BYTES = 2 << 20
 WORDS_PER_CALL = 4096
+# Latin or Cyrillic letters after an optional space: one match of the byte-level pattern, in any version of Unicode.
+PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ɏА-я]{1,48}$"
 
 
 def token_pieces(
@@ -38,72 +42,112 @@ def token_pieces(
     ``byte_bpe_50k.json`` in ``$TOKENIZER_DIR``.
     """
     path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)
-    definition = docs.sparkSession.sparkContext.broadcast(Path(path).read_text(encoding="utf-8"))
+    definition = Path(path).read_text(encoding="utf-8")
+    shared = docs.sparkSession.sparkContext.broadcast({"definition": definition, "ranks": byte_ranks(definition)})
 
     def tokenize(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = None
+        # A worker keeps a broadcast value from task to task, and with it the encoder, which is costly to build.
+        kept = shared.value
         for chunk in chunks(batches, CHUNK_BYTES):
-            encoder = encoder or Encoder(Tokenizer.from_str(definition.value), end_id)
-            yield _pieces(chunk["doc_id"], *encoder.encode(Texts.of(chunk["text"])), max_tokens)
+            if "encoder" not in kept:
+                kept["encoder"] = Encoder(kept["definition"], kept["ranks"], end_id)
+            yield _pieces(chunk["doc_id"], *kept["encoder"].encode(Texts.of(chunk["text"])), max_tokens)
 
     return texts_of(docs).mapInArrow(tokenize, "doc_id long, piece int, start long, length long, ids binary")
 
 
+def byte_ranks(definition: str) -> dict[bytes, int] | None:
+    """Return the ids by token bytes if the tokenizer is plain byte-level BPE with ids in merge order, else None."""
+    settings = json.loads(definition)
+    model, splitter = settings["model"], settings["pre_tokenizer"] or {}
+    byte_level = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
+    extras = [
+        settings["normalizer"],
+        splitter.get("add_prefix_space"),
+        *map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")),
+        *(token[flag] for token in settings["added_tokens"] for flag in ("lstrip", "rstrip", "single_word")),
+        *(not re.fullmatch(r"<[\w|/]+>", token["content"]) for token in settings["added_tokens"]),
+    ]
+    if not byte_level or "merges" not in model or any(extras):
+        return None
+    # A vocabulary spells a visible byte as itself, and the others as the characters from U+0100 on.
+    hidden = [byte for byte in range(256) if byte == ord(" ") or not chr(byte).isprintable()]
+    as_byte = dict(enumerate(hidden, 256))
+    merged = ["".join(merge).replace(" ", "") for merge in model["merges"]]
+    if any(model["vocab"][earlier] > model["vocab"][later] for earlier, later in pairwise(merged)):
+        return None
+    tokens = [*(token for token in model["vocab"] if len(token) == 1), *merged]
+    return {token.translate(as_byte).encode("latin-1"): model["vocab"][token] for token in tokens}
+
+
 class Encoder:
-    """Gives a tokenizer's ids for whole texts, but asks it only once for each word where that is sure to agree."""
+    """Gives a tokenizer's ids for whole texts.
+
+    With :func:`byte_ranks`, texts are cut where no token can reach across, and each distinct word of a chunk is
+    encoded once. Plain words are merged by ``tiktoken``, which gives the same ids several times faster.
+    """
 
-    def __init__(self, tokenizer: Tokenizer, end_id: int):
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        self._tokenizer = tokenizer
-        self._end = np.array(end_id, ID_TYPE).tobytes()
-        self._by_word = _keeps_words_apart(tokenizer)
-        self._known: dict[bytes, bytes] = {}
+    def __init__(self, definition: str, ranks: dict[bytes, int] | None, end_id: int):
+        self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        self._merger = ranks and tiktoken.Encoding(
+            "words", pat_str=r"[^\n]+|\n", mergeable_ranks=ranks, special_tokens={}
+        )
+        self._end = pa.array([np.array(end_id, ID_TYPE).tobytes()], pa.large_binary())
 
     def encode(self, texts: Texts) -> tuple[pa.Buffer, np.ndarray]:
         """Return the ids of all texts, each followed by the end id, and how many each text has."""
-        cuts = _word_starts(texts.raw) if self._by_word else np.zeros(len(texts.raw), bool)
+        cuts = _word_starts(texts.raw) if self._merger else np.zeros(len(texts.raw), bool)
         cuts[texts.starts] = cuts[texts.ends] = cuts[texts.ends + 1] = True
         offsets = np.flatnonzero(cuts)
-        words = _binary_array(offsets, pa.py_buffer(texts.raw)).dictionary_encode()
+        encoded = _binary_array(offsets, pa.py_buffer(texts.raw)).dictionary_encode()
+        words = encoded.dictionary.cast(pa.string())
+        plain = pc.match_substring_regex(words, PLAIN_WORD).to_numpy(zero_copy_only=False) & bool(self._merger)
+        known = pa.concat_arrays(
+            [self._other_ids(words.filter(~plain)), self._plain_ids(words.filter(plain)), self._end]
+        )
+        places = np.where(plain, np.sum(~plain) + np.cumsum(plain), np.cumsum(~plain)) - 1
         # The line break that follows each text in the buffer stands in for the end id.
-        codes, breaks = words.indices.to_numpy().copy(), np.searchsorted(offsets, texts.ends)
-        codes[breaks] = len(words.dictionary)
-        ids = pa.array([*self._ids_of(words.dictionary.to_pylist()), self._end], pa.large_binary()).take(codes)
-        _, id_offsets, data = ids.buffers()
-        return data, np.diff(np.frombuffer(id_offsets, np.int64)[breaks + 1], prepend=0) // ID_TYPE.itemsize
-
-    def _ids_of(self, words: list[bytes]) -> list[bytes]:
-        found = list(map(self._known.get, words))
-        missing = [place for place, ids in enumerate(found) if ids is None]
-        for first in range(0, len(missing), WORDS_PER_CALL):
-            places = missing[first : first + WORDS_PER_CALL]
-            strings = [words[place].decode() for place in places]
-            encodings = self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)
-            for place, encoding in zip(places, encodings, strict=True):
-                found[place] = np.array(encoding.ids, ID_TYPE).tobytes()
-                if len(self._known) < REMEMBERED_WORDS and len(words[place]) <= LONGEST_REMEMBERED:
-                    self._known[words[place]] = found[place]
-        return found
-
-
-def _keeps_words_apart(tokenizer: Tokenizer) -> bool:
-    """Tell whether the tokenizer splits its input by the byte-level pattern and nothing else."""
-    splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
-    plain = isinstance(splitter, ByteLevel) and splitter.use_regex and not splitter.add_prefix_space
-    reaching = any(token.lstrip or token.rstrip or token.single_word or set(token.content) & set(" ,.") for token in added)
-    return plain and tokenizer.normalizer is None and not reaching
+        codes, breaks = places.take(encoded.indices), np.searchsorted(offsets, texts.ends)
+        codes[breaks] = len(words)
+        _, id_offsets, ids = known.take(codes).buffers()
+        return ids, np.diff(np.frombuffer(id_offsets, np.int64)[breaks + 1], prepend=0) // ID_TYPE.itemsize
+
+    def _plain_ids(self, words: pa.Array) -> pa.Array:
+        """Encode all words in one call, a line each, and part the ids at the line breaks."""
+        if not len(words):
+            return pa.array([], pa.large_binary())
+        lines = pc.binary_join(pa.ListArray.from_arrays([0, len(words)], words), "\n")[0].as_py() + "\n"
+        ids = np.array(self._merger.encode_ordinary(lines), ID_TYPE)
+        breaks = np.flatnonzero(ids == ids[-1])
+        ends = np.append(0, breaks - np.arange(len(words)))
+        return _binary_array(ends * ID_TYPE.itemsize, pa.py_buffer(np.delete(ids, breaks)))
+
+    def _other_ids(self, words: pa.Array) -> pa.Array:
+        parts = (words[first : first + WORDS_PER_CALL].to_pylist() for first in range(0, len(words), WORDS_PER_CALL))
+        encodings = (
+            each for part in parts for each in self._tokenizer.encode_batch_fast(part, add_special_tokens=False)
+        )
+        return pa.array([np.array(encoding.ids, ID_TYPE).tobytes() for encoding in encodings], pa.large_binary())
 
 
 def _word_starts(raw: bytes) -> np.ndarray:
     """Mark places that no match of the byte-level pattern reaches across.
 
-    These are a space next to a visible ASCII character, and a comma or full stop after a small ASCII letter.
+    These are before a space next to a visible character, around a line break between two of those, and before a
+    comma or full stop that follows a letter. Only ASCII and the accented letters of Latin-1 are looked at.
     """
     data = np.frombuffer(raw, np.uint8)
-    visible, letter = (data > 32) & (data < 127), (data >= ord("a")) & (data <= ord("z"))
+    small = data | 32
+    # In UTF-8, À to ÿ begin with 0xC3. Of these, only × and ÷ are no letters.
+    accented = (data == 0xC3) & (np.roll(small, -1) != 0xB7)
+    letter = (small >= ord("a")) & (small <= ord("z")) | accented | np.roll(accented, 1)
+    visible = (data > 32) & (data < 127) | letter
     inner, cuts = data[1:-1], np.zeros(len(data), bool)
-    cuts[1:-1] = (inner == ord(" ")) & (visible[:-2] | visible[2:])
+    lone_break = (inner == ord("\n")) & visible[:-2] & visible[2:]
+    cuts[2:] = lone_break
+    cuts[1:-1] |= lone_break | (inner == ord(" ")) & (visible[:-2] | visible[2:])
     cuts[1:-1] |= ((inner == ord(",")) | (inner == ord("."))) & letter[:-2]
     return cuts
 
