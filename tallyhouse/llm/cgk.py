@@ -112,4 +112,4 @@ class KeyTable:
             here = words.take(places)
 
     def _slots(self, keys: np.ndarray) -> np.ndarray:
-        return (keys >> 65 - len(self.marks).bit_length()).view(np.int64)
+        return (keys >> (65 - len(self.marks).bit_length())).view(np.int64)

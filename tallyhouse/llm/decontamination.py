@@ -30,7 +30,7 @@ MAX_REPETITIONS = 256
 MATCH_SCHEMA = pa.schema(
     {
         "doc_id": pa.int64(),
-        "item_key": pa.int64(),
+        "item_id": pa.int64(),
         "word_start": pa.int64(),
         "item_words": pa.int64(),
         "edits": pa.int64(),
@@ -72,14 +72,12 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, options: MatchOptio
     if options.min_words < KEY_WORDS:
         raise ValueError(f"Items need at least {KEY_WORDS} words to have a key.")
     texts = texts_of(docs)
-    items = stored(benchmark.where("text <> ''").selectExpr("item_id", "xxhash64(text) AS item_key", "text").distinct())
+    items = stored(benchmark.where("text <> ''").selectExpr("bigint(item_id) AS item_id", "text").distinct())
     n_blocks = math.ceil((items.agg(F.sum(F.octet_length("text"))).first()[0] or 1) / options.block_bytes)
-    blocks = (items.where(F.pmod("item_key", F.lit(n_blocks)) == block) for block in range(n_blocks))
-    found = union_all(_block_matches(texts, block, options) for block in blocks)
-    # One item may be in a large part of the documents. Adaptive execution splits such a partition of this join.
-    named = found.join(items.drop("text"), "item_key")
+    block_of = F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks))
+    found = union_all(_block_matches(texts, items.where(block_of == block), options) for block in range(n_blocks))
     best = F.min(F.struct("edits", "word_start", "item_words", "verbatim_words")).alias("best")
-    return named.groupBy("doc_id", "item_id").agg(best).select("doc_id", "item_id", "best.*")
+    return found.groupBy("doc_id", "item_id").agg(best).select("doc_id", "item_id", "best.*")
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, options: MatchOptions = MatchOptions()) -> DataFrame:
@@ -190,16 +188,16 @@ def _verified(doc: np.ndarray, item: np.ndarray, start: int, options: MatchOptio
 
 
 def _block_matches(texts: DataFrame, block: DataFrame, options: MatchOptions) -> DataFrame:
-    listed = block.select("item_key", "text").distinct().toArrow().sort_by("item_key")
+    listed = block.toArrow().sort_by("text")
     every = Sequences.of(listed["text"].combine_chunks())
     wanted = every.lengths >= options.min_words
     long_items = replace(every, starts=every.starts[wanted], lengths=every.lengths[wanted])
-    index = long_items, listed["item_key"].to_numpy()[wanted].tolist(), key_tables(long_items, options)
+    index = long_items, listed["item_id"].filter(wanted).to_pylist(), key_tables(long_items, options)
     # A plain broadcast would refer to the index's classes by name, and the executors may not have them.
     shared = texts.sparkSession.sparkContext.broadcast(cloudpickle.dumps(index))
 
     def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        items, item_keys, tables = cloudpickle.loads(shared.value)
+        items, item_ids, tables = cloudpickle.loads(shared.value)
         for chunk in chunks(batches):
             docs, best = Sequences.of(chunk["text"]), {}
             for doc, item, start in _candidates(docs, items, tables).tolist():
@@ -208,7 +206,7 @@ def _block_matches(texts: DataFrame, block: DataFrame, options: MatchOptions) ->
                 if match and match[0] < fewest:
                     best[doc, item] = *match, start
             rows = [
-                (chunk["doc_id"][doc].as_py(), item_keys[item], start, len(items.text(item)), edits, verbatim)
+                (chunk["doc_id"][doc].as_py(), item_ids[item], start, len(items.text(item)), edits, verbatim)
                 for (doc, item), (edits, verbatim, start) in best.items()
             ]
             if rows:
