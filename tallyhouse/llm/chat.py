@@ -29,7 +29,7 @@ CONTROL_STRINGS = [BEGIN, SEPARATOR, OTHER_SAYS, *OPENINGS, *CLOSINGS]
 PAGE_CHARS = 4096
 
 
-def format_conversations(turns: DataFrame) -> DataFrame:
+def format_conversations(turns: DataFrame, split_every: int | None = None) -> DataFrame:
     """Format rows of ``conv_id``, ``turn``, ``role`` and ``text`` as one training example per conversation.
 
     Returns ``conv_id``, the ``formatted`` text, ``n_blocks`` and ``loss_spans``: the ``start`` (from 0) and
@@ -37,7 +37,8 @@ def format_conversations(turns: DataFrame) -> DataFrame:
 
     A null text or role is empty, and a null ``conv_id`` is a conversation like any other. Rows without a turn
     number come last, and rows with the same number are ordered by role and text. Repeated rows all stay. The one
-    shuffle brings a conversation together, which has to fit in memory as its single output row does.
+    shuffle brings a conversation together, which has to fit in memory as its single output row does. For
+    endless ones, ``split_every`` starts a new example after so many turn numbers, and adds its number as ``part``.
     """
     turn = F.struct(
         F.isnull("turn").alias("unnumbered"),
@@ -45,13 +46,15 @@ def format_conversations(turns: DataFrame) -> DataFrame:
         F.coalesce("role", F.lit("")).alias("role"),
         F.coalesce("text", F.lit("")).alias("text"),
     )
-    blocks = turns.groupBy("conv_id").agg(_merged(F.sort_array(F.collect_list(turn))).alias("blocks"))
+    part = [F.floor(F.col("turn") / split_every).alias("part")] if split_every else []
+    blocks = turns.groupBy("conv_id", *part).agg(_merged(F.sort_array(F.collect_list(turn))).alias("blocks"))
+    key = blocks.columns[:-1]
     segments = blocks.select(
-        "conv_id", F.size("blocks").alias("n_blocks"), F.flatten(F.transform("blocks", _segments)).alias("segments")
+        *key, F.size("blocks").alias("n_blocks"), F.flatten(F.transform("blocks", _segments)).alias("segments")
     )
     rendered = F.transform("segments", lambda segment: F.concat(segment.before, segment.text, segment.after))
     return segments.select(
-        "conv_id",
+        *key,
         F.concat(F.lit(BEGIN), F.array_join(rendered, "")).alias("formatted"),
         "n_blocks",
         _loss_spans(F.col("segments")).alias("loss_spans"),

@@ -96,7 +96,7 @@ def write_archives(
 
 
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
-    """Read the response and revisit records of a folder of archives, with the columns of ``RECORD_SCHEMA``.
+    """Read the records that :func:`write_archives` put into a folder, with the columns of ``RECORD_SCHEMA``.
 
     ``payload`` is null for a revisit, whose size and digest are those of the payload it refers to. ``archive``,
     ``frame_offset`` and ``frame_bytes`` locate a record. A damaged frame or a wrong digest fails the job.

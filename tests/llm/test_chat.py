@@ -58,6 +58,14 @@ def test_nulls_ties_and_repeated_rows(spark):
     assert (found[None].turns, found[None].loss, found[1].loss_spans) == ([("assistant", "")], "", [])
 
 
+def test_an_endless_conversation_can_be_split_into_bounded_examples(spark):
+    turns = spark.createDataFrame([(1, turn, "user", str(turn)) for turn in range(3)], TURNS)
+    assert sorted(format_conversations(turns, split_every=2).select("part", "formatted").collect()) == [
+        (0, "<s>[INST]0[SEP]1[/INST]"),
+        (1, "<s>[INST]2[/INST]"),
+    ]
+
+
 def test_no_turns(spark):
     assert formatted(spark, []).collect() == []
 
