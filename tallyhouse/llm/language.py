@@ -69,15 +69,15 @@ def language_of(text: Column, dictionaries: Mapping[str, bytes], min_margin: flo
     def classify(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         compressors = [_compressor(content) for content in [*(dictionaries[name] for name in names), b""]]
         for column in columns:
-            yield pa.concat_arrays([_verdicts(column[part], names, compressors, min_margin) for part in slices(column)])
+            yield pa.concat_arrays([_guesses(column[part], names, compressors, min_margin) for part in slices(column)])
 
     return classify(text)
 
 
 def identify_languages(docs: DataFrame, dictionaries: Mapping[str, bytes], min_margin: float = MIN_MARGIN) -> DataFrame:
     """Return ``doc_id`` and the fields of :func:`language_of` for every row, whatever its id."""
-    verdict = language_of(F.col("text"), dictionaries, min_margin)
-    return docs.select("doc_id", verdict.alias("verdict")).select("doc_id", "verdict.*")
+    guess = language_of(F.col("text"), dictionaries, min_margin)
+    return docs.select("doc_id", guess.alias("guess")).select("doc_id", "guess.*")
 
 
 def drop_unidentified(docs: DataFrame, dictionaries: Mapping[str, bytes], min_margin: float = MIN_MARGIN) -> DataFrame:
@@ -106,7 +106,7 @@ def _compressor(content: bytes) -> zstandard.ZstdCompressor:
     return zstandard.ZstdCompressor(dict_data=dictionary, compression_params=parameters)
 
 
-def _verdicts(
+def _guesses(
     texts: pa.Array, names: list[str], compressors: list[zstandard.ZstdCompressor], min_margin: float
 ) -> pa.StructArray:
     framed = [[text[at : at + FRAME_BYTES] for at in range(0, len(text), FRAME_BYTES)] for text in _normalized(texts)]

@@ -101,5 +101,5 @@ def packing_report(docs: DataFrame) -> DataFrame:
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every document, learned from the two thirds of them that are not held out."""
     docs = read_table(spark, data_dir, "documents")
-    verdicts = identify_languages(docs, train_dictionaries(docs.where(f"NOT ({HELD_OUT})")))
-    return verdicts.selectExpr("doc_id", f"{HELD_OUT} AS held_out", "lang_pred", "score", "rejected")
+    guesses = identify_languages(docs, train_dictionaries(docs.where(f"NOT ({HELD_OUT})")))
+    return guesses.selectExpr("doc_id", f"{HELD_OUT} AS held_out", "lang_pred", "score", "rejected")
