@@ -38,6 +38,7 @@ from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming import ledgers, loads, monitors
 from tallyhouse.streaming.runner import REFRESH_INTERVAL, StreamJob
 from tallyhouse.tables import (
+    ADOPTION,
     API_PAGES,
     APPENDED_TABLES,
     DETAIL,
@@ -240,7 +241,7 @@ def _compact(house: Warehouse, _: Namespace) -> Report:
 @_command("expired", "--keep")
 def _expired(house: Warehouse, args: Namespace) -> Report:
     """List the folders that no recent version reads. Nothing is removed."""
-    layers = (RAW, STAGING, DETAIL, MART, *STREAM_LAYERS)
+    layers = (RAW, STAGING, DETAIL, MART, ADOPTION, *STREAM_LAYERS)
     return {"expired": [path for layer in layers for path in house.open(layer).expired_paths(args.keep)]}
 
 

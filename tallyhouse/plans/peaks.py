@@ -5,7 +5,6 @@ from __future__ import annotations
 from dataclasses import dataclass, replace
 from datetime import datetime
 
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.sources.warehouse import Folder, Layer
@@ -38,12 +37,12 @@ class Peaks:
         """Return the greatest id in a column, or 0 if it has none."""
         return self.values.get(column, 0)
 
-    def raised(self, by: DataFrame | None = None) -> Peaks:
-        """Take in the folders that the table has gained. ``by`` stands in for them if it has all their new rows."""
+    def raised(self) -> Peaks:
+        """Take in the folders that the table has gained."""
         folders = frozenset(self.layer.folders(self.table))
         if folders <= self.folders:
             return self
-        rows = self.layer.read_folders(self.table, folders - self.folders) if by is None else by
+        rows = self.layer.read_folders(self.table, folders - self.folders)
         found = rows.agg(*(F.max(name).alias(name) for name in ("id", *PEAK_COLUMNS.get(self.table, ())))).first()
         values = dict(self.values)
         for name, value in found.asDict().items():

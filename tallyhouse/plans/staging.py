@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.cursors import DELIVERIES_CURSOR, Cursors
 from tallyhouse.operators.ordered import Fold, with_preceding
 from tallyhouse.operators.skew import HotKeys
-from tallyhouse.operators.upsert import upsert_changes
+from tallyhouse.operators.upsert import greatest_id, upsert_changes
 from tallyhouse.plans.peaks import Peaks
 from tallyhouse.runtime import checkpoint, concurrently, for_each
 from tallyhouse.sources.pages import (
@@ -172,10 +172,13 @@ def upsert(docs: DataFrame, table: Table, staging: Layer, last_id: int, only_lat
     """
     has_archive = table is STG_DELIVERIES and staging.folders(ARCHIVED_DELIVERIES)
     archive = staging.read(ARCHIVED_DELIVERIES) if has_archive else None
-    before = Peaks(staging, table, {"id": last_id}, frozenset(staging.folders(table)))
     changes = upsert_changes(staging.read(table), docs, last_id, only_later, archive)
-    staging.merge(table, changes.withColumn("revision", F.lit(staging.version + 1)))
-    before.raised(by=changes).note()
+    _, greatest = concurrently(
+        staging.spark,
+        lambda: staging.merge(table, changes.withColumn("revision", F.lit(staging.version + 1))),
+        lambda: greatest_id(changes.select("id")),
+    )
+    Peaks(staging, table, {"id": max(greatest, last_id)}, frozenset(staging.folders(table))).note()
     return changes
 
 
