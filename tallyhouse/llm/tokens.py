@@ -24,7 +24,6 @@ SEQUENCE_TOKENS = 2048
 ID_TYPE = np.dtype("<u4")
 # Large chunks repeat more of their words.
 CHUNK_BYTES = 2 << 20
-WORDS_PER_CALL = 4096
 # Latin or Cyrillic letters after an optional space: one match of the byte-level pattern, in any version of Unicode.
 PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ɏА-я]{1,48}$"
 
@@ -125,10 +124,8 @@ class Encoder:
         return _binary_array(ends * ID_TYPE.itemsize, pa.py_buffer(np.delete(ids, breaks)))
 
     def _other_ids(self, words: pa.Array) -> pa.Array:
-        parts = (words[first : first + WORDS_PER_CALL].to_pylist() for first in range(0, len(words), WORDS_PER_CALL))
-        encodings = (
-            each for part in parts for each in self._tokenizer.encode_batch_fast(part, add_special_tokens=False)
-        )
+        # The batch methods would start a thread for every core of the machine, each with a cache of its own.
+        encodings = (self._tokenizer.encode(word, add_special_tokens=False) for word in words.to_pylist())
         return pa.array([np.array(encoding.ids, ID_TYPE).tobytes() for encoding in encodings], pa.large_binary())
 
 
