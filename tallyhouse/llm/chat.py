@@ -27,6 +27,7 @@ OPENINGS = [*(opening for opening, _ in ROLE_MARKERS.values()), OTHER_OPEN]
 CLOSINGS = [*(closing for _, closing in ROLE_MARKERS.values()), OTHER_CLOSE]
 CONTROL_STRINGS = [BEGIN, SEPARATOR, OTHER_SAYS, *OPENINGS, *CLOSINGS]
 PAGE_CHARS = 4096
+PAGE_TURNS = 512
 
 
 def format_conversations(turns: DataFrame, split_every: int | None = None) -> DataFrame:
@@ -116,18 +117,33 @@ def _turn(role: Column, text: Column) -> Column:
     return F.struct(role.alias("role"), text.alias("text"))
 
 
+def _folded(parts: Column, nothing: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """Combine a non-empty array in order, by an associative function for which ``nothing`` is neutral.
+
+    Every step copies what has been gathered, so pages are folded on their own and then with each other.
+    """
+
+    def pages(every: Column) -> Column:
+        firsts = F.sequence(F.lit(1), F.size(every), F.lit(PAGE_TURNS))
+        return F.transform(firsts, lambda first: F.aggregate(F.slice(every, first, PAGE_TURNS), nothing, combine))
+
+    return F.aggregate(_let(parts, pages), nothing, combine)
+
+
 def _merged(turns: Column) -> Column:
     """Fold sorted turns into blocks of a ``role`` and its consecutive ``texts``."""
 
-    def add(blocks: Column, turn: Column) -> Column:
-        def block(texts: Column) -> Column:
-            return F.array(F.struct(turn.role.alias("role"), texts.alias("texts")))
+    def block(role: Column, texts: Column) -> Column:
+        return F.array(F.struct(role.alias("role"), texts.alias("texts")))
 
-        last, said = F.try_element_at(blocks, F.lit(-1)), F.array(turn.text)
-        extended = F.concat(F.slice(blocks, 1, F.size(blocks) - 1), block(F.concat(last.texts, said)))
-        return F.when(last.role == turn.role, extended).otherwise(F.concat(blocks, block(said)))
+    def joined(earlier: Column, later: Column) -> Column:
+        last, first = F.try_element_at(earlier, F.lit(-1)), later[0]
+        seam = block(first.role, F.concat(last.texts, first.texts))
+        merged = F.concat(F.slice(earlier, 1, F.size(earlier) - 1), seam, F.slice(later, 2, F.size(later)))
+        return F.when(last.role == first.role, merged).otherwise(F.concat(earlier, later))
 
-    return F.aggregate(turns, F.array().cast("array<struct<role: string, texts: array<string>>>"), add)
+    singles = F.transform(turns, lambda turn: block(turn.role, F.array(turn.text)))
+    return _folded(singles, F.array().cast("array<struct<role: string, texts: array<string>>>"), joined)
 
 
 def _segments(block: Column) -> Column:
@@ -150,14 +166,24 @@ def _segments(block: Column) -> Column:
 
 
 def _loss_spans(segments: Column) -> Column:
-    def state(end: Column, spans: Column) -> Column:
-        return F.struct(end.alias("end"), spans.alias("spans"))
+    """Fold the segments into one stretch of text, which has a ``length`` and the ``spans`` trained on within it."""
+    no_spans = F.array().cast("array<struct<start: int, length: int>>")
+
+    def stretch(length: Column, spans: Column) -> Column:
+        return F.struct(length.alias("length"), spans.alias("spans"))
+
+    def span(start: Column, length: Column) -> Column:
+        return F.struct(start.alias("start"), length.alias("length"))
+
+    def shifted(spans: Column, by: Column | int) -> Column:
+        return F.transform(spans, lambda each: span(each.start + by, each.length))
+
+    def measured(segment: Column) -> Column:
+        start, length = F.length(segment.before), F.length(segment.text)
+        spans = F.when(segment.trained, F.array(span(start, length))).otherwise(no_spans)
+        return stretch(start + length + F.length(segment.after), spans)
 
-    def advance(so_far: Column, segment: Column) -> Column:
-        start, length = so_far.end + F.length(segment.before), F.length(segment.text)
-        span = F.array(F.struct(start.alias("start"), length.alias("length")))
-        spans = F.when(segment.trained, F.concat(so_far.spans, span)).otherwise(so_far.spans)
-        return state(start + length + F.length(segment.after), spans)
+    def joined(earlier: Column, later: Column) -> Column:
+        return stretch(earlier.length + later.length, F.concat(earlier.spans, shifted(later.spans, earlier.length)))
 
-    nothing = state(F.lit(len(BEGIN)), F.array().cast("array<struct<start: int, length: int>>"))
-    return F.aggregate(segments, nothing, advance, lambda done: done.spans)
+    return shifted(_folded(F.transform(segments, measured), stretch(F.lit(0), no_spans), joined).spans, len(BEGIN))

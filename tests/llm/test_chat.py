@@ -5,7 +5,7 @@ from itertools import groupby
 
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.chat import CONTROL_STRINGS, format_conversations, masked_text, parsed_turns
+from tallyhouse.llm.chat import CONTROL_STRINGS, PAGE_TURNS, format_conversations, masked_text, parsed_turns
 from tests.llm.support import by_id
 
 TURNS = "conv_id long, turn long, role string, text string"
@@ -58,6 +58,16 @@ def test_nulls_ties_and_repeated_rows(spark):
     assert (found[None].turns, found[None].loss, found[1].loss_spans) == ([("assistant", "")], "", [])
 
 
+def test_blocks_and_spans_run_across_the_pages_of_a_long_conversation(spark):
+    run = 3 * PAGE_TURNS // 2
+    role = f"if(id div {run} % 2 = 0, 'user', 'assistant') AS role"
+    turns = spark.range(60 * run).selectExpr("1 AS conv_id", "id AS turn", role, "string(id) AS text")
+    (found,) = format_conversations(turns).collect()
+    text, answers = found.formatted, [str(turn) for turn in range(60 * run) if turn // run % 2]
+    assert found.n_blocks == 60
+    assert [text[start : start + length] for start, length in found.loss_spans] == answers
+
+
 def test_an_endless_conversation_can_be_split_into_bounded_examples(spark):
     turns = spark.createDataFrame([(1, turn, "user", str(turn)) for turn in range(3)], TURNS)
     assert sorted(format_conversations(turns, split_every=2).select("part", "formatted").collect()) == [
