@@ -1,7 +1,8 @@
 """Connected components by alternating large-star and small-star steps.
 
 The method is from Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). The number
-of passes grows with the logarithm of a chain's length, and the number of links never grows.
+of passes grows with the logarithm of a chain's length, and the number of links never grows. One
+node may have a large part of the links, so both steps salt their join.
 """
 
 from __future__ import annotations
@@ -9,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.skew import per_key
+from tallyhouse.operators.skew import HotKeys, per_key
 from tallyhouse.runtime import written
 
 
@@ -31,13 +32,15 @@ def _downward(links: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link each node's greater neighbours to its least neighbour."""
     least = per_key(edges, ["high"], F.min("low")).toDF("low", "least")
-    return edges.join(least, "low", "left").selectExpr("high", "coalesce(least, low) AS low")
+    joined = HotKeys.of(edges, "low").join(edges, least, "left", spread_by="high")
+    return joined.selectExpr("high", "coalesce(least, low) AS low").distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link each node and its lesser neighbours to the least of them."""
     least = per_key(edges, ["high"], F.min("low").alias("least"))
-    return _downward(edges.join(least, "high").selectExpr("if(low = least, high, low)", "least"))
+    joined = HotKeys.of(edges, "high").join(edges, least, spread_by="low")
+    return _downward(joined.selectExpr("if(low = least, high, low)", "least"))
 
 
 def _is_star_forest(edges: DataFrame) -> bool:

@@ -7,6 +7,7 @@ and a partition counts as skewed from a kilobyte on.
 import pytest
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.star import with_orders
 from tallyhouse.queries.catalog import QUERIES
 from tallyhouse.queries.trial import exported
@@ -79,3 +80,15 @@ def test_facts_without_an_order_need_no_adaptive_splits(spark, fleet_dir):
     facts, orders = exported(spark, fleet_dir, FACTS, DM_ORDERS)
     orderless = facts.withColumn("order_id", F.expr("if(courier_id = 1, order_id, NULL)"))
     assert not lopsided_stages(spark, lambda: with_orders(orderless, orders), adaptive_splits=False)
+
+
+@pytest.mark.parametrize("hub", [1, 5000])
+def test_a_node_with_most_links_needs_no_adaptive_splits(spark, hub):
+    links, found = spark.range(5001, numPartitions=FILES).withColumn("hub", F.lit(hub).cast("long")), []
+
+    def components():
+        found.append(connected_components(links))
+        return found[0]
+
+    assert not lopsided_stages(spark, components, adaptive_splits=False)
+    assert found[0].groupBy("component").count().collect() == [(0, 5001)]
