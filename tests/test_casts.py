@@ -85,7 +85,7 @@ def test_durations_are_exact_and_round_down_across_a_change_of_clocks(applied):
     ("field", "mended", "left_alone"),
     [
         ("sum", {"712,50": "712.50", "5395 cr": "5395", '{"amount":12.5,"unit":"coin"}': "12.5"}, ["1,500", "n/a"]),
-        ("tip_sum", {"pending": None, "": None}, ['{"amount":1,"unit":"gold"}', "5 gold", "false"]),
+        ("tip_sum", {"": None}, ["pending", '{"amount":1,"unit":"gold"}', "5 gold", "false"]),
         ("rate", {"[5]": "5", "Four": "4"}, ["[4,5]", "great"]),
         ("order_ts", {"31.07.2024 at 17:59": "2024-07-31 17:59:00"}, ["soon", "07/08/2024"]),
     ],
