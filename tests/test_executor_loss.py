@@ -1,50 +1,19 @@
 """Results must not change when shuffle output is lost and Spark computes it again.
 
-A local session cannot lose an executor, so these tests do what Spark does when it loses one: they make it
-forget that executor's shuffle output. The queries are those that depend on partition numbers.
+The queries are those that depend on partition numbers.
 """
 
-import random
-import threading
-from contextlib import contextmanager
-
 import pytest
 
 from tallyhouse.queries.catalog import QUERIES
 from tests.support.compare import assert_same_rows
 from tests.support.duck import stated_result
-from tests.support.events import EventLog
+from tests.support.losses import check_despite_losses
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
-ATTEMPTS = 20
-
-
-@contextmanager
-def losing_shuffle_output(spark):
-    """Lose all shuffle output again and again, ever less often, so that a query can finish."""
-    environment = spark._jsc.sc().env()
-    done = threading.Event()
-
-    def lose():
-        pause = 0.1
-        while not done.wait(pause := pause * random.uniform(1, 1.5)):
-            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-
-    loser = threading.Thread(target=lose)
-    loser.start()
-    try:
-        yield
-    finally:
-        done.set()
-        loser.join()
 
 
 @pytest.mark.parametrize("name", ["surrogate_keys", "load_fact_deliveries", "courier_statement_lines"])
 def test_recomputed_stages_give_the_same_rows(spark, unruly_dir, name):
-    expected, log = stated_result(name, unruly_dir), EventLog(spark)
-    for _ in range(ATTEMPTS):
-        with losing_shuffle_output(spark):
-            assert_same_rows(QUERIES[name](spark, unruly_dir), expected)
-        if log.failed_fetches():
-            return
-    pytest.fail("No task ever missed the lost output.")
+    expected = stated_result(name, unruly_dir)
+    check_despite_losses(spark, lambda: assert_same_rows(QUERIES[name](spark, unruly_dir), expected))
