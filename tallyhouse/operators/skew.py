@@ -33,17 +33,21 @@ class HotKeys:
     @classmethod
     def of(cls, rows: DataFrame, *key: str) -> HotKeys:
         """Find, from a sample, the keys with more than half a task's fair share of the rows."""
-        return cls._sampled(rows, [key])[0]
+        return cls._counted(rows, [key])[0]
 
     @classmethod
-    def of_each(cls, rows: DataFrame, *columns: str) -> dict[str, HotKeys]:
-        """Find the hot values of several columns in one pass, each column taken as a key of its own."""
-        return dict(zip(columns, cls._sampled(rows, [[column] for column in columns]), strict=True))
+    def of_each(cls, rows: DataFrame, *columns: str, exact: bool = False) -> dict[str, HotKeys]:
+        """Find the hot values of several columns in one pass, each column taken as a key of its own.
+
+        ``exact`` counts the hashes of all rows. That suits a batch, whose sample may be too thin to show a hot key.
+        """
+        return dict(zip(columns, cls._counted(rows, [[column] for column in columns], exact), strict=True))
 
     @classmethod
-    def _sampled(cls, rows: DataFrame, keys: Sequence[Sequence[str]]) -> list[HotKeys]:
+    def _counted(cls, rows: DataFrame, keys: Sequence[Sequence[str]], exact: bool = False) -> list[HotKeys]:
         tasks, hashes = shuffle_partitions(rows.sparkSession), F.array(*(F.xxhash64(*key) for key in keys))
-        sample = rows.select(*dict.fromkeys(name for key in keys for name in key)).sample(SAMPLE_SHARE, seed=0)
+        keyed = rows.select(*dict.fromkeys(name for key in keys for name in key))
+        sample = keyed if exact else keyed.sample(SAMPLE_SHARE, seed=0)
         counts = sample.select(F.posexplode(hashes).alias("key_no", "key_hash")).rollup("key_no", "key_hash").count()
         # At most two values per task can have half a fair share, and each key also has a row for its total.
         busiest = counts.where("key_no IS NOT NULL").orderBy(F.desc("count")).take(len(keys) * (2 * tasks + 1))

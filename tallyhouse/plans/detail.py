@@ -165,7 +165,8 @@ def linked_facts(deliveries: DataFrame, detail: Layer, options: FactOptions) ->
         return narrowed(detail.read(dimension).selectExpr(*columns), deliveries, key)
 
     lookups = {"order_key": DM_ORDERS, "courier_key": DM_COURIERS}
-    facts, hot = unseen(deliveries, detail.read(FACTS), "delivery_key"), HotKeys.of_each(deliveries, *lookups)
+    facts = unseen(deliveries, detail.read(FACTS), "delivery_key")
+    hot = HotKeys.of_each(deliveries, *lookups, exact=True)
     for key, dimension in lookups.items():
         facts = hot[key].join(facts, ids(dimension, key), "left", spread_by="delivery_key")
     return facts.withColumn("restaurant_id", F.lit(options.restaurant_id).cast("bigint"))
