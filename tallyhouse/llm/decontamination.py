@@ -46,7 +46,8 @@ class MatchOptions:
     A window matches if changing, adding or dropping at most ``max_edit_rate`` of the item's words gives the item, or
     if it has ``excerpt_words`` consecutive words of it. Items of fewer than ``min_words`` words occur by chance, and
     are not looked for. Repetitions are added until they find the share ``recall`` of trial copies that have as many
-    edits as allowed; unchanged copies are always found. A block of items has about ``block_bytes`` of text.
+    edits as allowed, and of the shortest excerpts; unchanged copies are always found. A block of items has about
+    ``block_bytes`` of text.
     """
 
     max_edit_rate: float = 0.15
@@ -69,8 +70,8 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, options: MatchOptio
     A null text has no words. Documents without a ``doc_id`` are left out, and the greatest text counts where one
     repeats. Repeated benchmark rows count once, and a null ``item_id`` is reported as such.
     """
-    if options.min_words < KEY_WORDS:
-        raise ValueError(f"Items need at least {KEY_WORDS} words to have a key.")
+    if min(options.min_words, options.excerpt_words) < KEY_WORDS:
+        raise ValueError(f"Items and excerpts need at least {KEY_WORDS} words to have a key.")
     texts = texts_of(docs)
     items = stored(benchmark.where("text <> ''").selectExpr("bigint(item_id) AS item_id", "text").distinct())
     n_blocks = math.ceil((items.agg(F.sum(F.octet_length("text"))).first()[0] or 1) / options.block_bytes)
@@ -135,15 +136,18 @@ class Sequences:
 def key_tables(items: Sequences, options: MatchOptions) -> list[KeyTable]:
     """Add repetitions until every item has a key and enough of the trial copies collide with their items.
 
-    Short items have the fewest bands, so the shortest tenth has to reach the recall by itself as well.
+    Short items and excerpts have the fewest bands, so the shortest tenth of the items has to reach the recall by
+    itself as well, and so do the excerpts.
     """
     if not len(items.starts):
         return []
     random, by_length = np.random.default_rng(0), np.argsort(items.lengths, kind="stable")
     pools = by_length, by_length[: len(by_length) // 10 + 1]
-    originals = np.concatenate([random.choice(pool, TRIAL_COPIES) for pool in pools])
-    copies = [_edited(items.text(row), options.allowed_edits(items.lengths[row]), random) for row in originals]
-    lengths = np.array(list(map(len, copies)))
+    edited = np.concatenate([random.choice(pool, TRIAL_COPIES) for pool in pools])
+    copies = [_edited(items.text(row), options.allowed_edits(items.lengths[row]), random) for row in edited]
+    quoted = random.choice(by_length, TRIAL_COPIES)
+    copies += [_excerpt(items.text(row), options.excerpt_words, random) for row in quoted]
+    originals, lengths = np.append(edited, quoted), np.array(list(map(len, copies)))
     trials = Sequences(*spaced(np.concatenate(copies), bounds_of(lengths), 1), lengths)
     tables, keyed, found = [], np.zeros(len(items.starts), bool), np.zeros(len(originals), bool)
     for seed in range(MAX_REPETITIONS):
@@ -151,7 +155,7 @@ def key_tables(items: Sequences, options: MatchOptions) -> list[KeyTable]:
         keyed[items.locate(tables[-1].places)[0]] = True
         trial, item, _ = _candidates(trials, items, tables[-1:]).T
         found[trial[originals[trial] == item]] = True
-        recall = found.reshape(len(pools), TRIAL_COPIES).mean(axis=1).min()
+        recall = found.reshape(-1, TRIAL_COPIES).mean(axis=1).min()
         if keyed.all() and recall >= options.recall:
             return tables
     raise ValueError(f"{MAX_REPETITIONS} repetitions reach a recall of only {recall:.3f} at this edit rate.")
@@ -166,6 +170,12 @@ def _edited(words: np.ndarray, edits: int, random: np.random.Generator) -> np.nd
     return edited
 
 
+def _excerpt(words: np.ndarray, length: int, random: np.random.Generator) -> np.ndarray:
+    """Take ``length`` consecutive words from anywhere, or all if there are no more."""
+    first = random.integers(max(len(words) - length, 0) + 1)
+    return words[first : first + length]
+
+
 def _candidates(docs: Sequences, items: Sequences, tables: list[KeyTable]) -> np.ndarray:
     """Return distinct rows of a document, an item, and the word of the document at which the item would start."""
     found = [np.empty((0, 3), np.int64)]

@@ -59,6 +59,25 @@ def test_recall_at_the_edit_limit_and_no_match_beyond_it(spark):
     assert len(found) >= 0.98 * len(distances) > 580
 
 
+@pytest.mark.parametrize("length", [8, 13])
+def test_recall_of_the_shortest_excerpts_of_long_items(spark, length):
+    chance = random.Random(11)
+    items = [words(chance, 200) for _ in range(50)]
+    starts = [chance.randrange(200 - length + 1) for _ in range(1000)]
+    excerpts = [" ".join(items[doc_id % 50][start : start + length]) for doc_id, start in enumerate(starts)]
+    docs = documents(spark, [f"{prose(chance, 10)} {excerpt} {prose(chance, 10)}" for excerpt in excerpts])
+    benchmark = spark.createDataFrame([(item_id, " ".join(item)) for item_id, item in enumerate(items)], ITEMS)
+    found = by_id(benchmark_matches(docs, benchmark, MatchOptions(excerpt_words=length)))
+    assert all(row.item_id == doc_id % 50 for doc_id, row in found.items())
+    assert len(found) >= 990
+
+
+@pytest.mark.parametrize("options", [MatchOptions(min_words=4), MatchOptions(excerpt_words=4)])
+def test_matches_too_short_for_a_key_are_refused(spark, options):
+    with pytest.raises(ValueError, match="at least 5 words"):
+        benchmark_matches(documents(spark, ["a b c d"]), spark.createDataFrame([], ITEMS), options)
+
+
 def test_case_punctuation_excerpts_and_odd_rows(spark):
     chance = random.Random(10)
     item, chant = [*words(chance, 39), "über"], "la " * 20
