@@ -158,7 +158,7 @@ def key_tables(items: Sequences, options: MatchOptions) -> list[KeyTable]:
         recall = found.reshape(-1, TRIAL_COPIES).mean(axis=1).min()
         if keyed.all() and recall >= options.recall:
             return tables
-    raise ValueError(f"{MAX_REPETITIONS} repetitions reach a recall of only {recall:.3f} at this edit rate.")
+    raise ValueError(f"{MAX_REPETITIONS} repetitions reach a recall of only {recall:.3f} with {options}.")
 
 
 def _edited(words: np.ndarray, edits: int, random: np.random.Generator) -> np.ndarray:
