@@ -8,6 +8,7 @@ the rare texts that need one.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Collection, Sequence
 from functools import reduce
 from operator import or_
@@ -49,9 +50,10 @@ def fields(text: Column, names: Sequence[str], amounts: Collection[str] = ()) ->
         def mended(digits: Column) -> Column:
             return F.struct(*(F.when(doubts[name], digits[name]).otherwise(found[name]).alias(name) for name in names))
 
-        return F.when(reduce(or_, doubts.values()), _bind(_parse(quoted, schema), mended)).otherwise(found)
+        second_look = _bind(_parse(quoted, schema, names[0]), mended)
+        return F.when(reduce(or_, doubts.values()), second_look).otherwise(found)
 
-    return _bind(_parse(text, schema), exact)
+    return _bind(_parse(text, schema, names[0]), exact)
 
 
 def key_fields(valid_json: Column, names: Sequence[str]) -> Column:
@@ -75,7 +77,7 @@ def shape(text: Column) -> Column:
         initials = F.transform(F.map_values(padded), lambda value: F.substring(value, 1, 1))
         return F.when(padded.isNotNull(), F.struct(F.json_object_keys(text).alias("names"), initials.alias("initials")))
 
-    return _bind(_parse(_pad_strings(text), "map<string, string>"), outline)
+    return _bind(_parse(_pad_strings(text), "map<string, string>", "seal"), outline)
 
 
 def member_types(object_shape: Column) -> Column:
@@ -114,27 +116,27 @@ def _struct_of_texts(names: Sequence[str]) -> str:
     return f"struct<{', '.join(members)}>"
 
 
-def _parse(text: Column, data_type: str) -> Column:
-    """Parse all of ``text`` as one value of ``data_type``, or give null.
+def _parse(text: Column, data_type: str, member: str | None = None) -> Column:
+    """Parse all of ``text`` as one value of ``data_type``, or give null. An object type names any ``member`` it has.
 
-    The reader stops after the first value, so the text goes into an envelope: a map of two lists, of which
-    the first holds the text. Only a text that is one whole value leaves that shape as it is. Both lists are
-    named after the text's hash, so that a text can neither close the envelope nor open another.
+    The reader stops after the first value, so the text goes into a list between two seals: values of the same type
+    that hold the text's hash. Only a text that is one whole value leaves that shape as it is, since it cannot forge
+    a seal to close the list or open another. No name holds the hash, because the reader caches the names it meets.
     """
-    schema = f"`{_MARK}` map<string, array<{data_type}>>, broken string"
+    schema = f"items array<{data_type}>, broken string"
+    opening, closing, place = ("[", "]", 0) if member is None else (f"{{{json.dumps(member)}:", "}", member)
 
     def parsed(content: Column) -> Column:
-        seal = F.xxhash64(content).cast("string")
-        envelope = F.concat(
-            F.lit(f'{{"{_MARK}":{{"'), seal, F.lit('":['), content, F.lit('],"/'), seal, F.lit('":[]}}')
-        )
+        hashed = F.xxhash64(content).cast("string")
+        seal = F.concat(F.lit(f'{opening}"'), hashed, F.lit(f'"{closing}'))
+        envelope = F.concat(F.lit('{"items":['), seal, F.lit(","), content, F.lit(","), seal, F.lit("]}"))
 
-        def only_item(found: Column) -> Column:
-            lists = found[_MARK]
-            intact = found["broken"].isNull() & (F.map_keys(lists) == F.array(seal, F.concat(F.lit("/"), seal)))
-            return F.when(intact & (F.size(lists[seal]) == 1), lists[seal][0])
+        def middle(found: Column) -> Column:
+            first, value, last = (F.get(found["items"], index) for index in range(3))
+            sealed = (F.size(found["items"]) == 3) & (first[place] == last[place]) & (last[place] == hashed)
+            return F.when(found["broken"].isNull() & sealed, value)
 
-        return _bind(F.from_json(envelope, schema, _OPTIONS), only_item)
+        return _bind(F.from_json(envelope, schema, _OPTIONS), middle)
 
     return _bind(text, parsed)
 

@@ -125,3 +125,11 @@ def test_holds_string_sees_through_look_alikes(results):
 )
 def test_nested_names_escaped_names_and_texts_that_imitate_the_envelope(spark, text, expected):
     assert spark.range(1).select(strict_json.fields(F.lit(text), NAMES, amounts=["sum"])).first()[0] == expected
+
+
+def test_texts_that_forge_a_seal_or_leave_the_envelope_are_no_json(spark):
+    forgeries = ["V,V", "V,V]} junk", 'V,V],"other":[V', 'V],"items":[V,V', 'V],"items":[V,V,V]}', 'V],"items":[', ""]
+    texts = [(forgery.replace("V", value),) for forgery in forgeries for value in ('{"a":"1","seal":"1"}', '["1"]')]
+    text = F.col("text")
+    readings = strict_json.fields(text, NAMES), strict_json.shape(text), strict_json.elements(text)
+    assert spark.createDataFrame(texts, "text string").select(*readings).collect() == [(None, None, None)] * len(texts)
