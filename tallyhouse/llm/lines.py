@@ -1,7 +1,7 @@
 """Removal of repeated runs of lines, found in a suffix array over the documents' sequences of line ids.
 
 Judging runs instead of single lines removes a menu or a licence block of many short lines, and leaves a blank line or
-a "Yes." alone where it only happens to occur elsewhere too.
+a "Yes." alone where it only happens to occur elsewhere too. A short run that is frequent is boilerplate, and goes.
 """
 
 from __future__ import annotations
@@ -10,13 +10,27 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.frames import one_per_id, stored
-from tallyhouse.llm.suffix_array import BLOCK_SUFFIXES, common_prefixes, longest_earlier_copies, suffix_array
+from tallyhouse.llm.suffix_array import (
+    BLOCK_SUFFIXES,
+    common_prefixes,
+    frequent_prefixes,
+    longest_earlier_copies,
+    suffix_array,
+)
 
 MIN_RUN_CHARS = 50
+FREQUENT_COPIES = 5
 
 
-def dedup_lines(docs: DataFrame, min_chars: int = MIN_RUN_CHARS, block_suffixes: int = BLOCK_SUFFIXES) -> DataFrame:
-    """Delete from each ``text`` every run of whole lines that also starts earlier and has ``min_chars`` characters.
+def dedup_lines(
+    docs: DataFrame,
+    min_chars: int = MIN_RUN_CHARS,
+    block_suffixes: int = BLOCK_SUFFIXES,
+    frequent_copies: int = FREQUENT_COPIES,
+) -> DataFrame:
+    """Delete from each ``text`` every run of whole lines that also starts earlier, unless it may be a chance repeat.
+
+    A run goes if it has ``min_chars`` characters, or if it is not blank and occurs ``frequent_copies`` times in all.
 
     Lines end at line feeds, which are not counted, and compare exactly. Earlier means a smaller ``doc_id``, or a
     smaller line number in the same document, so the first copy of every line stays. Runs are judged on the input.
@@ -25,10 +39,12 @@ def dedup_lines(docs: DataFrame, min_chars: int = MIN_RUN_CHARS, block_suffixes:
     line numbers from 0 (``end`` exclusive), and the input ``row`` without its text. A null text stays null and has
     no lines. Rows without a ``doc_id`` are left out, and the greatest text counts where one repeats.
     """
+    if frequent_copies < 2:
+        raise ValueError("A frequent run has at least 2 copies.")
     rows = one_per_id(docs).select(
         F.col("doc_id").cast("long"), "text", F.struct("*").withField("text", F.lit("")).alias("row")
     )
-    marked = rows.join(_maximal_runs(rows, block_suffixes).hint("shuffle_hash"), "doc_id", "left")
+    marked = rows.join(_maximal_runs(rows, block_suffixes, frequent_copies).hint("shuffle_hash"), "doc_id", "left")
 
     def lines_of(start: Column, end: Column) -> Column:
         return F.slice("lines", start + 1, F.greatest(end - start, F.lit(0)))
@@ -36,11 +52,23 @@ def dedup_lines(docs: DataFrame, min_chars: int = MIN_RUN_CHARS, block_suffixes:
     def long_enough(run: Column) -> Column:
         return F.length(F.array_join(lines_of(run.start, run.end), "")) >= min_chars
 
+    def goes_as_well(run: Column) -> Column:
+        """Tell whether a run is neither blank nor held by a long one, which is looked up by bisection."""
+        last_begun = F.aggregate(
+            F.lit([1 << bit for bit in range(30, -1, -1)]),
+            F.lit(-1),
+            lambda at, step: F.when(F.get("long_runs", at + step).start <= run.start, at + step).otherwise(at),
+        )
+        beyond = run.end > F.coalesce(F.get("long_runs", last_begun).end, F.lit(0))
+        return beyond & F.array_join(lines_of(run.start, run.end), "").rlike(r"(?U)\S")
+
     gaps = F.zip_with(F.array_prepend("runs.end", 0), F.array_append("runs.start", F.col("n_lines")), lines_of)
     return (
         marked.withColumn("lines", F.split("text", "\n"))
         .withColumn("n_lines", F.coalesce(F.array_size("lines"), F.lit(0)))
-        .withColumn("runs", F.coalesce(F.filter("runs", long_enough), F.array()))
+        .withColumn("long_runs", F.filter("repeated", long_enough))
+        .withColumn("short_runs", F.filter("frequent", goes_as_well))
+        .withColumn("runs", F.coalesce(F.sort_array(F.concat("long_runs", "short_runs")), F.array()))
         .withColumn("kept", F.flatten(gaps))
         .select(
             "doc_id",
@@ -53,20 +81,37 @@ def dedup_lines(docs: DataFrame, min_chars: int = MIN_RUN_CHARS, block_suffixes:
     )
 
 
-def drop_repeated_lines(docs: DataFrame, min_chars: int = MIN_RUN_CHARS) -> DataFrame:
+def drop_repeated_lines(
+    docs: DataFrame, min_chars: int = MIN_RUN_CHARS, frequent_copies: int = FREQUENT_COPIES
+) -> DataFrame:
     """Apply :func:`dedup_lines`, keeping all columns. A document that it leaves with only white space goes."""
-    remaining = dedup_lines(docs, min_chars).where((F.col("n_removed") == 0) | F.col("text").rlike(r"\S"))
+    deduped = dedup_lines(docs, min_chars, frequent_copies=frequent_copies)
+    remaining = deduped.where((F.col("n_removed") == 0) | F.col("text").rlike(r"\S"))
     return remaining.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
 
 
-def _maximal_runs(texts: DataFrame, block_suffixes: int) -> DataFrame:
-    """List per document the repeated runs that no longer one holds. Their starts and their ends both ascend."""
+def _maximal_runs(texts: DataFrame, block_suffixes: int, frequent_copies: int) -> DataFrame:
+    """List per document the ``repeated`` runs that no longer one holds, and likewise the ``frequent`` ones.
+
+    In each list, the starts and the ends both ascend.
+    """
     lines = texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("place", "line"))
     # Two hashes make an id of 128 bits, which no two of even a trillion lines are likely to share.
     line_ids = lines.selectExpr("doc_id", "place", "xxhash64(1, line) AS high", "xxhash64(2, line) AS low")
     array = suffix_array(stored(line_ids), ["high", "low"])
-    copies = longest_earlier_copies(common_prefixes(array), array.count(), block_suffixes)
-    runs = copies.selectExpr("doc_id", "place AS start", "place + length AS end")
-    previous_end = F.lag("end", 1, -1).over(Window.partitionBy("doc_id").orderBy("start"))
-    maximal = runs.withColumn("previous_end", previous_end).where("end > previous_end")
-    return maximal.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("runs"))
+    prefixes = stored(common_prefixes(array))
+    copies = longest_earlier_copies(prefixes, array.count(), block_suffixes)
+    depths = frequent_prefixes(prefixes, frequent_copies, block_suffixes)
+    runs = copies.join(depths.hint("shuffle_hash"), ["doc_id", "place"], "left").selectExpr(
+        "doc_id",
+        "place AS start",
+        "place + length AS repeated",
+        "place + least(length, coalesce(depth, 0)) AS frequent",
+    )
+    in_document, kinds = Window.partitionBy("doc_id").orderBy("start"), ("repeated", "frequent")
+
+    def if_maximal(end: Column) -> Column:
+        return F.when(end > F.greatest("start", F.lag(end).over(in_document)), F.struct("start", end.alias("end")))
+
+    maximal = runs.select("doc_id", *(if_maximal(F.col(kind)).alias(kind) for kind in kinds))
+    return maximal.groupBy("doc_id").agg(*(F.sort_array(F.collect_list(kind)).alias(kind) for kind in kinds))

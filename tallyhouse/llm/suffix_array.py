@@ -118,6 +118,23 @@ def longest_earlier_copies(prefixes: DataFrame, size: int, block_suffixes: int =
         width *= block_suffixes
 
 
+def frequent_prefixes(prefixes: DataFrame, min_copies: int, block_suffixes: int = BLOCK_SUFFIXES) -> DataFrame:
+    """Return ``doc_id``, ``place`` and the ``depth`` of the longest run from there that occurs ``min_copies`` times.
+
+    That is the deepest common-prefix interval around the suffix that holds so many. Any ``min_copies`` neighbours in
+    it prove that, so a block needs only a few of the :func:`common_prefixes` beyond its edges.
+    """
+    reach, in_block = min_copies - 1, Window.partitionBy("block").orderBy("serial")
+    near = f"sequence((serial - {reach}) div {block_suffixes}, (serial + {reach}) div {block_suffixes})"
+    return (
+        prefixes.selectExpr("*", f"explode({near}) AS block")
+        .withColumn("shared_by_all", F.min("shared").over(in_block.rowsBetween(1 - reach, 0)))
+        .withColumn("depth", F.max("shared_by_all").over(in_block.rowsBetween(0, reach)))
+        .where(f"block = serial div {block_suffixes} AND depth > 0")
+        .select("doc_id", "place", "depth")
+    )
+
+
 def _ranked(rows: DataFrame, key: Sequence[str], size: int) -> DataFrame:
     """Add to ``size`` stored rows a ``rank`` that ascends with their integer ``key``, and whether that is ``repeated``.
 

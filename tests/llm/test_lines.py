@@ -3,7 +3,7 @@ import random
 from collections import defaultdict
 from itertools import pairwise
 
-from tallyhouse.llm.lines import MIN_RUN_CHARS, dedup_lines, drop_repeated_lines
+from tallyhouse.llm.lines import FREQUENT_COPIES, MIN_RUN_CHARS, dedup_lines, drop_repeated_lines
 from tallyhouse.llm.queries import repeated_lines
 from tallyhouse.llm.suffix_array import common_prefixes, longest_earlier_copies, suffix_array
 from tests.llm.support import by_id, documents, sample_texts
@@ -26,10 +26,19 @@ def earlier_copies(sequences):
 
 def brute_force(texts, min_chars):
     lines = {doc_id: text.split("\n") for doc_id, text in texts.items() if text is not None}
+    places = defaultdict(list)
+    for each in lines.values():
+        for place, line in enumerate(each):
+            places[line].append((each, place))
+
+    def goes(run):
+        copies = (each[at : at + len(run)] == run for each, at in places[run[0]])
+        return len("".join(run)) >= min_chars or ("".join(run).strip() and sum(copies) >= FREQUENT_COPIES)
+
     removed = {
         (doc_id, number)
-        for (doc_id, place), length in earlier_copies(lines).items()
-        if len("".join(lines[doc_id][place : place + length])) >= min_chars
+        for (doc_id, place), longest in earlier_copies(lines).items()
+        for length in [next((n for n in range(longest, 0, -1) if goes(lines[doc_id][place : place + n])), 0)]
         for number in range(place, place + length)
     }
     return texts | {
@@ -77,6 +86,18 @@ def test_runs_are_judged_as_a_whole(spark):
     assert (found[2].runs, found[2].n_lines, found[7].n_lines) == ([(1, 4)], 4, 0)
 
 
+def test_short_runs_go_if_they_are_frequent_and_not_blank(spark, many_partitions):
+    texts = {n: f"Log in\n\nHelp\nstory {n}\n \nend {n}" for n in range(FREQUENT_COPIES)}
+    texts |= {100 + n: f"question {n}\nYes." for n in range(FREQUENT_COPIES - 1)}
+    chance, menu = random.Random(3), ["a", "b", "c", "", "x" * 30]
+    texts |= {200 + n: "\n".join(chance.choices(menu, k=chance.randint(1, 8))) for n in range(60)}
+    found = by_id(dedup_lines(documents(spark, texts.items()), block_suffixes=9))
+    assert (found[1].text, found[1].runs) == ("story 1\n \nend 1", [(0, 3)])
+    assert found[0].n_removed == found[101].n_removed == 0
+    assert {doc_id: row.text for doc_id, row in found.items()} == brute_force(texts, MIN_RUN_CHARS)
+    assert all(a.start < b.start and a.end < b.end for row in found.values() for a, b in pairwise(row.runs))
+
+
 def test_the_filter_keeps_all_columns_and_drops_what_it_empties(spark):
     docs = documents(spark, [(1, "a\nb"), (1, "a\nb"), (None, "c"), (2, "b\nc"), (3, "a\n "), (4, None), (5, "")])
     kept = drop_repeated_lines(docs, min_chars=1)
