@@ -3,6 +3,9 @@
 Items and documents are sequences of lower-case words without punctuation. Every item-sized window of every document
 is keyed as in :mod:`tallyhouse.llm.cgk`, and each window that collides with an item is verified by its exact edit
 distance. The items go to the executors in blocks of a bounded size, so the documents are scanned but never shuffled.
+
+The same scan looks for the exact text of the items that the keys cannot vouch for: the short ones, and those in a
+script without spaces, whose first and last words may run on into the text around them.
 """
 
 from __future__ import annotations
@@ -22,6 +25,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from tallyhouse.llm.arrays import ALPHANUMERIC, Texts, bounds_of, chunks, mix, ranges, runs_of, spaced
 from tallyhouse.llm.cgk import KEY_WORDS, KeyTable, Repetition
 from tallyhouse.llm.frames import one_per_id, stored, texts_of
+from tallyhouse.llm.phrases import UNSPACED, Phrases
 from tallyhouse.operators.joins import union_all
 
 PUNCTUATION_BEYOND_ASCII = r"[^\x00-\x7f\pL\pM\pN]"
@@ -44,9 +48,9 @@ class MatchOptions:
     """What counts as holding an item.
 
     A window matches if changing, adding or dropping at most ``max_edit_rate`` of the item's words gives the item, or
-    if it has ``excerpt_words`` consecutive words of it. Items of fewer than ``min_words`` words occur by chance, and
-    are not looked for. Repetitions are added until they find the share ``recall`` of trial copies that have as many
-    edits as allowed, and of the shortest excerpts; unchanged copies are always found. A block of items has about
+    if it has ``excerpt_words`` consecutive words of it. Items of fewer than ``min_words`` words match only whole and
+    unchanged. Repetitions are added until they find the share ``recall`` of trial copies that have as many edits as
+    allowed, and of the shortest excerpts; unchanged copies are always found. A block of items has about
     ``block_bytes`` of text.
     """
 
@@ -197,31 +201,63 @@ def _verified(doc: np.ndarray, item: np.ndarray, start: int, options: MatchOptio
     return (edits, verbatim) if edits <= allowed or verbatim >= options.excerpt_words else None
 
 
-def _block_matches(texts: DataFrame, block: DataFrame, options: MatchOptions) -> DataFrame:
-    listed = block.toArrow().sort_by("text")
-    every = Sequences.of(listed["text"].combine_chunks())
-    wanted = every.lengths >= options.min_words
-    long_items = replace(every, starts=every.starts[wanted], lengths=every.lengths[wanted])
-    index = long_items, listed["item_id"].filter(wanted).to_pylist(), key_tables(long_items, options)
-    # A plain broadcast would refer to the index's classes by name, and the executors may not have them.
-    shared = texts.sparkSession.sparkContext.broadcast(cloudpickle.dumps(index))
+@dataclass(frozen=True)
+class ItemIndex:
+    """A block of items, with the rows of those that are ``keyed`` and the ``phrases`` that are searched exactly."""
 
-    def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        items, item_ids, tables = cloudpickle.loads(shared.value)
+    ids: list[int | None]
+    items: Sequences
+    keyed: np.ndarray
+    phrases: Phrases
+
+    @classmethod
+    def of(cls, block: pa.Table, options: MatchOptions) -> ItemIndex:
+        """Index rows of ``item_id`` and ``text``, whatever their order."""
+        listed = block.sort_by("text")
+        texts = listed["text"].combine_chunks()
+        items = Sequences.of(texts)
+        short = items.lengths < options.min_words
+        exact = np.flatnonzero(short | pc.match_substring_regex(texts, UNSPACED).to_numpy(zero_copy_only=False))
+        return cls(listed["item_id"].to_pylist(), items, np.flatnonzero(~short), Phrases.of(texts, exact))
+
+    def keyed_items(self) -> Sequences:
+        """Return the items that are long enough for :func:`key_tables`."""
+        return replace(self.items, starts=self.items.starts[self.keyed], lengths=self.items.lengths[self.keyed])
+
+    def search(
+        self, batches: Iterable[pa.RecordBatch], tables: list[KeyTable], options: MatchOptions
+    ) -> Iterator[pa.RecordBatch]:
+        """Yield the best match of every document and item."""
+        items, keyed_items = self.items, self.keyed_items()
         for chunk in chunks(batches):
-            docs, best = Sequences.of(chunk["text"]), {}
-            for doc, item, start in _candidates(docs, items, tables).tolist():
+            docs, exact = Sequences.of(chunk["text"]), self.phrases.find(chunk["text"]).tolist()
+            best = {(doc, item): (0, len(items.text(item)), start) for doc, item, start in exact}
+            candidates = _candidates(docs, keyed_items, tables)
+            candidates[:, 1] = self.keyed[candidates[:, 1]]
+            for doc, item, start in candidates.tolist():
                 fewest = best.get((doc, item), (math.inf,))[0]
                 match = fewest > 0 and _verified(docs.text(doc), items.text(item), start, options)
                 if match and match[0] < fewest:
                     best[doc, item] = *match, start
             rows = [
-                (chunk["doc_id"][doc].as_py(), item_ids[item], start, len(items.text(item)), edits, verbatim)
+                (chunk["doc_id"][doc].as_py(), self.ids[item], start, len(items.text(item)), edits, verbatim)
                 for (doc, item), (edits, verbatim, start) in best.items()
             ]
             if rows:
                 yield pa.record_batch(list(map(list, zip(*rows, strict=True))), MATCH_SCHEMA)
 
+
+def _block_matches(texts: DataFrame, block: DataFrame, options: MatchOptions) -> DataFrame:
+    built = ItemIndex.of(block.toArrow(), options)
+    # A plain broadcast would refer to the index's classes by name, and the executors may not have them.
+    shared = texts.sparkSession.sparkContext.broadcast(
+        cloudpickle.dumps((built, key_tables(built.keyed_items(), options)))
+    )
+
+    def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        index, tables = cloudpickle.loads(shared.value)
+        return index.search(batches, tables, options)
+
     matches = stored(texts.mapInArrow(search, from_arrow_schema(MATCH_SCHEMA)))
     shared.unpersist()
     return matches

@@ -100,11 +100,36 @@ def test_case_punctuation_excerpts_and_odd_rows(spark):
         (1, 1, 0),
         (2, 1, 0),
         (3, 1, 27),
+        (7, 4, 0),
         (8, None, 0),
     ]
     kept = drop_contaminated(docs, benchmark)
     assert kept.dtypes == docs.dtypes
-    assert sorted(by_id(kept)) == [4, 5, 6, 7]
+    assert sorted(by_id(kept)) == [4, 5, 6]
+
+
+def test_short_items_and_those_without_spaces_are_found_unchanged(spark):
+    # The questions are made up for the test.
+    clauses = "甲有三本书，乙有五本书，丙有两本书，丁没有书，甲给乙一本，乙给丙两本，丙给丁一本，谁的书最多"
+    items = ["Who wrote it?", "cat", "这条河有多长，它流向哪里", "東京はどこですか", clauses, "?!", "who wrote it"]
+    texts = [
+        "So: WHO, wrote_it! Who wrote it",
+        "who wrote items to concatenate, and who wrote",
+        "it was a cat",
+        "你好，请问这条河有多长？它流向哪里呢",
+        "すみません東京はどこですかと聞いた",
+        f"已知{clauses}呢",
+        "这条河有多宽，它流向哪里?!",
+    ]
+    matches = benchmark_matches(documents(spark, texts, 1), spark.createDataFrame([*enumerate(items)], ITEMS))
+    assert sorted(matches.select("doc_id", "item_id", "edits", "word_start", "verbatim_words").collect()) == [
+        (0, 0, 0, 1, 3),
+        (0, 6, 0, 1, 3),
+        (2, 1, 0, 3, 1),
+        (3, 2, 0, 1, 2),
+        (4, 3, 0, 0, 1),
+        (5, 4, 0, 0, 8),
+    ]
 
 
 @pytest.mark.parametrize(("texts", "items"), [([], [(1, "a b c d e f g h")]), (["a b c d e f g h"], [])])
