@@ -2,7 +2,8 @@
 
 Items and documents are sequences of lower-case words without punctuation. Every item-sized window of every document
 is keyed as in :mod:`tallyhouse.llm.cgk`, and each window that collides with an item is verified by its exact edit
-distance. The items go to the executors in blocks of a bounded size, so the documents are scanned but never shuffled.
+distance. The executors index the items in blocks of a bounded size, and store the indexes in the shared folder. The
+documents are scanned once per block, but never shuffled.
 
 The same scan looks for the exact text of the items that the keys cannot vouch for: the short ones, and those in a
 script without spaces, whose first and last words may run on into the text around them.
@@ -11,12 +12,15 @@ script without spaces, whose first and last words may run on into the text aroun
 from __future__ import annotations
 
 import math
+import pickle
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass, replace
+from dataclasses import astuple, dataclass, replace
+from urllib.parse import unquote, urlsplit
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,6 +31,7 @@ from tallyhouse.llm.cgk import KEY_WORDS, KeyTable, Repetition
 from tallyhouse.llm.frames import one_per_id, stored, texts_of
 from tallyhouse.llm.phrases import UNSPACED, Phrases
 from tallyhouse.operators.joins import union_all
+from tallyhouse.runtime import scratch_folder, shuffle_partitions
 
 PUNCTUATION_BEYOND_ASCII = r"[^\x00-\x7f\pL\pM\pN]"
 TRIAL_COPIES = 1500
@@ -79,8 +84,9 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, options: MatchOptio
     texts = texts_of(docs)
     items = stored(benchmark.where("text <> ''").selectExpr("bigint(item_id) AS item_id", "text").distinct())
     n_blocks = math.ceil((items.agg(F.sum(F.octet_length("text"))).first()[0] or 1) / options.block_bytes)
-    block_of = F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks))
-    found = union_all(_block_matches(texts, items.where(block_of == block), options) for block in range(n_blocks))
+    blocks = items.withColumn("block", F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)))
+    matches = [_block_matches(texts, index, options) for index in _stored_indexes(blocks, options)]
+    found = union_all(matches or [docs.sparkSession.createDataFrame([], from_arrow_schema(MATCH_SCHEMA))])
     best = F.min(F.struct("edits", "word_start", "item_words", "verbatim_words")).alias("best")
     return found.groupBy("doc_id", "item_id").agg(best).select("doc_id", "item_id", "best.*")
 
@@ -247,17 +253,45 @@ class ItemIndex:
                 yield pa.record_batch(list(map(list, zip(*rows, strict=True))), MATCH_SCHEMA)
 
 
-def _block_matches(texts: DataFrame, block: DataFrame, options: MatchOptions) -> DataFrame:
-    built = ItemIndex.of(block.toArrow(), options)
-    # A plain broadcast would refer to the index's classes by name, and the executors may not have them.
-    shared = texts.sparkSession.sparkContext.broadcast(
-        cloudpickle.dumps((built, key_tables(built.keyed_items(), options)))
-    )
+def _stored_indexes(blocks: DataFrame, options: MatchOptions) -> list[DataFrame]:
+    """Index each ``block`` of items in a task. Its pickled parts are the :class:`ItemIndex` and then the key tables."""
+
+    def build(block: pa.Table) -> pa.Table:
+        index = ItemIndex.of(block, options)
+        # Only the fields are stored: a class would be named, and the executors may not have this package.
+        parts = [pickle.dumps(astuple(part)) for part in [index, *key_tables(index.keyed_items(), options)]]
+        return pa.table({"block": [block["block"][0].as_py()] * len(parts), "part": range(len(parts)), "data": parts})
+
+    spark = blocks.sparkSession
+    folder = scratch_folder(spark, "item-index")
+    groups = blocks.repartition(shuffle_partitions(spark), "block").groupBy("block")
+    groups.applyInArrow(build, "block long, part long, data binary").write.parquet(folder, partitionBy="block")
+    filled = sorted(blocks.select("block").distinct().collect())
+    return [spark.read.schema("part long, data binary").parquet(f"{folder}/block={block}") for (block,) in filled]
+
+
+def _loaded(parts: pa.Table) -> tuple[ItemIndex, list[KeyTable]]:
+    (ids, items, keyed, phrases), *tables = (pickle.loads(data.as_buffer()) for data in parts.sort_by("part")["data"])
+    index = ItemIndex(ids, Sequences(*items), keyed, Phrases(*phrases))
+    return index, [KeyTable(Repetition(*repetition), *arrays) for repetition, *arrays in tables]
+
+
+def _mounted_files(rows: DataFrame) -> list[str]:
+    """Return the paths of stored rows, or none if they lie in a store that tasks can reach only through Spark."""
+    return [unquote(uri.path) for uri in map(urlsplit, rows.inputFiles()) if uri.scheme == "file"]
+
+
+def _block_matches(texts: DataFrame, parts: DataFrame, options: MatchOptions) -> DataFrame:
+    """Scan the texts with one stored index, which the tasks open themselves if they can, and else get as a broadcast."""
+    paths = _mounted_files(parts)
+    shared = None if paths else texts.sparkSession.sparkContext.broadcast(parts.toArrow())
 
     def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index, tables = cloudpickle.loads(shared.value)
+        opened = (pq.ParquetFile(path).read(use_threads=False) for path in paths)
+        index, tables = _loaded(shared.value if shared else pa.concat_tables(opened))
         return index.search(batches, tables, options)
 
     matches = stored(texts.mapInArrow(search, from_arrow_schema(MATCH_SCHEMA)))
-    shared.unpersist()
+    if shared:
+        shared.unpersist()
     return matches

@@ -1,3 +1,4 @@
+import os
 import random
 import re
 
@@ -6,6 +7,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from tallyhouse.llm import decontamination
 from tallyhouse.llm.arrays import mix
 from tallyhouse.llm.cgk import PERIOD, Repetition
 from tallyhouse.llm.decontamination import MatchOptions, benchmark_matches, drop_contaminated, edit_distance_within
@@ -132,6 +134,26 @@ def test_short_items_and_those_without_spaces_are_found_unchanged(spark):
     ]
 
 
+@pytest.mark.parametrize("mounted", [True, False])
+def test_items_are_indexed_in_tasks(spark, monkeypatch, mounted):
+    own_process, key_tables = os.getpid(), decontamination.key_tables
+
+    def only_in_a_task(*arguments):
+        if os.getpid() == own_process:
+            raise AssertionError("Key tables were built outside a task.")
+        return key_tables(*arguments)
+
+    monkeypatch.setattr(decontamination, "key_tables", only_in_a_task)
+    items = [prose(random.Random(seed), 30) for seed in range(6)]
+    docs, benchmark = documents(spark, items), spark.createDataFrame([*enumerate(items)], ITEMS)
+    if mounted:
+        monkeypatch.setattr(type(docs), "toArrow", lambda _: pytest.fail("Items were collected."))
+    else:
+        monkeypatch.setattr(decontamination, "_mounted_files", lambda _: [])
+    matches = benchmark_matches(docs, benchmark, MatchOptions(block_bytes=600))
+    assert sorted(matches.select("doc_id", "item_id").collect()) == [(n, n) for n in range(6)]
+
+
 @pytest.mark.parametrize(("texts", "items"), [([], [(1, "a b c d e f g h")]), (["a b c d e f g h"], [])])
 def test_an_empty_table_on_either_side(spark, texts, items):
     assert drop_contaminated(documents(spark, texts), spark.createDataFrame(items, ITEMS)).count() == len(texts)
