@@ -1,4 +1,4 @@
-"""Joins of a batch with a far larger table, which is scanned but not shuffled."""
+"""Joins of a batch with a far larger table, which only a large batch makes Spark shuffle."""
 
 from __future__ import annotations
 
@@ -8,9 +8,6 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A key filter has at most 2 ** FILTER_ADDRESS_BITS rows of two integers, about 10 MB, whatever goes into it. It
-# lets under 1% of other keys through when it holds a million. That suits a batch; join whole tables plainly.
-FILTER_ADDRESS_BITS = 18
 BROADCAST_ROWS = 250_000
 
 
@@ -20,20 +17,14 @@ def is_small(rows: DataFrame) -> bool:
 
 
 def narrowed(table: DataFrame, batch: DataFrame, *key: str) -> DataFrame:
-    """Thin ``table`` out for a join with ``batch``: keep every row whose ``key`` it has, and hardly any other.
+    """Thin ``table`` out for a join with ``batch``: keep the rows whose ``key`` it has. Two nulls count as equal.
 
-    The table is scanned but not shuffled, so the join that follows moves only as much data as the batch
-    calls for. ``batch`` is read once more, for a Bloom filter in which each key sets five bits of one word.
-    Spark adds such a filter on its own only for small inputs, and never to outer or anti joins.
+    The batch's distinct keys are counted at once. If they are few, they are broadcast and the table is not shuffled.
     """
-    hashed = f"xxhash64({', '.join(key)})"
-    word = f"shiftrightunsigned({hashed}, {64 - FILTER_ADDRESS_BITS})"
-    mask = " | ".join(f"shiftleft(1L, int(shiftright({hashed}, {shift}) & 63))" for shift in range(0, 30, 6))
-    # Equal values hash alike only if they have the same type.
     types = dict(table.dtypes)
-    keys = batch.selectExpr(*(f"try_cast({name} AS {types[name]}) AS {name}" for name in key))
-    words = keys.groupBy(F.expr(f"{word} AS filter_word")).agg(F.expr(f"bit_or({mask}) AS filter_bits"))
-    return table.join(F.broadcast(words), F.expr(f"{word} = filter_word AND ({mask}) & ~filter_bits = 0"), "left_semi")
+    keys = batch.selectExpr(*(f"try_cast({name} AS {types[name]}) AS wanted_{name}" for name in key)).distinct()
+    wanted = F.expr(" AND ".join(f"{name} <=> wanted_{name}" for name in key))
+    return table.join(F.broadcast(keys) if is_small(keys) else keys, wanted, "left_semi")
 
 
 def unseen(batch: DataFrame, table: DataFrame, *key: str) -> DataFrame:
@@ -54,7 +45,7 @@ def untouched(table: DataFrame, batch: DataFrame, *key: str) -> DataFrame:
 
 
 def with_repeated_key(rows: DataFrame, *key: str) -> DataFrame:
-    """Keep every row that shares its ``key`` with another, and hardly any other. Only hashes are shuffled."""
+    """Keep every row that shares its ``key`` with another, and hardly any other. Keys are counted by their hashes."""
     hashed = rows.withColumn("key_hash", F.xxhash64(*key))
     return narrowed(hashed, hashed.groupBy("key_hash").count().where("count > 1"), "key_hash").drop("key_hash")
 

@@ -41,16 +41,23 @@ def test_folds_over_earlier_rows_equal_a_plain_window(events, group):
     assert tuples(sliced) == tuples(plain)
 
 
-@pytest.mark.parametrize("address_bits", [joins.FILTER_ADDRESS_BITS, 1])
-def test_filtered_joins_are_exact_even_when_the_filter_is_full(spark, monkeypatch, address_bits):
-    monkeypatch.setattr(joins, "FILTER_ADDRESS_BITS", address_bits)
+@pytest.mark.parametrize("broadcast_rows", [joins.BROADCAST_ROWS, 1])
+def test_filtered_joins_are_exact_for_small_and_large_batches(spark, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", broadcast_rows)
     table, batch = spark.range(-500, 500), spark.range(400, 700)
-    assert set(tuples(joins.narrowed(table, batch, "id"))) >= {(n,) for n in range(400, 500)}
+    assert tuples(joins.narrowed(table, batch, "id")) == [(n,) for n in range(400, 500)]
     assert tuples(joins.touched(table, batch, "id")) == [(n,) for n in range(400, 500)]
     assert tuples(joins.unseen(batch, table, "id")) == [(n,) for n in range(500, 700)]
     assert tuples(joins.untouched(table, batch, "id")) == [(n,) for n in range(-500, 400)]
 
 
+@pytest.mark.parametrize("n_keys", [10, 11])
+def test_only_few_distinct_keys_are_broadcast(spark, monkeypatch, capsys, n_keys):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 10)
+    joins.narrowed(spark.range(100), spark.range(1000).selectExpr(f"id % {n_keys} AS id"), "id").explain()
+    assert ("BroadcastExchange" in capsys.readouterr().out) == (n_keys == 10)
+
+
 def test_the_filter_lets_hardly_any_other_key_through(spark):
     assert joins.narrowed(spark.range(1_000_000), spark.range(-200_000, 0), "id").count() < 100
 
