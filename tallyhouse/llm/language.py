@@ -35,8 +35,11 @@ def train_dictionaries(
     Rows without a language or a text teach nothing, and repeated texts count once. The three bounds limit what is
     collected; more than ``max_languages`` languages raise ``ValueError``.
     """
-    labelled = docs.select("lang", "text").where("lang IS NOT NULL")
-    sizes = dict(labelled.groupBy("lang").count().take(max_languages + 1))
+    # The middle of a text holds less boilerplate than its ends.
+    middle = F.expr(f"substring(text, greatest(length(text) - {sample_chars}, 0) div 2 + 1, {sample_chars}) AS text")
+    labelled = docs.where("lang IS NOT NULL").select("lang", middle)
+    # Equal excerpts are drawn together and teach once, so the rate must not count them twice either.
+    sizes = dict(labelled.groupBy("lang").agg(F.count_distinct(F.xxhash64("text"))).take(max_languages + 1))
     if len(sizes) > max_languages:
         raise ValueError(f"There are more than {max_languages} languages.")
     if not sizes:
@@ -44,9 +47,7 @@ def train_dictionaries(
     one_in = F.create_map(
         *(F.lit(x) for lang, size in sizes.items() for x in (lang, max(1, size // (4 * sample_docs))))
     )
-    # The middle of a text holds less boilerplate than its ends.
-    middle = F.expr(f"substring(text, greatest(length(text) - {sample_chars}, 0) div 2 + 1, {sample_chars}) AS text")
-    drawn = labelled.where(F.xxhash64("text") % one_in[F.col("lang")] == 0).select("lang", middle).where("text <> ''")
+    drawn = labelled.where(F.xxhash64("text") % one_in[F.col("lang")] == 0).where("text <> ''")
     place = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("text")))
     sample = drawn.distinct().select("lang", place.alias("place"), "text").where(F.col("place") <= sample_docs)
     excerpts: dict[str, list[str]] = {}

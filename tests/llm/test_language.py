@@ -31,6 +31,16 @@ def test_dictionaries_are_bounded_and_do_not_depend_on_partitioning(spark, sampl
         train_dictionaries(docs, max_languages=2)
 
 
+@pytest.mark.parametrize("ending", ["''", "string(100000 + id)"])
+def test_a_large_group_of_copies_does_not_starve_a_dictionary(spark, ending):
+    chance = random.Random(17)
+    distinct = spark.createDataFrame([("aa", "".join(words(chance, 20))) for _ in range(200)], LABELLED)
+    copies = spark.range(50_000).selectExpr("'aa' AS lang", f"concat(repeat('z', 60), {ending}) AS text")
+    dictionaries = train_dictionaries(distinct.union(copies), sample_docs=16, sample_chars=20)
+    assert len(dictionaries["aa"].split()) == 16
+    assert dictionaries == train_dictionaries(distinct.union(copies.limit(1)), sample_docs=16, sample_chars=20)
+
+
 def test_whole_texts_count_and_narrow_margins_are_rejected(spark):
     chance = random.Random(12)
     vocabularies = {lang: words(chance, 200) for lang in ("aa", "bb")}
