@@ -31,7 +31,7 @@ def plain_spans(text):
     name = "(password|passwd|secret|token|api_?key)"
     assigned = re.finditer(name + r"""["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", text, re.IGNORECASE | re.ASCII)
     return [
-        *(("assign", *match.span(2)) for match in assigned if len(match[2]) >= 6),
+        *(("assign", *match.span()) for match in assigned if len(match[2]) >= 6),
         *(("access", *match.span()) for match in re.finditer("AKIA[A-Z0-9]+", text) if len(match[0]) >= 20),
         *(("hex", *match.span()) for match in re.finditer("[0-9a-f]+", text) if len(match[0]) >= 24),
     ]
@@ -82,7 +82,7 @@ def test_rules_equal_plain_matching(text):
 def test_rule_boundaries():
     texts = ["é PassWd' : 'abc.12", "token=abc12", "token:token:abcdefg", "AKIA" + "B" * 16, "AKIA" + "B" * 15]
     assert rule_spans(pa.array([*texts, "a" * 24, "a" * 23])) == [
-        [("assign", 13, 19)],
+        [("assign", 2, 19)],
         [],
         [],
         [("access", 0, 20)],
@@ -92,6 +92,22 @@ def test_rule_boundaries():
     ]
 
 
+def test_an_assignment_is_marked_from_its_name_on(spark, tmp_path):
+    rows = [(1, "😀 Token = '" + "0a" * 12 + "'"), (2, "api_key:AKIA" + "B" * 16), (3, "secret=short"), (4, None)]
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    found = by_id(document_secrets(spark, str(tmp_path)))
+    expected = {1: (1, 0, 1, "assign:2:35,hex:11:35"), 2: (1, 1, 0, "assign:0:28,access:8:28")}
+    for doc_id, _ in rows:
+        *counts, listed = expected.get(doc_id, (0, 0, 0, ""))
+        assert found[doc_id][1:5] == (*counts, hashlib.sha256(listed.encode()).hexdigest())
+
+
+def test_the_tagger_is_not_taught_that_a_name_is_secret(spark):
+    examples = labelled_examples(documents(spark, [(1, "secret=abcdef")]), sample_docs=200)
+    labelled = {text[start:end] for text, spans in examples for _, start, end in spans}
+    assert "abcdef" in labelled and "secret=abcdef" not in labelled
+
+
 def test_held_out_accuracy(tagger, sample_dir):
     chance = random.Random(11)
     clean = [text for doc_id, text in sample_texts(sample_dir).items() if doc_id % 2 and not plain_spans(text)]
@@ -115,7 +131,7 @@ def test_odd_rows(spark, tagger):
     rows = [(1, None), (2, ""), (3, "!?"), (4, text), (None, "secret=abcdef"), (2, "")]
     found = scan_secrets(documents(spark, rows), tagger).collect()
     assert sorted(found, key=lambda row: row.doc_id or 0) == [
-        (None, [("assign", 7, 13)]),
+        (None, [("assign", 0, 13)]),
         (1, []),
         (2, []),
         (2, []),
