@@ -11,7 +11,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import is_small, narrowed
+from tallyhouse.operators.joins import is_small, narrowed, thinned
 from tallyhouse.operators.skew import HotKeys
 from tallyhouse.runtime import concurrently
 
@@ -20,7 +20,7 @@ _COURIER_COLUMNS = ("id AS courier_id", "object_id AS courier_key", "name AS cou
 
 def orders_for(facts: DataFrame, orders: DataFrame) -> DataFrame:
     """Thin out the orders for a small part of the facts, so that the dimension is not shuffled for them."""
-    return narrowed(orders, facts.selectExpr("order_id AS id"), "id")
+    return thinned(orders, facts.selectExpr("order_id AS id"), "id")
 
 
 def orders_around(facts: DataFrame, orders: DataFrame) -> DataFrame:
@@ -67,7 +67,9 @@ def with_dimensions(facts: DataFrame, orders: DataFrame, couriers: DataFrame, re
 def with_lookups(facts: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
     """Left-join the three dimensions, each on the fact column that it is listed under, salting the hot ids."""
     hot, few_restaurants = concurrently(
-        facts.sparkSession, lambda: HotKeys.of_each(facts, *dimensions), lambda: is_small(dimensions["restaurant_id"])
+        facts.sparkSession,
+        lambda: HotKeys.of_each(facts, *dimensions, exact=is_small(facts)),
+        lambda: is_small(dimensions["restaurant_id"]),
     )
     for column, dimension in dimensions.items():
         if column == "restaurant_id" and few_restaurants:

@@ -42,6 +42,11 @@ class EventLog:
                 stages[event["Stage ID"]].append(event["Task Metrics"]["Shuffle Read Metrics"]["Total Records Read"])
         return dict(stages)
 
+    def shuffled_bytes(self):
+        """Return the bytes that all tasks have shuffled since the last call."""
+        tasks = (event["Task Metrics"] for event in self._catch_up() if "Task Metrics" in event)
+        return sum(task["Shuffle Write Metrics"]["Shuffle Bytes Written"] for task in tasks)
+
     def scanned_rows(self):
         """Return the rows that each stage since the last call has read from files."""
         stages = defaultdict(int)

@@ -12,6 +12,7 @@ from tallyhouse.operators.constraints import key_violations
 from tallyhouse.operators.ordered import last_row, numbered, peak, total, with_preceding
 from tallyhouse.operators.skew import HotKeys
 from tests.support.compare import tuples
+from tests.support.events import EventLog
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
 
@@ -102,6 +103,25 @@ def test_a_large_batch_is_not_broadcast(spark, monkeypatch):
     assert "Broadcast" not in rest._jdf.queryExecution().executedPlan().toString()
 
 
+@pytest.mark.parametrize("lacking", [joins.unseen, joins.untouched])
+def test_large_frames_with_few_shared_keys_meet_as_hashes(spark, monkeypatch, lacking):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 100)
+    columns = ("repeat(sha2(string(id), 256), 4) AS key", "id", "repeat(string(id), 200) AS payload")
+    rows, others = spark.range(1000).selectExpr(*columns), spark.range(990, 1990).selectExpr(*columns)
+    log = EventLog(spark)
+    assert tuples(lacking(rows, others, "key")) == tuples(rows.where("id < 990"))
+    assert log.shuffled_bytes() < 2000 * 30
+
+
+@pytest.mark.parametrize("broadcast_rows", [100, 20, 0])
+def test_keys_with_equal_hashes_are_told_apart(spark, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", broadcast_rows)
+    # A hash skips nulls, so the first two rows have the same.
+    rows = spark.createDataFrame([(1, None), (None, 1), *((n, n) for n in range(30))], "a int, b int")
+    table = spark.createDataFrame([(1, None), (0, 0), (0, 0), (2**40, 1)], "a long, b long")
+    assert tuples(joins.unseen(rows, table, "a", "b")) == [(None, 1), *((n, n) for n in range(1, 30))]
+
+
 def test_components_follow_a_long_shuffled_chain(spark):
     chain = random.Random(2).sample(range(100, 300), 200)
     links = [*zip(chain, chain[1:], strict=False), (1, 2), (2, 1), (3, 2), (-5, 7), (9, 9)]
