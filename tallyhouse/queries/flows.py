@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import moment
-from tallyhouse.operators.joins import union_all
+from tallyhouse.operators.joins import broadcast_if_small, union_all
 from tallyhouse.operators.skew import per_key
 from tallyhouse.operators.star import orders_for, with_dimensions
 from tallyhouse.plans.adoption import adopt
@@ -22,7 +22,7 @@ from tallyhouse.plans.refresh import load, refresh, settle, stage
 from tallyhouse.plans.staging import load_staging, write_staging
 from tallyhouse.queries.trial import WITHOUT_RESTAURANTS, candidate_by_key, resumed_warehouse, trial_warehouse
 from tallyhouse.reports.integrity import table_growth
-from tallyhouse.runtime import written
+from tallyhouse.runtime import COMPACT_CODEC, checkpoint, written
 from tallyhouse.tables import API_PAGES, DETAIL, FACTS, FOREIGN_KEYS, MART, PAYMENTS, RAW, SCAN, STAGING
 
 RUN_BOUNDARIES = (datetime(2024, 9, 10), datetime(2024, 9, 20))
@@ -64,7 +64,8 @@ def warehouse_successive_runs(
     warehouse = resumed_warehouse(spark, data_dir)
     pages = API_PAGES.read(spark, data_dir)
     run_of_scan = sum(((F.min("polled_at") >= moment(time)).cast("int") for time in boundaries), F.lit(1))
-    landed = written(pages.join(per_key(pages, SCAN, run_of_scan.alias("run")), list(SCAN)), partition_by="run")
+    runs = broadcast_if_small(checkpoint(per_key(pages, SCAN, run_of_scan.alias("run"))))
+    landed = written(pages.join(runs, list(SCAN)), partition_by="run", compression=COMPACT_CODEC)
     new_facts = []
     for run in range(1, len(boundaries) + 2):
         staging, detail = warehouse.open(STAGING), warehouse.open(DETAIL)

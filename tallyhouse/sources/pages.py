@@ -20,7 +20,7 @@ from tallyhouse.functions.times import moment
 from tallyhouse.operators.joins import is_small
 from tallyhouse.operators.payloads import SOUND, parse_deliveries
 from tallyhouse.operators.skew import per_key
-from tallyhouse.runtime import checkpoint, written
+from tallyhouse.runtime import COMPACT_CODEC, checkpoint, written
 from tallyhouse.tables import ARRIVAL, PAGE, SCAN, STAGING_TABLES
 
 PAGE_SIZE = 50
@@ -87,7 +87,7 @@ def parsed_pages(pages: DataFrame) -> DataFrame:
     This is the only time that a load reads or parses a body. Scans are then judged from the narrow columns.
     """
     parsed = pages.dropDuplicates(list(PAGE)).select(*PAGE, "polled_at", "http_status", _good_elements())
-    return written(parsed.withColumn("documents", F.array_size("elements")))
+    return written(parsed.withColumn("documents", F.array_size("elements")), compression=COMPACT_CODEC)
 
 
 def new_scans(parsed: DataFrame, known_scans: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -22,6 +22,7 @@ from typing import Any, NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.operators.joins import unseen, untouched
+from tallyhouse.runtime import COMPACT_CODEC
 from tallyhouse.sources.files import Files
 from tallyhouse.tables import CORE_TABLES, Table
 
@@ -83,7 +84,8 @@ class Layer:
         """Write rows to new folders, one per partition, which belong to no table until :meth:`relist`."""
         version = self.version + 1
         target = f"{self.root}/{table.name}/{version:010d}-{uuid.uuid4().hex[:12]}"
-        table.conform(rows).selectExpr("*", f"{table.partition} AS part").write.partitionBy("part").parquet(target)
+        placed = table.conform(rows).selectExpr("*", f"{table.partition} AS part")
+        placed.write.parquet(target, partitionBy="part", compression=COMPACT_CODEC)
         paths = self._files.matching(f"{target}/part=*")
         return [Folder(path.removeprefix(f"{self.root}/"), path.rpartition("=")[2], version) for path in paths]
 

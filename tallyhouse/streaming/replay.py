@@ -8,6 +8,7 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.runtime import COMPACT_CODEC
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming.runner import StreamJob
 
@@ -19,7 +20,7 @@ def replay(job: StreamJob, warehouse: Warehouse, parts: Iterable[DataFrame]) ->
     """
     inbox = f"{warehouse.open(job.layer).root}/inbox/{job.name}"
     for part in parts:
-        part.write.mode("append").parquet(inbox)
+        part.write.mode("append").parquet(inbox, compression=COMPACT_CODEC)
         job.start(warehouse, inbox, every=None).awaitTermination()
 
 

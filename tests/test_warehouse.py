@@ -2,12 +2,15 @@
 
 import shutil
 
+import pyarrow.parquet as pq
 import pytest
 
 from tallyhouse.plans import compaction
+from tallyhouse.sources.pages import parsed_pages
 from tallyhouse.sources.warehouse import Layer, Warehouse
 from tallyhouse.tables import CORE_TABLES, FACTS, Table
 from tests.support.compare import tuples
+from tests.support.rows import first_poll, pages
 
 NOTES = Table("notes", "test", {"id": "bigint", "text": "string"}, partition="id DIV 10")
 
@@ -102,3 +105,9 @@ def test_only_superseded_and_abandoned_folders_expire(layer, notes):
     layer.append(NOTES, notes((4, "about to be published")))
     assert layer.expired_paths(kept_versions=2) == [layer.location(abandoned)]
     assert layer.expired_paths(kept_versions=1) == [layer.location(superseded), layer.location(abandoned)]
+
+
+def test_tables_and_parsed_pages_are_stored_with_zstandard(spark, layer):
+    for stored in (layer.read(NOTES), parsed_pages(pages(spark, first_poll()))):
+        files = [pq.read_metadata(path) for path in stored.inputFiles()]
+        assert {file.row_group(0).column(0).compression for file in files if file.num_rows} == {"ZSTD"}
