@@ -12,7 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import union_all
+from tallyhouse.operators.joins import is_small, union_all
 from tallyhouse.operators.skew import HotKeys
 from tallyhouse.plans.peaks import Peaks
 from tallyhouse.runtime import checkpoint, for_each, written
@@ -46,6 +46,7 @@ KEY_RULES = (
     *(KeyRule(table, column, "unique") for table, column in BUSINESS_KEYS.items()),
     *(KeyRule(FACTS, column, "foreign", target) for target, column in FOREIGN_KEYS.items()),
 )
+_IS_NULL = "value.number IS NULL AND value.text IS NULL"
 
 
 @dataclass(frozen=True)
@@ -63,12 +64,15 @@ def adopt(warehouse: Warehouse, data_dir: str) -> Adoption:
     break a rule go to ``BROKEN_KEYS`` either way, but a refusal publishes nothing in the warehouse's own layers.
     """
     keys = union_all(_key_values(table.read(warehouse.spark, data_dir), table) for table in ADOPTED_TABLES)
-    values = _judged(written(keys.groupBy("rule_no", "value").agg(F.count("*").alias("copies"))))
+    values = written(_judged(keys))
     report = checkpoint(_figures(values))
     adopted = report.where("rule_name <> 'foreign' AND broken_rows > 0").isEmpty()
 
     broken = values.where("broken").select("rule_no", "value")
-    offenders = HotKeys.of(keys, "rule_no", "value").join(keys, broken, spread_by="id, business_key")
+    if is_small(broken):
+        offenders = keys.join(F.broadcast(broken), ["rule_no", "value"])
+    else:
+        offenders = HotKeys.of(keys, "rule_no", "value").join(keys, broken, spread_by="id, business_key")
     findings = warehouse.open(ADOPTION)
     bad_value = F.coalesce("value.text", F.col("value.number").cast("string"))
     findings.replace(BROKEN_KEYS, _with_rule_names(offenders).withColumn("bad_value", bad_value))
@@ -99,37 +103,35 @@ def _key_values(rows: DataFrame, table: Table) -> DataFrame:
     return rows.selectExpr("id", business_key, f"stack({len(pairs)}, {', '.join(pairs)}) AS (rule_no, value)")
 
 
-def _judged(values: DataFrame) -> DataFrame:
-    """Tell for each distinct value of each rule whether its ``copies`` are ``broken`` rows."""
+def _judged(keys: DataFrame) -> DataFrame:
+    """Count the ``copies`` of each distinct value of each rule, and tell whether they are ``broken`` rows.
 
-    def of_kind(name: str) -> DataFrame:
-        return values.where(
-            F.col("rule_no").isin([number for number, rule in enumerate(KEY_RULES) if rule.name == name])
-        )
-
-    # The primary keys come first among the rules, in the order of their tables.
-    targets = F.lit([ADOPTED_TABLES.index(rule.target or rule.table) for rule in KEY_RULES])
-    ids = of_kind("primary").selectExpr("rule_no AS target", "value", "true AS found")
-    links = of_kind("foreign").withColumn("target", targets[F.col("rule_no")]).join(ids, ["target", "value"], "left")
-    conditions = (
-        (of_kind("primary"), "value.number IS NULL OR copies > 1"),
-        (of_kind("unique"), "value.text IS NOT NULL AND copies > 1"),
-        (links, "value.number IS NOT NULL AND found IS NULL"),
+    References are counted in one group with the id that they point at, so no join has to look it up.
+    """
+    # The primary keys come first among the rules, in the order of their tables. At most one later rule points at each.
+    owners = [ADOPTED_TABLES.index(rule.target) if rule.target else number for number, rule in enumerate(KEY_RULES)]
+    owned = keys.select("rule_no", "value", F.lit(owners)[F.col("rule_no")].alias("owner_no"))
+    counts = HotKeys.of(owned, "owner_no", "value").aggregate(
+        owned,
+        F.expr("count_if(rule_no = owner_no) AS holders"),
+        F.expr("count_if(rule_no <> owner_no) AS links"),
+        F.expr("max(rule_no) AS link_no"),
     )
-    return union_all(rows.selectExpr(*values.columns, f"{condition} AS broken") for rows, condition in conditions)
+    held = f"owner_no, holders, if({_IS_NULL}, owner_no < {len(ADOPTED_TABLES)}, holders > 1)"
+    linked = "link_no, links, value.number IS NOT NULL AND holders = 0"
+    return counts.selectExpr("value", f"stack(2, {held}, {linked}) AS (rule_no, copies, broken)").where("copies > 0")
 
 
 def _figures(values: DataFrame) -> DataFrame:
     numbers = values.sparkSession.range(0, len(KEY_RULES), numPartitions=1)
     every_rule = numbers.selectExpr("int(id) AS rule_no", "0L AS copies")
-    is_null = "value.number IS NULL AND value.text IS NULL"
     return _with_rule_names(
         values.unionByName(every_rule, allowMissingColumns=True)
         .groupBy("rule_no")
         .agg(
             F.expr("sum(copies) AS row_count"),
-            F.expr(f"sum(if({is_null}, copies, 0)) AS null_rows"),
-            F.expr(f"count_if(NOT ({is_null})) AS distinct_values"),
+            F.expr(f"sum(if({_IS_NULL}, copies, 0)) AS null_rows"),
+            F.expr(f"count_if(NOT ({_IS_NULL})) AS distinct_values"),
             F.expr("sum(if(broken, copies, 0)) AS broken_rows"),
             F.expr("max(value.number) AS greatest_id"),
         )

@@ -1,9 +1,13 @@
 """Taking an export over as a warehouse."""
 
+import pytest
+
+from tallyhouse.operators import joins, skew
 from tallyhouse.plans.adoption import ADOPTED_TABLES, adopt
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.tables import BROKEN_KEYS, DETAIL, DM_COURIERS, DM_ORDERS, FACTS, STAGING
 from tests.support.compare import tuples
+from tests.support.events import EventLog
 from tests.support.exports import write_export
 
 FIGURES = ("column_name", "row_count", "null_rows", "distinct_values", "broken_rows", "greatest_id")
@@ -39,3 +43,17 @@ def test_a_broken_primary_or_unique_key_refuses_everything(spark, tmp_path):
         ("unique", 4, "o3"),
     ]
     assert warehouse.open(STAGING).version == warehouse.open(DETAIL).version == 0
+
+
+@pytest.mark.parametrize("broadcast_rows", [joins.BROADCAST_ROWS, 0])
+def test_no_task_holds_more_keys_than_its_bound(spark, tmp_path, monkeypatch, many_partitions, broadcast_rows):
+    monkeypatch.setattr(skew, "GROUPED_ROWS_PER_TASK", 5000)
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", broadcast_rows)
+    orders, facts = [(n, f"o{n}") for n in range(1, 10_000)], [(n, f"o{n}", n, 1) for n in range(10_000)]
+    export = write_export(tmp_path / "export", {DM_COURIERS: [(1, "c1")], DM_ORDERS: orders, FACTS: facts})
+    warehouse, log = Warehouse(spark, str(tmp_path / "house")), EventLog(spark)
+    assert adopt(warehouse, export).adopted
+    counting, *reporting = (rows for _, rows in sorted(log.shuffled_rows().items()) if sum(rows) > 10_000)
+    assert max(counting) <= 5000
+    assert len(reporting) == (broadcast_rows == 0)
+    assert tuples(warehouse.read(BROKEN_KEYS), "column_name", "business_key") == [("order_id", "o0")]
