@@ -51,6 +51,8 @@ FULL_REBUILD = LedgerOptions()
 ROUTINE = LedgerOptions(incremental=True)
 # The detail layer's mark for the last version that changed the values of stored orders or facts.
 RESTATED = "restated"
+# What a settlement reads of a fact.
+SETTLED_COLUMNS = ("order_id", "courier_id", "delivery_ts", "tip_sum", "rating")
 
 
 @dataclass(frozen=True)
@@ -109,7 +111,9 @@ def update_ledger(new_facts: DataFrame, detail: Layer, mart: Layer, tariff: Tari
     """
     periods = checkpoint(payable(new_facts, tariff).select(*LEDGER_KEY).distinct())
     stored = detail.read_partitions(FACTS, partitions_of(FACTS, _days_of(periods, tariff)))
-    facts = checkpoint(narrowed(payable(stored.drop("address", "delivery_key"), tariff), periods, *LEDGER_KEY))
+    # The months are few even if the courier periods are too many to broadcast, so no other month's fact is shuffled.
+    in_months = narrowed(payable(stored.select(*SETTLED_COLUMNS), tariff), periods, *PERIOD)
+    facts = checkpoint(narrowed(in_months, periods, *LEDGER_KEY))
     orders, couriers = orders_around(facts, detail.read(DM_ORDERS)), couriers_for(periods, detail.read(DM_COURIERS))
     ledger = settle(facts, orders, couriers, tariff)
     repriced = checkpoint(RUNNING_LEDGER.conform(ledger.join(periods, list(LEDGER_KEY))))

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.cursors import DELIVERIES_CURSOR, Cursors
+from tallyhouse.operators.joins import is_small, untouched
 from tallyhouse.operators.ordered import Fold, with_preceding
 from tallyhouse.operators.skew import HotKeys
 from tallyhouse.operators.upsert import greatest_id, upsert_changes
@@ -41,6 +42,7 @@ from tallyhouse.tables import (
     FOREIGN_KEYS,
     MEMBER_SOURCES,
     POLL_CURSORS,
+    SCAN,
     STAGED_SCANS,
     STAGING_TABLES,
     STG_CURSORS,
@@ -120,7 +122,10 @@ def write_staging(
     spark = staging.spark
 
     def read_unstaged_scans() -> tuple[DataFrame, DataFrame]:
-        unstaged, elements = new_scans(parsed_pages(of_collections(pages, *collections)), staging.read(STAGED_SCANS))
+        wanted, staged = of_collections(pages, *collections), staging.read(STAGED_SCANS)
+        if staging.folders(STAGED_SCANS):
+            wanted = untouched(wanted, staged, *SCAN)
+        unstaged, elements = new_scans(parsed_pages(wanted), staged)
         return unstaged, checkpoint(with_envelope(elements))
 
     (scans, docs), cursors, last_ids = concurrently(
@@ -215,4 +220,6 @@ def _with_start_cursors(docs: DataFrame, scans: DataFrame, earlier_runs: DataFra
         latest_first, [], ["age", "is_scan"], start_cursor=Fold(F.col("cursor_ts"), F.min, F.least)
     )
     start_cursors = started.where("is_scan").select("poll_id", "start_cursor")
+    if is_small(scans):
+        return docs.join(F.broadcast(start_cursors), "poll_id", "left")
     return HotKeys.of(docs, "poll_id").join(docs, start_cursors, "left", spread_by="page_offset")

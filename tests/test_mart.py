@@ -5,6 +5,7 @@ from datetime import datetime
 import pytest
 
 from tallyhouse.functions.tariff import STANDARD_TARIFF, Tariff
+from tallyhouse.operators import joins
 from tallyhouse.operators.ledger import settle
 from tallyhouse.plans.corrections import load_late_deliveries, repair_facts, sync_names
 from tallyhouse.plans.mart import (
@@ -20,6 +21,7 @@ from tallyhouse.queries.trial import resumed_warehouse
 from tallyhouse.tables import (
     DELIVERY_STAR,
     DETAIL,
+    DM_COURIERS,
     FACTS,
     LEDGER,
     LEDGER_COLUMNS,
@@ -30,6 +32,8 @@ from tallyhouse.tables import (
     STAGING,
 )
 from tests.support.compare import tuples
+from tests.support.events import EventLog
+from tests.support.exports import write_export
 from tests.support.rows import star
 
 # Courier, time, rating, sum and tip.
@@ -119,3 +123,14 @@ def test_exporting_the_star_again_replaces_it(spark, unruly_dir):
     for _ in range(2):
         export_star(warehouse.open(DETAIL), warehouse.open(MART))
     assert tuples(warehouse.read(DELIVERY_STAR), "delivery_key") == tuples(warehouse.read(FACTS), "delivery_key")
+
+
+def test_repricing_many_couriers_shuffles_no_fact_of_another_month(spark, tmp_path, monkeypatch, many_partitions):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 5)
+    facts = [(n, f"o{n}", n, n % 10, datetime(2024, 9 if n < 20 else 1, 15)) for n in range(2000)]
+    export = write_export(tmp_path, {DM_COURIERS: [(n, f"c{n}") for n in range(10)], FACTS: facts})
+    detail, mart = map(resumed_warehouse(spark, export).open, (DETAIL, MART))
+    log = EventLog(spark)
+    repriced = update_ledger(detail.read(FACTS).where("id < 10"), detail, mart)
+    assert max(map(sum, log.shuffled_rows().values())) < 200
+    assert tuples(repriced, "courier_id", "settlement_month", "deliveries") == [(n, 9, 2) for n in range(10)]

@@ -19,6 +19,7 @@ from tallyhouse.tables import (
     STG_DELIVERIES,
 )
 from tests.support.compare import tuples
+from tests.support.events import EventLog
 from tests.support.rows import COURIERS, POLLED_AT, delivery, first_poll, pages, scan
 
 
@@ -100,3 +101,12 @@ def test_history_keeps_each_page_once_and_a_scan_is_staged_when_its_last_piece_l
         stage_new_history(*map(warehouse.open, (RAW, STAGING, DETAIL)))
         assert len(payloads(warehouse)) == staged
     assert tuples(warehouse.read(API_PAGES)) == sorted(rows)
+
+
+def test_the_pages_of_a_staged_scan_are_not_shuffled_again(spark, warehouse, stage):
+    bulky = scan(1, "deliveries", [delivery("o1", comment="x" * 500_000)])
+    stage(bulky)
+    log = EventLog(spark)
+    stage(bulky, scan(2, "deliveries", [delivery("o2", 16)]))
+    assert log.shuffled_bytes() < 100_000
+    assert tuples(warehouse.read(STG_DELIVERIES), "id", "object_id") == [(1, "o1"), (2, "o2")]
