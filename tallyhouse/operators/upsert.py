@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import narrowed, union_all
+from tallyhouse.operators.joins import narrowed, thinned, union_all
 from tallyhouse.operators.ordered import numbered
 from tallyhouse.runtime import checkpoint
 from tallyhouse.tables import ARRIVAL, ARRIVAL_ORDER
@@ -55,7 +55,7 @@ def upsert_changes(
     ``archive`` counts as stored. Ids are settled on the keys alone, so a payload is shuffled only once.
     """
     columns = ("id AS stored_id", "update_ts AS previous_update_ts", f"{ARRIVAL_ORDER} AS stored_arrival")
-    stored = narrowed(staged, docs, "object_id").selectExpr("object_id", *columns)
+    stored = thinned(staged, docs, "object_id").selectExpr("object_id", *columns)
     if archive is not None:
         latest = F.expr(f"max_by(struct({', '.join(columns)}), {ARRIVAL_ORDER}) AS latest")
         archived = narrowed(archive, docs, "object_id").groupBy("object_id").agg(latest).select("object_id", "latest.*")

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.constraints import key_violations
 from tallyhouse.operators.cursors import CURSOR_COLUMNS, Cursor, Cursors
-from tallyhouse.operators.joins import narrowed, union_all, unseen
+from tallyhouse.operators.joins import is_small, narrowed, overlap, union_all, unseen
 from tallyhouse.operators.ordered import numbered
 from tallyhouse.operators.payloads import DELIVERY_COLUMNS, SOUND, parse_deliveries, parse_members
 from tallyhouse.operators.skew import HotKeys
@@ -159,16 +159,22 @@ def new_members(members: DataFrame, detail: Layer, dimension: Table) -> DataFram
 def linked_facts(deliveries: DataFrame, detail: Layer, options: FactOptions) -> DataFrame:
     """Return the typed deliveries that have no fact yet, with the ids of their dimensions; a miss gives null."""
     deliveries = deliveries.selectExpr("object_id AS delivery_key", *DELIVERY_COLUMNS)
-
-    def ids(dimension: Table, key: str) -> DataFrame:
-        columns = (f"{BUSINESS_KEYS[dimension]} AS {key}", f"id AS {FOREIGN_KEYS[dimension]}")
-        return narrowed(detail.read(dimension).selectExpr(*columns), deliveries, key)
-
-    lookups = {"order_key": DM_ORDERS, "courier_key": DM_COURIERS}
-    facts = unseen(deliveries, detail.read(FACTS), "delivery_key")
-    hot = HotKeys.of_each(deliveries, *lookups, exact=True)
-    for key, dimension in lookups.items():
-        facts = hot[key].join(facts, ids(dimension, key), "left", spread_by="delivery_key")
+    just_added = detail.folders(DM_ORDERS, since=detail.version)
+    published = [folder for folder in detail.folders(DM_ORDERS) if folder not in just_added]
+    old_orders, new_orders = (
+        detail.read_folders(DM_ORDERS, folders).selectExpr("order_key", "id AS order_id")
+        for folders in (published, just_added)
+    )
+    couriers = detail.read(DM_COURIERS).selectExpr("object_id AS courier_key", "id AS courier_id")
+    facts, order_ids, courier_ids, hot = concurrently(
+        detail.spark,
+        lambda: unseen(deliveries, detail.read(FACTS), "delivery_key"),
+        lambda: overlap(old_orders, deliveries, "order_key").unionByName(new_orders),
+        lambda: narrowed(couriers, deliveries, "courier_key"),
+        lambda: HotKeys.of_each(deliveries, "order_key", "courier_key", exact=is_small(deliveries)),
+    )
+    for key, ids in (("order_key", order_ids), ("courier_key", courier_ids)):
+        facts = hot[key].join(facts, ids, "left", spread_by="delivery_key")
     return facts.withColumn("restaurant_id", F.lit(options.restaurant_id).cast("bigint"))
 
 

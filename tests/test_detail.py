@@ -6,6 +6,7 @@ from decimal import Decimal
 
 import pytest
 
+from tallyhouse.operators import joins
 from tallyhouse.operators.cursors import Cursors
 from tallyhouse.plans import corrections
 from tallyhouse.plans.detail import FactOptions, load_detail, write_detail
@@ -33,6 +34,7 @@ from tallyhouse.tables import (
     STG_DELIVERIES,
 )
 from tests.support.compare import tuples
+from tests.support.events import EventLog
 from tests.support.exports import write_export
 from tests.support.rows import RESTAURANTS, delivery, first_poll, frame, pages, scan
 
@@ -214,3 +216,14 @@ def test_deliveries_in_every_known_format_replay_to_their_original_values(spark,
     replayed = quarantine_replay(spark, drifted)
     assert tuples(replayed.where("outcome = 'loaded'"), *values) == tuples(typed_deliveries(spark, sound), *values)
     assert tuples(replayed.where("outcome = 'still_unsound'"), "object_id") == [("cut",), ("lost",)]
+
+
+def test_a_large_batch_finds_old_orders_without_shuffling_their_keys(spark, tmp_path, monkeypatch, many_partitions):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 5)
+    keys = [f"{number:01000}" for number in range(1010)]
+    staged = [(number, keys[number], json.dumps(delivery(keys[number]))) for number in range(998, 1010)]
+    export = write_export(tmp_path, {DM_ORDERS: list(enumerate(keys[:1000])), STG_DELIVERIES: staged})
+    warehouse, log = resumed_warehouse(spark, export), EventLog(spark)
+    load_detail(*layers(warehouse), options=FactOptions(enforced=()))
+    assert log.shuffled_bytes() < 500_000
+    assert tuples(warehouse.read(FACTS), "order_id", "delivery_key") == [row[:2] for row in staged]
